@@ -47,7 +47,8 @@ def judge(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     date and amount that make it a fact.
     """
     checked = materialize(_check(_records(blocks, columns, run)), "checked")
-    marked = mark_repeats(checked, [F.col(run), F.col("key")], eligible=F.isnull("null_key"))
+    has_key = F.expr("size(key) > 0 AND null_key IS NULL")
+    marked = mark_repeats(checked, [F.col(run), F.col("key")], has_key)
     outcome = F.when(F.isnotnull("null_key"), NULL_KEY).when(F.isnotnull(KEPT_ROW_ORDER), REPEAT)
     as_repeat = F.when(F.isnotnull(KEPT_ROW_ORDER), silver.DUPLICATE)
     reason = F.coalesce(
