@@ -1,8 +1,19 @@
 """Cupel refines raw business files into clean, report-ready tables on Apache Spark."""
 
-from cupel.plans.refine import refine_feed, refine_tables, refine_uploads
+from cupel.plans.refine import refine_separately, refine_tables, refine_uploads
 from cupel.roles import Roles
 from cupel.session import build_session
+from cupel.sources.large_csv import read_csv_table
+from cupel.sources.uploads import read_upload_folder
 from cupel.storage.store import TableStore
 
-__all__ = ["Roles", "TableStore", "build_session", "refine_feed", "refine_tables", "refine_uploads"]
+__all__ = [
+    "Roles",
+    "TableStore",
+    "build_session",
+    "read_csv_table",
+    "read_upload_folder",
+    "refine_separately",
+    "refine_tables",
+    "refine_uploads",
+]

@@ -12,24 +12,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.text import matches, strip
+from cupel.functions.text import padded, whole
 
 
 class DateLayout(NamedTuple):
-    """A way to write a day: a regular expression, and its groups in year-month-day order."""
+    """A way to write a moment: a regular expression, and a letter for each of its groups.
+
+    The letters are ``y`` for year, ``m`` for month, ``d`` for day and ``t`` for an ISO time.
+    """
 
     pattern: str
-    as_iso: str
+    groups: str
 
 
-_YEAR = "((?!0000)[0-9]{4})"
-_ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_ISO_MOMENT = _ISO_DAY + "(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?"
+_YEAR, _TWO_DIGITS, _ONE_OR_TWO = "((?!0000)[0-9]{4})", "([0-9]{2})", "([0-9]{1,2})"
+_ISO_DAY = f"{_YEAR}-{_TWO_DIGITS}-{_TWO_DIGITS}"
+_ISO = DateLayout(_ISO_DAY + "([ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?", "ymdt")
 
-MONTH_FIRST = DateLayout("([0-9]{1,2})/([0-9]{1,2})/" + _YEAR, "$3-$1-$2")
-DAY_FIRST = DateLayout("([0-9]{1,2})[/.]([0-9]{1,2})[/.]" + _YEAR, "$3-$2-$1")
-YEAR_FIRST = DateLayout(_YEAR + "/([0-9]{1,2})/([0-9]{1,2})", "$1-$2-$3")
-COMPACT = DateLayout(_YEAR + "([0-9]{2})([0-9]{2})", "$1-$2-$3")
+MONTH_FIRST = DateLayout(f"{_ONE_OR_TWO}/{_ONE_OR_TWO}/{_YEAR}", "mdy")
+DAY_FIRST = DateLayout(f"{_ONE_OR_TWO}[/.]{_ONE_OR_TWO}[/.]{_YEAR}", "dmy")
+YEAR_FIRST = DateLayout(f"{_YEAR}/{_ONE_OR_TWO}/{_ONE_OR_TWO}", "ymd")
+COMPACT = DateLayout(f"{_YEAR}{_TWO_DIGITS}{_TWO_DIGITS}", "ymd")
 DEFAULT_LAYOUTS = (MONTH_FIRST, YEAR_FIRST, COMPACT)
 
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "quarter": "yyyy'Q'Q", "year": "yyyy"}
@@ -41,10 +44,13 @@ def parse_moment(text: Column, layouts: Sequence[DateLayout] = DEFAULT_LAYOUTS)
 
     Each value is judged alone, and the day and time must exist.
     """
-    bare = strip(text)
-    iso = F.when(matches(bare, _ISO_MOMENT), bare)
-    for pattern, as_iso in layouts:
-        iso = iso.when(matches(bare, pattern), F.regexp_replace(bare, pattern, as_iso))
+    accepted = [_ISO, *layouts]
+    any_layout = padded("|".join(layout.pattern for layout in accepted))
+    groups = list(enumerate("".join(layout.groups for layout in accepted), start=1))
+    # The groups of the layouts that did not match are empty, so each part can name them all.
+    parts = {part: "".join(f"${n}" for n, letter in groups if letter == part) for part in "ymdt"}
+    as_iso = F.regexp_replace(text, any_layout, "{y}-{m}-{d}{t}".format(**parts))
+    iso = F.when(text.rlike(whole(_ISO.pattern)), text).when(text.rlike(any_layout), as_iso)
     return iso.try_cast("timestamp_ntz")
 
 

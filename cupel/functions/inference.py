@@ -4,19 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import DECIMAL_PATTERN, parse_integer, parse_number
-from cupel.functions.text import matches, strip
+from cupel.functions.text import padded
 from cupel.roles import EMAIL_NAME, PHONE_NAME
 
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
+_BOOLEAN_PATTERN = padded("(?i:true|false)")
 
 
 def fitting_types(text: Column) -> Column:
     """One bit for each type that the text fits, or null for null. Combine them with ``bit_and``."""
-    bare = strip(text)
-    number = F.when(parse_integer(text).isNull(), _DOUBLE).otherwise(_DOUBLE | _BIGINT)
     return (
-        F.when(matches(bare, DECIMAL_PATTERN), number)
-        .when(matches(bare, "(?i:true|false)"), _BOOLEAN)
+        F.when(parse_integer(text).isNotNull(), _DOUBLE | _BIGINT)
+        .when(text.rlike(padded(DECIMAL_PATTERN)), _DOUBLE)
+        .when(text.rlike(_BOOLEAN_PATTERN), _BOOLEAN)
         .when(text.isNotNull(), 0)
     )
 
@@ -43,7 +43,7 @@ def parse_as(text: Column, type_name: str) -> Column:
         case "double":
             return parse_number(text)
         case "boolean":
-            return F.when(fitting_types(text) == _BOOLEAN, strip(text)).cast("boolean")
+            return F.when(text.rlike(_BOOLEAN_PATTERN), text.rlike("(?i)true"))
         case "string":
             return text
     raise ValueError(f"cannot read text as {type_name!r}")

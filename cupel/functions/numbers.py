@@ -4,24 +4,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.text import matches, strip
+from cupel.functions.text import padded, whole
 
 # A plain cast would also accept "5d", "0x1p3", "NaN" and "Infinity".
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# How nearly all numbers are written: nothing to strip, and too short to overflow.
+_USUAL_PATTERN = r"-?[0-9]{1,18}(?:\.[0-9]+)?"
+
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer in ASCII digits with an optional sign, outer white space aside."""
-    bare = strip(text)
-    return F.when(matches(bare, INTEGER_PATTERN), bare).try_cast("bigint")
+    return (
+        F.when(text.rlike(whole(INTEGER_PATTERN)), text)
+        .when(text.rlike(padded(INTEGER_PATTERN)), F.regexp_extract(text, INTEGER_PATTERN, 0))
+        .try_cast("bigint")
+    )
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent, outer white space aside."""
-    bare = strip(text)
-    number = F.when(matches(bare, DECIMAL_PATTERN), bare).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = F.regexp_extract(text, DECIMAL_PATTERN, 0).try_cast("double")
+    is_finite = text.rlike(padded(DECIMAL_PATTERN)) & (F.abs(number) < float("inf"))
+    usual = F.when(text.rlike(whole(_USUAL_PATTERN)), text.try_cast("double"))
+    return usual.when(is_finite, number)
 
 
 def nan_to_null(number: Column) -> Column:

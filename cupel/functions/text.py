@@ -12,15 +12,22 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
 
 
 def strip(text: Column) -> Column:
-    """Remove outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space. Most values have none, and looking is cheaper."""
+    blanks = F.lit(WHITE_SPACE)
+    is_padded = blanks.contains(text.substr(1, 1)) | blanks.contains(text.substr(-1, 1))
+    return F.when(is_padded, F.btrim(text, blanks)).otherwise(text)
 
 
 def normalize(value: Column) -> Column:
     """The value as stripped, lower-cased text; null becomes the empty string."""
-    return F.lower(strip(F.coalesce(value.cast("string"), F.lit(""))))
+    return F.coalesce(F.lower(strip(value.cast("string"))), F.lit(""))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches the regular expression."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def whole(pattern: str) -> str:
+    """A regular expression that must match a text from end to end."""
+    return rf"\A(?:{pattern})\z"
+
+
+def padded(pattern: str) -> str:
+    """A regular expression that must match a whole text but for its outer white space."""
+    return whole(rf"\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+")

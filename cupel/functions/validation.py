@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import DEFAULT_LAYOUTS, DateLayout, parse_moment
-from cupel.functions.text import matches, strip
+from cupel.functions.text import padded
 
 # Accepted contacts: ten-digit phone numbers (plain, after +1, or dashed) and local@domain.tld.
 PHONE_PATTERN = r"(\+1)?[0-9]{10}|[0-9]{3}-[0-9]{3}-[0-9]{4}"
@@ -19,12 +19,12 @@ def _not_given(text: Column) -> Column:
 
 def is_valid_phone(text: Column) -> Column:
     """Whether the text is null, empty or, once stripped, a phone number."""
-    return _not_given(text) | matches(strip(text), PHONE_PATTERN)
+    return _not_given(text) | text.rlike(padded(PHONE_PATTERN))
 
 
 def is_valid_email(text: Column) -> Column:
     """Whether the text is null, empty or, once stripped, an email address."""
-    return _not_given(text) | matches(strip(text), EMAIL_PATTERN)
+    return _not_given(text) | text.rlike(padded(EMAIL_PATTERN))
 
 
 def is_valid_date(text: Column, layouts: Sequence[DateLayout] = DEFAULT_LAYOUTS) -> Column:

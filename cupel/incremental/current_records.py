@@ -32,7 +32,8 @@ def merge_batches(store: TableStore, increment: DataFrame, roles: Roles = GUESSE
             "*", f"{INGESTED_AT} AS first_ingested", "1L AS batch_count"
         )
         if CURRENT in store:
-            versions = versions.unionByName(store.lookup(CURRENT, versions.select(*roles.keys)))
+            keys = rows.withColumns(silver.standard_values(rows.schema, roles)).select(*roles.keys)
+            versions = versions.unionByName(store.lookup(CURRENT, keys))
         commit.upsert(CURRENT, _latest(versions, roles), roles.keys)
 
     def merge(commit: Commit, rows: DataFrame) -> None:

@@ -19,6 +19,7 @@ from cupel.columns import (
 )
 from cupel.functions.dates import batch_label, moment_literal
 from cupel.operators.stacking import union_by_name
+from cupel.storage.formats import empty_table
 
 DEFAULT_SOURCE_SYSTEM = "uploaded_files"
 
@@ -35,9 +36,10 @@ def lineage(batch_time: Column, source_system: Column, file_name: Column) -> dic
     }
 
 
-def row_order(source_no: Column, position: Column) -> Column:
-    """One number that sorts rows by their source, then by their position in it."""
-    return (source_no.cast("decimal(19,0)") * F.expr("1e19BD") + position).cast("decimal(38,0)")
+def row_order(source_no: Column, position: Column, digits: int) -> Column:
+    """One number that sorts rows by their source, then by a position that fits in ``digits``."""
+    shifted = source_no.cast("decimal(19,0)") * F.expr(f"1e{digits}BD")
+    return (shifted + position).cast("decimal(38,0)")
 
 
 def set_aside(table: DataFrame, reserved: Sequence[str]) -> DataFrame:
@@ -73,14 +75,16 @@ def number_rows(sources: Sequence[Source], order: str = "") -> list[Source]:
     for source_no, (name, table) in enumerate(sources):
         given = [column(found) for found in (order, ROW_ORDER) if found in table.columns]
         position = given[0].cast("bigint") if given else F.monotonically_increasing_id()
-        numbered.append((name, table.withColumn(ROW_ORDER, row_order(F.lit(source_no), position))))
+        if len(sources) > 1:
+            position = row_order(F.lit(source_no), position, digits=20)
+        numbered.append((name, table.withColumn(ROW_ORDER, position)))
     return numbered
 
 
 def stack(spark: SparkSession, stamped: Sequence[DataFrame]) -> DataFrame:
     """All stamped tables in one. No tables give an empty one with the lineage columns."""
     if not stamped:
-        return spark.createDataFrame([], ", ".join(f"{name} string" for name in LINEAGE))
+        return empty_table(spark, ", ".join(f"{name} string" for name in LINEAGE))
     return union_by_name(stamped)
 
 
@@ -101,7 +105,7 @@ def source_summary(
         for source_no, (name, table) in enumerate(stamped, start=1)
     ]
     shape = "source_no int, file_name string, rows_ingested bigint, schema array<string>"
-    return (union_by_name(rows) if rows else spark.createDataFrame([], shape)).select(
+    return (union_by_name(rows) if rows else empty_table(spark, shape)).select(
         "source_no",
         "file_name",
         "rows_ingested",

@@ -79,7 +79,7 @@ def upload_lineage() -> dict[str, Column]:
 
 def record_order() -> Column:
     """``_row_order`` of a record: by upload, then by position in the file."""
-    return bronze.row_order(F.col("upload_id"), F.col("row_no")).alias(ROW_ORDER)
+    return bronze.row_order(F.col("upload_id"), F.col("row_no"), digits=12).alias(ROW_ORDER)
 
 
 def single_upload(blocks: DataFrame, upload_id: int) -> DataFrame:

@@ -33,6 +33,7 @@ from cupel.functions.text import normalize
 from cupel.layers.bronze import set_aside
 from cupel.operators.dedup import KEPT_ROW_ORDER, keep_first, mark_repeats
 from cupel.operators.medians import approximate_medians, table_medians
+from cupel.operators.sizes import use_all_cores
 from cupel.roles import GUESSED, Roles
 from cupel.storage.scratch import materialize
 
@@ -92,21 +93,21 @@ def judge(
     """
     roles = roles.resolve(bronze.schema)
     rows = with_row_order(bronze, roles) if roles.keys else bronze
-    as_it_came = F.struct(*map(column, rows.columns))
+    as_it_came = [column(name) for name in rows.columns if name != ERROR_REASON]
     rows = rows.withColumn(_NULL_KEY, null_key_reason(rows.schema, roles.keys))
     has_key = F.isnull(_NULL_KEY)
     fills = fill_values(rows.where(has_key), roles.imputed, options)
     if roles.keys:
         rows = mark_repeats(rows, _identity(rows.schema, roles, options), has_key, earlier)
+        rows = use_all_cores(rows, ROW_ORDER, like=bronze)
     else:
         rows = rows.withColumn(KEPT_ROW_ORDER, F.lit(None).cast("bigint"))
 
-    checked = _conform(_check(rows.withColumn(DROPPED, as_it_came), roles, fills, options))
-    reason = F.coalesce(_NULL_KEY, join_reasons(F.col(ERROR_REASON), F.lit(DUPLICATE)))
-    verdict = F.col(DROPPED).withField(ERROR_REASON, reason)
-    verdict = verdict.withField(KEPT_ROW_ORDER, F.col(KEPT_ROW_ORDER))
-    is_dropped = ~has_key | F.isnotnull(KEPT_ROW_ORDER)
-    return checked.withColumn(DROPPED, F.when(is_dropped, verdict)).drop(_NULL_KEY, KEPT_ROW_ORDER)
+    is_repeat = F.isnotnull(KEPT_ROW_ORDER)
+    dropped = F.when(~has_key | is_repeat, F.struct(*as_it_came, KEPT_ROW_ORDER))
+    checked = _conform(_check(rows.withColumn(DROPPED, dropped), roles, fills, options))
+    reason = F.coalesce(_NULL_KEY, join_reasons(F.col(ERROR_REASON), F.when(is_repeat, DUPLICATE)))
+    return checked.withColumn(ERROR_REASON, reason).drop(_NULL_KEY, KEPT_ROW_ORDER)
 
 
 def survivors(judged: DataFrame) -> DataFrame:
@@ -115,8 +116,8 @@ def survivors(judged: DataFrame) -> DataFrame:
 
 
 def rejected(judged: DataFrame) -> DataFrame:
-    """The dropped rows as they came, with ``error_reason`` and, on repeats, ``kept_row_order``."""
-    return judged.where(F.isnotnull(DROPPED)).select(f"{DROPPED}.*")
+    """The dropped rows as they came, with ``kept_row_order`` on repeats and ``error_reason``."""
+    return judged.where(F.isnotnull(DROPPED)).select(f"{DROPPED}.*", ERROR_REASON)
 
 
 def split_by_validity(silver: DataFrame) -> tuple[DataFrame, DataFrame]:

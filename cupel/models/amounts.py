@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.columns import ROW_ORDER
 from cupel.functions.numbers import nan_to_null
 from cupel.models.parameters import load_model, save_model
-from cupel.operators.joins import hot_keys, lookup_join
+from cupel.operators.joins import lookup_join
 from cupel.operators.medians import approximate_medians
 from cupel.storage.store import TableStore
 
@@ -57,9 +57,9 @@ def fit_amounts(receipts: DataFrame, store: TableStore, before: date) -> None:
 def fill_amounts(receipts: DataFrame, store: TableStore) -> DataFrame:
     """Add ``is_imputed``, ``predicted_amount`` and ``filled_amount`` from the stored model."""
     typical = load_model(store, TypicalReceipt)
-    priced = lookup_join(receipts, store.read(UNIT_PRICES), ["product_id"], ROW_ORDER)
-    hot_stores = hot_keys(receipts, ["store_id"])
-    placed = lookup_join(priced, store.read(PRICE_LEVELS), ["store_id"], ROW_ORDER, hot=hot_stores)
+    prices, levels = store.read(UNIT_PRICES), store.read(PRICE_LEVELS)
+    priced = lookup_join(receipts, prices, ["product_id"], ROW_ORDER)
+    placed = lookup_join(priced, levels, ["store_id"], ROW_ORDER, skew_like=receipts)
     known = nan_to_null(F.col("amount"))
     predicted = (
         F.coalesce(_finite("quantity"), F.lit(typical.quantity))

@@ -2,51 +2,54 @@
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (SoCC 2014). It never adds edges, and the number of passes grows with the logarithm of a chain's
-length. Each edge points from its higher node to its lower one.
+length. Before each pass, every task also flattens the edges that it happens to hold, which needs no
+shuffle and saves passes. Each edge points from its higher node to its lower one.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import hot_keys, lookup_join
+from cupel.operators import flattening
+from cupel.operators.joins import lookup_join
 from cupel.storage.scratch import materialize
 
+# The flattening travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(flattening)
+
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
-    """From edges in two columns: each ``node`` with ``root``, the lowest node of its component.
+    """From edges in two integer columns: each ``node`` with ``root``, the lowest one it reaches.
 
     Roots themselves get no row.
     """
-    ends = edges.columns
-    directed = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    current = materialize(directed.where("high <> low").distinct(), "edges")
+    ends = [F.col(name).cast("bigint") for name in edges.columns]
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = edges.where("high <> low")
     while True:
-        nodes = current.select(F.explode(F.array("high", "low")).alias("node"))
-        hubs = hot_keys(nodes, ["node"])
-        rewired = materialize(_small_star(_large_star(current, hubs), hubs), "edges")
-        if rewired.where("moved").isEmpty():
-            return current.toDF("node", "root")
-        current = rewired.drop("moved")
+        flattened = edges.distinct().mapInArrow(flattening.flatten, "high bigint, low bigint")
+        edges = materialize(flattened, "edges")
+        if _are_stars(edges):
+            return edges.toDF("node", "root")
+        edges = _small_star(_large_star(edges), edges)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that points at another has any further edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
+    nodes = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()
 
 
-def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return lookup_join(edges, lowest, ["low"], spread_by="high", hot=hubs).selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    joined = lookup_join(edges, lowest, ["low"], spread_by="high")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return (
-        lookup_join(edges, lowest, ["high"], spread_by="low", hot=hubs)
-        .selectExpr(
-            "if(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low <> lowest AS moved",
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    joined = lookup_join(edges, lowest, ["high"], spread_by="low", skew_like=stored)
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

@@ -11,7 +11,7 @@ from cupel.operators.ranking import top_per_group
 
 KEPT_ROW_ORDER = "kept_row_order"
 
-_KEY = "_repeat_key"
+_KEY, _FIRST, _STORED = "_repeat_key", "_first_row_order", "_stored_row_order"
 
 
 def keep_first(
@@ -40,16 +40,16 @@ def mark_repeats(
     keyed = rows.withColumn(_KEY, key if eligible is None else F.when(eligible, key))
     copies = rows if eligible is None else rows.where(eligible)
     copies = copies.select(key.alias(_KEY), ROW_ORDER)
-    first = F.min(ROW_ORDER)
-    if earlier is not None:
-        kept = earlier.select(key.alias(_KEY), F.col(ROW_ORDER).alias(KEPT_ROW_ORDER))
-        copies = copies.unionByName(kept, allowMissingColumns=True)
-        first = F.coalesce(F.min(KEPT_ROW_ORDER), first)
+    earlier = rows.limit(0) if earlier is None else earlier
+    kept = earlier.select(key.alias(_KEY), F.col(ROW_ORDER).alias(_STORED))
     repeated = (
-        copies.groupBy(_KEY)
-        .agg(first.alias(KEPT_ROW_ORDER), F.count("*").alias("copies"))
+        copies.unionByName(kept, allowMissingColumns=True)
+        .groupBy(_KEY)
+        .agg(F.min(ROW_ORDER), F.min(_STORED), F.count("*"))
+        .toDF(_KEY, _FIRST, _STORED, "copies")
         .where("copies > 1")
         .drop("copies")
     )
     marked = lookup_join(keyed, repeated, [_KEY], spread_by=ROW_ORDER)
-    return marked.withColumn(KEPT_ROW_ORDER, F.nullif(KEPT_ROW_ORDER, ROW_ORDER)).drop(_KEY)
+    kept_row_order = F.coalesce(_STORED, F.nullif(_FIRST, ROW_ORDER))
+    return marked.withColumn(KEPT_ROW_ORDER, kept_row_order).drop(_KEY, _FIRST, _STORED)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.sizes import will_broadcast
+
 # A key is hot above this share of the rows, so there are at most 200 hot keys. Milder skew is left
 # to adaptive execution, which splits any join partition that grows too large.
 HOT_SHARE = 0.005
@@ -30,18 +32,23 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key.
 
     Rows with a hot key are salted by their ``spread_by`` column across all shuffle partitions,
     and only the lookup rows of those keys are copied to meet them. The salt is a hash, so a
     retried task sends each row to the same place. Both sides' keys must have the same types.
-    Pass ``hot`` to reuse a result of :func:`hot_keys`.
+
+    Hot keys are sought in ``rows``, or in ``skew_like`` if that has the same ones and is cheaper
+    to read. A lookup that is small enough to broadcast needs none of this.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
-    hot = hot_keys(rows, keys) if hot is None else hot
+    types = [[side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup)]
+    if types[0] != types[1]:
+        raise TypeError(f"keys of different types hash differently: {types[0]} and {types[1]}")
+    hot = [] if will_broadcast(lookup) else hot_keys(rows if skew_like is None else skew_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,8 @@
 """Exact medians of any number of distinct values.
 
 Spark's ``median`` gathers all distinct values of a group in the memory of one task. Here values
-are counted first, and the middle is then found by zooming in on the counts.
+are counted first, and only counts that prove to be few are gathered like that. Among many, the
+middle is found by zooming in.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import nan_to_null
+from cupel.operators.joins import lookup_join
+from cupel.storage.scratch import materialize
 
 # Buckets per doubling of a value at each zoom level. Doubles span about 2**12 doublings (both
 # signs) of 2**52 values each, so no level, nor the last look at the values themselves, sees more
@@ -27,22 +30,12 @@ def group_medians(rows: DataFrame, group: Sequence[str], value: Column) -> DataF
 
     Null and NaN values do not count, nor do rows with a null in a group column.
     """
-    counts = (
-        rows.select(*group, value.cast("double").alias("value"))
-        .dropna()
-        .groupBy(*group, "value")
-        .count()
-        .withColumns({f"bucket_{n}": _bucket(n) for n in _ZOOM_LEVELS})
-    )
-    candidates = counts.withColumns({"skipped": F.lit(0), "total": F.lit(None).cast("bigint")})
-    for bucket in (f"bucket_{n}" for n in _ZOOM_LEVELS):
-        buckets = candidates.groupBy(*group, bucket).agg(
-            F.sum("count").alias("count"),
-            F.min("skipped").alias("skipped"),
-            F.min("total").alias("total"),
-        )
-        candidates = counts.join(_middle(buckets, group, bucket), [*group, bucket])
-    return _middle(candidates, group, "value").groupBy(*group).agg(F.avg("value").alias("median"))
+    values = rows.select(*group, value.cast("double").alias("value")).dropna()
+    counts = materialize(values.groupBy(*group, "value").count(), "value-counts")
+    is_wide = F.col("count") > MAX_DIRECT_VALUES
+    if counts.groupBy(*group).count().where(is_wide).isEmpty():
+        return counts.groupBy(*group).agg(_direct_median())
+    return _zoomed_medians(counts, group)
 
 
 def table_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, float]:
@@ -60,7 +53,7 @@ def table_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, fl
         .count()
         .limit(MAX_DIRECT_VALUES + 1)
         .groupBy("position")
-        .agg(F.percentile("value", 0.5, F.col("count")).alias("median"), F.count("*").alias("seen"))
+        .agg(_direct_median(), F.count("*").alias("seen"))
         .collect()
     )
     if sum(row.seen for row in found) > MAX_DIRECT_VALUES:
@@ -78,6 +71,26 @@ def approximate_medians(rows: DataFrame, values: Mapping[str, Column]) -> dict[s
     return {name: median for name, median in zip(values, found) if median is not None}
 
 
+def _direct_median() -> Column:
+    return F.expr("percentile(value, 0.5, count) AS median")
+
+
+def _zoomed_medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Find each group's middle among coarse buckets, then among fine ones, then among values."""
+    levels = {f"bucket_{per_doubling}": _bucket(per_doubling) for per_doubling in _ZOOM_LEVELS}
+    counts = counts.withColumns(levels)
+    candidates = counts.selectExpr("*", "0L AS skipped", "bigint(NULL) AS total")
+    for bucket in levels:
+        buckets = candidates.groupBy(*group, bucket).agg(
+            F.sum("count").alias("count"),
+            F.min("skipped").alias("skipped"),
+            F.min("total").alias("total"),
+        )
+        chosen = materialize(_middle(buckets, group, bucket), "middle-buckets")
+        candidates = lookup_join(counts, chosen, [*group, bucket], spread_by="value", how="inner")
+    return _middle(candidates, group, "value").groupBy(*group).agg(F.avg("value").alias("median"))
+
+
 def _bucket(per_doubling: int) -> Column:
     """A bucket number that never decreases as the value grows; 2**-1074 is the least double."""
     return F.expr(f"coalesce(rint(sign(value) * (log2(abs(value)) + 1075) * {per_doubling}D), 0D)")

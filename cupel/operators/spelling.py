@@ -16,6 +16,8 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     whole = rows.select(F.col(text).alias("text"), F.struct(*rows.columns).alias("row"))
     shortened = whole.withColumn("position", F.expr("explode(sequence(1, length(text)))"))
     shortened = shortened.withColumn("rest", F.expr("xxhash64(overlay(text, '', position, 1))"))
+    # The planner takes the exploded rows for as small as their source, and would broadcast them.
+    shortened = shortened.hint("merge")
 
     replaced = shortened.alias("x").join(shortened.alias("y"), ["rest", "position"])
     replaced = replaced.where("x.text < y.text")

@@ -81,14 +81,15 @@ def write_tables(
         files = commit.replace(FILE_SUMMARY, files)
         commit.replace(BATCH_SUMMARY, bronze.batch_summary(files, stacked))
 
-    def write_stack() -> DataFrame:
+    def write_stack() -> None:
         if len(names) == 1:
-            return commit.expose(MERGED, stacked.schema, names[0])
-        return commit.replace(MERGED, stacked)
+            commit.attach(MERGED, commit.locations(names[0])[0], stacked.schema)
+        else:
+            commit.replace(MERGED, stacked)
 
-    merged, _ = run_together(spark, write_stack, write_summaries)
+    run_together(spark, write_stack, write_summaries)
     deliver(commit, [*names, MERGED, FILE_SUMMARY, BATCH_SUMMARY], file_format)
-    return merged
+    return commit.read(MERGED)
 
 
 def source_table(source_no: int, file_name: str) -> str:

@@ -11,10 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import column
 from cupel.functions.dates import utc_now
-from cupel.functions.inference import parse_as
 from cupel.layers import any_layout, bronze, bronze_uploads, gold, layouts, silver
+from cupel.operators.column_types import apply_types, infer_types
 from cupel.plans import bronze_job, gold_job, silver_job
 from cupel.plans.exports import deliver
 from cupel.plans.runs import BRONZE, GOLD, SILVER, run_layers
@@ -23,6 +22,9 @@ from cupel.storage.formats import PARQUET
 from cupel.storage.scratch import materialize
 from cupel.storage.store import Commit, TableStore
 
+# Where a record came from. These columns stay on its Silver row, but take no role.
+_RECORD_ADDRESS = ("upload_id", "row_no")
+
 
 def refine_tables(
     sources: Sequence[bronze.Source],
@@ -55,36 +57,32 @@ def refine_tables(
     return run_layers(store, builders, stop_after, rebuild)
 
 
-def refine_feed(
+def refine_uploads(
     uploads: DataFrame,
     store: TableStore,
-    column_types: Mapping[str, str],
-    required_column: str,
     roles: Roles = GUESSED,
     *,
+    column_types: Mapping[str, str] | None = None,
+    required_column: str | None = None,
     options: silver.Options = silver.STANDARD,
     file_format: str = PARQUET,
     stop_after: str = GOLD,
     rebuild: str | None = None,
 ) -> DataFrame:
-    """Refine the uploads of one known feed as one table, across all their batches.
+    """Refine uploaded files as one table, stacked by lower-cased header name.
 
-    Every upload goes into Bronze, and those whose header has ``required_column`` go on.
-    ``column_types`` declares the feed's lower-cased columns as ``bigint``, ``double``, ``boolean``
-    or ``string``; a cell that does not fit becomes null.
+    Every upload goes into Bronze. With ``required_column``, only those that have it go on.
+    ``column_types`` picks the columns that go on and declares each as ``bigint``, ``double``,
+    ``boolean`` or ``string``. Without it all go on, with types inferred from their values.
     """
 
     def build_silver(commit: Commit) -> None:
-        in_feed = F.array_contains(bronze_uploads.stacked_header(), required_column)
-        blocks = store.read(bronze_job.BLOCKS).where(in_feed)
-        texts = bronze_uploads.stack(blocks, bronze_uploads.StackLayout(list(column_types)))
-        values = {name: parse_as(column(name), kind) for name, kind in column_types.items()}
-        typed = materialize(texts.withColumns(values), "typed")
-        feed_roles = roles.resolve(typed.drop("upload_id", "row_no").schema)
-        silver_job.write_silver(commit, typed, feed_roles, options, file_format)
+        typed = _typed_records(store.read(bronze_job.BLOCKS), column_types, required_column)
+        resolved = roles.resolve(typed.drop(*_RECORD_ADDRESS).schema)
+        silver_job.write_silver(commit, typed, resolved, options, file_format)
 
     def build_gold(commit: Commit) -> None:
-        rows = store.read(silver_job.MERGED).drop("upload_id", "row_no")
+        rows = store.read(silver_job.MERGED).drop(*_RECORD_ADDRESS)
         gold_job.write_gold(commit, rows, roles, file_format=file_format)
 
     builders = {
@@ -95,7 +93,7 @@ def refine_feed(
     return run_layers(store, builders, stop_after, rebuild)
 
 
-def refine_uploads(
+def refine_separately(
     uploads: DataFrame,
     store: TableStore,
     run: str = layouts.PER_BATCH,
@@ -104,10 +102,10 @@ def refine_uploads(
     stop_after: str = GOLD,
     rebuild: str | None = None,
 ) -> DataFrame:
-    """Refine uploads of any layout with no configuration, guessing types and roles.
+    """Refine each batch of uploads on its own or, with ``PER_UPLOAD``, each file.
 
-    Each batch is stacked and cleaned as one table, or with ``PER_UPLOAD`` each file is. Gold holds
-    an entity summary for each of these runs.
+    No configuration is needed: every one of these runs gets its own guessed types and roles, and
+    its own entity summary in Gold.
     """
 
     def build_gold(commit: Commit) -> None:
@@ -123,3 +121,18 @@ def refine_uploads(
         GOLD: build_gold,
     }
     return run_layers(store, builders, stop_after, rebuild)
+
+
+def _typed_records(
+    blocks: DataFrame, column_types: Mapping[str, str] | None, required_column: str | None
+) -> DataFrame:
+    """Stored as columns, because Silver goes over a few of them more than once."""
+    if required_column is not None:
+        blocks = blocks.where(F.array_contains(bronze_uploads.stacked_header(), required_column))
+    if column_types is None:
+        layout = bronze_uploads.stack_layout(blocks)
+    else:
+        layout = bronze_uploads.StackLayout(list(column_types))
+    texts = bronze_uploads.stack(blocks, layout)
+    typed = apply_types(texts, column_types or infer_types(texts, layout.names))
+    return materialize(typed, "typed")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.columns import IS_VALID
+from cupel.columns import INGESTED_AT, IS_VALID
 from cupel.layers import any_layout, layouts, silver
 from cupel.plans.exports import deliver, write_manifest
 from cupel.roles import GUESSED, Roles
@@ -15,7 +15,6 @@ from cupel.storage.parallel import run_together
 from cupel.storage.scratch import materialize
 from cupel.storage.store import Commit, TableStore
 
-JUDGED = "silver_judged"
 MERGED = "silver_merged"
 VALID = "silver_valid_records"
 INVALID = "silver_invalid_records"
@@ -26,6 +25,12 @@ RUN_OUTCOMES = "silver_run_outcomes"
 
 ROLES_MARK = "silver_roles"
 
+_KEPT_SUBFOLDERS = {
+    MERGED: "silver_kept=true",
+    VALID: "silver_kept=true/silver_valid=true",
+    INVALID: "silver_kept=true/silver_valid=false",
+}
+
 
 def write_silver(
     commit: Commit,
@@ -41,8 +46,8 @@ def write_silver(
     roles = roles.resolve(bronze.schema)
     commit.marks[ROLES_MARK] = asdict(roles)
     judged = silver.judge(bronze, roles, options)
-    silver_schema = silver.survivors(judged).schema
-    merged, dropped = _write_by_outcome(commit, judged, F.isnull(silver.DROPPED), silver_schema)
+    dropped = _write_by_outcome(commit, judged, F.isnull(silver.DROPPED))
+    merged = commit.read(MERGED)
     run_together(
         bronze.sparkSession,
         lambda: commit.replace(REJECTED, silver.rejected(dropped)),
@@ -52,6 +57,26 @@ def write_silver(
     return merged
 
 
+def read_silver(store: TableStore) -> tuple[DataFrame, Roles]:
+    """The rows that :func:`write_silver` stored, and the roles with which it cleaned them."""
+    if ROLES_MARK not in store.marks:
+        raise KeyError(f"{store.root} holds no Silver table with one set of roles")
+    return store.read(MERGED), Roles(**store.marks[ROLES_MARK])
+
+
+def append_silver(commit: Commit, bronze: DataFrame, roles: Roles) -> None:
+    """Clean more rows of a feed, and add them to the stored Silver tables and their quarantine.
+
+    A row that repeats a stored one is dropped. Only the stored rows of the same ingestion batches
+    are read for that.
+    """
+    store = commit.store
+    earlier = store.read_span(MERGED, bronze.select(INGESTED_AT)) if MERGED in store else None
+    judged = silver.judge(bronze, roles, earlier=earlier)
+    dropped = _write_by_outcome(commit, judged, F.isnull(silver.DROPPED), append=True)
+    commit.append(REJECTED, silver.rejected(dropped))
+
+
 def write_any_layout(
     commit: Commit, blocks: DataFrame, run: str, file_format: str = PARQUET
 ) -> DataFrame:
@@ -59,9 +84,13 @@ def write_any_layout(
     columns = materialize(layouts.run_columns(blocks, run), "columns")
     columns = commit.replace(COLUMN_ROLES, any_layout.with_fill_values(blocks, columns, run))
     judged = any_layout.judge(blocks, columns, run)
-    is_kept = F.col("outcome") == any_layout.KEPT
-    merged, _ = _write_by_outcome(commit, judged, is_kept, judged.schema)
-    commit.replace(RUN_OUTCOMES, any_layout.run_outcomes(commit.read(JUDGED), run))
+    dropped = _write_by_outcome(commit, judged, F.col("outcome") == any_layout.KEPT)
+    merged = commit.read(MERGED)
+    run_together(
+        blocks.sparkSession,
+        lambda: commit.replace(REJECTED, dropped),
+        lambda: commit.replace(RUN_OUTCOMES, any_layout.run_outcomes(merged.union(dropped), run)),
+    )
     deliver(commit, [MERGED, REJECTED, COLUMN_ROLES, RUN_OUTCOMES], file_format)
     return merged
 
@@ -92,14 +121,15 @@ def publish_silver(rows: DataFrame, store: TableStore, file_format: str = PARQUE
 
 
 def _write_by_outcome(
-    commit: Commit, judged: DataFrame, is_kept: Column, silver_schema: T.StructType
-) -> tuple[DataFrame, DataFrame]:
-    """Write each row once, into the subfolder of its outcome. Returns kept and dropped rows."""
+    commit: Commit, judged: DataFrame, is_kept: Column, append: bool = False
+) -> DataFrame:
+    """Write each row once, into the subfolder of its outcome, and return the dropped ones.
+
+    The subfolders of the kept rows become the merged table and its two halves.
+    """
     outcome = {"silver_kept": is_kept, "silver_valid": is_kept & F.col(IS_VALID)}
-    commit.replace(JUDGED, judged.withColumns(outcome), split_by=list(outcome))
-    commit.expose(VALID, silver_schema, JUDGED, "silver_kept=true/silver_valid=true")
-    commit.expose(INVALID, silver_schema, JUDGED, "silver_kept=true/silver_valid=false")
-    return (
-        commit.expose(MERGED, silver_schema, JUDGED, "silver_kept=true"),
-        commit.expose(REJECTED, judged.schema, JUDGED, "silver_kept=false"),
-    )
+    path = commit.write_split("silver_rows", judged, outcome)
+    kept_schema = T.StructType([field for field in judged.schema if field.name != silver.DROPPED])
+    for name, subfolder in _KEPT_SUBFOLDERS.items():
+        commit.attach(name, f"{path}/{subfolder}", kept_schema, append)
+    return commit.read_folder(f"{path}/silver_kept=false", judged.schema)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.layers import gold, layouts
 from cupel.plans import silver_job
 from cupel.plans.reconcile import reconcile
-from cupel.plans.refine import refine_feed, refine_tables, refine_uploads
+from cupel.plans.refine import refine_separately, refine_tables, refine_uploads
 from cupel.queries import sql
 from cupel.queries.common import new_store
 from cupel.reports import bi
@@ -16,21 +16,22 @@ from cupel.sources.feeds import ORDER_FILE_TYPES, read_feed
 def uploads_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take uploaded order files through all layers, and return revenue and quality per customer."""
     store = new_store(spark, "order-uploads")
-    refine_feed(read_feed(spark, sf_dir, "uploads"), store, ORDER_FILE_TYPES, "order_id")
+    uploads = read_feed(spark, sf_dir, "uploads")
+    refine_uploads(uploads, store, column_types=ORDER_FILE_TYPES, required_column="order_id")
     return store.read(gold.ENTITY_SUMMARY).drop("layer", "timestamp")
 
 
 def uploads_to_gold_guessed_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean and summarise every upload on its own, guessing its types and roles."""
     store = new_store(spark, "each-upload")
-    refine_uploads(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_UPLOAD)
+    refine_separately(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_UPLOAD)
     return store.read(gold.ENTITY_SUMMARY)
 
 
 def mixed_batch_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stack each batch of unlike files, then clean and summarise it with guessed roles."""
     store = new_store(spark, "each-batch")
-    refine_uploads(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_BATCH)
+    refine_separately(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_BATCH)
     return store.read(gold.ENTITY_SUMMARY)
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.columns import column
-from cupel.functions.text import matches, normalize, strip
+from cupel.functions.text import normalize, padded
 from cupel.functions.validation import EMAIL_PATTERN, PHONE_PATTERN
 from cupel.operators.components import lowest_connected
-from cupel.operators.joins import hot_keys, lookup_join
+from cupel.operators.joins import lookup_join
 from cupel.operators.spelling import one_edit_pairs
 from cupel.storage.scratch import materialize
 
@@ -39,17 +39,16 @@ def identity_clusters(customers: DataFrame, key: str = "customer_id") -> DataFra
     sizes = roots.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
     members = known.select(key).distinct().join(roots, key, "left")
     members = members.withColumn("cluster_id", F.coalesce("cluster_id", key))
-    hot = hot_keys(roots, ["cluster_id"])
-    return lookup_join(members, sizes, ["cluster_id"], key, hot=hot).select(
+    return lookup_join(members, sizes, ["cluster_id"], key, skew_like=roots).select(
         key, "cluster_id", F.expr("nvl(cluster_size, 1) AS cluster_size")
     )
 
 
 def _usable_contacts() -> Column:
     """A row's phone by its last ten digits and its email in lower case; null if unusable."""
-    phone, email = strip(F.col("phone")), strip(F.col("email"))
-    digits = F.substring(F.translate(phone, "-", ""), -_PHONE_DIGITS, _PHONE_DIGITS)
+    phone, email = F.col("phone"), F.col("email")
+    digits = F.substring(F.regexp_replace(phone, "[^0-9]", ""), -_PHONE_DIGITS, _PHONE_DIGITS)
     return F.array(
-        F.when(matches(phone, PHONE_PATTERN), F.nullif(digits, F.lit(_PLACEHOLDER_PHONE))),
-        F.when(matches(email, EMAIL_PATTERN), F.lower(email)),
+        F.when(phone.rlike(padded(PHONE_PATTERN)), F.nullif(digits, F.lit(_PLACEHOLDER_PHONE))),
+        F.when(email.rlike(padded(EMAIL_PATTERN)), normalize(email)),
     )

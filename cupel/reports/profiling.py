@@ -89,8 +89,11 @@ def orphans(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """
     used = _count_values(rows, [], {name: column(name) for name in lists}, "missing_id")
     listed = [table.select(F.lit(name), column(name)) for name, table in lists.items()]
-    known = reduce(DataFrame.union, listed).toDF("column_name", "missing_id").distinct()
-    return used.join(known, ["column_name", "missing_id"], "left_anti")
+    identity = ["column_name", "missing_id"]
+    known = reduce(DataFrame.union, listed).toDF(*identity).distinct()
+    # Not an anti join, which the optimizer would move in front of the counting.
+    matched = used.join(known.withColumn("is_listed", F.lit(True)), identity, "left")
+    return matched.where("is_listed IS NULL").drop("is_listed")
 
 
 def _count_values(

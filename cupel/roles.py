@@ -59,6 +59,11 @@ class Roles:
     amount: str | None = None
     order: str = NO_COLUMN
 
+    def __post_init__(self) -> None:
+        for role, names in vars(self).items():
+            if isinstance(names, str) and role not in ("entity", "date", "amount", "order"):
+                raise TypeError(f"role {role!r} takes a list of names, not {names!r}")
+
     def resolve(self, schema: T.StructType) -> "Roles":
         """Fill in every role for a table. A given role that names a missing column is an error."""
         given = {role: names for role, names in asdict(self).items() if names is not None}
@@ -69,11 +74,14 @@ class Roles:
         return Roles(**{**self._guesses(schema), **given})
 
     def _guesses(self, schema: T.StructType) -> dict[str, Sequence[str] | str]:
-        """Columns that the layers add take no role. A given amount or date is also cleaned."""
+        """Columns that the layers add take no role, and ids and contacts are never imputed.
+
+        A given amount or date is cleaned like one that its name gives away.
+        """
         names = [name for name in schema.names if name not in BOOKKEEPING]
         numbers = [name for name in names if isinstance(schema[name].dataType, T.NumericType)]
         keys = _guess_keys(names) if self.keys is None else self.keys
-        labels = {*keys, self.entity, self.date, self.order}
+        labels = {*keys, *_guess_keys(names), self.entity, self.date, self.order} - {self.amount}
         dated = _containing(names, DATE_FRAGMENTS)
         entities = _containing(names, ENTITY_FRAGMENTS) or _containing(names, [KEY_FRAGMENT])
 

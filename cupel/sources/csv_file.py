@@ -8,7 +8,7 @@ from itertools import chain
 _LONGEST_FIELD = 2**31 - 1
 
 # Fed in after the last line: an open quote swallows it. Valid UTF-8 cannot hold a lone surrogate.
-_END_MARK = chr(0xDFFF)
+_END_RECORD = [chr(0xDFFF)] * 2
 
 
 def csv_rows(content: bytes) -> Iterator[list[str | None]]:
@@ -20,8 +20,8 @@ def csv_rows(content: bytes) -> Iterator[list[str | None]]:
     csv.field_size_limit(_LONGEST_FIELD)
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     width = 0
-    for fields in filter(None, csv.reader(chain(lines, [_END_MARK]))):
-        if fields == [_END_MARK]:
+    for fields in filter(None, csv.reader(chain(lines, [",".join(_END_RECORD)]))):
+        if fields == _END_RECORD:
             return
         width = width or len(fields)
         if len(fields) > width:

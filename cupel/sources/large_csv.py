@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.columns import ROW_ORDER, column
-from cupel.functions.inference import fitting_types, inferred_type, parse_as
+from cupel.operators.column_types import apply_types, infer_types
 from cupel.operators.ordered import running_totals
 from cupel.sources.decoding import NULL_TOKENS
 from cupel.storage.scratch import materialize
@@ -31,12 +31,9 @@ def read_csv_table(spark: SparkSession, path: str, multi_line: bool = False) ->
         ),
         "csv",
     )
-    fitting = {name: F.bit_and(fitting_types(text)) for name, text in texts.items()}
-    types = parsed.agg(*[inferred_type(F.lit(name), fitting[name]) for name in texts]).first()
-    return parsed.join(_split_offsets(parsed), _SPLIT).select(
-        *[parse_as(texts[name], kind).alias(name) for name, kind in zip(texts, types)],
-        (F.col(ROW_ORDER) + F.col("_split_offset")).alias(ROW_ORDER),
-    )
+    typed = apply_types(parsed, infer_types(parsed, lines.columns))
+    in_sequence = (F.col(ROW_ORDER) + F.col("_split_offset")).alias(ROW_ORDER)
+    return typed.join(_split_offsets(parsed), _SPLIT).select(*texts.values(), in_sequence)
 
 
 def _split_offsets(parsed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.dates import moment_literal, utc_now
 from cupel.operators.ordered import running_totals
+from cupel.operators.sizes import use_all_cores
 from cupel.sources import csv_file, decoding, workbook
 from cupel.sources.decoding import INGESTED
 
@@ -70,11 +71,11 @@ def decode(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     ``first_row_no`` and ``records``. Every upload has a block whose ``first_row_no`` is 1, and
     without ``with_records`` it has only that one, left empty.
     """
-    files = uploads.selectExpr(
+    declared = uploads.selectExpr(
         *[f"cast({name} AS {kind}) AS {name}" for name, kind in _UPLOAD_COLUMNS.items()], "content"
     )
     decoder = partial(decoding.decode_batches, with_records=with_records)
-    return files.mapInArrow(decoder, _BLOCK_SCHEMA)
+    return use_all_cores(declared, "upload_id").mapInArrow(decoder, _BLOCK_SCHEMA)
 
 
 def files(blocks: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is an error."""
-        draft = self._child(f"_draft-{uuid4().hex}")
+        draft = self._child(f"{name}.draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

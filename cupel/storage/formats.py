@@ -20,6 +20,7 @@ _OPTIONS = {
     CSV: {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
@@ -72,6 +73,12 @@ def read_files(
     return rows.withColumns({name: F.from_json(column(name), nested[name]) for name in nested})
 
 
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A table without rows. Unlike ``createDataFrame([])``, it starts no Python workers."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
 def _for_text_file(field: T.StructField, file_format: str) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):

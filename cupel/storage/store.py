@@ -8,18 +8,18 @@ A store takes one writing job at a time.
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.storage.folders import Folder
-from cupel.storage.formats import PARQUET, read_files, write_files
+from cupel.storage.formats import PARQUET, empty_table, read_files, write_files
 from cupel.storage.parallel import run_together
 
 _VERSION = "_table_version"
@@ -45,7 +45,7 @@ class TableStore:
         self.version = 0
         self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        self._log = Folder(spark, f"{self.root}/_commits")
+        self._folder = Folder(spark, self.root)
         self.refresh()
 
     def __contains__(self, name: str) -> bool:
@@ -82,12 +82,12 @@ class TableStore:
         """Catch up with commits that were made through another handle."""
         latest, step = self.version, 1
         while step:
-            if self._log.has(_commit_file(latest + step)):
+            if self._folder.has(_commit_file(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
         if latest != self.version:
-            state = json.loads(self._log.read_text(_commit_file(latest)))
+            state = json.loads(self._folder.read_text(_commit_file(latest)))
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
             self.version, self.marks = latest, state["marks"]
 
@@ -99,7 +99,7 @@ class TableStore:
         yield commit
         tables = {name: asdict(table) for name, table in commit._tables.items()}
         state = json.dumps({"tables": tables, "marks": commit.marks})
-        self._log.publish_text(_commit_file(commit.version), state)
+        self._folder.publish_text(_commit_file(commit.version), state)
         self.version, self.marks, self._tables = commit.version, commit.marks, commit._tables
 
     def _table(self, name: str) -> _Table:
@@ -113,7 +113,7 @@ class TableStore:
     def _rows(self, table: _Table) -> DataFrame:
         schema = T.StructType.fromJson(table.schema)
         if not table.parts:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         if not table.changes:
             return read_files(self.spark, self._absolute(table.parts), schema, table.file_format)
         schema.add(_VERSION, T.LongType())
@@ -148,28 +148,29 @@ class Commit:
         """The folders that will hold a table's rows after this commit."""
         return self.store._absolute(self._tables[name].parts)
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        file_format: str = PARQUET,
-        split_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Make these rows the whole table. ``split_by`` columns only name its subfolders."""
-        folder = self._write(name, rows, file_format, split_by)
-        schema = T.StructType([f for f in rows.schema if f.name not in split_by])
-        self._tables[name] = _Table(schema.jsonValue(), [folder], file_format)
+    def replace(self, name: str, rows: DataFrame, file_format: str = PARQUET) -> DataFrame:
+        """Make these rows the whole table."""
+        folder = self._write(name, rows, file_format)
+        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], file_format)
         return self.read(name)
 
-    def expose(
-        self, name: str, schema: T.StructType, source: str, subfolder: str = ""
-    ) -> DataFrame:
-        """Offer a table just written, or one of its subfolders, under a name without a copy."""
-        (written,) = self._tables[source].parts
-        folder = f"{written}/{subfolder}".rstrip("/")
-        exists = Folder(self.store.spark, self.store.root).has(folder)
-        self._tables[name] = _Table(schema.jsonValue(), [folder] if exists else [])
-        return self.read(name)
+    def write_split(self, name: str, rows: DataFrame, split_by: Mapping[str, Column]) -> str:
+        """Write rows into subfolders such as ``label=value``, and return the folder above them.
+
+        This makes no table yet. With :meth:`attach`, one write can then serve several.
+        """
+        folder = self._write(name, rows.withColumns(dict(split_by)), PARQUET, list(split_by))
+        return f"{self.store.root}/{folder}"
+
+    def attach(self, name: str, path: str, schema: T.StructType, append: bool = False) -> None:
+        """Make a folder in the store the table, or one more part of it. A missing one is empty."""
+        if not append:
+            self.leave_empty(name, schema)
+        self._add_parts(name, schema, self._existing(path))
+
+    def read_folder(self, path: str, schema: T.StructType) -> DataFrame:
+        """The rows in a folder of :meth:`write_split`. A missing one is empty."""
+        return self.store._rows(_Table(schema.jsonValue(), self._existing(path)))
 
     def leave_empty(self, name: str, schema: T.StructType) -> None:
         """Record that a table has no rows, without writing a file."""
@@ -177,15 +178,9 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows. New columns widen the table, and are null in its earlier rows."""
-        if name not in self._tables:
-            return self.replace(name, rows)
-        table = self._tables[name]
-        if table.changes:
-            raise ValueError(f"table {name!r} is changed by key; use upsert")
-        schema = _widened(table, rows)
-        folder = self._write(name, rows, table.file_format)
-        self._tables[name] = _Table(schema, [*table.parts, folder], table.file_format)
-        return self.store._rows(_Table(rows.schema.jsonValue(), [folder], table.file_format))
+        folder = self._write(name, rows)
+        self._add_parts(name, rows.schema, [folder])
+        return self.store._rows(_Table(rows.schema.jsonValue(), [folder]))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None
@@ -207,6 +202,16 @@ class Commit:
         """Rewrite a table as one plain folder, which any tool can read."""
         self.replace(name, self.read(name).hint("rebalance"), self._tables[name].file_format)
 
+    def _existing(self, path: str) -> list[str]:
+        folder = path.removeprefix(f"{self.store.root}/")
+        return [folder] if self.store._folder.has(folder) else []
+
+    def _add_parts(self, name: str, schema: T.StructType, folders: list[str]) -> None:
+        table = self._tables.get(name, _Table(schema.jsonValue(), []))
+        if table.changes or table.file_format != PARQUET:
+            raise ValueError(f"table {name!r} is changed by key or not Parquet; cannot append")
+        self._tables[name] = _Table(_widened(table, schema), table.parts + folders)
+
     def _change(
         self, name: str, keys: list[str], rows: DataFrame | None, deleted: DataFrame | None
     ) -> None:
@@ -218,7 +223,7 @@ class Commit:
         if table.keys not in ([], keys) or len(table.changes) >= self.MAX_CHANGES:
             self.compact(name)
             table = self._tables[name]
-        schema = table.schema if rows is None else _widened(table, rows)
+        schema = table.schema if rows is None else _widened(table, rows.schema)
 
         def write(change: DataFrame | None) -> list[str]:
             if change is None:
@@ -240,13 +245,13 @@ class Commit:
 
 
 def _commit_file(version: int) -> str:
-    return f"{version:012d}.json"
+    return f"_commits/{version:012d}.json"
 
 
-def _widened(table: _Table, rows: DataFrame) -> dict:
-    """The table's schema, followed by the columns that only ``rows`` has."""
+def _widened(table: _Table, added: T.StructType) -> dict:
+    """The table's schema, followed by the columns that only ``added`` has."""
     fields = {f.name.lower(): f for f in T.StructType.fromJson(table.schema)}
-    for new in rows.schema:
+    for new in added:
         stored = fields.setdefault(new.name.lower(), new).dataType.simpleString()
         if stored != new.dataType.simpleString():
             raise TypeError(f"column {new.name!r} is {stored}, not {new.dataType.simpleString()}")

@@ -4,6 +4,7 @@ Nothing is imputed, since a median would depend on where the stream happened to
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.columns import ERROR_REASON, INGESTED_AT, IS_VALID, ROW_ORDER
 from cupel.layers import silver
 from cupel.operators.dedup import keep_first
-from cupel.plans.silver_job import MERGED, REJECTED
+from cupel.plans.silver_job import append_silver
 from cupel.roles import GUESSED, Roles
 from cupel.storage.parallel import run_together
 from cupel.storage.store import Commit, TableStore
@@ -32,16 +33,7 @@ def clean_rows(
     """
     roles = replace(roles, imputed=()).resolve(bronze.schema)
 
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        earlier = store.read_span(MERGED, batch.select(INGESTED_AT)) if MERGED in store else None
-        judged = silver.judge(batch, roles, earlier=earlier).persist()
-        try:
-            commit.append(MERGED, silver.survivors(judged))
-            commit.append(REJECTED, silver.rejected(judged))
-        finally:
-            judged.unpersist()
-
-    return sink.start(bronze, store, "clean_rows", apply, interval)
+    return sink.start(bronze, store, "clean_rows", partial(append_silver, roles=roles), interval)
 
 
 def keep_latest_valid(
