@@ -257,8 +257,8 @@ def upload_schema_inference(files):
     for file in files:
         for place, name in enumerate(file.header):
             cells = [row[place] for row in file.records]
-            nulls = cells.count(None)
-            yield file.upload_id, place + 1, name, column_type(name, cells), nulls, len(cells) - nulls
+            counts = cells.count(None), len(cells) - cells.count(None)
+            yield file.upload_id, place + 1, name, column_type(name, cells), *counts
 
 
 def upload_column_roles(files):
@@ -288,7 +288,8 @@ def bronze_batch_summary(files):
     for batch_time, batch in batches(files):
         read = readable(batch)
         width = len({name for file in read for name in file.names}) + 4
-        yield batch_time, len(read), len(batch) - len(read), sum(len(f.records) for f in read), width
+        rows = sum(len(file.records) for file in read)
+        yield batch_time, len(read), len(batch) - len(read), rows, width
 
 
 def bronze_ingest_uploads(files):
@@ -312,7 +313,8 @@ def bronze_incremental_load(files):
 def silver_mixed_batch_losses(files):
     for _, batch in batches(readable(files)):
         names = {name for file in batch for name in file.names}
-        keys = sorted({name for name in names if "id" in name or name == "code"} or names & {"name"})
+        named_keys = {name for name in names if "id" in name or name == "code"}
+        keys = sorted(named_keys or names & {"name"})
         seen = set()
         for file in batch:
             outcomes = Counter()

@@ -18,6 +18,12 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def assert_matches_sql(table: DataFrame, statement: str, folder: str) -> None:
+    """The table holds the statement's rows, in the columns that the statement has."""
+    columns, expected = run_sql(statement, folder)
+    assert_same_rows(table.select(columns), expected)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows equally often."""
     actual, expected = _sorted(actual), _sorted(expected)

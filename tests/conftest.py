@@ -1,10 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from cupel import TableStore, build_session
+from cupel.storage.folders import Folder
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,28 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> str:
+    """A folder of small feeds that are full of awkward values."""
+    return made_up.write_feeds(spark, tmp_path_factory.mktemp("odd"), made_up.odd_feeds())
+
+
+@pytest.fixture
+def stopped_halfway(monkeypatch):
+    """A context in which a job writes all its files, but dies before it can publish them."""
+
+    def die(*_):
+        raise OSError("stopped")
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Folder, "publish_text", die)
+            yield
+
+    return context
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     """An empty store."""

@@ -1,4 +1,4 @@
-"""Builders of small inputs. All names, contacts and damaged files here are made up for the tests."""
+"""Builders of small inputs. Names, contacts and damaged files here are made up for the tests."""
 
 import csv
 import io
@@ -40,7 +40,9 @@ PHONES = [
     None, "", " ", "0000000000", "5550100001", "555-010-0001", "+15550100002", " 5550100003\n",
     "5550100004", "555010", "+1555-010-0001",
 ]
-EMAILS = [None, "", "\t", "a@example.com", "A@EXAMPLE.COM", " b@example.org ", "c@example", "@x.org"]
+EMAILS = [
+    None, "", "\t", "a@example.com", "A@EXAMPLE.COM", " b@example.org ", "c@example", "@x.org",
+]
 NOTES = [None, "", 'say "hi"', "a\\", "one\ntwo", "one\r\ntwo", "cr\ronly", " #, ", "é" * 30_000]
 BATCHES = [
     "2024-03-04T02:00:00Z", "2024-03-11T02:00:00Z", "2024-10-07T02:00:00Z", "2024-10-07T09:00:00Z",
@@ -149,7 +151,8 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         return pick([None, 2**62 + 1, 1, 1, 1, *range(1, most + 1)])
 
     def money() -> float | None:
-        return pick([None, NAN, 0.0, -0.0, -2.5, 1.1, 2.2, 3.3, 10.0, chance.randrange(9_999) / 100])
+        usual = chance.randrange(9_999) / 100
+        return pick([None, NAN, 0.0, -0.0, -2.5, 1.1, 2.2, 3.3, 10.0, usual])
 
     def lineage(layer: str) -> tuple:
         return pick(BATCHES), pick(["till", "Till", "web"]), pick(["a.csv", "A.csv", "é b"]), layer
@@ -159,7 +162,7 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         return pick([None, *[start + timedelta(seconds=chance.uniform(0, 20 * 86_400))] * 9])
 
     def bound() -> date | None:
-        return pick([None, date(1, 1, 1), date(9999, 12, 31), *[(moment() or datetime.min).date()] * 4])
+        return pick([None, date.min, date.max, *[(moment() or datetime.min).date()] * 4])
 
     def receipt(row_order: int) -> tuple:
         stamps = lineage("silver")
@@ -184,7 +187,8 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "silver_receipts": [receipt(order) for order in row_orders(400)],
         "till_totals": [
-            (pick(NAMES), pick(DATES), pick(AMOUNTS), money(), pick([None, -3, 4]), None, pick(NAMES))
+            (pick(NAMES), pick(DATES), pick(AMOUNTS), money(), pick([None, -3, 4]), None,
+             pick(NAMES))
             for _ in range(30)
         ] * 2,
         "products": [

@@ -19,8 +19,9 @@ INEXACT = [name for name in QUERIES if name not in (*WITH_SQL, *by_hand.EXPECTED
 def folder(request, spark, data_dir, tmp_path_factory) -> str:
     if request.param == "sample":
         return f"{data_dir}/sf0.01"
-    tables = made_up.odd_feeds() if request.param == "odd" else {}
-    return made_up.write_feeds(spark, tmp_path_factory.mktemp(request.param), tables)
+    if request.param == "odd":
+        return request.getfixturevalue("odd_folder")
+    return made_up.write_feeds(spark, tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(scope="module")
