@@ -24,8 +24,9 @@ def withdraw_files(store: TableStore, files: DataFrame) -> None:
     """
     store.refresh()
     facts = store.read(gold.FACTS)
+    listed = materialize(files.select(SOURCE_FILE).distinct(), "files")
     lost = materialize(
-        facts.join(files.select(SOURCE_FILE), SOURCE_FILE, "left_semi")
+        facts.join(listed, SOURCE_FILE, "left_semi")
         .groupBy(SOURCE_FILE, "transaction_date", "entity_id")
         .agg(*gold.totals()),
         "withdrawn",

@@ -152,7 +152,7 @@ def _batch_keys(blocks: DataFrame) -> DataFrame:
 def _join_runs(blocks: DataFrame, per_run: DataFrame, run: str) -> DataFrame:
     """Attach one row per run to each of its blocks. One run may hold most of them."""
     spread = blocks.withColumn("block", F.struct("upload_id", "first_row_no"))
-    return lookup_join(spread, per_run, [run], spread_by="block", how="inner").drop("block")
+    return lookup_join(spread, per_run, [run], spread_by="block").drop("block")
 
 
 def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:

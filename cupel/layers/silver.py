@@ -11,6 +11,7 @@ The steps, in an order that matters to the result:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,9 +167,16 @@ def null_key_reason(schema: T.StructType, keys: Sequence[str]) -> Column:
 def fill_values(
     rows: DataFrame, names: Sequence[str], options: Options = STANDARD
 ) -> dict[str, float]:
-    """What fills the gaps of each column: its median, or 0 if it has no values."""
+    """What fills the gaps of each column: its median, or 0 if it has no values.
+
+    A column without gaps gets 0 as well, which saves finding a median that nothing would use.
+    """
+    if not names:
+        return {}
     schema = rows.schema
-    numbers = {name: as_number(column(name), schema[name].dataType) for name in names}
+    has_gaps = rows.agg(*[F.bool_or(_is_missing(schema[name])) for name in names]).first()
+    wanted = compress(names, has_gaps)
+    numbers = {name: as_number(column(name), schema[name].dataType) for name in wanted}
     medians = (approximate_medians if options.approximate_medians else table_medians)(rows, numbers)
     return {name: medians.get(name, 0.0) for name in names}
 

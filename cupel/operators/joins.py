@@ -48,7 +48,9 @@ def lookup_join(
     types = [[side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup)]
     if types[0] != types[1]:
         raise TypeError(f"keys of different types hash differently: {types[0]} and {types[1]}")
-    hot = [] if will_broadcast(lookup) else hot_keys(rows if skew_like is None else skew_like, keys)
+    if will_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_keys(rows if skew_like is None else skew_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

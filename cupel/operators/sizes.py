@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 _BYTES_PER_SCAN_TASK = 4 * 1024**2
 # Less than this is not worth a task, even for costly work.
 _LEAST_BYTES_PER_TASK = 256 * 1024
+# More tasks than this would cost more in small files than they save.
+_MOST_TASKS = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,5 +29,5 @@ def use_all_cores(rows: DataFrame, by: str, like: DataFrame | None = None) -> Da
     """
     size = estimated_bytes(rows if like is None else like)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    tasks = min(cores, _MOST_TASKS, size // _LEAST_BYTES_PER_TASK)
     return rows.repartition(tasks, by) if tasks > 1 + 2 * (size // _BYTES_PER_SCAN_TASK) else rows

@@ -5,33 +5,39 @@ from pyspark.sql import functions as F
 
 
 def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
-    """Every pair of rows whose distinct, non-empty texts differ by one code point.
+    """Every pair of stored rows whose distinct, non-empty texts differ by one code point.
 
     The result has two structs of the input's columns, ``a`` and ``b``, with the lower text in
-    ``a``. Two texts are a replacement apart if they are equal without the code point at the same
-    position, and an insertion apart if one without some code point is the other. Both are equality
-    joins on a hash of the shortened text, in which only rows that belong in the result meet: the
-    work follows the size of the answer, however long a beginning or end the texts share.
+    ``a``. Pairs are found among hashes, and then confirmed on the texts themselves.
     """
-    whole = rows.select(F.col(text).alias("text"), F.struct(*rows.columns).alias("row"))
-    shortened = whole.withColumn("position", F.expr("explode(sequence(1, length(text)))"))
-    shortened = shortened.withColumn("rest", F.expr("xxhash64(overlay(text, '', position, 1))"))
-    # The planner takes the exploded rows for as small as their source, and would broadcast them.
-    shortened = shortened.hint("merge")
-
-    replaced = shortened.alias("x").join(shortened.alias("y"), ["rest", "position"])
-    replaced = replaced.where("x.text < y.text")
-
-    # Removing any letter of a run gives the same text, so the run's first letter stands for all.
-    starts_run = "position = 1 OR substr(text, position, 1) <> substr(text, position - 1, 1)"
-    intact = whole.withColumn("rest", F.xxhash64("text"))
-    inserted = shortened.where(starts_run).alias("x").join(intact.alias("y"), "rest")
+    texts = rows.select(
+        F.xxhash64(text).alias("id"), F.col(text).alias("text"), F.struct("*").alias("row")
+    )
+    return (
+        _candidates(texts)
+        .join(texts.alias("x"), F.expr("one = x.id"))
+        .join(texts.alias("y"), F.expr("other = y.id"))
+        .where("levenshtein(x.text, y.text, 1) = 1")
+        .selectExpr(
+            "if(x.text < y.text, x.row, y.row) AS a", "if(x.text < y.text, y.row, x.row) AS b"
+        )
+    )
 
-    return _confirmed(replaced).union(_confirmed(inserted))
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The ids of the pairs, from two equality joins on each text without one of its code points.
 
-def _confirmed(candidates: DataFrame) -> DataFrame:
-    """Compare the texts themselves, since hashes can collide, and put each pair in order."""
-    return candidates.where("levenshtein(x.text, y.text, 1) = 1").selectExpr(
-        "if(x.text < y.text, x.row, y.row) AS a", "if(x.text < y.text, y.row, x.row) AS b"
+    Two texts are a replacement apart if they are equal without the same position, and an insertion
+    apart if one without some position is the other. Only rows that belong in the result meet, so
+    the work follows the size of the answer, however long a beginning or end the texts share.
+    """
+    # The planner takes exploded rows for as small as their source, and would broadcast them.
+    shortened = (
+        texts.selectExpr("*", "explode(sequence(1, length(text))) AS position")
+        .selectExpr("id", "position", "xxhash64(overlay(text, '', position, 1)) AS rest")
+        .hint("merge")
     )
+    one, other = (shortened.withColumnRenamed("id", name) for name in ("one", "other"))
+    replaced = one.join(other, ["rest", "position"]).where("one < other").select("one", "other")
+    inserted = one.join(texts.selectExpr("id AS rest"), "rest").select("one", "rest")
+    return replaced.union(inserted).distinct()

@@ -40,4 +40,4 @@ def _split_offsets(parsed: DataFrame) -> DataFrame:
     """Ids run on within a split, but splits are read in any order; this puts them in sequence."""
     splits = parsed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max(ROW_ORDER).alias("last"))
     ends = running_totals(splits, _SPLIT, {"through": F.col("size")})
-    return ends.selectExpr(*_SPLIT, "through - last AS _split_offset")
+    return materialize(ends.selectExpr(*_SPLIT, "through - last AS _split_offset"), "splits")

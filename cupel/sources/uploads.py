@@ -18,6 +18,7 @@ from cupel.operators.ordered import running_totals
 from cupel.operators.sizes import use_all_cores
 from cupel.sources import csv_file, decoding, workbook
 from cupel.sources.decoding import INGESTED
+from cupel.storage.scratch import materialize
 
 # The decoders travel with the tasks, so executors need no copy of this package.
 for _module in (csv_file, decoding, workbook):
@@ -49,7 +50,8 @@ def read_upload_folder(
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     arrival = ["modificationTime", "path"]
     numbered = running_totals(listing.select(arrival), arrival, {"upload_id": F.lit(1)})
-    return listing.join(numbered.select("path", "upload_id"), "path").select(
+    ids = materialize(numbered.select("path", "upload_id"), "upload-ids")
+    return listing.join(ids, "path", "left").select(
         "upload_id",
         moment_literal(batch_time or utc_now()).alias("batch_time"),
         F.lit(source_system).cast("string").alias("source_system"),

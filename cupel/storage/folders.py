@@ -1,4 +1,4 @@
-"""Small control files, on whichever file system Spark reads and writes (HDFS, S3, local, ...)."""
+"""Control files and sizes, on whichever file system Spark uses (HDFS, S3, local, ...)."""
 
 from uuid import uuid4
 
@@ -17,6 +17,12 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._child(name))
 
+    def data_bytes(self) -> int:
+        """The size of all files in and below the folder, but for the marker of a finished write."""
+        marker = self._child("_SUCCESS")
+        marker_bytes = self._files.getFileStatus(marker).getLen() if self.has("_SUCCESS") else 0
+        return self._files.getContentSummary(self._path).getLength() - marker_bytes
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -1,11 +1,14 @@
 """A report of what was written, measured on the files themselves."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.storage.folders import Folder
+from cupel.storage.parallel import run_together
 from cupel.storage.store import TableStore
 
 
@@ -13,29 +16,30 @@ def manifest(store: TableStore, names: Sequence[str] | None = None) -> DataFrame
     """One row per table: ``output_name``, ``path``, ``row_count``, ``size_bytes`` and ``status``.
 
     A table that was left unwritten for being empty is ``skipped`` and has no path. For one that
-    grew over several commits, the path is the folder above its parts.
+    grew over several commits, the path is the folder above its parts. Rows are counted in one
+    job, which reads no column of a Parquet file.
     """
-    names = store.names if names is None else names
+    names = store.names if names is None else list(names)
     if not names:
         raise ValueError(f"nothing was written to {store.root}")
-    tallies = [tally for name in names for tally in _tallies(store, name)]
-    return (
-        reduce(DataFrame.union, tallies)
-        .groupBy("output_name", "path")
-        .agg(F.sum("rows").alias("row_count"), F.sum("bytes").alias("size_bytes"))
-        .withColumn("status", F.when(F.isnull("path"), "skipped").otherwise("success"))
+    described = run_together(store.spark, *[partial(_describe, store, name) for name in names])
+    paths, sizes, tables = zip(*described)
+    records = [table.selectExpr(f"{place} AS place", "1L") for place, table in enumerate(tables)]
+    no_records = store.spark.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS rows")
+    counts = reduce(DataFrame.union, records, no_records).groupBy("place").sum("rows")
+    path = F.get(F.lit(list(paths)).cast("array<string>"), "place")
+    return counts.select(
+        F.get(F.lit(names), "place").alias("output_name"),
+        path.alias("path"),
+        F.col("sum(rows)").alias("row_count"),
+        F.get(F.lit(list(sizes)).cast("array<bigint>"), "place").alias("size_bytes"),
+        F.when(path.isNull(), "skipped").otherwise("success").alias("status"),
     )
 
 
-def _tallies(store: TableStore, name: str) -> list[DataFrame]:
-    """A row for each record and each file of a table. Neither scan reads a column's values."""
+def _describe(store: TableStore, name: str) -> tuple[str | None, int, DataFrame]:
     folders = store.locations(name)
-    path = f"{store.root}/{name}" if len(folders) > 1 else next(iter(folders), None)
-    label = [F.lit(name).alias("output_name"), F.lit(path).cast("string").alias("path")]
-    if not folders:
-        return [store.spark.range(1).select(*label, F.expr("0L AS rows"), F.expr("0L AS bytes"))]
-    files = store.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    return [
-        store.read(name).select(*label, F.expr("1L AS rows"), F.expr("0L AS bytes")),
-        files.select(*label, F.expr("0L AS rows"), F.expr("length AS bytes")),
-    ]
+    levels = zip(*[folder.split("/") for folder in folders])
+    shared = [level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels)]
+    size = sum(Folder(store.spark, folder).data_bytes() for folder in folders)
+    return "/".join(shared) or None, size, store.read(name)
