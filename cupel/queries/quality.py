@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.columns import ERROR_REASON, INGESTED_AT, ROW_ORDER, SOURCE_FILE, SOURCE_SYSTEM
 from cupel.queries import sql
 from cupel.queries.common import receipt_facts, stored
-from cupel.reports import identity, profiling, quality
+from cupel.reports import identity, profiling, quality, repeats
 from cupel.sources.feeds import read_feed
 
 
@@ -48,6 +48,62 @@ BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def bronze_batch_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the batches in which a source system sent far fewer or more order lines than usual."""
+    return profiling.batch_volumes(read_feed(spark, sf_dir, "bronze_orders"))
+
+
+BRONZE_BATCH_VOLUMES_SQL = """
+SELECT _source_system, _ingestion_timestamp, count(*) AS row_count,
+    median(count(*)::DOUBLE) OVER (
+        PARTITION BY _source_system ORDER BY _ingestion_timestamp
+        ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS usual_row_count,
+    CASE WHEN row_count < usual_row_count / 2 THEN 'drop'
+        WHEN row_count <= usual_row_count * 2 THEN 'usual'
+        WHEN row_count > usual_row_count * 2 THEN 'surge' END AS verdict
+FROM bronze_orders GROUP BY 1, 2
+"""
+
+
+def silver_lost_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The repeated order lines that Silver drops although they differ from the line it keeps."""
+    return repeats.lost_corrections(read_feed(spark, sf_dir, "bronze_orders"))
+
+
+def _differing(names: str) -> str:
+    tests = [f"if(later.{n} IS DISTINCT FROM kept.{n}, '{n}', NULL)" for n in names.split()]
+    return f"[name FOR name IN [{', '.join(tests)}] IF name IS NOT NULL]"
+
+
+SILVER_LOST_CORRECTIONS_SQL = f"""
+WITH kept AS (
+    SELECT DISTINCT ON ({sql.ORDER_KEY}, _ingestion_timestamp) * FROM bronze_orders
+    ORDER BY _row_order)
+SELECT later._row_order, kept._row_order AS kept_row_order, _ingestion_timestamp, later.source_file,
+    {_differing("name category amount price quantity order_date phone email note")}
+        AS differing_columns
+FROM bronze_orders later JOIN kept USING ({sql.ORDER_KEY}, _ingestion_timestamp)
+WHERE differing_columns <> []
+"""
+
+
+def gold_double_counting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The receipts that each batch sent again, and the revenue that Gold counts twice for them."""
+    receipts = read_feed(spark, sf_dir, "silver_receipts")
+    return repeats.double_counting(receipts, "receipt_id", "amount")
+
+
+GOLD_DOUBLE_COUNTING_SQL = f"""
+WITH {sql.FACTS}, kept AS (SELECT DISTINCT ON (receipt_id) * FROM facts ORDER BY _row_order)
+SELECT later._source_system, later._ingestion_timestamp, count(*) AS resent_rows,
+    count(*) FILTER (
+        {_differing("customer_name store_id product_id amount quantity sale_date")} <> []
+    ) AS changed_rows,
+    sum(later.value) AS resent_revenue
+FROM facts later JOIN kept USING (receipt_id) WHERE later._row_order > kept._row_order GROUP BY 1, 2
+"""
+
+
 def silver_date_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the order dates that cannot be read, before Silver turns them into nulls."""
     dates = read_feed(spark, sf_dir, "bronze_orders").select(ROW_ORDER, "order_date")

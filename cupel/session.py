@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, with no cluster behind it."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

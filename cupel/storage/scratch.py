@@ -1,11 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.session import is_single_machine
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -17,7 +18,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
         shared = context.getCheckpointDir()

@@ -1,12 +1,18 @@
 """Committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.session import is_single_machine
 from cupel.storage.store import Commit, TableStore
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def start(
     stream: DataFrame,
@@ -33,10 +39,28 @@ def start(
             commit.marks[name] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply_once)
-        .start()
     )
+    with _partitions_for_state(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a stream with no more shuffle partitions than there are cores.
+
+    A stream keeps that number for good, and commits one state file per partition in every
+    micro-batch. On a cluster the configured number stands.
+    """
+    with _starting:
+        configured = spark.conf.get(_PARTITIONS)
+        if is_single_machine(spark):
+            spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
