@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.columns import ROW_ORDER
@@ -23,7 +24,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    options.command(spark, options).show(options.rows, truncate=False)
+    try:
+        result = options.command(spark, options)
+    except (AnalysisException, KeyError, ValueError) as refusal:
+        raise SystemExit(f"cupel: {refusal}") from refusal
+    result.show(options.rows, truncate=False)
 
 
 def _refine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -37,7 +42,7 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.each_file:
         return refine.refine_uploads(uploads, store, roles, **run)
     if roles != Roles():
-        raise SystemExit("--each-file guesses the roles of every file; none can be given")
+        raise ValueError("--each-file guesses the roles of every file; none can be given")
     return refine.refine_separately(uploads, store, layouts.PER_UPLOAD, **run)
 
 
@@ -76,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command, purpose: str, **details) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose, **details)
-        added.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        added.add_argument("--rows", type=int, default=50, help="how many rows to print")
         added.set_defaults(command=command)
         return added
 

@@ -11,9 +11,10 @@ LAYER = "layer"
 IS_VALID = "is_valid_record"
 ERROR_REASON = "error_reason"
 STATUS = "status"
+KEPT_ROW_ORDER = "kept_row_order"
 
 LINEAGE = (INGESTED_AT, SOURCE_SYSTEM, SOURCE_FILE, LAYER)
-BOOKKEEPING = (ROW_ORDER, *LINEAGE, IS_VALID, ERROR_REASON, STATUS)
+BOOKKEEPING = (ROW_ORDER, *LINEAGE, IS_VALID, ERROR_REASON, STATUS, KEPT_ROW_ORDER)
 
 RAW_SUFFIX = "_raw"
 

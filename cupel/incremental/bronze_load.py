@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import ROW_ORDER
-from cupel.operators.dedup import KEPT_ROW_ORDER, mark_repeats
+from cupel.columns import KEPT_ROW_ORDER, ROW_ORDER
+from cupel.operators.dedup import mark_repeats
 from cupel.plans.bronze_job import append_records
 from cupel.sources.decoding import INGESTED
 from cupel.sources.uploads import decode, files

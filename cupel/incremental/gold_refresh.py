@@ -24,7 +24,8 @@ def apply_increment(
 ) -> None:
     """Apply Silver rows, cut and ordered in any way. Per ``key`` the highest row order counts.
 
-    What a replaced version had added is taken back, even from another entity.
+    What a replaced version had added is taken back, even from another entity. The key must never
+    be null, which Silver sees to.
     """
     store.refresh()
     latest = keep_first(gold.facts(increment, roles, keep=[key]), [key], [F.desc(ROW_ORDER)])

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel import roles
-from cupel.columns import ERROR_REASON, INGESTED_AT, IS_VALID, LAYER, LINEAGE, ROW_ORDER, STATUS
+from cupel.columns import (
+    ERROR_REASON,
+    INGESTED_AT,
+    IS_VALID,
+    KEPT_ROW_ORDER,
+    LAYER,
+    LINEAGE,
+    ROW_ORDER,
+    STATUS,
+)
 from cupel.functions.dates import parse_moment
 from cupel.functions.numbers import parse_number
 from cupel.functions.text import normalize
@@ -16,7 +25,7 @@ from cupel.functions.validation import is_valid_email, is_valid_phone
 from cupel.layers import layouts, silver
 from cupel.layers.bronze_uploads import record_order, upload_lineage
 from cupel.layers.gold import UNKNOWN_ENTITY
-from cupel.operators.dedup import KEPT_ROW_ORDER, mark_repeats
+from cupel.operators.dedup import mark_repeats
 from cupel.operators.joins import lookup_join
 from cupel.operators.medians import group_medians
 from cupel.sources import uploads
@@ -24,16 +33,19 @@ from cupel.storage.scratch import materialize
 
 KEPT, NULL_KEY, REPEAT = "kept", "null_key", "repeat"
 
+# Most runs have the same few layouts, so their files are this much denser than usual.
+_LAYOUT_PACKING = 50
+
 
 def with_fill_values(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     """Add ``fill_value`` to imputed columns: the median of the run's records with whole keys."""
     values = (
         _records(blocks, columns, run)
         .where("null_key IS NULL")
-        .selectExpr("*", "explode(filter(layout, c -> c.is_imputed).column_no) AS column_no")
+        .selectExpr("*", "explode(imputed.place) AS place")
+        .selectExpr(run, "place + 1 AS column_no", "cells[place] AS cell")
     )
-    number = parse_number(F.expr("cells[column_no - 1]"))
-    medians = group_medians(values, [run, "column_no"], number)
+    medians = group_medians(values, [run, "column_no"], parse_number(F.col("cell")))
     return columns.join(medians, [run, "column_no"], "left").select(
         *columns.columns, F.expr("if(is_imputed, coalesce(median, 0D), NULL) AS fill_value")
     )
@@ -152,16 +164,28 @@ def _batch_keys(blocks: DataFrame) -> DataFrame:
 def _join_runs(blocks: DataFrame, per_run: DataFrame, run: str) -> DataFrame:
     """Attach one row per run to each of its blocks. One run may hold most of them."""
     spread = blocks.withColumn("block", F.struct("upload_id", "first_row_no"))
-    return lookup_join(spread, per_run, [run], spread_by="block").drop("block")
+    return lookup_join(spread, per_run, [run], "block", packing=_LAYOUT_PACKING).drop("block")
 
 
-def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
-    """Records with their run's ``layout``, ``cells`` in its order, and the first ``null_key``."""
-    described = F.struct(*[name for name in columns.columns if name != run])
+def _run_layouts(columns: DataFrame, run: str) -> DataFrame:
+    """One row per run: the ``layout`` of all its columns, and those of each role picked out."""
+    described = F.struct(F.expr("column_no - 1 AS place"), *columns.drop(run, "column_no").columns)
+    ruled = F.lit([*roles.NON_NEGATIVE_NAMES, roles.PHONE_NAME, roles.EMAIL_NAME])
+    by_rule = F.transform(ruled, lambda name: F.filter("layout", lambda c: c.column_name == name))
     per_run = columns.groupBy(run).agg(F.sort_array(F.collect_list(described)).alias("layout"))
-    placed = _join_runs(blocks, per_run, run).withColumns(
-        {"keys": F.expr("filter(layout, c -> c.is_key)"), **upload_lineage()}
+    return per_run.withColumn("checked", F.flatten(by_rule)).selectExpr(
+        "*",
+        "filter(layout, c -> c.is_key) AS keys",
+        "filter(layout, c -> c.is_imputed) AS imputed",
+        "get(filter(layout, c -> c.is_entity), 0) AS entity",
+        "get(filter(layout, c -> c.is_date), 0).place AS date_place",
+        "get(filter(layout, c -> c.is_amount), 0).place AS amount_place",
     )
+
+
+def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
+    """Records with their run's layout, ``cells`` in its order, and the first ``null_key``."""
+    placed = _join_runs(blocks, _run_layouts(columns, run), run).withColumns(upload_lineage())
     if run == layouts.PER_UPLOAD:
         records = uploads.records(placed)
     else:
@@ -170,26 +194,17 @@ def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
         )
         in_stack_order = F.expr("transform(places, place -> get(cells, place))")
         records = uploads.records(placed).withColumn("cells", in_stack_order)
-    first_null = "get(filter(keys, c -> cells[c.column_no - 1] IS NULL), 0).column_name"
+    first_null = "get(filter(keys, c -> cells[c.place] IS NULL), 0).column_name"
     return records.withColumn("null_key", F.expr(first_null))
 
 
 def _check(records: DataFrame) -> DataFrame:
     """Clean and validate each record, and pick out its key, entity, date and amount."""
-
-    def cell_of(flag: str, cells: str = "cells") -> Column:
-        return F.expr(f"get({cells}, int(array_position(layout.{flag}, true)) - 1)")
-
-    def reasons(found: Column) -> Column:
-        return F.array_join(found, silver.REASON_SEPARATOR)
-
-    read = records.withColumns({
-        "numbers": F.zip_with("cells", "layout", _number),
-        "texts": F.zip_with("cells", "layout", _text),
-    })
-    imputed = f"if(c.is_imputed AND cell IS NULL, '{silver.IMPUTED}' || c.column_name, NULL)"
-    day = F.when(F.array_contains("layout.is_date", True), parse_moment(cell_of("is_date")))
-    return read.select(
+    day = F.when(F.isnull("date_place"), F.col("batch_time")).otherwise(
+        parse_moment(F.get("cells", "date_place"))
+    )
+    amount = F.expr("if(amount_place IS NULL, 1D, nvl(numbers[amount_place], 0D))")
+    return records.withColumn("numbers", F.transform("layout", _number)).select(
         "upload_id",
         "batch_time",
         "row_no",
@@ -198,46 +213,50 @@ def _check(records: DataFrame) -> DataFrame:
         "cells",
         "null_key",
         F.transform("layout", _cleaned).alias("cleaned"),
-        F.expr("transform(keys, c -> texts[c.column_no - 1]) AS key"),
-        F.coalesce(cell_of("is_entity", "texts"), F.lit(UNKNOWN_ENTITY)).alias("entity_id"),
-        day.otherwise(F.col("batch_time")).cast("date").alias("transaction_date"),
-        F.coalesce(
-            cell_of("is_amount", "numbers"), F.expr("if(array_max(layout.is_amount), 0D, 1D)")
-        ).alias("transaction_amount"),
-        reasons(F.expr(f"zip_with(cells, layout, (cell, c) -> {imputed})")).alias("notes"),
-        reasons(F.array_intersect(_fault_order(), F.transform("layout", _fault))).alias("faults"),
+        F.transform("keys", _text).alias("key"),
+        F.coalesce(_text(F.col("entity")), F.lit(UNKNOWN_ENTITY)).alias("entity_id"),
+        day.cast("date").alias("transaction_date"),
+        amount.alias("transaction_amount"),
+        F.array_join(F.transform("imputed", _note), silver.REASON_SEPARATOR).alias("notes"),
+        F.array_join(F.transform("checked", _fault), silver.REASON_SEPARATOR).alias("faults"),
     )
 
 
-def _number(cell: Column, c: Column) -> Column:
-    is_read = c["is_imputed"] | c["is_numeric"] | c["is_amount"]
-    return F.when(cell.isNull(), c["fill_value"]).when(is_read, parse_number(cell))
+# Each of these takes one entry of a layout, and says something of that column in the record.
 
 
-def _text(cell: Column, c: Column) -> Column:
-    return F.when(c["is_text"], normalize(cell)).otherwise(cell)
+def _cell(entry: Column) -> Column:
+    return F.get("cells", entry.place)
 
 
-def _cleaned(c: Column, position: Column) -> Column:
-    text = F.get("texts", position)
-    return (
-        F.when(c["is_numeric"] | text.isNull(), F.get("numbers", position).cast("string"))
-        .when(c["is_temporal"], parse_moment(text).cast("string"))
-        .otherwise(text)
-    )
+def _text(entry: Column) -> Column:
+    cell = _cell(entry)
+    return F.when(entry.is_text, normalize(cell)).otherwise(cell)
+
+
+def _number(entry: Column) -> Column:
+    cell, is_read = _cell(entry), entry.is_numeric | entry.is_amount
+    return F.when(cell.isNull(), entry.fill_value).when(is_read, parse_number(cell))
 
 
-def _fault(c: Column, position: Column) -> Column:
-    name, cell = c["column_name"], F.get("cells", position)
-    is_negative = c["is_non_negative"] & (F.get("numbers", position) < 0)
+def _cleaned(entry: Column) -> Column:
+    cell = _cell(entry)
     return (
-        F.when(is_negative, F.concat(F.lit(silver.NEGATIVE), name))
-        .when((name == roles.PHONE_NAME) & ~is_valid_phone(cell), silver.INVALID_PHONE)
-        .when((name == roles.EMAIL_NAME) & ~is_valid_email(cell), silver.INVALID_EMAIL)
+        F.when(entry.is_text, normalize(cell))
+        .when(entry.is_numeric | cell.isNull(), F.get("numbers", entry.place).cast("string"))
+        .when(entry.is_temporal, parse_moment(cell).cast("string"))
+        .otherwise(cell)
     )
 
 
-def _fault_order() -> Column:
-    """Faults are listed in the order of the rules, not of the file's columns."""
-    negatives = [silver.NEGATIVE + name for name in roles.NON_NEGATIVE_NAMES]
-    return F.lit([*negatives, silver.INVALID_PHONE, silver.INVALID_EMAIL])
+def _note(entry: Column) -> Column:
+    return F.when(_cell(entry).isNull(), F.concat(F.lit(silver.IMPUTED), entry.column_name))
+
+
+def _fault(entry: Column) -> Column:
+    name, cell = entry.column_name, _cell(entry)
+    return (
+        F.when(name == roles.PHONE_NAME, F.when(~is_valid_phone(cell), silver.INVALID_PHONE))
+        .when(name == roles.EMAIL_NAME, F.when(~is_valid_email(cell), silver.INVALID_EMAIL))
+        .when(F.get("numbers", entry.place) < 0, F.concat(F.lit(silver.NEGATIVE), name))
+    )

@@ -21,6 +21,7 @@ from cupel.columns import (
     ERROR_REASON,
     INGESTED_AT,
     IS_VALID,
+    KEPT_ROW_ORDER,
     LAYER,
     ROW_ORDER,
     SOURCE_SYSTEM,
@@ -32,7 +33,7 @@ from cupel.functions.dates import DEFAULT_LAYOUTS, DateLayout, as_moment
 from cupel.functions.numbers import as_number
 from cupel.functions.text import normalize
 from cupel.layers.bronze import set_aside
-from cupel.operators.dedup import KEPT_ROW_ORDER, keep_first, mark_repeats
+from cupel.operators.dedup import keep_first, mark_repeats
 from cupel.operators.medians import approximate_medians, table_medians
 from cupel.operators.sizes import use_all_cores
 from cupel.roles import GUESSED, Roles
@@ -94,7 +95,7 @@ def judge(
     """
     roles = roles.resolve(bronze.schema)
     rows = with_row_order(bronze, roles) if roles.keys else bronze
-    as_it_came = [column(name) for name in rows.columns if name != ERROR_REASON]
+    as_it_came = [column(name) for name in rows.drop(ERROR_REASON, KEPT_ROW_ORDER).columns]
     rows = rows.withColumn(_NULL_KEY, null_key_reason(rows.schema, roles.keys))
     has_key = F.isnull(_NULL_KEY)
     fills = fill_values(rows.where(has_key), roles.imputed, options)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import ROW_ORDER
+from cupel.columns import KEPT_ROW_ORDER, ROW_ORDER
 from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import top_per_group
-
-KEPT_ROW_ORDER = "kept_row_order"
+from cupel.operators.sizes import will_broadcast
+from cupel.storage.scratch import materialize
 
 _KEY, _FIRST, _STORED = "_repeat_key", "_first_row_order", "_stored_row_order"
 
@@ -50,6 +50,9 @@ def mark_repeats(
         .where("copies > 1")
         .drop("copies")
     )
+    if not will_broadcast(repeated):
+        # Few keys repeat, as a rule. Once stored, their size is known, and may spare the shuffle.
+        repeated = materialize(repeated, "repeated-keys")
     marked = lookup_join(keyed, repeated, [_KEY], spread_by=ROW_ORDER)
     kept_row_order = F.coalesce(_STORED, F.nullif(_FIRST, ROW_ORDER))
     return marked.withColumn(KEPT_ROW_ORDER, kept_row_order).drop(_KEY, _FIRST, _STORED)

@@ -33,6 +33,7 @@ def lookup_join(
     spread_by: str,
     how: str = "left",
     skew_like: DataFrame | None = None,
+    packing: int = 1,
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key.
 
@@ -41,15 +42,18 @@ def lookup_join(
     retried task sends each row to the same place. Both sides' keys must have the same types.
 
     Hot keys are sought in ``rows``, or in ``skew_like`` if that has the same ones and is cheaper
-    to read. A lookup that is small enough to broadcast needs none of this.
+    to read. A lookup that is small enough to broadcast needs none of this; ``packing`` says how
+    many times more than usual its files are compressed, and so how much smaller they must be.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or inner join, not {how!r}")
     types = [[side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup)]
     if types[0] != types[1]:
         raise TypeError(f"keys of different types hash differently: {types[0]} and {types[1]}")
-    if will_broadcast(lookup):
+    if will_broadcast(lookup, packing):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if packing > 1:
+        lookup = lookup.hint("merge")
     hot = hot_keys(rows if skew_like is None else skew_like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)

@@ -15,10 +15,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def will_broadcast(rows: DataFrame, packing: int = 1) -> bool:
+    """Whether ``packing`` times the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * packing <= limit
 
 
 def use_all_cores(rows: DataFrame, by: str, like: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 All three return the manifest of what is stored, and take the same controls. ``stop_after`` ends
 the run after a layer. Calling again with the same store resumes after the last finished layer.
-After a change of input or settings, ``rebuild`` names the first layer that has to be built anew.
+Changed settings rebuild the layers that they affect. Changed input is not noticed: ask for
+``rebuild="bronze"``, or use a new store.
 """
 
 from collections.abc import Mapping, Sequence
@@ -54,7 +55,8 @@ def refine_tables(
             commit, store.read(silver_job.MERGED), roles, batch_time, file_format
         ),
     }
-    return run_layers(store, builders, stop_after, rebuild)
+    settings = {BRONZE: (roles.order, source_system, file_format), SILVER: (roles, options)}
+    return run_layers(store, builders, settings, stop_after, rebuild)
 
 
 def refine_uploads(
@@ -90,7 +92,8 @@ def refine_uploads(
         SILVER: build_silver,
         GOLD: build_gold,
     }
-    return run_layers(store, builders, stop_after, rebuild)
+    settings = {BRONZE: file_format, SILVER: (roles, options, column_types, required_column)}
+    return run_layers(store, builders, settings, stop_after, rebuild)
 
 
 def refine_separately(
@@ -120,7 +123,8 @@ def refine_separately(
         ),
         GOLD: build_gold,
     }
-    return run_layers(store, builders, stop_after, rebuild)
+    settings = {BRONZE: file_format, SILVER: run}
+    return run_layers(store, builders, settings, stop_after, rebuild)
 
 
 def _typed_records(

@@ -1,5 +1,6 @@
 """Building the layers in turn, so that a stopped run goes on where it left off."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ CURRENT, STALE, MISSING = "current", "stale", "missing"
 
 _MARK = "layers"
 
+_log = logging.getLogger(__name__)
+
 
 def layer_status(store: TableStore) -> dict[str, str]:
     """Whether each layer is ``current``, ``missing``, or ``stale`` after an earlier rebuild."""
@@ -21,23 +24,26 @@ def layer_status(store: TableStore) -> dict[str, str]:
 def run_layers(
     store: TableStore,
     builders: Mapping[str, Callable[[Commit], object]],
+    settings: Mapping[str, object],
     stop_after: str = GOLD,
     rebuild: str | None = None,
 ) -> DataFrame:
-    """Build each layer up to ``stop_after`` that is not current, and the one named in ``rebuild``.
+    """Build the layers up to ``stop_after``, and return the manifest of the store.
 
-    A layer is one commit, so it is there whole or not at all. Returns the manifest of the store.
+    A layer is passed over if it is current, was built with the same ``settings`` and is not the
+    one to ``rebuild``. Each is one commit, so it is there whole or not at all.
     """
     for layer in (stop_after, rebuild or BRONZE):
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; choose from {LAYERS}")
     store.refresh()
     for place, layer in enumerate(LAYERS[: LAYERS.index(stop_after) + 1]):
-        status = layer_status(store)
-        if status[layer] == CURRENT and layer != rebuild:
+        status, wanted = layer_status(store), {f"{layer}_settings": repr(settings.get(layer))}
+        if status[layer] == CURRENT and layer != rebuild and wanted.items() <= store.marks.items():
+            _log.warning("Keeping the finished %s layer in %s", layer, store.root)
             continue
         outdated = {later: STALE for later in LAYERS[place + 1 :] if status[later] == CURRENT}
         with store.commit() as commit:
             builders[layer](commit)
-            commit.marks[_MARK] = {**status, layer: CURRENT, **outdated}
+            commit.marks |= {_MARK: {**status, layer: CURRENT, **outdated}, **wanted}
     return write_manifest(store)

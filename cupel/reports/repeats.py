@@ -5,10 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import BOOKKEEPING, INGESTED_AT, ROW_ORDER, SOURCE_FILE, SOURCE_SYSTEM, column
+from cupel.columns import (
+    BOOKKEEPING,
+    INGESTED_AT,
+    KEPT_ROW_ORDER,
+    ROW_ORDER,
+    SOURCE_FILE,
+    SOURCE_SYSTEM,
+    column,
+)
 from cupel.functions.numbers import as_number
 from cupel.layers import silver
-from cupel.operators.dedup import KEPT_ROW_ORDER, mark_repeats
+from cupel.operators.dedup import mark_repeats
 from cupel.operators.joins import lookup_join
 from cupel.roles import GUESSED, Roles
 from cupel.storage.scratch import materialize

@@ -28,7 +28,7 @@ def manifest(store: TableStore, names: Sequence[str] | None = None) -> DataFrame
     no_records = store.spark.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS rows")
     counts = reduce(DataFrame.union, records, no_records).groupBy("place").sum("rows")
     path = F.get(F.lit(list(paths)).cast("array<string>"), "place")
-    return counts.select(
+    return counts.coalesce(1).sortWithinPartitions("place").select(
         F.get(F.lit(names), "place").alias("output_name"),
         path.alias("path"),
         F.col("sum(rows)").alias("row_count"),

@@ -9,7 +9,8 @@ from cupel.layers import gold, silver
 from cupel.plans import bronze_job, gold_job, silver_job
 from cupel.plans.reconcile import ReconciliationError, reconcile
 from cupel.plans.runs import layer_status
-from tests import made_up
+from cupel.sources.feeds import read_feed
+from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
 
 PRODUCTS = ("products.csv", b"product_id,product_name\n10,Pen\n11,Ink\n")
@@ -49,15 +50,23 @@ def test_a_run_stops_resumes_and_marks_later_layers_stale(spark, store, monkeypa
     assert statuses(store) == ["current", "stale", "stale"]
 
 
-def test_stale_layers_are_built_anew(spark, store):
+def test_changed_settings_rebuild_their_layer_and_those_after(spark, store):
     table = spark.sql("SELECT inline(array((1, 'a', 2), (1, 'b', 3))) AS (id, name, amount)")
     refine_tables([("table", table)], store)
     assert_same_rows(store.read(gold.ENTITY_SUMMARY).select("entity_id"), [("a",)])
-    refine_tables([("table", table)], store, Roles(keys=[]), rebuild="silver")
+    refine_tables([("table", table)], store, Roles(keys=[]))
     assert statuses(store) == ["current"] * 3
     assert_same_rows(store.read(gold.ENTITY_SUMMARY).select("entity_id"), [("a",), ("b",)])
 
 
+def test_files_with_any_headers_are_accounted_for_in_one_table(spark, store, odd_folder):
+    uploads = read_feed(spark, odd_folder, "uploads")
+    refine_uploads(uploads, store, Roles(keys=["order_id"]), file_format="csv", stop_after="silver")
+    rows = [store.read(f"{name}.csv").count() for name in (silver_job.MERGED, silver_job.REJECTED)]
+    assert min(rows) > 0
+    assert sum(rows) == sum(len(file.records) for file in by_hand.load(odd_folder))
+
+
 @pytest.mark.parametrize(
     "settings", [{"roles": Roles(entity="gone")}, {"stop_after": "tin"}, {"file_format": "xml"}]
 )

@@ -64,6 +64,12 @@ def test_dropped_rows_are_kept_as_they_came(dirty):
     ])
 
 
+def test_quarantined_rows_can_be_sent_through_again(dirty):
+    again = silver.judge(silver.rejected(silver.judge(dirty)))
+    assert_same_rows(silver.survivors(again).select("error_reason"), [("",), ("Negative amount",)])
+    assert silver.rejected(again).columns == [*dirty.columns, "kept_row_order", "error_reason"]
+
+
 def test_numbers_held_as_text_are_parsed_but_not_imputed(spark):
     schema = "id int, Name string, amount string"
     rows = spark.createDataFrame([(1, " Ann ", "10"), (2, "bob", None)], schema)
