@@ -109,20 +109,18 @@ def batch_losses(blocks: DataFrame) -> DataFrame:
     batch's keys loses every row.
     """
     keyed = _join_runs(blocks.where("size(header) > 0"), _batch_keys(blocks), "batch_time")
-    keyed = keyed.withColumn("header", layouts.lower_header()).selectExpr(
-        "*", "transform(key_columns, key -> int(array_position(header, key)) - 1) AS positions"
-    )
+    keyed = keyed.withColumn("places", uploads.places(F.col("key_columns"), uploads.lower_header()))
 
-    def key_text(name: Column, position: Column) -> Column:
-        cell = F.get("cells", position)
+    def key_text(name: Column, place: Column) -> Column:
+        cell = F.get("cells", place)
         is_name = (name == roles.FALLBACK_KEY_NAME) & cell.isNotNull()
         return F.when(is_name, normalize(cell)).otherwise(cell)
 
     # One row per upload and key that it holds. A key stays in the earliest upload that holds it.
     held = (
-        uploads.records(keyed.where("size(key_columns) > 0 AND NOT array_contains(positions, -1)"))
-        .where("forall(positions, position -> cells[position] IS NOT NULL)")
-        .withColumn("key", F.zip_with("key_columns", "positions", key_text))
+        uploads.records(keyed.where("size(key_columns) > 0 AND NOT array_contains(places, -1)"))
+        .where("forall(places, place -> cells[place] IS NOT NULL)")
+        .withColumn("key", F.zip_with("key_columns", "places", key_text))
         .groupBy("batch_time", "key", "upload_id")
         .count()
     )
@@ -151,7 +149,7 @@ def batch_losses(blocks: DataFrame) -> DataFrame:
 
 def _batch_keys(blocks: DataFrame) -> DataFrame:
     name = F.col("name")
-    names = uploads.files(blocks).withColumn("name", F.explode(layouts.lower_header()))
+    names = uploads.files(blocks).withColumn("name", F.explode(uploads.lower_header()))
     found = names.groupBy("batch_time").agg(
         F.collect_set(F.when(layouts.is_key_name(name), name)).alias("keys"),
         F.collect_set(F.when(name == roles.FALLBACK_KEY_NAME, name)).alias("fallback"),
@@ -187,15 +185,13 @@ def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     """Records with their run's layout, ``cells`` in its order, and the first ``null_key``."""
     placed = _join_runs(blocks, _run_layouts(columns, run), run).withColumns(upload_lineage())
     if run == layouts.PER_UPLOAD:
-        records = uploads.records(placed)
+        places, cells = F.col("layout.place"), F.col("cells")
     else:
-        placed = placed.withColumn("header", layouts.lower_header()).selectExpr(
-            "*", "transform(layout, c -> int(array_position(header, c.column_name)) - 1) AS places"
-        )
-        in_stack_order = F.expr("transform(places, place -> get(cells, place))")
-        records = uploads.records(placed).withColumn("cells", in_stack_order)
-    first_null = "get(filter(keys, c -> cells[c.place] IS NULL), 0).column_name"
-    return records.withColumn("null_key", F.expr(first_null))
+        places = uploads.places(F.col("layout.column_name"), uploads.lower_header())
+        cells = F.expr("transform(places, place -> get(cells, place))")
+    null_keys = F.expr("filter(keys, c -> get(cells, places[c.place]) IS NULL)")
+    records = uploads.records(placed.withColumn("places", places))
+    return records.withColumns({"null_key": F.get(null_keys, 0).column_name, "cells": cells})
 
 
 def _check(records: DataFrame) -> DataFrame:

@@ -57,18 +57,17 @@ def stack(blocks: DataFrame, layout: StackLayout) -> DataFrame:
     Of a name that one file repeats, the first column counts. Nothing is shuffled.
     """
     named = F.lit(list(layout.names)).cast("array<string>")
-    placed = blocks.withColumns({"header": stacked_header(), **upload_lineage()}).withColumn(
-        "positions",
-        F.transform(named, lambda name: F.array_position("header", name).cast("int") - 1),
-    )
+    header = stacked_header()
+    placed = blocks.withColumns({"places": uploads.places(named, header), **upload_lineage()})
     values = [
-        F.expr(f"get(cells, positions[{number}])").alias(name)
+        F.expr(f"get(cells, places[{number}])").alias(name)
         for number, name in enumerate(layout.names)
     ]
     if layout.has_others:
-        placed = placed.withColumn("others", F.array_except("header", named))
-        other_cells = "transform(others, name -> cells[int(array_position(header, name)) - 1])"
-        values.append(F.expr(f"map_from_arrays(others, {other_cells})").alias(OTHER_COLUMNS))
+        others = F.array_except(header, named)
+        placed = placed.withColumns({"others": others, "others_at": uploads.places(others, header)})
+        other_cells = F.expr("transform(others_at, place -> cells[place])")
+        values.append(F.map_from_arrays("others", other_cells).alias(OTHER_COLUMNS))
     return uploads.records(placed).select("upload_id", "row_no", *values, *LINEAGE, record_order())
 
 
@@ -130,11 +129,11 @@ def schema_drift(blocks: DataFrame) -> DataFrame:
 
     A feed is the uploads with one sender and one file name, in any case.
     """
-    headers = uploads.readable_files(blocks).selectExpr(
+    headers = uploads.readable_files(blocks).select(
         "upload_id",
         "source_system",
-        "lower(file_name) AS file_name",
-        "array_distinct(transform(header, name -> lower(name))) AS names",
+        F.lower("file_name").alias("file_name"),
+        F.array_distinct(uploads.lower_header()).alias("names"),
     )
     feed = ["source_system", "file_name"]
     paired = with_previous(headers, feed, order=["upload_id"], values=["upload_id", "names"])

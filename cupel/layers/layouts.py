@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from cupel import roles
 from cupel.functions.inference import fitting_types, inferred_type
+from cupel.sources.uploads import lower_header
 
 PER_UPLOAD, PER_BATCH = "upload_id", "batch_time"
 
 
-def lower_header() -> Column:
-    """A block's header in lower case, which is how a batch's files are matched."""
-    return F.expr("transform(header, name -> lower(name))")
-
-
 def upload_columns(blocks: DataFrame) -> DataFrame:
     """One row per header column of each readable upload, with its type and how full it is."""
     return (

@@ -96,6 +96,21 @@ def skipped_files(blocks: DataFrame) -> DataFrame:
     return skipped.select(*_UPLOAD_COLUMNS, "status", "problem")
 
 
+def lower_header() -> Column:
+    """A block's header in lower case, which is how the columns of different files are matched."""
+    return F.expr("transform(header, name -> lower(name))")
+
+
+def places(names: Column, header: Column) -> Column:
+    """Where each name first stands in a header, counted from 0; -1 for one that it lacks."""
+
+    def places_in(bound: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position(bound, name).cast("int") - 1)
+
+    # As a lambda's argument the header is computed once. Inlined, it would be for every name.
+    return F.transform(F.array(header), places_in)[0]
+
+
 def records(blocks: DataFrame) -> DataFrame:
     """One row per record, with ``row_no`` from 1 within its upload and ``cells``."""
     kept = [name for name in blocks.columns if name not in ("first_row_no", "records")]

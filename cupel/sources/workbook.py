@@ -7,6 +7,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,7 +16,6 @@ from xml.etree.ElementTree import Element
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
-_CELL_ADDRESS = re.compile("([A-Z]{1,3})[0-9]+")
 
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -69,11 +70,12 @@ class _Workbook:
     def first_sheet(self) -> Iterator[dict[int, str | None]]:
         """The stored values of each row by column position; an error cell stores ``None``."""
         plain_tag, inline_tag = self._namespace + "v", self._namespace + "is"
+        position_of = cache(_position)
         for row in self._stream(self._sheet_part, "row"):
             values, position = {}, -1
             for cell in row:
                 address = cell.get("r")
-                position = _position(address) if address else position + 1
+                position = position_of(address.rstrip(digits)) if address else position + 1
                 inline, plain = cell.find(inline_tag), cell.findtext(plain_tag)
                 if inline is not None:
                     values[position] = self._text(inline)
@@ -135,10 +137,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(position) for position, number in enumerate(formats) if is_date.get(number)}
 
 
-def _position(address: str) -> int:
-    """The column of an address such as ``AB12``, counted from 0."""
+def _position(letters: str) -> int:
+    """The place of a column such as ``AB``, counted from 0."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is no column of a sheet")
     number = 0
-    for letter in _CELL_ADDRESS.fullmatch(address)[1]:
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cupel.columns import column
 from cupel.storage.folders import Folder
 from cupel.storage.formats import PARQUET, empty_table, read_files, write_files
 from cupel.storage.parallel import run_together
@@ -70,9 +71,10 @@ class TableStore:
         The range is pushed into the scan. Where that column grows with time, as dates and serial
         numbers do, the table's older files are skipped.
         """
-        leading = wanted.columns[0]
-        low, high = wanted.agg(F.min(leading), F.max(leading)).first()
-        return self.read(name).where(F.col(leading).between(F.lit(low), F.lit(high)))
+        leading, kind = column(wanted.columns[0]), wanted.schema[0].dataType
+        # The bounds travel as text, so that no time zone can shift a moment on the way.
+        bounds = wanted.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        return self.read(name).where(leading.between(*[F.lit(end).cast(kind) for end in bounds]))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that agree with some row of ``wanted`` on all its columns."""

@@ -30,7 +30,10 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        if batch_id <= store.marks.get(name, -1):
+        applied = store.marks.get(name, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint of {name} is behind its tables; was it removed?")
+        if batch_id == applied:
             # The rows are not needed, but stateful steps must see them to rebuild their state.
             batch.write.format("noop").mode("append").save()
             return
