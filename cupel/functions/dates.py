@@ -42,7 +42,7 @@ REPORT_GRAINS = ("month", "quarter", "year")
 def parse_moment(text: Column, layouts: Sequence[DateLayout] = DEFAULT_LAYOUTS) -> Column:
     """An ISO day with an optional time, or a day in one of ``layouts``; null if neither.
 
-    Each value is judged alone, and the day and time must exist.
+    Each value is read on its own, and the day and time must exist.
     """
     accepted = [_ISO, *layouts]
     any_layout = padded("|".join(layout.pattern for layout in accepted))

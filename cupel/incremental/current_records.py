@@ -37,11 +37,11 @@ def merge_batches(store: TableStore, increment: DataFrame, roles: Roles = GUESSE
         commit.upsert(CURRENT, _latest(versions, roles), roles.keys)
 
     def merge(commit: Commit, rows: DataFrame) -> None:
-        judged = rows.withColumn(ERROR_REASON, silver.null_key_reason(rows.schema, roles.keys))
+        triaged = rows.withColumn(ERROR_REASON, silver.null_key_reason(rows.schema, roles.keys))
         run_together(
             store.spark,
             lambda: upsert(commit, rows),
-            lambda: commit.append(QUARANTINE, judged.where(F.isnotnull(ERROR_REASON))),
+            lambda: commit.append(QUARANTINE, triaged.where(F.isnotnull(ERROR_REASON))),
         )
 
     apply_new_batches(store, CURRENT, increment, merge)

@@ -51,7 +51,7 @@ def with_fill_values(blocks: DataFrame, columns: DataFrame, run: str) -> DataFra
     )
 
 
-def judge(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
+def triage(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     """Every record with its ``outcome``: ``kept``, ``null_key`` or ``repeat``.
 
     ``columns`` comes from :func:`with_fill_values`, and ``cells`` follow its ``column_no``. They
@@ -90,9 +90,9 @@ def facts(kept: DataFrame) -> DataFrame:
     return kept.withColumnRenamed(INGESTED_AT, "ingestion_timestamp").drop("cells")
 
 
-def run_outcomes(judged: DataFrame, run: str) -> DataFrame:
+def run_outcomes(triaged: DataFrame, run: str) -> DataFrame:
     """What became of each run's records, and whether it lost them all."""
-    return judged.groupBy(run).agg(
+    return triaged.groupBy(run).agg(
         F.expr("count(*) AS rows_ingested"),
         F.expr(f"count_if(outcome = '{NULL_KEY}') AS null_key_rows"),
         F.expr(f"count_if(outcome = '{REPEAT}') AS duplicate_rows"),

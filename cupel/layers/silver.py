@@ -71,7 +71,7 @@ STANDARD = Options()
 
 
 def clean(bronze: DataFrame, roles: Roles = GUESSED, options: Options = STANDARD) -> DataFrame:
-    """The rows that reach Silver, valid or not. Use :func:`judge` to also get the dropped ones."""
+    """The rows that reach Silver, valid or not. Use :func:`triage` to also get the dropped ones."""
     roles = roles.resolve(bronze.schema)
     rows = bronze
     if roles.keys:
@@ -82,7 +82,7 @@ def clean(bronze: DataFrame, roles: Roles = GUESSED, options: Options = STANDARD
     return _conform(_check(rows, roles, fills, options))
 
 
-def judge(
+def triage(
     bronze: DataFrame,
     roles: Roles = GUESSED,
     options: Options = STANDARD,
@@ -112,14 +112,14 @@ def judge(
     return checked.withColumn(ERROR_REASON, reason).drop(_NULL_KEY, KEPT_ROW_ORDER)
 
 
-def survivors(judged: DataFrame) -> DataFrame:
-    """The Silver rows among those that :func:`judge` labelled."""
-    return judged.where(F.isnull(DROPPED)).drop(DROPPED)
+def survivors(triaged: DataFrame) -> DataFrame:
+    """The Silver rows among those that :func:`triage` labelled."""
+    return triaged.where(F.isnull(DROPPED)).drop(DROPPED)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(triaged: DataFrame) -> DataFrame:
     """The dropped rows as they came, with ``kept_row_order`` on repeats and ``error_reason``."""
-    return judged.where(F.isnotnull(DROPPED)).select(f"{DROPPED}.*", ERROR_REASON)
+    return triaged.where(F.isnotnull(DROPPED)).select(f"{DROPPED}.*", ERROR_REASON)
 
 
 def split_by_validity(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -255,12 +255,12 @@ def _check(
         *[F.when(~validation.is_valid_email(_text(name)), INVALID_EMAIL) for name in roles.emails],
         F.col(_BAD_DATE),
     ]
-    verdict = {
+    finding = {
         IS_VALID: F.col(_FAULTS) == "",
         ERROR_REASON: join_reasons(F.col(_NOTES), F.col(_FAULTS)),
     }
     faulted = cleaned.withColumn(_FAULTS, F.concat_ws(REASON_SEPARATOR, *faults))
-    return faulted.withColumns(verdict).drop(_NOTES, _BAD_DATE, _FAULTS)
+    return faulted.withColumns(finding).drop(_NOTES, _BAD_DATE, _FAULTS)
 
 
 def _conform(rows: DataFrame) -> DataFrame:

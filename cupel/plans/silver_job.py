@@ -45,8 +45,8 @@ def write_silver(
     """
     roles = roles.resolve(bronze.schema)
     commit.marks[ROLES_MARK] = asdict(roles)
-    judged = silver.judge(bronze, roles, options)
-    dropped = _write_by_outcome(commit, judged, F.isnull(silver.DROPPED))
+    triaged = silver.triage(bronze, roles, options)
+    dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED))
     merged = commit.read(MERGED)
     run_together(
         bronze.sparkSession,
@@ -72,8 +72,8 @@ def append_silver(commit: Commit, bronze: DataFrame, roles: Roles) -> None:
     """
     store = commit.store
     earlier = store.read_span(MERGED, bronze.select(INGESTED_AT)) if MERGED in store else None
-    judged = silver.judge(bronze, roles, earlier=earlier)
-    dropped = _write_by_outcome(commit, judged, F.isnull(silver.DROPPED), append=True)
+    triaged = silver.triage(bronze, roles, earlier=earlier)
+    dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED), append=True)
     commit.append(REJECTED, silver.rejected(dropped))
 
 
@@ -83,8 +83,8 @@ def write_any_layout(
     """Clean stored blocks with types and roles guessed per run, and store the guesses too."""
     columns = materialize(layouts.run_columns(blocks, run), "columns")
     columns = commit.replace(COLUMN_ROLES, any_layout.with_fill_values(blocks, columns, run))
-    judged = any_layout.judge(blocks, columns, run)
-    dropped = _write_by_outcome(commit, judged, F.col("outcome") == any_layout.KEPT)
+    triaged = any_layout.triage(blocks, columns, run)
+    dropped = _write_by_outcome(commit, triaged, F.col("outcome") == any_layout.KEPT)
     merged = commit.read(MERGED)
     run_together(
         blocks.sparkSession,
@@ -121,15 +121,15 @@ def publish_silver(rows: DataFrame, store: TableStore, file_format: str = PARQUE
 
 
 def _write_by_outcome(
-    commit: Commit, judged: DataFrame, is_kept: Column, append: bool = False
+    commit: Commit, triaged: DataFrame, is_kept: Column, append: bool = False
 ) -> DataFrame:
     """Write each row once, into the subfolder of its outcome, and return the dropped ones.
 
     The subfolders of the kept rows become the merged table and its two halves.
     """
     outcome = {"silver_kept": is_kept, "silver_valid": is_kept & F.col(IS_VALID)}
-    path = commit.write_split("silver_rows", judged, outcome)
-    kept_schema = T.StructType([field for field in judged.schema if field.name != silver.DROPPED])
+    path = commit.write_split("silver_rows", triaged, outcome)
+    kept_schema = T.StructType([field for field in triaged.schema if field.name != silver.DROPPED])
     for name, subfolder in _KEPT_SUBFOLDERS.items():
         commit.attach(name, f"{path}/{subfolder}", kept_schema, append)
-    return commit.read_folder(f"{path}/silver_kept=false", judged.schema)
+    return commit.read_folder(f"{path}/silver_kept=false", triaged.schema)

@@ -22,8 +22,8 @@ SILVER_CLEAN_ORDERS_SQL = f"WITH {sql.SILVER_ORDERS} SELECT * FROM silver"
 
 def silver_rejected_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the order lines that Silver drops, each with its reason."""
-    judged = silver.judge(read_feed(spark, sf_dir, "bronze_orders"))
-    return stored(silver.rejected(judged), silver_job.REJECTED).select(
+    triaged = silver.triage(read_feed(spark, sf_dir, "bronze_orders"))
+    return stored(silver.rejected(triaged), silver_job.REJECTED).select(
         ROW_ORDER,
         "order_id",
         "customer_id",
@@ -89,30 +89,6 @@ QUALIFY _row_order = min(_row_order) OVER (PARTITION BY customer_id, _ingestion_
 """
 
 
-def silver_clean_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the Silver job on the product list, which has a text key and no lineage."""
-    return _run_silver(spark, sf_dir, "products")
-
-
-SILVER_CLEAN_PRODUCTS_SQL = f"""
-WITH keyed AS (
-    SELECT * REPLACE ({sql.known("price")} AS price, {sql.known("cost")} AS cost)
-    FROM products WHERE product_id IS NOT NULL AND code IS NOT NULL),
-filled AS (
-    SELECT *, coalesce(price, median(price) OVER (), 0) AS full_price,
-        coalesce(cost, median(cost) OVER (), 0) AS full_cost
-    FROM keyed)
-SELECT _row_order, product_id, code, {sql.normalized("product_name")} AS product_name,
-    {sql.normalized("category")} AS category, full_price AS price, full_cost AS cost,
-    full_price >= 0 AS is_valid_record,
-    concat_ws('; ', CASE WHEN filled.price IS NULL THEN 'Imputed price' END,
-        CASE WHEN filled.cost IS NULL THEN 'Imputed cost' END,
-        CASE WHEN full_price < 0 THEN 'Negative price' END) AS error_reason,
-    'validated' AS status, 'silver' AS layer, '' AS _source_system, '' AS _ingestion_timestamp
-FROM filled QUALIFY _row_order = min(_row_order) OVER (PARTITION BY product_id, code)
-"""
-
-
 def silver_keyless_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the till totals. They have no key, so every row stays."""
     return silver.clean(read_feed(spark, sf_dir, "till_totals"))

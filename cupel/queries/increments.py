@@ -174,11 +174,11 @@ def gold_withdraw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 GOLD_WITHDRAW_FILES_SQL = f"""
 WITH {sql.FACTS},
-judged AS (
+triaged AS (
     SELECT *, 5 * sum(is_valid_record::INT) OVER file >= 4 * count(*) OVER file AS stays
     FROM facts WINDOW file AS (PARTITION BY source_file))
 SELECT day AS metric_date, count(*) FILTER (NOT stays) AS withdrawn_transactions,
     count(*) FILTER (stays) AS transaction_count, sum(if(stays, value, 0)) AS daily_revenue,
     count(DISTINCT entity_id) FILTER (stays) AS daily_active_entities
-FROM judged WHERE day IS NOT NULL GROUP BY 1
+FROM triaged WHERE day IS NOT NULL GROUP BY 1
 """

@@ -60,7 +60,7 @@ SELECT _source_system, _ingestion_timestamp, count(*) AS row_count,
         ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS usual_row_count,
     CASE WHEN row_count < usual_row_count / 2 THEN 'drop'
         WHEN row_count <= usual_row_count * 2 THEN 'usual'
-        WHEN row_count > usual_row_count * 2 THEN 'surge' END AS verdict
+        WHEN row_count > usual_row_count * 2 THEN 'surge' END AS finding
 FROM bronze_orders GROUP BY 1, 2
 """
 

@@ -64,18 +64,18 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 def batch_volumes(bronze: DataFrame, factor: float = UNUSUAL_FACTOR) -> DataFrame:
     """Each source system's rows per batch, beside the median of its eight batches before.
 
-    ``verdict`` is ``drop`` or ``surge`` where the two are more than ``factor`` apart, which is how
+    ``finding`` is ``drop`` or ``surge`` where the two are more than ``factor`` apart, which is how
     a cut-off file or a stuck till shows; it is null for a system's first batch. The window holds
     one row per batch.
     """
     before = Window.partitionBy(SOURCE_SYSTEM).orderBy(INGESTED_AT).rowsBetween(-USUAL_BATCHES, -1)
     rows, usual = F.col("row_count"), F.col("usual_row_count")
-    verdict = F.when(rows * factor < usual, "drop").when(rows > usual * factor, "surge")
+    finding = F.when(rows * factor < usual, "drop").when(rows > usual * factor, "surge")
     return (
         bronze.groupBy(SOURCE_SYSTEM, INGESTED_AT)
         .agg(F.count("*").alias("row_count"))
         .withColumn("usual_row_count", F.percentile(rows, 0.5).over(before))
-        .withColumn("verdict", verdict.when(usual.isNotNull(), "usual"))
+        .withColumn("finding", finding.when(usual.isNotNull(), "usual"))
     )
 
 

@@ -27,7 +27,7 @@ def lost_corrections(bronze: DataFrame, roles: Roles = GUESSED) -> DataFrame:
 
     A plain repeat is harmless. One that differs may be a correction that never reaches Gold.
     """
-    rejected = silver.rejected(silver.judge(bronze, replace(roles, imputed=())))
+    rejected = silver.rejected(silver.triage(bronze, replace(roles, imputed=())))
     return (
         _with_differences(rejected, bronze)
         .where("size(differing_columns) > 0")

@@ -3,8 +3,9 @@
 import csv
 import io
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
+_ENCODING = "utf-8-sig"
 _LONGEST_FIELD = 2**31 - 1
 
 # Fed in after the last line: an open quote swallows it. Valid UTF-8 cannot hold a lone surrogate.
@@ -17,8 +18,34 @@ def csv_rows(content: bytes) -> Iterator[list[str | None]]:
     Raises ``ValueError`` on reaching bytes that are not UTF-8, a record longer than the header, or
     the end of the file inside quotes.
     """
+    return _rows(_lines(content))
+
+
+def csv_pieces(content: bytes, records_per_piece: int) -> Iterator[tuple[bytes, int]]:
+    """Cut a file between records into smaller ones with the same header, and count their records.
+
+    Raises ``ValueError`` where :func:`csv_rows` would.
+    """
+    passed: list[str] = []
+
+    def remembered(line: str) -> str:
+        passed.append(line)
+        return line
+
+    rows = _rows(map(remembered, _lines(content)))
+    next(rows, None)
+    header_lines = len(passed)
+    while count := sum(1 for _ in islice(rows, records_per_piece)):
+        yield "".join(passed).encode(_ENCODING), count
+        del passed[header_lines:]
+
+
+def _lines(content: bytes) -> Iterator[str]:
+    return io.TextIOWrapper(io.BytesIO(content), encoding=_ENCODING, newline="")
+
+
+def _rows(lines: Iterator[str]) -> Iterator[list[str | None]]:
     csv.field_size_limit(_LONGEST_FIELD)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     width = 0
     for fields in filter(None, csv.reader(chain(lines, [",".join(_END_RECORD)]))):
         if fields == _END_RECORD:

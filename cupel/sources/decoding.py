@@ -1,11 +1,12 @@
 """Turning Arrow batches of uploaded files into batches of decoded blocks. Runs inside a task."""
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate, batched, islice, repeat
 
 import pyarrow as pa
 
-from cupel.sources.csv_file import csv_rows
+from cupel.sources.csv_file import csv_pieces, csv_rows
 from cupel.sources.workbook import sheet_rows
 
 INGESTED, UNSUPPORTED, UNREADABLE = "ingested", "unsupported", "unreadable"
@@ -20,7 +21,7 @@ NULL_TOKENS = frozenset([
 
 RECORDS_PER_BLOCK = 64
 
-_BLOCKS_PER_BATCH = 256
+_BLOCKS_PER_BATCH, _PIECES_PER_BATCH = 256, 8
 _RECORDS_IN_MEMORY = 50_000
 
 _BLOCK_FIELDS = [
@@ -31,25 +32,57 @@ _BLOCK_FIELDS = [
     pa.field("first_row_no", pa.int64()),
     pa.field("records", pa.list_(pa.list_(pa.string()))),
 ]
+_PIECE_FIELDS = [
+    pa.field("content", pa.binary()),
+    pa.field("rows_before", pa.int64()),
+    pa.field("file_rows", pa.int64()),
+]
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def decode_batches(batches: Batches, with_records: bool) -> Batches:
+    """Swap each file's ``content`` for its blocks."""
+    blocks = partial(_blocks, with_records=with_records)
+    return _expand(batches, blocks, _BLOCK_FIELDS, _BLOCKS_PER_BATCH)
+
 
+def cut_batches(batches: Batches, records_per_piece: int) -> Batches:
+    """Swap each CSV file's ``content`` for pieces that can be decoded apart."""
+    pieces = partial(_pieces, records_per_piece=records_per_piece)
+    return _expand(batches, pieces, _PIECE_FIELDS, _PIECES_PER_BATCH)
 
-def decode_batches(
-    batches: Iterable[pa.RecordBatch], with_records: bool
-) -> Iterator[pa.RecordBatch]:
-    """Swap each file's ``content`` for its blocks, repeating the file's other columns on each."""
+
+def _expand(
+    batches: Batches,
+    rows_of: Callable[[str, bytes | None], Iterator[tuple]],
+    fields: Sequence[pa.Field],
+    rows_per_batch: int,
+) -> Batches:
+    """Turn each file into rows of ``fields``, with the file's other columns repeated on each."""
     for batch in batches:
         files = zip(batch["file_name"].to_pylist(), batch["content"])
-        blocks = (
-            (position, *block)
+        rows = (
+            (position, *row)
             for position, (name, content) in enumerate(files)
-            for block in _blocks(name, content.as_py(), with_records)
+            for row in rows_of(name, content.as_py())
         )
-        while chunk := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        for chunk in batched(rows, rows_per_batch):
             positions, *columns = zip(*chunk)
-            decoded = batch.drop_columns("content").take(list(positions))
-            for field, values in zip(_BLOCK_FIELDS, columns):
-                decoded = decoded.append_column(field, pa.array(values, field.type))
-            yield decoded
+            expanded = batch.drop_columns("content").take(list(positions))
+            for field, values in zip(fields, columns):
+                expanded = expanded.append_column(field, pa.array(values, field.type))
+            yield expanded
+
+
+def _pieces(_file_name: str, content: bytes, records_per_piece: int) -> Iterator[tuple]:
+    """A file that is unreadable or has no records stays whole, for the decoder to report."""
+    try:
+        pieces = list(csv_pieces(content, records_per_piece))
+    except ValueError:
+        pieces = []
+    contents, counts = zip(*pieces or [(content, 0)])
+    return zip(contents, accumulate(counts, initial=0), repeat(sum(counts)))
 
 
 def _blocks(file_name: str, content: bytes | None, with_records: bool) -> Iterator[tuple]:

@@ -3,7 +3,7 @@
 An *uploads* table has one row per file: ``upload_id`` (unique, in order of arrival),
 ``batch_time``, ``source_system``, ``file_name`` and ``content``. Decoding gives *blocks*: a few
 dozen records of one file together with its header. So what depends only on the header is worked
-out once per block, while a huge file still spreads over many tasks once its blocks are stored.
+out once per block, while a huge file still spreads over many tasks.
 """
 
 from datetime import datetime
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.dates import moment_literal, utc_now
 from cupel.operators.ordered import running_totals
-from cupel.operators.sizes import use_all_cores
+from cupel.operators.sizes import estimated_bytes, use_all_cores
 from cupel.sources import csv_file, decoding, workbook
 from cupel.sources.decoding import INGESTED
 from cupel.storage.scratch import materialize
@@ -24,16 +24,20 @@ from cupel.storage.scratch import materialize
 for _module in (csv_file, decoding, workbook):
     cloudpickle.register_pickle_by_value(_module)
 
+# A CSV file larger than this is cut into pieces, which are decoded by different tasks.
+LARGE_FILE_BYTES = 2 * 1024**2
+RECORDS_PER_PIECE = 8_192
+
 _UPLOAD_COLUMNS = {
     "upload_id": "bigint",
     "batch_time": "timestamp_ntz",
     "source_system": "string",
     "file_name": "string",
 }
-_BLOCK_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _UPLOAD_COLUMNS.items()) + (
-    ", status string, problem string, header array<string>, row_count bigint"
-    ", first_row_no bigint, records array<array<string>>"
-)
+_UPLOAD = ", ".join(f"{name} {kind}" for name, kind in _UPLOAD_COLUMNS.items())
+_PIECE = "rows_before bigint, file_rows bigint"
+_BLOCK = """status string, problem string, header array<string>, row_count bigint,
+    first_row_no bigint, records array<array<string>>"""
 
 
 def read_upload_folder(
@@ -72,12 +76,30 @@ def decode(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     ``unsupported`` or ``unreadable``), ``problem``, ``header``, the file's ``row_count``,
     ``first_row_no`` and ``records``. Every upload has a block whose ``first_row_no`` is 1, and
     without ``with_records`` it has only that one, left empty.
+
+    Only the pieces of large CSV files are shuffled; other files are decoded where they are read.
     """
     declared = uploads.selectExpr(
         *[f"cast({name} AS {kind}) AS {name}" for name, kind in _UPLOAD_COLUMNS.items()], "content"
     )
     decoder = partial(decoding.decode_batches, with_records=with_records)
-    return use_all_cores(declared, "upload_id").mapInArrow(decoder, _BLOCK_SCHEMA)
+
+    def decode_whole(table: DataFrame) -> DataFrame:
+        return use_all_cores(table, "upload_id").mapInArrow(decoder, f"{_UPLOAD}, {_BLOCK}")
+
+    if not with_records or estimated_bytes(declared) <= LARGE_FILE_BYTES:
+        return decode_whole(declared)
+    is_large = has_extension(".csv") & F.expr(f"nvl(length(content), 0) > {LARGE_FILE_BYTES}")
+    cutter = partial(decoding.cut_batches, records_per_piece=RECORDS_PER_PIECE)
+    in_pieces = (
+        declared.where(is_large)
+        .mapInArrow(cutter, f"{_UPLOAD}, content binary, {_PIECE}")
+        .repartition("upload_id", "rows_before")
+        .mapInArrow(decoder, f"{_UPLOAD}, {_PIECE}, {_BLOCK}")
+        .withColumn("row_count", F.col("file_rows"))
+        .withColumn("first_row_no", F.expr("rows_before + first_row_no"))
+    )
+    return decode_whole(declared.where(~is_large)).union(in_pieces.drop("rows_before", "file_rows"))
 
 
 def files(blocks: DataFrame) -> DataFrame:

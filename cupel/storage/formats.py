@@ -13,6 +13,10 @@ PARQUET, CSV, JSON = "parquet", "csv", "json"
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 _WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
+# A row of arrays, such as a block of records, is much work for its size. A row group is never
+# split among tasks, so such rows get small ones, and what one task wrote many can read.
+_SMALL_ROW_GROUP_BYTES = 4 * 1024**2
+
 # Out of the box Spark escapes quotes with a backslash, trims CSV fields, rewrites line breaks
 # inside them and leaves null fields out of JSON.
 _OPTIONS = {
@@ -52,6 +56,8 @@ def write_files(
     options = dict(_OPTIONS[file_format])
     if file_format != PARQUET:
         rows = rows.select([_for_text_file(field, file_format) for field in rows.schema])
+    elif any(isinstance(field.dataType, T.ArrayType) for field in rows.schema):
+        options["parquet.block.size"] = _SMALL_ROW_GROUP_BYTES
     if file_format == CSV and len(rows.columns) == 1:
         # A lone empty field would make an empty line, which readers skip.
         options["quoteAll"] = True

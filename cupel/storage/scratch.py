@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.session import is_single_machine
+from cupel.storage.formats import read_files, write_files
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -33,5 +34,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     broadcasts it only if it really is small.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_files(rows, path)
+    return read_files(rows.sparkSession, [path], rows.schema)

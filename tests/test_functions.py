@@ -44,7 +44,7 @@ def test_parse_integer_stays_within_64_bits(check):
     check(numbers.parse_integer, {**good, **dict.fromkeys([None, "", "1.0", "1e3", str(2**63)])})
 
 
-def test_parse_moment_judges_each_value_alone(check):
+def test_parse_moment_reads_each_value_alone(check):
     day = datetime(2024, 3, 7)
     untimed = ["2024-03-07", "3/7/2024", "03/07/2024", "2024/3/7", " 20240307\t"]
     timed = ["2024-03-07 14:05:00", "2024-03-07T14:05:00", " 2024-03-07T14:05:00Z "]

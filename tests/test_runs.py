@@ -105,15 +105,15 @@ def test_reconciliation_names_the_batch_that_does_not_add_up(spark, store, damag
         [(1, 1, "5", "monday"), (2, 1, "6", "monday"), (3, 2, "0", "friday")],
         "_row_order int, id int, amount string, _ingestion_timestamp string",
     )
-    judged = silver.judge(bronze)
-    cleaned = silver.survivors(judged)
+    triaged = silver.triage(bronze)
+    cleaned = silver.survivors(triaged)
     facts = gold.facts(cleaned)
     if damage == "lose a row":
         facts = facts.where("_row_order <> 3")
     else:
         facts = facts.replace(0.0, 0.01, "transaction_amount")
     with pytest.raises(ReconciliationError, match="friday") as failure, store.commit() as commit:
-        reconcile(commit, bronze, silver.rejected(judged), cleaned, facts, "amount")
+        reconcile(commit, bronze, silver.rejected(triaged), cleaned, facts, "amount")
     assert "monday" not in str(failure.value)
 
 

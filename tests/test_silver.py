@@ -53,9 +53,9 @@ def test_rows_are_cleaned_and_flagged(dirty):
 
 
 def test_dropped_rows_are_kept_as_they_came(dirty):
-    judged = silver.judge(dirty)
-    assert_same_rows(silver.survivors(judged), silver.clean(dirty))
-    rejected = silver.rejected(judged)
+    triaged = silver.triage(dirty)
+    assert_same_rows(silver.survivors(triaged), silver.clean(dirty))
+    rejected = silver.rejected(triaged)
     assert_same_rows(rejected.select(dirty.columns), dirty.where("_row_order IN (4, 5, 7)"))
     assert_same_rows(rejected.select("_row_order", "error_reason", "kept_row_order"), [
         (4, "NULL in primary key 'id'", None),
@@ -65,7 +65,7 @@ def test_dropped_rows_are_kept_as_they_came(dirty):
 
 
 def test_quarantined_rows_can_be_sent_through_again(dirty):
-    again = silver.judge(silver.rejected(silver.judge(dirty)))
+    again = silver.triage(silver.rejected(silver.triage(dirty)))
     assert_same_rows(silver.survivors(again).select("error_reason"), [("",), ("Negative amount",)])
     assert silver.rejected(again).columns == [*dirty.columns, "kept_row_order", "error_reason"]
 
@@ -90,9 +90,10 @@ def test_nan_counts_as_missing_and_decimals_stay_exact(spark):
 
 
 def test_a_table_without_a_key_keeps_its_repeats(spark):
-    judged = silver.judge(spark.createDataFrame([(1.0, "open")] * 3, "cost double, status string"))
-    assert silver.rejected(judged).isEmpty()
-    kept = silver.survivors(judged).select("status_raw", "status")
+    rows = spark.createDataFrame([(1.0, "open")] * 3, "cost double, status string")
+    triaged = silver.triage(rows)
+    assert silver.rejected(triaged).isEmpty()
+    kept = silver.survivors(triaged).select("status_raw", "status")
     assert_same_rows(kept, [("open", "validated")] * 3)
 
 

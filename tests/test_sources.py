@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cupel.layers.bronze_uploads import file_summary
 from cupel.sources import uploads
 from cupel.sources.csv_file import csv_rows
+from cupel.sources.feeds import read_feed
 from cupel.sources.large_csv import read_csv_table
 from cupel.sources.workbook import sheet_rows
-from tests import made_up
+from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
 
 
@@ -104,7 +106,9 @@ def test_skipped_files_are_reported_and_stop_nothing(spark):
     assert_same_rows(uploads.cells(blocks), [(5, 1, 1, "a", None), (5, 1, 2, "NA", " NA")])
 
 
-def test_a_long_file_is_cut_into_blocks_and_read_whole(spark):
+@pytest.mark.parametrize("large", [0, 2**30])
+def test_a_long_file_is_cut_into_blocks_and_read_whole(spark, monkeypatch, large):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", large)
     content = "\n".join(["n", *map(str, range(1, 60_001))]).encode()
     blocks = uploads.decode(made_up.uploads(spark, ("a.csv", content), ("b.csv", content + b",x")))
     assert blocks.selectExpr("max(size(records))").first()[0] <= 64
@@ -113,6 +117,16 @@ def test_a_long_file_is_cut_into_blocks_and_read_whole(spark):
     assert tuple(found.first()) == (60_000, 60_000, 1)
 
 
+def test_files_decoded_in_pieces_read_like_whole_ones(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(uploads, "RECORDS_PER_PIECE", 7)
+    blocks = uploads.decode(read_feed(spark, odd_folder, "uploads"))
+    files = by_hand.load(odd_folder)
+    assert blocks.where("first_row_no = 8").count() > 0
+    assert_same_rows(uploads.cells(blocks), by_hand.scan(files, (".csv", ".xlsx")))
+    assert_same_rows(file_summary(blocks), by_hand.bronze_file_summary(files))
+
+
 def test_a_folder_becomes_uploads_in_order_of_arrival(spark, tmp_path):
     files = {"z é.csv": b"a\n1\n", "in/a.XLSX": b"x", "a.XLSX": b"y"}
     (tmp_path / "in").mkdir()
