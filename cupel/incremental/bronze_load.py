@@ -19,7 +19,7 @@ def load_new_uploads(store: TableStore, uploads: DataFrame) -> None:
     """Enter each upload that the ledger lacks, and append the records of those that are new.
 
     A readable file is ``resent`` if its bytes, compared by SHA-256, were loaded before under any
-    name. ``uploads`` may hold all uploads so far: the bytes of known ones are not read again.
+    name. ``uploads`` may hold all uploads so far: known ones are not decoded again.
     """
     store.refresh()
     loaded = None
@@ -32,12 +32,23 @@ def load_new_uploads(store: TableStore, uploads: DataFrame) -> None:
         uploads = uploads.where(is_recent).join(ledger.where(is_recent), "upload_id", "left_anti")
         loaded = _ordered(ledger.where(F.col("status") == LOADED))
 
-    blocks = materialize(decode(uploads), "blocks")
-    digests = uploads.select("upload_id", F.sha2("content", 256).alias("digest"))
-    arrivals = _ordered(files(blocks).join(digests, "upload_id"))
-    marked = mark_repeats(arrivals, [F.col("digest")], F.col("status") == INGESTED, loaded)
+    hashed = uploads.selectExpr("upload_id", "sha2(content, 256) AS digest")
+    blocks, digests = run_together(
+        store.spark,
+        lambda: materialize(decode(uploads), "blocks"),
+        lambda: materialize(hashed, "digests"),
+    )
+    entries = _ledger_entries(files(blocks).join(digests, "upload_id"), loaded)
+    with store.commit() as commit:
+        to_load = commit.append(LEDGER, entries).where(F.col("status") == LOADED)
+        append_records(commit, blocks.join(to_load, "upload_id", "left_semi"))
+
+
+def _ledger_entries(arrivals: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    is_readable = F.col("status") == INGESTED
+    marked = mark_repeats(_ordered(arrivals), [F.col("digest")], is_readable, loaded)
     is_new = f"status = '{INGESTED}' AND {KEPT_ROW_ORDER} IS NULL"
-    entries = marked.selectExpr(
+    return marked.selectExpr(
         "upload_id",
         "file_name",
         f"if({is_new}, '{LOADED}', if(status = '{INGESTED}', '{RESENT}', status)) AS status",
@@ -45,9 +56,6 @@ def load_new_uploads(store: TableStore, uploads: DataFrame) -> None:
         f"if({is_new}, row_count, 0) AS rows_loaded",
         "digest",
     )
-    with store.commit() as commit:
-        to_load = commit.append(LEDGER, entries).where(F.col("status") == LOADED)
-        append_records(commit, blocks.join(to_load, "upload_id", "left_semi"))
 
 
 def _ordered(uploads: DataFrame) -> DataFrame:

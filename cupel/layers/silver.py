@@ -11,6 +11,7 @@ The steps, in an order that matters to the result:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,7 @@ from cupel.operators.dedup import keep_first, mark_repeats
 from cupel.operators.medians import approximate_medians, table_medians
 from cupel.operators.sizes import use_all_cores
 from cupel.roles import GUESSED, Roles
+from cupel.storage.parallel import run_together
 from cupel.storage.scratch import materialize
 
 # The wording of error_reason. The first three are followed by a column's name.
@@ -98,16 +100,18 @@ def triage(
     as_it_came = [column(name) for name in rows.drop(ERROR_REASON, KEPT_ROW_ORDER).columns]
     rows = rows.withColumn(_NULL_KEY, null_key_reason(rows.schema, roles.keys))
     has_key = F.isnull(_NULL_KEY)
-    fills = fill_values(rows.where(has_key), roles.imputed, options)
-    if roles.keys:
-        rows = mark_repeats(rows, _identity(rows.schema, roles, options), has_key, earlier)
-        rows = use_all_cores(rows, ROW_ORDER, like=bronze)
-    else:
-        rows = rows.withColumn(KEPT_ROW_ORDER, F.lit(None).cast("bigint"))
 
+    def with_repeats() -> DataFrame:
+        if not roles.keys:
+            return rows.withColumn(KEPT_ROW_ORDER, F.lit(None).cast("bigint"))
+        marked = mark_repeats(rows, _identity(rows.schema, roles, options), has_key, earlier)
+        return use_all_cores(marked, ROW_ORDER, like=bronze)
+
+    find_fills = partial(fill_values, rows.where(has_key), roles.imputed, options)
+    marked, fills = run_together(bronze.sparkSession, with_repeats, find_fills)
     is_repeat = F.isnotnull(KEPT_ROW_ORDER)
     dropped = F.when(~has_key | is_repeat, F.struct(*as_it_came, KEPT_ROW_ORDER))
-    checked = _conform(_check(rows.withColumn(DROPPED, dropped), roles, fills, options))
+    checked = _conform(_check(marked.withColumn(DROPPED, dropped), roles, fills, options))
     reason = F.coalesce(_NULL_KEY, join_reasons(F.col(ERROR_REASON), F.when(is_repeat, DUPLICATE)))
     return checked.withColumn(ERROR_REASON, reason).drop(_NULL_KEY, KEPT_ROW_ORDER)
 
@@ -255,12 +259,12 @@ def _check(
         *[F.when(~validation.is_valid_email(_text(name)), INVALID_EMAIL) for name in roles.emails],
         F.col(_BAD_DATE),
     ]
-    finding = {
+    flags = {
         IS_VALID: F.col(_FAULTS) == "",
         ERROR_REASON: join_reasons(F.col(_NOTES), F.col(_FAULTS)),
     }
     faulted = cleaned.withColumn(_FAULTS, F.concat_ws(REASON_SEPARATOR, *faults))
-    return faulted.withColumns(finding).drop(_NOTES, _BAD_DATE, _FAULTS)
+    return faulted.withColumns(flags).drop(_NOTES, _BAD_DATE, _FAULTS)
 
 
 def _conform(rows: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ def keep_latest_valid(
 def _validate(updates: DataFrame, roles: Roles) -> DataFrame:
     """Clean every row on its own, counting a null key as one more way to be invalid."""
     marked = updates.withColumn("_no_key", silver.null_key_reason(updates.schema, roles.keys))
-    finding = {
+    flags = {
         IS_VALID: F.col(IS_VALID) & F.isnull("_no_key"),
         ERROR_REASON: F.coalesce("_no_key", ERROR_REASON),
     }
-    return silver.clean(marked, replace(roles, keys=())).withColumns(finding).drop("_no_key")
+    return silver.clean(marked, replace(roles, keys=())).withColumns(flags).drop("_no_key")
