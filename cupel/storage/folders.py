@@ -13,6 +13,11 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full URI, which means the same on every machine and to other libraries."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._child(name))
@@ -33,14 +38,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is an error."""
-        draft = self._child(f"{name}.draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.draft-{uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name).toString()} already exists")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name. One that is taken is an error."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{target.toString()} already exists")
 
     def _child(self, name: str):
         return self._path_type(self._path, name)
