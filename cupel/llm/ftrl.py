@@ -5,10 +5,19 @@ The update is that of McMahan et al., "Ad Click Prediction: a View from the Tren
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Example(NamedTuple):
+    """Distinct coordinates, their values, and the label 0 or 1."""
+
+    coordinates: np.ndarray
+    values: np.ndarray
+    label: int
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """A coordinate's learning rate is ``alpha / (beta + sqrt(its summed squared gradients))``.
@@ -16,25 +25,23 @@ class Ftrl:
     Its weight stays exactly zero until the evidence for it exceeds ``l1``.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.5
     l2: float = 0.0
     epochs: int = 5
 
-    def fit(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray
-    ) -> np.ndarray:
-        """The weights. An example lists its distinct coordinates, which have the given values."""
-        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
+    def fit(self, examples: Sequence[Example], dimensions: int) -> np.ndarray:
+        """The weight of each coordinate."""
+        pulls, squares = np.zeros(dimensions), np.zeros(dimensions)
         for _ in range(self.epochs):
-            for example, label in zip(examples, labels):
-                pull, square, value = pulls[example], squares[example], values[example]
+            for coordinates, values, label in examples:
+                pull, square = pulls[coordinates], squares[coordinates]
                 weights = self._weights(pull, square)
-                gradient = (logistic((weights * value).sum()) - label) * value
-                squares[example] = grown = square + gradient**2
+                gradient = (logistic((weights * values).sum()) - label) * values
+                squares[coordinates] = grown = square + gradient**2
                 slowdown = (np.sqrt(grown) - np.sqrt(square)) / self.alpha
-                pulls[example] = pull + gradient - slowdown * weights
+                pulls[coordinates] = pull + gradient - slowdown * weights
         return self._weights(pulls, squares)
 
     def _weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,42 +13,82 @@ from cupel.llm import arrays
 
 
 class Pattern(NamedTuple):
-    """Which words form a gram, counted from its first, and the evidence that such a gram needs."""
+    """Which words form a gram, counted from its first, and the evidence that such a gram needs.
+
+    With ``stem_letters``, words are cut to that many letters, and shorter ones form no gram.
+    """
 
     places: tuple[int, ...]
     least_evidence: float
+    stem_letters: int = 0
+
 
+# Single words, adjacent pairs, and pairs that skip one or two words. Stems let the forms of a word
+# share what is learned about any of them. Pairs are so many that some fit any labels by chance, so
+# they need a larger log-likelihood ratio to enter a model.
+PATTERNS = (
+    Pattern((0,), 3.5),
+    Pattern((0, 1), 14),
+    Pattern((0, 2), 14),
+    Pattern((0, 3), 14),
+    Pattern((0,), 5, stem_letters=5),
+    Pattern((0,), 5, stem_letters=7),
+)
 
-# Single words, adjacent pairs, and pairs that skip one or two words. Pairs are so many that some
-# fit any labels by chance, so they need a larger log-likelihood ratio to enter a model.
-PATTERNS = (Pattern((0,), 3.5), Pattern((0, 1), 14), Pattern((0, 2), 14), Pattern((0, 3), 14))
+_PATTERN_BITS = np.uint32(0b111)
+_MOST_REPEATS = 4
+_USUAL_WORDS, _MOST_WORDS = 400, 4_000
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OUTER_PUNCTUATION = "¡¿«»‘’“”„…–—"
 
 
-def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each pattern: the text that each gram is in, and the gram's 32-bit hash.
+class Grams:
+    """The grams of a batch of texts. Case and punctuation are ignored."""
 
-    Case and punctuation are ignored. A hash's remainder by the number of patterns is its pattern.
-    """
-    raw = texts.cast(pa.binary()).to_pylist()
-    bare = pa.array([text.translate(_WITHOUT_PUNCTUATION) for text in raw], pa.binary())
-    words = arrays.split_words(bare.view(pa.string()))
-    spellings = pc.utf8_lower(pc.utf8_trim(words.distinct, _OUTER_PUNCTUATION))
-    hashes, text_of = arrays.hash_strings(spellings)[words.codes], arrays.owners(words.offsets)
-    for number, pattern in enumerate(PATTERNS):
-        reach = pattern.places[-1]
-        count = max(len(hashes) - reach, 0)
-        mixed = np.zeros(count, np.uint64)
-        for place in pattern.places:
-            mixed = (mixed ^ hashes[place : place + count]) * _MIXER
-        in_one_text = text_of[:count] == text_of[reach:]
-        high = (mixed[in_one_text] >> np.uint64(32)).astype(np.uint32)
-        yield text_of[:count][in_one_text], high // len(PATTERNS) * len(PATTERNS) + number
+    def __init__(self, texts: pa.Array) -> None:
+        raw = texts.cast(pa.binary()).to_pylist()
+        bare = pa.array([text.translate(_WITHOUT_PUNCTUATION) for text in raw], pa.binary())
+        words = arrays.split_words(bare.view(pa.string()))
+        self._spellings = pc.utf8_lower(pc.utf8_trim(words.distinct, _OUTER_PUNCTUATION))
+        self._codes, self._offsets = words.codes, words.offsets
+
+    def hashed(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each pattern: the text that each gram is in, and the gram's 32-bit hash.
+
+        The lowest bits of a hash are the number of its pattern.
+        """
+        text_of, word_hashes = arrays.owners(self._offsets), cache(self._word_hashes)
+        for number, pattern in enumerate(PATTERNS):
+            hashes, reach = word_hashes(pattern.stem_letters), pattern.places[-1]
+            count = max(len(hashes) - reach, 0)
+            mixed = np.zeros(count, np.uint64)
+            for place in pattern.places:
+                mixed = (mixed ^ hashes[place : place + count]) * _MIXER
+            is_gram = (text_of[:count] == text_of[reach:]) & (mixed != 0)
+            high = (mixed[is_gram] >> np.uint64(32)).astype(np.uint32)
+            yield text_of[:count][is_gram], high & ~_PATTERN_BITS | number
+
+    def strengths(self, text_of: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """How much grams count that occur so often in these texts.
+
+        They count more if repeated and less in a long text, which has more words by chance. Both
+        effects are bounded, so no amount of padding can hide an insult.
+        """
+        words = np.minimum(np.diff(self._offsets), _MOST_WORDS)
+        damping = (1 + words / _USUAL_WORDS) ** -0.25
+        return (1 + np.log(np.minimum(repeats, _MOST_REPEATS))) * damping[text_of]
+
+    def _word_hashes(self, stem_letters: int) -> np.ndarray:
+        """Zero stands for a word that is shorter than the stem."""
+        if not stem_letters:
+            return arrays.hash_strings(self._spellings)[self._codes]
+        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(self._spellings, 0, stem_letters))
+        is_whole = pc.utf8_length(stems.dictionary).to_numpy() == stem_letters
+        return (arrays.hash_strings(stems.dictionary) * is_whole)[stems.indices][self._codes]
 
 
 def least_evidence(features: np.ndarray) -> np.ndarray:
     """The evidence that each hashed gram needs."""
-    return np.array([pattern.least_evidence for pattern in PATTERNS])[features % len(PATTERNS)]
+    return np.array([pattern.least_evidence for pattern in PATTERNS])[features & _PATTERN_BITS]

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.llm import arrays, grams
 from cupel.llm.arrays import Batches
 from cupel.llm.documents import keyed_texts, whole_text
-from cupel.llm.ftrl import Ftrl, logistic
+from cupel.llm.ftrl import Example, Ftrl, logistic
 
 THRESHOLD = 0.5
 
@@ -30,16 +29,17 @@ class Model(NamedTuple):
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. A feature counts once, however often it occurs."""
+        """The probability that each text is toxic."""
         may_have_weight = np.zeros(2**_FILTER_BITS, bool)
         may_have_weight[self.features >> (32 - _FILTER_BITS)] = True
-        margins = np.full(len(texts), self.bias)
-        for text_of, hashes in grams.hashed_grams(texts):
+        margins, batch = np.full(len(texts), self.bias), grams.Grams(texts)
+        for text_of, hashes in batch.hashed():
             candidates = np.flatnonzero(may_have_weight[hashes >> (32 - _FILTER_BITS)])
             places = np.searchsorted(self.features[:-1], hashes[candidates])
             found = self.features[places] == hashes[candidates]
-            hits = np.unique(text_of[candidates[found]] << 32 | places[found])
-            np.add.at(margins, hits >> 32, self.weights[hits.astype(np.uint32)])
+            hits, repeats = np.unique_counts(text_of[candidates[found]] << 32 | places[found])
+            weights = self.weights[hits.astype(np.uint32)]
+            np.add.at(margins, hits >> 32, weights * batch.strengths(hits >> 32, repeats))
         return logistic(margins)
 
 
@@ -73,7 +73,7 @@ def train(
         keyed_texts(docs)
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .select(F.xxhash64(turn, "_variant").alias("turn"), "toxic", "text")
-        .mapInArrow(_featurize, "turn bigint, toxic int, features binary")
+        .mapInArrow(_featurize, "turn bigint, toxic int, features binary, strengths binary")
         .repartition(1)
         .sortWithinPartitions("turn")
         .mapInArrow(partial(_fit, learner, max_features), "feature bigint, weight double")
@@ -112,53 +112,60 @@ def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
 
 def _featurize(batches: Batches) -> Batches:
     for batch in arrays.sliced(batches):
-        pairs = [text << 32 | hashes for text, hashes in grams.hashed_grams(batch["text"])]
-        pairs = np.sort(np.concatenate(pairs))
-        pairs = pairs[arrays.run_starts(pairs)]
+        found = grams.Grams(batch["text"])
+        pairs = np.concatenate([text_of << 32 | hashes for text_of, hashes in found.hashed()])
+        pairs, repeats = np.unique_counts(pairs)
         offsets = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32)
-        features = arrays.as_binary(offsets, pairs.astype("<u4"))
-        yield arrays.extended(batch.drop_columns("text"), features=features)
+        yield arrays.extended(
+            batch.drop_columns("text"),
+            features=arrays.as_binary(offsets, pairs.astype("<u4")),
+            strengths=arrays.as_binary(offsets, found.strengths(pairs >> 32, repeats).astype("<f2")),
+        )
 
 
 def _fit(learner: Ftrl, max_features: int, batches: Batches) -> Batches:
-    examples, labels = _read_examples(batches, max_features)
-    if len(set(labels)) < 2:
+    examples = _read_examples(batches, max_features)
+    if len({example.label for example in examples}) < 2:
         return
-    features, values = _telling_features(examples, labels)
-    # The bias is one more coordinate, which every example has.
-    features, values = np.append(_BIAS, features), np.append(_BIAS_VALUE, values)
-    coordinates = [np.append(0, _places(features, hashes)) for hashes in examples]
-    weights = learner.fit(coordinates, labels, values) * values
+    features, scales = _telling_features(examples)
+    # The bias is one more coordinate, the last, which every example has.
+    scales = np.append(scales, _BIAS_VALUE)
+
+    def narrowed(example: Example) -> Example:
+        places, is_telling = _places(features, example.coordinates)
+        places = np.append(places, len(features))
+        return Example(places, scales[places] * np.append(example.values[is_telling], 1), example.label)
+
+    weights = learner.fit(list(map(narrowed, examples)), len(scales)) * scales
+    features = np.append(features, _BIAS)
     kept = (weights != 0) | (features == _BIAS)
     yield pa.record_batch({"feature": features[kept], "weight": weights[kept]})
 
 
-def _read_examples(batches: Batches, max_features: int) -> tuple[list[np.ndarray], np.ndarray]:
-    examples, labels = [], []
+def _read_examples(batches: Batches, max_features: int) -> list[Example]:
+    examples = []
     for batch in batches:
-        for label, packed in zip(batch["toxic"].to_pylist(), batch["features"]):
-            hashes = np.frombuffer(packed.as_py(), "<u4")
+        for label, features, strengths in zip(batch["toxic"], batch["features"], batch["strengths"]):
+            hashes = np.frombuffer(features.as_py(), "<u4")
             if len(hashes) <= max_features:
                 max_features -= len(hashes)
-                examples.append(hashes)
-                labels.append(label)
-    return examples, np.array(labels)
+                values = np.frombuffer(strengths.as_py(), "<f2")
+                examples.append(Example(hashes, values, label.as_py()))
+    return examples
 
 
-def _telling_features(
-    examples: list[np.ndarray], labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The grams that toxic texts have more often than chance explains, and a value for each.
+def _telling_features(examples: list[Example]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams that toxic texts have more often than chance explains, and a scale for each.
 
-    No gram counts in a text's favour, so harmless words cannot hide an insult. The value is the
-    log-count ratio of Wang and Manning, "Baselines and Bigrams" (ACL 2012).
+    No gram is chosen for speaking in a text's favour, so harmless words cannot hide an insult. The
+    scale is the log-count ratio of Wang and Manning, "Baselines and Bigrams" (ACL 2012).
     """
-    toxic, clean = list(compress(examples, labels == 1)), list(compress(examples, labels == 0))
+    clean, toxic = ([each.coordinates for each in examples if each.label == n] for n in (0, 1))
     features, in_toxic = np.unique_counts(np.concatenate(toxic))
     in_clean = np.zeros(len(features), np.int32)
     for hashes in clean:
-        in_clean[_places(features, hashes)] += 1
-    share = (in_toxic.sum() + 1) / (sum(map(len, examples)) + 2)
+        in_clean[_places(features, hashes)[0]] += 1
+    share = (in_toxic.sum() + 1) / (sum(map(len, clean + toxic)) + 2)
     recurring = in_toxic > 1
     features, in_toxic, in_clean = features[recurring], in_toxic[recurring], in_clean[recurring]
 
@@ -170,8 +177,9 @@ def _telling_features(
     return features[telling], ratio[telling] / _TYPICAL_LOG_RATIO
 
 
-def _places(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where the hashes stand among sorted features, leaving out those that do not."""
+def _places(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where hashes stand among sorted features, leaving out those that do not; and which do."""
     places = np.searchsorted(features, hashes)
-    within = places < len(features)
-    return places[within][features[places[within]] == hashes[within]]
+    is_found = places < len(features)
+    is_found[is_found] = features[places[is_found]] == hashes[is_found]
+    return places[is_found], is_found
