@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.columns import column
+from cupel.operators.pruning import near_values
 from cupel.storage.folders import Folder
 from cupel.storage.formats import PARQUET, empty_table, read_files, write_files
 from cupel.storage.parallel import run_together
@@ -66,19 +66,12 @@ class TableStore:
         return self._rows(self._table(name))
 
     def read_span(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table between the least and greatest value of ``wanted``'s first column.
-
-        The range is pushed into the scan. Where that column grows with time, as dates and serial
-        numbers do, the table's older files are skipped.
-        """
-        leading, kind = column(wanted.columns[0]), wanted.schema[0].dataType
-        # The bounds travel as text, so that no time zone can shift a moment on the way.
-        bounds = wanted.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        return self.read(name).where(leading.between(*[F.lit(end).cast(kind) for end in bounds]))
+        """The rows of a table whose value in ``wanted``'s first column is near a wanted one."""
+        return self.read(name).where(near_values(wanted))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that agree with some row of ``wanted`` on all its columns."""
-        return self.read_span(name, wanted).join(wanted.distinct(), wanted.columns, "left_semi")
+        return self._rows(self._table(name), wanted)
 
     def refresh(self) -> None:
         """Catch up with commits that were made through another handle."""
@@ -112,16 +105,27 @@ class TableStore:
     def _absolute(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def _rows(self, table: _Table) -> DataFrame:
+    def _rows(self, table: _Table, wanted: DataFrame | None = None) -> DataFrame:
+        """Rows are cut down to the wanted ones first, so both joins can share one shuffle."""
         schema = T.StructType.fromJson(table.schema)
         if not table.parts:
             return empty_table(self.spark, schema)
+        if table.changes:
+            schema.add(_VERSION, T.LongType())
+        rows = read_files(self.spark, self._absolute(table.parts), schema, table.file_format)
+        matched = [] if wanted is None else wanted.columns
+        if matched:
+            is_near = near_values(wanted)
+            rows = rows.where(is_near).join(wanted.distinct(), matched, "left_semi")
         if not table.changes:
-            return read_files(self.spark, self._absolute(table.parts), schema, table.file_format)
-        schema.add(_VERSION, T.LongType())
-        rows = read_files(self.spark, self._absolute(table.parts), schema)
+            return rows
         changes = read_files(self.spark, self._absolute(table.changes), schema)
-        same_key = [rows[key].eqNullSafe(changes[key]) for key in table.keys]
+        if matched and matched[0] in table.keys:
+            changes = changes.where(is_near)
+        same_key = [
+            rows[key] == changes[key] if key in matched else rows[key].eqNullSafe(changes[key])
+            for key in table.keys
+        ]
         is_older = F.coalesce(rows[_VERSION], F.lit(0)) < changes[_VERSION]
         return rows.join(changes, [*same_key, is_older], "left_anti").drop(_VERSION)
 
@@ -142,6 +146,19 @@ class Commit:
         self.marks = dict(store.marks)
         self._tables = dict(store._tables)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    @property
+    def names(self) -> list[str]:
+        """The names of all tables after this commit."""
+        return sorted(self._tables)
+
+    def forget(self, *names: str) -> None:
+        """Stop listing these tables, if they exist. Their files stay where they are."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def read(self, name: str) -> DataFrame:
         """A table as it will be after this commit."""
         return self.store._rows(self._tables[name])
@@ -239,13 +256,18 @@ class Commit:
     def _write(
         self, name: str, rows: DataFrame, file_format: str = PARQUET, split_by: Sequence[str] = ()
     ) -> str:
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
-            raise ValueError(f"{name!r} cannot name a table; use letters, digits, '_', '-', '.'")
+        check_name(name)
         folder = f"{name}/v{self.version}-{uuid4().hex[:8]}"
         write_files(rows, f"{self.store.root}/{folder}", file_format, split_by)
         return folder
 
 
+def check_name(name: str) -> None:
+    """Refuse a name that is not safe as that of a table's folder."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(f"{name!r} cannot name a table; use letters, digits, '_', '-', '.'")
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:012d}.json"
 
