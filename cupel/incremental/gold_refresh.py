@@ -2,7 +2,8 @@
 
 A first or last date cannot be taken back by subtraction. So beside the facts lies a ledger of what
 each increment added to, or took from, each entity on each day. Summaries of the entities that an
-increment touches are rebuilt from that ledger, and never from the facts.
+increment touches are rebuilt from that ledger, and never from the facts. Now and then the ledger is
+summed up, so that it does not grow with the number of increments.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,8 @@ from cupel.storage.store import Commit, TableStore
 
 ENTITY_LEDGER = "gold_entity_ledger"
 
+_ACCOUNT = ["entity_id", "transaction_date", "unit"]
+
 
 def apply_increment(
     store: TableStore, increment: DataFrame, key: str, roles: Roles = GUESSED
@@ -47,21 +50,39 @@ def apply_increment(
 
 
 def _update_summary(commit: Commit, changes: DataFrame) -> None:
-    entity_day = ["entity_id", "transaction_date"]
-    entries = changes.groupBy(entity_day).agg(
-        F.expr("sum(sign * transaction_amount) AS revenue"),
-        F.expr("sum(sign) AS transactions"),
-        F.expr(f"sum(if({IS_VALID}, sign, 0)) AS valid"),
-    )
-    entries = commit.append(ENTITY_LEDGER, entries)
+    entries = commit.append(ENTITY_LEDGER, _ledger_entries(changes))
     entities = (
         commit.read(ENTITY_LEDGER)
-        .join(entries.select("entity_id"), "entity_id", "left_semi")
-        .groupBy(entity_day)
-        .agg(*gold.summed_totals())
-        .where("transactions > 0")
+        .join(entries.select("entity_id").distinct(), "entity_id", "left_semi")
+        .transform(_balances)
+        .withColumn("revenue", F.expr("double(units) * unit"))
         .groupBy("entity_id")
         .agg(*gold.summed_totals(), *gold.date_span())
     )
     may_be_gone = entries.where("transactions < 0").select("entity_id")
     commit.upsert(gold.ENTITY_SUMMARY, gold.entity_summary(entities), ["entity_id"], may_be_gone)
+    if len(commit.locations(ENTITY_LEDGER)) > commit.MAX_CHANGES:
+        commit.replace(ENTITY_LEDGER, _balances(commit.read(ENTITY_LEDGER)))
+
+
+def _ledger_entries(changes: DataFrame) -> DataFrame:
+    """Amounts are entered as decimals, so that taking one back leaves no trace of it.
+
+    Their ``unit`` is 1, or for a huge amount a power of 10**12 that lets it fit. An infinite amount
+    is its own unit.
+    """
+    amount = F.col("transaction_amount").cast("double")
+    is_finite = F.abs(amount) < float("inf")
+    scale = F.floor(F.log10(F.greatest(F.abs(amount), F.lit(1.0))) / 12)
+    unit = F.when(is_finite, F.pow(1e12, scale)).otherwise(amount)
+    units = F.col("sign") * F.when(is_finite, amount / F.col("unit")).otherwise(1.0)
+    return changes.withColumn("unit", unit).groupBy(_ACCOUNT).agg(
+        F.sum(units.cast("decimal(38,12)")).alias("units"),
+        F.expr("sum(sign) AS transactions"),
+        F.expr(f"sum(if({IS_VALID}, sign, 0)) AS valid"),
+    )
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("units", "transactions", "valid")]
+    return entries.groupBy(_ACCOUNT).agg(*sums).where("transactions > 0")
