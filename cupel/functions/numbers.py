@@ -43,3 +43,15 @@ def as_number(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.NumericType, T.BooleanType)):
         return nan_to_null(value)
     return parse_number(value.cast("string"))
+
+
+def shortest_text(number: Column) -> Column:
+    """A double in as few digits as tell it apart, like ``12.0``, ``12345678.5`` or ``1e+16``."""
+    text = number.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(?<=[0-9])0+$", "")
+    mantissa, exponent = F.substring_index(text, "E", 1), F.substring_index(text, "E", -1)
+    scientific = F.format_string(
+        "%se%+03d", F.regexp_replace(mantissa, r"\.0$", ""), exponent.try_cast("int")
+    )
+    is_moderate = (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16)
+    return F.when(~text.contains("E"), text).when(is_moderate, plain).otherwise(scientific)

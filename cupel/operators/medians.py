@@ -30,8 +30,18 @@ def group_medians(rows: DataFrame, group: Sequence[str], value: Column) -> DataF
 
     Null and NaN values do not count, nor do rows with a null in a group column.
     """
-    values = rows.select(*group, value.cast("double").alias("value")).dropna()
-    counts = materialize(values.groupBy(*group, "value").count(), "value-counts")
+    return counted_medians(value_counts(rows, group, value), group)
+
+
+def value_counts(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+    """Store each group's distinct ``value`` as a double, null too, with its ``count``."""
+    counts = rows.groupBy(*group, value.cast("double").alias("value")).count()
+    return materialize(counts, "value-counts")
+
+
+def counted_medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Like :func:`group_medians`, from :func:`value_counts`."""
+    counts = counts.dropna()
     is_wide = F.col("count") > MAX_DIRECT_VALUES
     if counts.groupBy(*group).count().where(is_wide).isEmpty():
         return counts.groupBy(*group).agg(_direct_median())

@@ -103,3 +103,10 @@ def test_date_rule(check):
 def test_booleans_are_read_in_any_case(check):
     expected = {"TRUE": True, " false ": False, "1": None, "yes": None, None: None}
     check(lambda value: inference.parse_as(value, "boolean"), expected)
+
+
+def test_doubles_are_spelled_as_briefly_as_python_does(spark):
+    values = [0.0, -12.0, 12.5, 1e7, 12345678.5, 1e-4, 0.00025, 9.9e15, 1e16, -1.5e300, 1.25e-7]
+    table = spark.createDataFrame([(value,) for value in values], "value double")
+    spelled = table.select(numbers.shortest_text(table.value)).collect()
+    assert [text for (text,) in spelled] == list(map(repr, values))
