@@ -14,8 +14,7 @@ from cupel.queries.catalog import QUERIES
 from cupel.reports import bi, profiling
 from cupel.roles import Roles
 from cupel.session import build_session
-from cupel.sources.large_csv import read_csv_table
-from cupel.sources.uploads import read_upload_folder
+from cupel.sources.folder import read_upload_folder
 from cupel.storage.formats import CSV, JSON, PARQUET
 from cupel.storage.store import TableStore
 
@@ -26,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = options.command(spark, options)
-    except (AnalysisException, KeyError, ValueError) as refusal:
+    except (AnalysisException, FileNotFoundError, KeyError, ValueError) as refusal:
         raise SystemExit(f"cupel: {refusal}") from refusal
     result.show(options.rows, truncate=False)
 
@@ -35,9 +34,6 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = TableStore(spark, options.store)
     roles = Roles(**_pick(options, "keys", "entity", "date", "amount"))
     run = _pick(options, "file_format", "stop_after", "rebuild")
-    if options.large_csv:
-        sources = [(options.input.rstrip("/").split("/")[-1], read_csv_table(spark, options.input))]
-        return refine.refine_tables(sources, store, roles, source_system=options.sender, **run)
     uploads = read_upload_folder(spark, options.input, source_system=options.sender)
     if not options.each_file:
         return refine.refine_uploads(uploads, store, roles, **run)
@@ -57,13 +53,13 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rows, roles = silver_job.read_silver(TableStore(spark, options.store))
+    rows, roles = silver_job.read_silver(TableStore(spark, options.store), options.run)
     parameters = _pick(options, "top_n", "metric", "period")
     return bi.run_report(options.name, rows, roles=roles, **parameters)
 
 
 def _bundle(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rows, roles = silver_job.read_silver(TableStore(spark, options.store))
+    rows, roles = silver_job.read_silver(TableStore(spark, options.store), options.run)
     return export_bundle(rows, TableStore(spark, options.output), roles)
 
 
@@ -88,9 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     refining = add("refine", _refine, "take a folder of files through Bronze, Silver and Gold")
     refining.add_argument("input", help="a folder or glob of CSV files and workbooks")
     refining.add_argument("store", help="the folder for the tables; a stopped run resumes in it")
-    kind = refining.add_mutually_exclusive_group()
-    kind.add_argument("--each-file", action="store_true", help="refine every file on its own")
-    kind.add_argument("--large-csv", action="store_true", help="split CSV files of one layout")
+    refining.add_argument("--each-file", action="store_true", help="refine every file on its own")
     refining.add_argument("--sender", default=bronze.DEFAULT_SOURCE_SYSTEM, help="source system")
     refining.add_argument("--keys", nargs="*", help="the key columns, instead of guessing")
     for role in ("entity", "date", "amount"):
@@ -115,6 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     bundling = add("bundle", _bundle, "export a store's tables and reports for dashboard tools")
     bundling.add_argument("store")
     bundling.add_argument("output")
+    for reading in (reporting, bundling):
+        reading.add_argument("--run", help="the upload id or batch time of one separate run")
 
     querying = add(
         "query",

@@ -12,6 +12,11 @@ IS_VALID = "is_valid_record"
 ERROR_REASON = "error_reason"
 STATUS = "status"
 KEPT_ROW_ORDER = "kept_row_order"
+EXPORTED_AT = "export_timestamp"
+
+# A 1 or a 0 for each header name of a stack of uploads, by whether the record's file had that
+# column. It tells a cell that was left empty from one that was never sent.
+SENT_COLUMNS = "_sent_columns"
 
 LINEAGE = (INGESTED_AT, SOURCE_SYSTEM, SOURCE_FILE, LAYER)
 BOOKKEEPING = (ROW_ORDER, *LINEAGE, IS_VALID, ERROR_REASON, STATUS, KEPT_ROW_ORDER)

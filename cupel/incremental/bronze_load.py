@@ -8,8 +8,6 @@ from cupel.operators.dedup import mark_repeats
 from cupel.plans.bronze_job import append_records
 from cupel.sources.decoding import INGESTED
 from cupel.sources.uploads import decode, files
-from cupel.storage.parallel import run_together
-from cupel.storage.scratch import materialize
 from cupel.storage.store import TableStore
 
 LEDGER = "bronze_load_ledger"
@@ -33,13 +31,8 @@ def load_new_uploads(store: TableStore, uploads: DataFrame) -> None:
         uploads = uploads.where(is_recent).join(ledger.where(is_recent), "upload_id", "left_anti")
         loaded = _ordered(ledger.where(F.col("status") == LOADED))
 
-    hashed = uploads.selectExpr("upload_id", "sha2(content, 256) AS digest")
-    blocks, digests = run_together(
-        store.spark,
-        lambda: materialize(decode(uploads), "blocks"),
-        lambda: materialize(hashed, "digests"),
-    )
-    entries = _ledger_entries(files(blocks).join(digests, "upload_id"), loaded)
+    blocks = decode(uploads)
+    entries = _ledger_entries(files(blocks), loaded)
     with store.commit() as commit:
         to_load = commit.append(LEDGER, entries).where(F.col("status") == LOADED)
         append_records(commit, blocks.join(to_load, "upload_id", "left_semi"))

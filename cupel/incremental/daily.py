@@ -22,20 +22,30 @@ _TOTALS = ("daily_active_entities", "daily_revenue", "transaction_count", "valid
 
 
 def add_facts(commit: Commit, facts: DataFrame) -> None:
-    """Add facts that have not been added before, in any order, to the stored daily metrics."""
+    """Add facts that have not been added before, in any order, to the stored daily metrics.
+
+    Only the dates whose row differs are written, among them those whose trend looks back on one.
+    """
     parts = _additions(commit, facts).drop(INGESTED_AT)
     if gold.DAILY_METRICS in commit.store:
         parts = parts.union(commit.read(gold.DAILY_METRICS).select(parts.columns))
     totals = parts.groupBy("metric_date").agg(*[F.sum(name).alias(name) for name in _TOTALS])
-    _write_changes(commit, totals)
+    daily = gold.with_trend(totals)
+    if gold.DAILY_METRICS in commit.store:
+        daily = daily.subtract(commit.read(gold.DAILY_METRICS))
+    commit.upsert(gold.DAILY_METRICS, daily, ["metric_date"])
 
 
 def rebuild_dates(commit: Commit, facts: DataFrame, dates: DataFrame) -> None:
-    """Work out each ``metric_date`` in ``dates`` anew. One that has no facts loses its row."""
-    on_dates = facts.join(dates, F.expr("transaction_date = metric_date"), "left_semi")
+    """Work out each ``metric_date`` in ``dates`` anew. One that has no facts loses its row.
+
+    The calendar bounds the dates, so they are broadcast, and the table is written whole.
+    """
+    on_dates = facts.join(F.broadcast(dates), F.expr("transaction_date = metric_date"), "left_semi")
     rebuilt = gold.daily_totals(on_dates)
     others = commit.read(gold.DAILY_METRICS).join(dates, "metric_date", "left_anti")
-    _write_changes(commit, rebuilt.union(others.select(rebuilt.columns)), dates)
+    totals = rebuilt.union(others.select(rebuilt.columns))
+    commit.replace(gold.DAILY_METRICS, gold.with_trend(totals))
 
 
 def restate(store: TableStore, increment: DataFrame, roles: Roles = GUESSED) -> None:
@@ -54,17 +64,6 @@ def restate(store: TableStore, increment: DataFrame, roles: Roles = GUESSED) ->
     apply_new_batches(store, REVISIONS, increment, merge, oldest_first=True)
 
 
-def _write_changes(commit: Commit, totals: DataFrame, redone: DataFrame | None = None) -> None:
-    """Write the dates whose row differs, which includes those whose trend looks back on one."""
-    daily = gold.with_trend(totals)
-    if gold.DAILY_METRICS in commit.store:
-        kept = commit.read(gold.DAILY_METRICS)
-        if redone is not None:
-            kept = kept.join(redone, "metric_date", "left_anti")
-        daily = daily.subtract(kept)
-    commit.upsert(gold.DAILY_METRICS, daily, ["metric_date"], redone)
-
-
 def _additions(commit: Commit, facts: DataFrame) -> DataFrame:
     """Rows that sum to what the facts add to each date, each with the batch that brought it."""
     sales = gold.dated(facts).withColumnsRenamed(

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import SOURCE_FILE
+from cupel.columns import ROW_ORDER, SOURCE_FILE, column
 from cupel.functions.dates import utc_now
 from cupel.incremental import daily
 from cupel.layers import gold
-from cupel.plans.gold_job import write_entity_tables
+from cupel.operators.joins import lookup_join
+from cupel.plans import gold_job
+from cupel.plans.exports import redeliver
 from cupel.storage.parallel import run_together
 from cupel.storage.scratch import materialize
 from cupel.storage.store import Commit, TableStore
@@ -15,25 +17,23 @@ from cupel.storage.store import Commit, TableStore
 WITHDRAWN_FILES = "gold_withdrawn_files"
 WITHDRAWN_DAYS = "gold_withdrawn_days"
 
+_LOST = "_lost_rows"
+
 
 def withdraw_files(store: TableStore, files: DataFrame) -> None:
     """Delete the facts of each ``source_file`` in ``files``, and repair what they touched.
 
     The daily metrics, and the entity tables if the store has them, end up as a rebuild without
-    those files would leave them. The rows that went are recorded per file and per day.
+    those files would leave them. They and the facts are written anew, so that no tool can still
+    find a withdrawn row in their folders. The rows that went are recorded per file and per day.
     """
     store.refresh()
     facts = store.read(gold.FACTS)
-    listed = materialize(files.select(SOURCE_FILE).distinct(), "files")
-    lost = materialize(
-        facts.join(listed, SOURCE_FILE, "left_semi")
-        .groupBy(SOURCE_FILE, "transaction_date", "entity_id")
-        .agg(*gold.totals()),
-        "withdrawn",
-    )
+    per_file_and_day = facts.groupBy(SOURCE_FILE, "transaction_date").count()
+    lost = materialize(per_file_and_day.join(files, SOURCE_FILE, "left_semi"), "withdrawn")
     if WITHDRAWN_FILES in store and lost.isEmpty():
         return
-    row_count = F.sum("transactions").alias("row_count")
+    row_count = F.sum("count").alias("row_count")
     by_day = gold.dated(lost).groupBy(F.expr("transaction_date AS metric_date")).agg(row_count)
     with store.commit() as commit:
         names, days = run_together(
@@ -41,13 +41,10 @@ def withdraw_files(store: TableStore, files: DataFrame) -> None:
             lambda: commit.append(WITHDRAWN_FILES, lost.groupBy(SOURCE_FILE).agg(row_count)),
             lambda: commit.append(WITHDRAWN_DAYS, by_day),
         )
-        remaining = facts.join(names, SOURCE_FILE, "left_anti")
-        run_together(
-            store.spark,
-            lambda: commit.delete(gold.FACTS, names.select(SOURCE_FILE)),
-            lambda: daily.rebuild_dates(commit, remaining, days.select("metric_date")),
-            lambda: _repair_entities(commit, remaining, lost.select("entity_id").distinct()),
-        )
+        marked = lookup_join(facts, names.toDF(SOURCE_FILE, _LOST), [SOURCE_FILE], ROW_ORDER)
+        remaining = marked.where(F.isnull(_LOST)).select(*map(column, facts.columns))
+        _repair_summaries(commit, commit.replace(gold.FACTS, remaining), days.select("metric_date"))
+        redeliver(commit)
 
 
 def withdrawal_report(store: TableStore) -> DataFrame:
@@ -67,11 +64,10 @@ def withdrawal_report(store: TableStore) -> DataFrame:
     )
 
 
-def _repair_entities(commit: Commit, remaining: DataFrame, touched: DataFrame) -> None:
-    if gold.DIMENSION in commit.store:
-        write_entity_tables(
-            commit,
-            remaining.join(touched, "entity_id", "left_semi"),
-            utc_now(),
-            lambda name, rows: commit.upsert(name, rows, ["entity_id"], touched),
-        )
+def _repair_summaries(commit: Commit, remaining: DataFrame, dates: DataFrame) -> None:
+    if within := commit.marks.get(gold_job.WITHIN_MARK):
+        gold_job.write_summaries(commit, remaining, utc_now(), within)
+        return
+    daily.rebuild_dates(commit, remaining, dates)
+    if gold.DIMENSION in commit:
+        gold_job.write_entity_tables(commit, remaining, utc_now())

@@ -4,6 +4,8 @@ The rules are those of :mod:`cupel.layers.silver`. But a record is an array of `
 what each cell is for comes from the run's row in :mod:`cupel.layers.layouts`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from cupel.columns import (
     STATUS,
 )
 from cupel.functions.dates import parse_moment
-from cupel.functions.numbers import parse_number
+from cupel.functions.numbers import parse_number, shortest_text
 from cupel.functions.text import normalize
 from cupel.functions.validation import is_valid_email, is_valid_phone
 from cupel.layers import layouts, silver
@@ -27,28 +29,39 @@ from cupel.layers.bronze_uploads import record_order, upload_lineage
 from cupel.layers.gold import UNKNOWN_ENTITY
 from cupel.operators.dedup import mark_repeats
 from cupel.operators.joins import lookup_join
-from cupel.operators.medians import group_medians
+from cupel.operators.medians import counted_medians, value_counts
 from cupel.sources import uploads
-from cupel.storage.scratch import materialize
 
 KEPT, NULL_KEY, REPEAT = "kept", "null_key", "repeat"
 
+# How Gold and the reports read kept records, whatever their run's layout was.
+FACT_ROLES = roles.Roles(entity="entity_id", date="transaction_date", amount="transaction_amount")
+
 # Most runs have the same few layouts, so their files are this much denser than usual.
 _LAYOUT_PACKING = 50
 
 
 def with_fill_values(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
-    """Add ``fill_value`` to imputed columns: the median of the run's records with whole keys."""
-    values = (
+    """Add ``fill_value`` to the imputed columns that have gaps: their median, or 0 without values.
+
+    Only the run's records with whole keys count.
+    """
+    cells = (
         _records(blocks, columns, run)
         .where("null_key IS NULL")
         .selectExpr("*", "explode(imputed.place) AS place")
         .selectExpr(run, "place + 1 AS column_no", "cells[place] AS cell")
     )
-    medians = group_medians(values, [run, "column_no"], parse_number(F.col("cell")))
-    return columns.join(medians, [run, "column_no"], "left").select(
-        *columns.columns, F.expr("if(is_imputed, coalesce(median, 0D), NULL) AS fill_value")
+    # A number too large to read is no value, but no gap either.
+    value = F.when(F.isnotnull("cell"), F.coalesce(parse_number(F.col("cell")), F.lit(math.nan)))
+    of_column = [run, "column_no"]
+    counts = value_counts(cells, of_column, value)
+    fills = (
+        counts.where("value IS NULL")
+        .join(counted_medians(counts, of_column), of_column, "left")
+        .selectExpr(*of_column, "coalesce(median, 0D) AS fill_value")
     )
+    return columns.join(fills, of_column, "left")
 
 
 def triage(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
@@ -57,8 +70,10 @@ def triage(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     ``columns`` comes from :func:`with_fill_values`, and ``cells`` follow its ``column_no``. They
     are cleaned in kept records, and as they came in the others. Each record also has the entity,
     date and amount that make it a fact.
+
+    Repeats are found from the keys alone, so a record is cleaned only once, on its way out.
     """
-    checked = materialize(_check(_records(blocks, columns, run)), "checked")
+    checked = _check(_records(blocks, columns, run))
     has_key = F.expr("size(key) > 0 AND null_key IS NULL")
     marked = mark_repeats(checked, [F.col(run), F.col("key")], has_key)
     outcome = F.when(F.isnotnull("null_key"), NULL_KEY).when(F.isnotnull(KEPT_ROW_ORDER), REPEAT)
@@ -85,11 +100,6 @@ def triage(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
     )
 
 
-def facts(kept: DataFrame) -> DataFrame:
-    """Kept records in the form that the Gold summaries take."""
-    return kept.withColumnRenamed(INGESTED_AT, "ingestion_timestamp").drop("cells")
-
-
 def run_outcomes(triaged: DataFrame, run: str) -> DataFrame:
     """What became of each run's records, and whether it lost them all."""
     return triaged.groupBy(run).agg(
@@ -210,7 +220,7 @@ def _check(records: DataFrame) -> DataFrame:
         "null_key",
         F.transform("layout", _cleaned).alias("cleaned"),
         F.transform("keys", _text).alias("key"),
-        F.coalesce(_text(F.col("entity")), F.lit(UNKNOWN_ENTITY)).alias("entity_id"),
+        _entity(F.col("entity")).alias("entity_id"),
         day.cast("date").alias("transaction_date"),
         amount.alias("transaction_amount"),
         F.array_join(F.transform("imputed", _note), silver.REASON_SEPARATOR).alias("notes"),
@@ -230,8 +240,15 @@ def _text(entry: Column) -> Column:
     return F.when(entry.is_text, normalize(cell)).otherwise(cell)
 
 
+def _entity(entry: Column) -> Column:
+    """Filling a gap makes the whole column one of doubles, so that 12 and 12.0 are one entity."""
+    as_double = F.when(entry.fill_value.isNotNull(), shortest_text(F.get("numbers", entry.place)))
+    return F.coalesce(as_double, _text(entry), F.lit(UNKNOWN_ENTITY))
+
+
 def _number(entry: Column) -> Column:
-    cell, is_read = _cell(entry), entry.is_numeric | entry.is_amount
+    is_filled_entity = entry.is_entity & entry.fill_value.isNotNull()
+    cell, is_read = _cell(entry), entry.is_numeric | entry.is_amount | is_filled_entity
     return F.when(cell.isNull(), entry.fill_value).when(is_read, parse_number(cell))
 
 

@@ -42,15 +42,21 @@ def row_order(source_no: Column, position: Column, digits: int) -> Column:
     return (shifted + position).cast("decimal(38,0)")
 
 
-def set_aside(table: DataFrame, reserved: Sequence[str]) -> DataFrame:
-    """Rename the columns that would be overwritten by ``reserved`` ones to ``<name>_raw``."""
-    taken = {name.lower() for name in table.columns}
-    names = []
-    for name in table.columns:
+def unreserved(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The names, with ``_raw`` added to each reserved one until it differs from all others."""
+    taken = {name.lower() for name in names}
+    found = []
+    for name in names:
         if name.lower() in reserved:
             while name.lower() in taken:
                 name += RAW_SUFFIX
-        names.append(name)
+        found.append(name)
+    return found
+
+
+def set_aside(table: DataFrame, reserved: Sequence[str]) -> DataFrame:
+    """Rename the columns that would be overwritten by ``reserved`` ones to ``<name>_raw``."""
+    names = unreserved(table.columns, reserved)
     return table if names == table.columns else table.toDF(*names)
 
 

@@ -1,74 +1,84 @@
 """Bronze for uploaded files: stack decoded blocks by column name and describe what arrived."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.columns import INGESTED_AT, LINEAGE, RAW_SUFFIX, ROW_ORDER, SOURCE_SYSTEM, STATUS
+from cupel.columns import (
+    INGESTED_AT,
+    LINEAGE,
+    RAW_SUFFIX,
+    ROW_ORDER,
+    SENT_COLUMNS,
+    SOURCE_SYSTEM,
+    STATUS,
+)
 from cupel.layers import bronze
 from cupel.operators.ordered import with_previous
 from cupel.sources import uploads
 from cupel.sources.decoding import INGESTED
 
-# A table cannot have a column for every header name that anyone ever sent. Names past this many
-# go, with their values, into one map column.
-MAX_NAMED_COLUMNS = 500
-OTHER_COLUMNS = "_other_columns"
+_RESERVED = ("upload_id", "row_no", ROW_ORDER, SENT_COLUMNS, *LINEAGE, STATUS)
 
-_RESERVED = ("upload_id", "row_no", ROW_ORDER, OTHER_COLUMNS, *LINEAGE, STATUS)
 
+def stacked_header() -> Column:
+    """A block's header as the stack knows it: in lower case, and with no reserved name.
 
-class StackLayout(NamedTuple):
-    """The header names that get a column of their own, and whether any others exist."""
-
-    names: Sequence[str]
-    has_others: bool = False
+    A reserved name gets the suffix ``_raw``, as often as it takes to differ from the file's others.
+    """
+    reserved = ", ".join(f"'{name}'" for name in _RESERVED)
+    longer = f"transform(sequence(1, size(header)), n -> lower(name) || repeat('{RAW_SUFFIX}', n))"
+    unused = f"array_except({longer}, transform(header, other -> lower(other)))[0]"
+    renamed = f"if(lower(name) IN ({reserved}), {unused}, lower(name))"
+    return F.expr(f"transform(header, name -> {renamed})")
 
 
-def stacked_header() -> Column:
-    """A block's header as the stack knows it: lower-cased, with ``_raw`` after a reserved name."""
-    reserved = ", ".join(f"'{name}'" for name in _RESERVED)
-    suffix = f"if(lower(name) IN ({reserved}), '{RAW_SUFFIX}', '')"
-    return F.expr(f"transform(header, name -> lower(name) || {suffix})")
+def header_names(stacked: DataFrame) -> list[str]:
+    """The columns of a stack that come from its files."""
+    return [name for name in stacked.columns if name not in _RESERVED]
 
 
-def stack_layout(blocks: DataFrame, stored_columns: Sequence[str] = ()) -> StackLayout:
-    """The columns of a stored stack, then the new names that these blocks bring, as first seen."""
-    known = [name for name in stored_columns if name not in _RESERVED]
-    room = max(MAX_NAMED_COLUMNS - len(known), 0)
-    new = (
+def stack_names(blocks: DataFrame, known: Sequence[str] = ()) -> list[str]:
+    """The ``known`` header names, then all new ones that these blocks bring, as first seen."""
+    seen = (
         uploads.files(blocks)
         .select("upload_id", F.posexplode(stacked_header()).alias("position", "name"))
-        .where(~F.col("name").isin(known))
         .groupBy("name")
         .agg(F.min(F.struct("upload_id", "position")).alias("first_seen"))
-        .orderBy("first_seen")
-        .limit(room + 1)
-        .collect()
+        .select("first_seen", "name")
     )
-    return StackLayout([*known, *[row.name for row in new[:room]]], has_others=len(new) > room)
+    return list(dict.fromkeys([*known, *(row.name for row in sorted(seen.collect()))]))
 
 
-def stack(blocks: DataFrame, layout: StackLayout) -> DataFrame:
-    """One row per record, with its cell texts under their header names, and its lineage.
+def stack(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record, with its cell texts under these header names, and its lineage.
 
     Of a name that one file repeats, the first column counts. Nothing is shuffled.
     """
-    named = F.lit(list(layout.names)).cast("array<string>")
-    header = stacked_header()
-    placed = blocks.withColumns({"places": uploads.places(named, header), **upload_lineage()})
-    values = [
-        F.expr(f"get(cells, places[{number}])").alias(name)
-        for number, name in enumerate(layout.names)
-    ]
-    if layout.has_others:
-        others = F.array_except(header, named)
-        placed = placed.withColumns({"others": others, "others_at": uploads.places(others, header)})
-        other_cells = F.expr("transform(others_at, place -> cells[place])")
-        values.append(F.map_from_arrays("others", other_cells).alias(OTHER_COLUMNS))
-    return uploads.records(placed).select("upload_id", "row_no", *values, *LINEAGE, record_order())
+    places = uploads.places(F.lit(list(names)).cast("array<string>"), stacked_header())
+    placed = blocks.withColumns({"places": places, **upload_lineage()}).withColumn(
+        SENT_COLUMNS, F.expr("array_join(transform(places, place -> if(place < 0, '0', '1')), '')")
+    )
+    values = [F.expr(f"get(cells, places[{n}])").alias(name) for n, name in enumerate(names)]
+    return uploads.records(placed).select(
+        "upload_id", "row_no", *values, *LINEAGE, record_order(), SENT_COLUMNS
+    )
+
+
+def sent_with(stacked: DataFrame, name: str) -> DataFrame:
+    """The records of a stack whose file had this column, even if their cell in it is null."""
+    names = header_names(stacked)
+    if name not in names:
+        return stacked.limit(0)
+    return stacked.where(F.substring(SENT_COLUMNS, names.index(name) + 1, 1) == "1")
+
+
+def sent_names(stacked: DataFrame) -> list[str]:
+    """The header names that the files of at least one of these records had."""
+    flags = stacked.select(SENT_COLUMNS).distinct().select(F.posexplode(F.split(SENT_COLUMNS, "")))
+    places = {row.pos for row in flags.where("col = '1'").select("pos").distinct().collect()}
+    return [name for place, name in enumerate(header_names(stacked)) if place in places]
 
 
 def upload_lineage() -> dict[str, Column]:
@@ -87,10 +97,8 @@ def single_upload(blocks: DataFrame, upload_id: int) -> DataFrame:
     file = uploads.readable_files(own).select("header").first()
     if file is None:
         raise KeyError(f"upload {upload_id} is unknown or could not be read")
-    values = [
-        F.expr(f"cells[{position}]").alias(name + RAW_SUFFIX * (name.lower() in _RESERVED))
-        for position, name in enumerate(file.header)
-    ]
+    names = bronze.unreserved(file.header, _RESERVED)
+    values = [F.expr(f"cells[{position}]").alias(name) for position, name in enumerate(names)]
     stamped = uploads.records(own.withColumns(upload_lineage()))
     return stamped.select(*values, *LINEAGE, record_order())
 

@@ -2,7 +2,8 @@
 
 Every Silver row is a fact, invalid ones too: they count towards revenue, and lower the quality
 score of their entity. All summaries aggregate within each task before they shuffle, so one
-entity or one day may hold any share of the rows.
+entity or one day may hold any share of the rows. With ``within``, a summary is made separately for
+each value of those columns.
 """
 
 from collections.abc import Sequence
@@ -95,10 +96,7 @@ def date_span() -> list[Column]:
 
 
 def entity_totals(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The one aggregate per entity from which the dimension, lifetime values and summary follow.
-
-    With ``within``, entities are told apart by these columns as well.
-    """
+    """The one aggregate per entity from which the dimension, lifetime values and summary follow."""
     return facts.groupBy(*within, "entity_id").agg(
         *totals(),
         *date_span(),
@@ -108,9 +106,10 @@ def entity_totals(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def entity_dimension(entities: DataFrame) -> DataFrame:
+def entity_dimension(entities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """From :func:`entity_totals`: a stable key per entity, and when its rows were ingested."""
     return entities.select(
+        *keep,
         "entity_id",
         F.expr("'ENT_' || left(sha2(entity_id, 256), 32) AS entity_key"),
         F.expr("entity_id AS entity_name"),
@@ -121,9 +120,12 @@ def entity_dimension(entities: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_value(entities: DataFrame, cost_rate: float = ACQUISITION_COST_RATE) -> DataFrame:
+def lifetime_value(
+    entities: DataFrame, within: Sequence[str] = (), cost_rate: float = ACQUISITION_COST_RATE
+) -> DataFrame:
     """From :func:`entity_totals`: value and tenure, with acquisition cost as a share of value."""
     return entities.selectExpr(
+        *within,
         "entity_id",
         "transactions AS total_transactions",
         "revenue AS entity_lifetime_value",
@@ -149,9 +151,9 @@ def entity_summary(entities: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
-def summarize(facts: DataFrame) -> DataFrame:
+def summarize(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The entity summary, straight from the facts."""
-    return entity_summary(entity_totals(facts))
+    return entity_summary(entity_totals(facts, within), within)
 
 
 def stamp(summary: DataFrame, run_time: datetime) -> DataFrame:
@@ -159,27 +161,29 @@ def stamp(summary: DataFrame, run_time: datetime) -> DataFrame:
     return summary.withColumns({LAYER: F.lit("gold"), "timestamp": moment_literal(run_time)})
 
 
-def kpis(summary: DataFrame) -> DataFrame:
+def kpis(summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Headline figures of an entity summary; no row if it is empty.
 
     Both averages weigh every entity alike, however many transactions it has.
     """
-    return summary.selectExpr(
-        "count(*) AS total_entities",
-        "sum(total_revenue) AS total_revenue",
-        "avg(average_transaction) AS average_transaction",
-        "sum(transaction_count) AS total_transactions",
-        "avg(quality_score) AS average_quality_score",
-    ).where("total_entities > 0")
+    figures = summary.groupBy(*within).agg(
+        F.expr("count(*) AS total_entities"),
+        F.expr("sum(total_revenue) AS total_revenue"),
+        F.expr("avg(average_transaction) AS average_transaction"),
+        F.expr("sum(transaction_count) AS total_transactions"),
+        F.expr("avg(quality_score) AS average_quality_score"),
+    )
+    return figures.where("total_entities > 0")
 
 
-def daily_totals(facts: DataFrame) -> DataFrame:
+def daily_totals(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per date that has facts: exact distinct entities, revenue and counts."""
     return (
         dated(facts)
-        .groupBy(F.expr("transaction_date AS metric_date"))
+        .groupBy(*within, F.expr("transaction_date AS metric_date"))
         .agg(F.count_distinct("entity_id"), *totals())
         .toDF(
+            *within,
             "metric_date",
             "daily_active_entities",
             "daily_revenue",
@@ -189,19 +193,19 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_trend(daily: DataFrame) -> DataFrame:
+def with_trend(daily: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the mean transaction, and the mean revenue of the last seven dates that have rows.
 
-    Gaps are not filled, so these are not always seven calendar days. The window has no partition,
-    as its input is one row per day.
+    Gaps are not filled, so these are not always seven calendar days. The window holds one row per
+    day.
     """
-    recent = Window.orderBy("metric_date").rowsBetween(1 - TREND_ROWS, 0)
+    recent = Window.partitionBy(*within).orderBy("metric_date").rowsBetween(1 - TREND_ROWS, 0)
     return daily.withColumns({
         "average_transaction_value": F.expr("daily_revenue / transaction_count"),
         "daily_revenue_7day_avg": F.avg("daily_revenue").over(recent),
     })
 
 
-def daily_metrics(facts: DataFrame) -> DataFrame:
+def daily_metrics(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The daily totals with their trend."""
-    return with_trend(daily_totals(facts))
+    return with_trend(daily_totals(facts, within), within)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel import roles
 from cupel.functions.inference import fitting_types, inferred_type
+from cupel.functions.text import whole
 from cupel.sources.uploads import lower_header
 
 PER_UPLOAD, PER_BATCH = "upload_id", "batch_time"
@@ -72,7 +73,8 @@ def is_key_name(name: Column) -> Column:
 
 def with_roles(columns: DataFrame, run: str) -> DataFrame:
     """Add a flag for each role. A window holds one row per column of one run."""
-    name, number = F.col("column_name"), F.col("column_no")
+    takes_role = ~F.col("column_name").rlike(whole(roles.ROLELESS_PATTERN))
+    name, number = F.col("role_name"), F.col("column_no")
     of_run = Window.partitionBy(run)
 
     def leftmost(fragments: Sequence[str]) -> Column:
@@ -82,19 +84,21 @@ def with_roles(columns: DataFrame, run: str) -> DataFrame:
     has_named_key = F.bool_or(named_key).over(of_run)
     is_key = F.when(has_named_key, named_key).otherwise(name == roles.FALLBACK_KEY_NAME)
     is_number = F.expr("inferred_type IN ('bigint', 'double')")
-    entity = F.coalesce(leftmost(roles.ENTITY_FRAGMENTS), leftmost([roles.KEY_FRAGMENT]), F.lit(1))
-    return columns.withColumns({
+    first = F.min(F.when(takes_role, number)).over(of_run)
+    entity = F.coalesce(leftmost(roles.ENTITY_FRAGMENTS), leftmost([roles.KEY_FRAGMENT]), first)
+    named = columns.withColumn("role_name", F.when(takes_role, F.col("column_name")).otherwise(""))
+    return named.withColumns({
         "is_key": is_key,
-        "is_imputed": is_number & ~is_key,
+        "is_imputed": is_number & ~is_key & takes_role,
         "is_text": name.isin(*roles.TEXT_NAMES),
         "is_numeric": name.isin(*roles.NUMERIC_NAMES),
         "is_temporal": _contains(name, roles.DATE_FRAGMENTS) & ~is_number,
         "is_non_negative": name.isin(*roles.NON_NEGATIVE_NAMES),
         "is_contact": name.isin(roles.PHONE_NAME, roles.EMAIL_NAME),
-        "is_entity": number == entity,
+        "is_entity": number.eqNullSafe(entity),
         "is_date": number.eqNullSafe(leftmost(roles.DATE_FRAGMENTS)),
         "is_amount": number.eqNullSafe(leftmost(roles.AMOUNT_FRAGMENTS)),
-    })
+    }).drop("role_name")
 
 
 def _column_cells(block_columns: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ The steps, in an order that matters to the result:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -89,15 +88,16 @@ def triage(
     roles: Roles = GUESSED,
     options: Options = STANDARD,
     earlier: DataFrame | None = None,
+    fills: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Every row cleaned and labelled, so that one pass feeds both Silver and its quarantine.
 
     Take the two apart with :func:`survivors` and :func:`rejected`. A row that repeats one of the
-    ``earlier`` Silver rows is dropped as well.
+    ``earlier`` Silver rows is dropped as well. ``fills`` replaces the medians of these rows.
     """
     roles = roles.resolve(bronze.schema)
     rows = with_row_order(bronze, roles) if roles.keys else bronze
-    as_it_came = [column(name) for name in rows.drop(ERROR_REASON, KEPT_ROW_ORDER).columns]
+    unchanged = [column(name) for name in as_it_came(rows).columns]
     rows = rows.withColumn(_NULL_KEY, null_key_reason(rows.schema, roles.keys))
     has_key = F.isnull(_NULL_KEY)
 
@@ -107,10 +107,12 @@ def triage(
         marked = mark_repeats(rows, _identity(rows.schema, roles, options), has_key, earlier)
         return use_all_cores(marked, ROW_ORDER, like=bronze)
 
-    find_fills = partial(fill_values, rows.where(has_key), roles.imputed, options)
+    def find_fills() -> Mapping[str, float]:
+        return fill_values(rows.where(has_key), roles.imputed, options) if fills is None else fills
+
     marked, fills = run_together(bronze.sparkSession, with_repeats, find_fills)
     is_repeat = F.isnotnull(KEPT_ROW_ORDER)
-    dropped = F.when(~has_key | is_repeat, F.struct(*as_it_came, KEPT_ROW_ORDER))
+    dropped = F.when(~has_key | is_repeat, F.struct(*unchanged, KEPT_ROW_ORDER))
     checked = _conform(_check(marked.withColumn(DROPPED, dropped), roles, fills, options))
     reason = F.coalesce(_NULL_KEY, join_reasons(F.col(ERROR_REASON), F.when(is_repeat, DUPLICATE)))
     return checked.withColumn(ERROR_REASON, reason).drop(_NULL_KEY, KEPT_ROW_ORDER)
@@ -126,26 +128,37 @@ def rejected(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.isnotnull(DROPPED)).select(f"{DROPPED}.*", ERROR_REASON)
 
 
+def as_it_came(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows without what :func:`rejected` added to them."""
+    return quarantined.drop(ERROR_REASON, KEPT_ROW_ORDER)
+
+
 def split_by_validity(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the invalid ones."""
     return silver.where(F.col(IS_VALID)), silver.where(~F.col(IS_VALID))
 
 
-def quality_summary(silver: DataFrame) -> DataFrame:
+def quality_summary(silver: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """One row: valid and invalid rows, the valid percentage, and the reasons of invalid rows.
 
     Whole reason texts are listed as first seen. There are only as many as combinations of rules.
+    With ``runs``, there is a row for each value of its columns, even if no Silver row has it.
     """
+    within = [] if runs is None else runs.columns
     order = ROW_ORDER if ROW_ORDER in silver.columns else ERROR_REASON
-    outcomes = silver.groupBy(IS_VALID, ERROR_REASON).agg(
+    outcomes = silver.groupBy(*within, IS_VALID, ERROR_REASON).agg(
         F.count("*").alias("records"), F.min(order).alias("first_seen")
     )
-    totals = outcomes.selectExpr(
-        "coalesce(sum(records), 0) AS total",
-        f"coalesce(sum(records) FILTER (WHERE {IS_VALID}), 0) AS valid",
-        f"collect_list(struct(first_seen, {ERROR_REASON})) FILTER (WHERE NOT {IS_VALID}) AS issues",
+    if within:
+        outcomes = outcomes.unionByName(runs, allowMissingColumns=True)
+    issue = F.when(~F.col(IS_VALID), F.struct("first_seen", ERROR_REASON))
+    totals = outcomes.groupBy(within).agg(
+        F.expr("coalesce(sum(records), 0) AS total"),
+        F.expr(f"coalesce(sum(records) FILTER (WHERE {IS_VALID}), 0) AS valid"),
+        F.collect_list(issue).alias("issues"),
     )
     return totals.selectExpr(
+        *within,
         "total AS total_records",
         "valid AS valid_records",
         "total - valid AS invalid_records",
@@ -180,8 +193,14 @@ def fill_values(
         return {}
     schema = rows.schema
     has_gaps = rows.agg(*[F.bool_or(_is_missing(schema[name])) for name in names]).first()
-    wanted = compress(names, has_gaps)
-    numbers = {name: as_number(column(name), schema[name].dataType) for name in wanted}
+    return dict.fromkeys(names, 0.0) | median_values(rows, list(compress(names, has_gaps)), options)
+
+
+def median_values(
+    rows: DataFrame, names: Sequence[str], options: Options = STANDARD
+) -> dict[str, float]:
+    """The median of each column, or 0 if it has no values."""
+    numbers = {name: as_number(column(name), rows.schema[name].dataType) for name in names}
     medians = (approximate_medians if options.approximate_medians else table_medians)(rows, numbers)
     return {name: medians.get(name, 0.0) for name in names}
 

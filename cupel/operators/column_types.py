@@ -1,12 +1,12 @@
-"""Giving types to a table of texts."""
+"""Finding the types of a table of texts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.columns import column
-from cupel.functions.inference import fitting_types, inferred_type, parse_as
+from cupel.functions.inference import fitting_types, inferred_type
 
 
 def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -15,8 +15,3 @@ def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
         return {}
     types = [inferred_type(F.lit(name), F.bit_and(fitting_types(column(name)))) for name in names]
     return dict(zip(names, texts.agg(*types).first()))
-
-
-def apply_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Read columns as ``bigint``, ``double``, ``boolean`` or ``string``; a misfit becomes null."""
-    return texts.withColumns({name: parse_as(column(name), kind) for name, kind in types.items()})

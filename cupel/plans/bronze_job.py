@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cupel.columns import LINEAGE, STATUS, column
 from cupel.layers import bronze, bronze_uploads
 from cupel.plans.exports import deliver
-from cupel.sources.uploads import decode, skipped_files
+from cupel.sources.uploads import completed, decode, files, skipped_files
 from cupel.storage.formats import PARQUET
 from cupel.storage.parallel import run_together
 from cupel.storage.store import Commit, TableStore
@@ -26,15 +28,11 @@ def write_uploads(commit: Commit, uploads: DataFrame, file_format: str = PARQUET
 
     Returns the stack, which has a column for every header name.
     """
-    blocks = commit.replace(BLOCKS, decode(uploads))
-
-    def write_stack() -> DataFrame:
-        layout = bronze_uploads.stack_layout(blocks)
-        return commit.replace(MERGED, bronze_uploads.stack(blocks, layout))
-
+    commit.forget(BLOCKS, MERGED)
+    blocks = append_blocks(commit, uploads)
     merged, *_ = run_together(
         uploads.sparkSession,
-        write_stack,
+        lambda: append_records(commit, blocks),
         lambda: commit.replace(FILE_SUMMARY, bronze_uploads.file_summary(blocks)),
         lambda: commit.replace(BATCH_SUMMARY, bronze_uploads.batch_summary(blocks)),
         lambda: commit.replace(SKIPPED, skipped_files(blocks)),
@@ -43,10 +41,16 @@ def write_uploads(commit: Commit, uploads: DataFrame, file_format: str = PARQUET
     return merged
 
 
-def append_records(commit: Commit, blocks: DataFrame) -> None:
+def append_blocks(commit: Commit, uploads: DataFrame) -> DataFrame:
+    """Decode uploads straight into the store, and return their blocks."""
+    return decode(uploads, store=partial(commit.append, BLOCKS))
+
+
+def append_records(commit: Commit, blocks: DataFrame) -> DataFrame:
     """Add the records of stored blocks to the stack, widening it by the columns they bring."""
-    stored = commit.read(MERGED).columns if MERGED in commit.store else []
-    commit.append(MERGED, bronze_uploads.stack(blocks, bronze_uploads.stack_layout(blocks, stored)))
+    known = bronze_uploads.header_names(commit.read(MERGED)) if MERGED in commit else []
+    names = bronze_uploads.stack_names(blocks, known)
+    return commit.append(MERGED, bronze_uploads.stack(blocks, names))
 
 
 def read_upload(store: TableStore, upload_id: int) -> DataFrame:
@@ -77,9 +81,9 @@ def write_tables(
     stacked = bronze.stack(spark, [table for _, table in stored])
 
     def write_summaries() -> None:
-        files = bronze.source_summary(spark, stored, batch_time, source_system)
-        files = commit.replace(FILE_SUMMARY, files)
-        commit.replace(BATCH_SUMMARY, bronze.batch_summary(files, stacked))
+        summary = bronze.source_summary(spark, stored, batch_time, source_system)
+        summary = commit.replace(FILE_SUMMARY, summary)
+        commit.replace(BATCH_SUMMARY, bronze.batch_summary(summary, stacked))
 
     def write_stack() -> None:
         if len(names) == 1:
@@ -96,3 +100,25 @@ def source_table(source_no: int, file_name: str) -> str:
     """The name under which a source is stored. Its number keeps equal file names apart."""
     safe_name = re.sub(r"[^A-Za-z0-9-]+", "_", file_name)
     return f"bronze_source_{source_no}_{safe_name}"
+
+
+def uploads_changed(store: TableStore, uploads: DataFrame) -> bool:
+    """Whether any file was added, removed or changed since Bronze was stored."""
+    return _differ(completed(uploads), files(store.read(BLOCKS)), F.col("version"))
+
+
+def tables_changed(store: TableStore, sources: Sequence[bronze.Source]) -> bool:
+    """Whether any table has other rows than when it was stored with the same name and columns."""
+
+    def has_changed(source_no: int, name: str, table: DataFrame) -> bool:
+        table = bronze.set_aside(table, (*LINEAGE, STATUS))
+        row_hash = F.xxhash64(F.to_json(F.struct(*map(column, table.columns))))
+        return _differ(table, store.read(source_table(source_no, name)), row_hash)
+
+    return any(has_changed(number, *source) for number, source in enumerate(sources, start=1))
+
+
+def _differ(given: DataFrame, stored: DataFrame, row_hash: Column) -> bool:
+    """Compares sums of hashes, which needs one scan of each side and no shuffle."""
+    totals = F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))
+    return given.agg(*totals).first() != stored.agg(*totals).first()

@@ -1,19 +1,25 @@
 """Handing tables to other tools as CSV, JSON Lines or Parquet."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from cupel.columns import ROW_ORDER
-from cupel.storage.formats import PARQUET, check_format
+from cupel.columns import EXPORTED_AT, ROW_ORDER, SENT_COLUMNS
+from cupel.functions.dates import moment_literal
+from cupel.storage.folders import Folder
+from cupel.storage.formats import CSV, JSON, PARQUET, check_format, read_files, write_files
 from cupel.storage.manifest import manifest
 from cupel.storage.parallel import run_together
-from cupel.storage.store import Commit, TableStore
+from cupel.storage.store import Commit, TableStore, check_name
 
 MANIFEST = "manifest"
 
+_EXPORT_MARKER = "_export_schema"
+
 
 class Export(NamedTuple):
     """The folder of an export, and the rows that its files hold."""
@@ -22,15 +28,31 @@ class Export(NamedTuple):
     rows: DataFrame
 
 
-def export_table(rows: DataFrame, store: TableStore, name: str, file_format: str) -> Export:
-    """Write any table under a name.
+def export_table(rows: DataFrame, folder: str, name: str, file_format: str) -> Export:
+    """Write any table to ``<folder>/<name>``, where every tool can read it as plain files.
 
-    Exporting under that name again replaces it, and only once the new files are complete.
+    Exporting under that name again replaces it, and only once the new files are complete. The
+    earlier export is kept in ``<folder>/_earlier``. Anything else of that name is left alone, and
+    is an error.
     """
-    with store.commit() as commit:
-        written = commit.replace(name, rows, file_format)
-    (path,) = store.locations(name)
-    return Export(path, written)
+    check_name(name)
+    spark, root = rows.sparkSession, str(folder).rstrip("/")
+    exports = Folder(spark, root)
+    if exports.has(name) and not exports.has(f"{name}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{root}/{name} exists and is not an export")
+    attempt = f"{name}-{uuid4().hex[:8]}"
+    write_files(rows, f"{root}/_drafts/{attempt}", file_format)
+    exports.publish_text(f"_drafts/{attempt}/{_EXPORT_MARKER}", rows.schema.json())
+    if exports.has(name):
+        exports.rename(name, f"_earlier/{attempt}")
+    exports.rename(f"_drafts/{attempt}", name)
+    path = f"{root}/{name}"
+    return Export(path, read_files(spark, [path], rows.schema, file_format))
+
+
+def with_run_time(summary: DataFrame, run_time: datetime) -> DataFrame:
+    """A summary with ``export_timestamp``, which tells its readers how fresh it is."""
+    return summary.withColumn(EXPORTED_AT, moment_literal(run_time))
 
 
 def deliver(commit: Commit, names: Sequence[str], file_format: str) -> None:
@@ -43,7 +65,7 @@ def deliver(commit: Commit, names: Sequence[str], file_format: str) -> None:
         return
 
     def copy(name: str) -> None:
-        rows = commit.read(name).drop(ROW_ORDER)
+        rows = commit.read(name).drop(ROW_ORDER, SENT_COLUMNS)
         if commit.locations(name):
             commit.replace(f"{name}.{file_format}", rows, file_format)
         else:
@@ -52,8 +74,15 @@ def deliver(commit: Commit, names: Sequence[str], file_format: str) -> None:
     run_together(commit.store.spark, *[partial(copy, name) for name in names])
 
 
-def write_manifest(store: TableStore, names: Sequence[str] | None = None) -> DataFrame:
-    """Measure published tables (by default all), and publish the report after them."""
-    names = [name for name in store.names if name != MANIFEST] if names is None else names
+def redeliver(commit: Commit) -> None:
+    """Renew the text copies of the tables that this commit has changed."""
+    store = commit.store
+    changed = [name for name in store.names if commit.locations(name) != store.locations(name)]
+    for file_format in (CSV, JSON):
+        deliver(commit, [name for name in changed if f"{name}.{file_format}" in store], file_format)
+
+
+def write_manifest(store: TableStore, names: Sequence[str]) -> DataFrame:
+    """Measure published tables, and publish the report after them."""
     with store.commit() as commit:
         return commit.replace(MANIFEST, manifest(store, names))

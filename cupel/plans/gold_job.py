@@ -1,21 +1,21 @@
 """Storing Gold: the fact table, the entity dimension, two metric tables, a summary and KPIs."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from cupel.functions.dates import utc_now
 from cupel.layers import gold
-from cupel.plans.exports import deliver
+from cupel.plans.exports import deliver, with_run_time
 from cupel.roles import GUESSED, Roles
 from cupel.storage.formats import PARQUET
 from cupel.storage.parallel import run_together
 from cupel.storage.scratch import materialize
 from cupel.storage.store import Commit
 
-ROLES_MARK = "gold_roles"
+ROLES_MARK, WITHIN_MARK = "gold_roles", "gold_within"
 
 _log = logging.getLogger(__name__)
 
@@ -26,47 +26,58 @@ def write_gold(
     roles: Roles = GUESSED,
     run_time: datetime | None = None,
     file_format: str = PARQUET,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Build and store all Gold tables from a stored Silver table. Returns the entity summary.
 
     The entity, date and amount columns that were used are noted in the store's marks, under
-    ``gold_roles``. Empty input gives empty tables with the usual columns, and a warning.
+    ``gold_roles``. Empty input gives empty tables with the usual columns, and a warning. With
+    ``within``, each value of those columns is summarised on its own.
     """
     roles = roles.resolve(silver.schema)
     commit.marks[ROLES_MARK] = {"entity": roles.entity, "date": roles.date, "amount": roles.amount}
+    commit.marks[WITHIN_MARK] = list(within)
     _log.info("Gold reads these columns: %s", commit.marks[ROLES_MARK])
-    facts = gold.facts(silver, roles)
+    facts = gold.facts(silver, roles, keep=within)
     run_together(
         silver.sparkSession,
         lambda: commit.replace(gold.FACTS, facts),
-        lambda: commit.replace(gold.DAILY_METRICS, gold.daily_metrics(facts)),
-        lambda: write_entity_tables(commit, facts, run_time or utc_now(), commit.replace),
+        lambda: write_summaries(commit, facts, run_time or utc_now(), within),
     )
     deliver(commit, [gold.ENTITY_SUMMARY, gold.KPIS], file_format)
     return commit.read(gold.ENTITY_SUMMARY)
 
 
+def write_summaries(
+    commit: Commit, facts: DataFrame, run_time: datetime, within: Sequence[str] = ()
+) -> None:
+    """Store every Gold table that follows from the facts."""
+    run_together(
+        facts.sparkSession,
+        lambda: commit.replace(gold.DAILY_METRICS, gold.daily_metrics(facts, within)),
+        lambda: write_entity_tables(commit, facts, run_time, within),
+    )
+
+
 def write_entity_tables(
-    commit: Commit,
-    facts: DataFrame,
-    run_time: datetime,
-    write: Callable[[str, DataFrame], object],
+    commit: Commit, facts: DataFrame, run_time: datetime, within: Sequence[str] = ()
 ) -> None:
-    """Shuffle facts by entity once, ``write`` the three tables that follow, and renew the KPIs."""
-    entities = materialize(gold.entity_totals(facts), "entities")
+    """Aggregate the facts by entity once, and store the three tables and the KPIs that follow."""
+    entities = materialize(gold.entity_totals(facts, within), "entities")
+    summary = gold.entity_summary(entities, within)
 
-    def write_summary() -> None:
-        write(gold.ENTITY_SUMMARY, gold.stamp(gold.entity_summary(entities), run_time))
-        summary = commit.read(gold.ENTITY_SUMMARY)
-        if summary.isEmpty():
+    def write_kpis() -> None:
+        kpis = with_run_time(gold.kpis(summary, within), run_time)
+        if entities.isEmpty():
             _log.warning("Gold in %s has no rows", commit.store.root)
-            commit.leave_empty(gold.KPIS, gold.kpis(summary).schema)
+            commit.leave_empty(gold.KPIS, kpis.schema)
         else:
-            commit.replace(gold.KPIS, gold.kpis(summary))
+            commit.replace(gold.KPIS, kpis)
 
     run_together(
         facts.sparkSession,
-        write_summary,
-        lambda: write(gold.DIMENSION, gold.entity_dimension(entities)),
-        lambda: write(gold.LIFETIME_VALUE, gold.lifetime_value(entities)),
+        write_kpis,
+        lambda: commit.replace(gold.ENTITY_SUMMARY, gold.stamp(summary, run_time)),
+        lambda: commit.replace(gold.DIMENSION, gold.entity_dimension(entities, within)),
+        lambda: commit.replace(gold.LIFETIME_VALUE, gold.lifetime_value(entities, within)),
     )

@@ -2,25 +2,28 @@
 
 All three return the manifest of what is stored, and take the same controls. ``stop_after`` ends
 the run after a layer. Calling again with the same store resumes after the last finished layer.
-Changed settings rebuild the layers that they affect. Changed input is not noticed: ask for
-``rebuild="bronze"``, or use a new store.
+Changed input or settings rebuild the layers that they affect, and ``rebuild`` forces that.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.columns import LINEAGE, ROW_ORDER, column
 from cupel.functions.dates import utc_now
+from cupel.functions.inference import parse_as
 from cupel.layers import any_layout, bronze, bronze_uploads, gold, layouts, silver
-from cupel.operators.column_types import apply_types, infer_types
-from cupel.plans import bronze_job, gold_job, silver_job
-from cupel.plans.exports import deliver
-from cupel.plans.runs import BRONZE, GOLD, SILVER, run_layers
+from cupel.operators.column_types import infer_types
+from cupel.plans import bronze_job, gold_job, run_history, silver_job
+from cupel.plans.exports import MANIFEST, deliver
+from cupel.plans.runs import BRONZE, GOLD, SILVER, run_layers, stale_tables
 from cupel.roles import GUESSED, Roles
-from cupel.storage.formats import PARQUET
-from cupel.storage.scratch import materialize
+from cupel.storage.formats import PARQUET, check_format
+from cupel.storage.manifest import manifest
+from cupel.storage.parallel import run_together
 from cupel.storage.store import Commit, TableStore
 
 # Where a record came from. These columns stay on its Silver row, but take no role.
@@ -40,6 +43,7 @@ def refine_tables(
     rebuild: str | None = None,
 ) -> DataFrame:
     """Refine ``(name, table)`` pairs as one batch. Given roles override the guessed ones."""
+    check_format(file_format)
     batch_time = batch_time or utc_now()
     stamped = [bronze.stamp(table, name, batch_time) for name, table in sources]
     roles = roles.resolve(bronze.stack(store.spark, stamped).schema)
@@ -49,14 +53,17 @@ def refine_tables(
             commit, numbered, batch_time, source_system, file_format
         ),
         SILVER: lambda commit: silver_job.write_silver(
-            commit, store.read(bronze_job.MERGED), roles, options, file_format
+            commit, store.read(bronze_job.MERGED), roles, options, file_format, batch_time
         ),
         GOLD: lambda commit: gold_job.write_gold(
             commit, store.read(silver_job.MERGED), roles, batch_time, file_format
         ),
     }
-    settings = {BRONZE: (roles.order, source_system, file_format), SILVER: (roles, options)}
-    return run_layers(store, builders, settings, stop_after, rebuild)
+    shapes = [(name, table.dtypes) for name, table in sources]
+    settings = {BRONZE: (shapes, roles.order, source_system, file_format), SILVER: (roles, options)}
+    changed = partial(bronze_job.tables_changed, store, sources)
+    run_layers(store, builders, settings, changed, stop_after, rebuild)
+    return _finish(store)
 
 
 def refine_uploads(
@@ -67,6 +74,7 @@ def refine_uploads(
     column_types: Mapping[str, str] | None = None,
     required_column: str | None = None,
     options: silver.Options = silver.STANDARD,
+    run_time: datetime | None = None,
     file_format: str = PARQUET,
     stop_after: str = GOLD,
     rebuild: str | None = None,
@@ -76,24 +84,25 @@ def refine_uploads(
     Every upload goes into Bronze. With ``required_column``, only those that have it go on.
     ``column_types`` picks the columns that go on and declares each as ``bigint``, ``double``,
     ``boolean`` or ``string``. Without it all go on, with types inferred from their values.
+    Every run that reaches Gold is added to the store's run history.
     """
+    run_time = run_time or utc_now()
 
     def build_silver(commit: Commit) -> None:
-        typed = _typed_records(store.read(bronze_job.BLOCKS), column_types, required_column)
+        typed = _typed_records(store.read(bronze_job.MERGED), column_types, required_column)
         resolved = roles.resolve(typed.drop(*_RECORD_ADDRESS).schema)
-        silver_job.write_silver(commit, typed, resolved, options, file_format)
+        silver_job.write_silver(commit, typed, resolved, options, file_format, run_time)
 
     def build_gold(commit: Commit) -> None:
         rows = store.read(silver_job.MERGED).drop(*_RECORD_ADDRESS)
-        gold_job.write_gold(commit, rows, roles, file_format=file_format)
+        gold_job.write_gold(commit, rows, roles, run_time, file_format)
 
-    builders = {
-        BRONZE: lambda commit: bronze_job.write_uploads(commit, uploads, file_format),
-        SILVER: build_silver,
-        GOLD: build_gold,
-    }
-    settings = {BRONZE: file_format, SILVER: (roles, options, column_types, required_column)}
-    return run_layers(store, builders, settings, stop_after, rebuild)
+    builders = {SILVER: build_silver, GOLD: build_gold}
+    settings = {SILVER: (roles, options, column_types, required_column)}
+    _run_from_uploads(uploads, store, builders, settings, file_format, stop_after, rebuild)
+    if stop_after != GOLD:
+        return _finish(store)
+    return _finish(store, partial(run_history.record_run, run_time=run_time))
 
 
 def refine_separately(
@@ -101,42 +110,79 @@ def refine_separately(
     store: TableStore,
     run: str = layouts.PER_BATCH,
     *,
+    summary_only: bool = False,
+    run_time: datetime | None = None,
     file_format: str = PARQUET,
     stop_after: str = GOLD,
     rebuild: str | None = None,
 ) -> DataFrame:
     """Refine each batch of uploads on its own or, with ``PER_UPLOAD``, each file.
 
-    No configuration is needed: every one of these runs gets its own guessed types and roles, and
-    its own entity summary in Gold.
+    No configuration is needed: every one of these runs gets its own guessed types and roles,
+    quality summary, Gold tables and KPIs, told apart by the column ``run``. A run without facts has
+    no KPIs. With ``summary_only``, Gold is just the entity summaries.
     """
+    run_time = run_time or utc_now()
+
+    def build_silver(commit: Commit) -> None:
+        blocks = store.read(bronze_job.BLOCKS)
+        silver_job.write_any_layout(commit, blocks, run, run_time, file_format)
 
     def build_gold(commit: Commit) -> None:
-        entities = gold.entity_totals(any_layout.facts(store.read(silver_job.MERGED)), [run])
-        commit.replace(gold.ENTITY_SUMMARY, gold.entity_summary(entities, [run]))
-        deliver(commit, [gold.ENTITY_SUMMARY], file_format)
+        rows = store.read(silver_job.MERGED)
+        if summary_only:
+            facts = gold.facts(rows, any_layout.FACT_ROLES, keep=[run])
+            commit.replace(gold.ENTITY_SUMMARY, gold.summarize(facts, [run]))
+            deliver(commit, [gold.ENTITY_SUMMARY], file_format)
+        else:
+            gold_job.write_gold(commit, rows, any_layout.FACT_ROLES, run_time, file_format, [run])
 
-    builders = {
-        BRONZE: lambda commit: bronze_job.write_uploads(commit, uploads, file_format),
-        SILVER: lambda commit: silver_job.write_any_layout(
-            commit, store.read(bronze_job.BLOCKS), run, file_format
-        ),
-        GOLD: build_gold,
-    }
-    settings = {BRONZE: file_format, SILVER: run}
-    return run_layers(store, builders, settings, stop_after, rebuild)
+    builders = {SILVER: build_silver, GOLD: build_gold}
+    settings = {SILVER: run, GOLD: summary_only}
+    _run_from_uploads(uploads, store, builders, settings, file_format, stop_after, rebuild)
+    return _finish(store)
+
+
+def _run_from_uploads(
+    uploads: DataFrame,
+    store: TableStore,
+    builders: Mapping[str, Callable[[Commit], object]],
+    settings: Mapping[str, object],
+    file_format: str,
+    stop_after: str,
+    rebuild: str | None,
+) -> None:
+    check_format(file_format)
+    build_bronze = partial(bronze_job.write_uploads, uploads=uploads, file_format=file_format)
+    changed = partial(bronze_job.uploads_changed, store, uploads)
+    builders, settings = {BRONZE: build_bronze, **builders}, {BRONZE: [file_format], **settings}
+    run_layers(store, builders, settings, changed, stop_after, rebuild)
+
+
+def _finish(store: TableStore, *also: Callable[[Commit], object]) -> DataFrame:
+    """Publish the manifest of the layers, in which the tables of a stale one say so."""
+    names = [name for name in store.names if name not in (MANIFEST, *run_history.TABLES)]
+    with store.commit() as commit:
+        report, *_ = run_together(
+            store.spark,
+            lambda: commit.replace(MANIFEST, manifest(store, names, stale_tables(store))),
+            *[partial(action, commit) for action in also],
+        )
+    return report
 
 
 def _typed_records(
-    blocks: DataFrame, column_types: Mapping[str, str] | None, required_column: str | None
+    stacked: DataFrame, column_types: Mapping[str, str] | None, required_column: str | None
 ) -> DataFrame:
-    """Stored as columns, because Silver goes over a few of them more than once."""
+    """Typed as they are read, so each of Silver's passes parses only the columns that it needs."""
+    names = bronze_uploads.header_names(stacked)
     if required_column is not None:
-        blocks = blocks.where(F.array_contains(bronze_uploads.stacked_header(), required_column))
+        stacked = bronze_uploads.sent_with(stacked, required_column)
     if column_types is None:
-        layout = bronze_uploads.stack_layout(blocks)
-    else:
-        layout = bronze_uploads.StackLayout(list(column_types))
-    texts = bronze_uploads.stack(blocks, layout)
-    typed = apply_types(texts, column_types or infer_types(texts, layout.names))
-    return materialize(typed, "typed")
+        sent = names if required_column is None else bronze_uploads.sent_names(stacked)
+        column_types = infer_types(stacked, sent)
+    values = [
+        parse_as(column(name) if name in names else F.lit(None).cast("string"), kind).alias(name)
+        for name, kind in column_types.items()
+    ]
+    return stacked.select(*_RECORD_ADDRESS, *values, *LINEAGE, ROW_ORDER)

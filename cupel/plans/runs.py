@@ -3,47 +3,70 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-
-from cupel.plans.exports import write_manifest
 from cupel.storage.store import Commit, TableStore
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 CURRENT, STALE, MISSING = "current", "stale", "missing"
 
-_MARK = "layers"
+_MARK, _TABLES_MARK = "layers", "layer_tables"
 
 _log = logging.getLogger(__name__)
 
 
 def layer_status(store: TableStore) -> dict[str, str]:
-    """Whether each layer is ``current``, ``missing``, or ``stale`` after an earlier rebuild."""
+    """Whether each layer is ``current``, ``missing``, or ``stale`` since its input changed."""
     return {**dict.fromkeys(LAYERS, MISSING), **store.marks.get(_MARK, {})}
 
 
+def stale_tables(store: TableStore) -> list[str]:
+    """The tables of the stale layers."""
+    tables, status = store.marks.get(_TABLES_MARK, {}), layer_status(store)
+    return [name for layer, names in tables.items() if status[layer] == STALE for name in names]
+
+
 def run_layers(
     store: TableStore,
     builders: Mapping[str, Callable[[Commit], object]],
     settings: Mapping[str, object],
+    input_changed: Callable[[], bool],
     stop_after: str = GOLD,
     rebuild: str | None = None,
-) -> DataFrame:
-    """Build the layers up to ``stop_after``, and return the manifest of the store.
+) -> None:
+    """Bring the layers up to date, as far as ``stop_after``.
 
-    A layer is passed over if it is current, was built with the same ``settings`` and is not the
-    one to ``rebuild``. Each is one commit, so it is there whole or not at all.
+    A layer turns stale, with all after it, if it was built with other ``settings``, is the one to
+    ``rebuild``, or is Bronze and its input has changed. That is published before anything is built.
+    Each layer is then one commit, so it is there whole or not at all.
     """
     for layer in (stop_after, rebuild or BRONZE):
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; choose from {LAYERS}")
     store.refresh()
-    for place, layer in enumerate(LAYERS[: LAYERS.index(stop_after) + 1]):
-        status, wanted = layer_status(store), {f"{layer}_settings": repr(settings.get(layer))}
-        if status[layer] == CURRENT and layer != rebuild and wanted.items() <= store.marks.items():
-            _log.warning("Keeping the finished %s layer in %s", layer, store.root)
-            continue
-        outdated = {later: STALE for later in LAYERS[place + 1 :] if status[later] == CURRENT}
+    wanted = {layer: {f"{layer}_settings": repr(settings.get(layer))} for layer in LAYERS}
+
+    def is_outdated(layer: str) -> bool:
+        same_settings = wanted[layer].items() <= store.marks.items()
+        return layer == rebuild or not same_settings or (layer == BRONZE and input_changed())
+
+    current = [layer for layer, status in layer_status(store).items() if status == CURRENT]
+    if outdated := next(filter(is_outdated, current), None):
+        stale = dict.fromkeys(current[current.index(outdated) :], STALE)
         with store.commit() as commit:
-            builders[layer](commit)
-            commit.marks |= {_MARK: {**status, layer: CURRENT, **outdated}, **wanted}
-    return write_manifest(store)
+            commit.marks[_MARK] = layer_status(store) | stale
+    for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
+        if layer_status(store)[layer] == CURRENT:
+            _log.info("The %s layer in %s is current", layer, store.root)
+        else:
+            with store.commit() as commit:
+                _build(commit, layer, builders[layer])
+                commit.marks |= wanted[layer]
+
+
+def _build(commit: Commit, layer: str, builder: Callable[[Commit], object]) -> None:
+    """No table of the layer's last build stays listed, even if this one does not write it."""
+    tables = commit.marks.get(_TABLES_MARK, {})
+    commit.forget(*tables.get(layer, ()))
+    others = set(commit.names)
+    builder(commit)
+    commit.marks[_TABLES_MARK] = tables | {layer: sorted(set(commit.names) - others)}
+    commit.marks[_MARK] = layer_status(commit.store) | {layer: CURRENT}

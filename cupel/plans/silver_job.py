@@ -1,14 +1,17 @@
 """Storing Silver: its rows, their valid and invalid halves, the quarantine and a summary."""
 
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.columns import INGESTED_AT, IS_VALID
+from cupel.functions.dates import utc_now
 from cupel.layers import any_layout, layouts, silver
-from cupel.plans.exports import deliver, write_manifest
+from cupel.plans.exports import deliver, with_run_time, write_manifest
+from cupel.plans.runs import SILVER, STALE, layer_status
 from cupel.roles import GUESSED, Roles
 from cupel.storage.formats import PARQUET
 from cupel.storage.parallel import run_together
@@ -23,7 +26,7 @@ QUALITY_SUMMARY = "silver_quality_summary"
 COLUMN_ROLES = "silver_column_roles"
 RUN_OUTCOMES = "silver_run_outcomes"
 
-ROLES_MARK = "silver_roles"
+ROLES_MARK, _RUN_MARK = "silver_roles", "silver_run_column"
 
 _KEPT_SUBFOLDERS = {
     MERGED: "silver_kept=true",
@@ -38,30 +41,52 @@ def write_silver(
     roles: Roles = GUESSED,
     options: silver.Options = silver.STANDARD,
     file_format: str = PARQUET,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Clean a table and store the results. Returns the Silver rows.
 
     The roles that were used are noted in the store's marks, under ``silver_roles``.
     """
     roles = roles.resolve(bronze.schema)
-    commit.marks[ROLES_MARK] = asdict(roles)
+    commit.marks |= {ROLES_MARK: asdict(roles), _RUN_MARK: None}
     triaged = silver.triage(bronze, roles, options)
-    dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED))
-    merged = commit.read(MERGED)
+    merged, dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED))
     run_together(
         bronze.sparkSession,
         lambda: commit.replace(REJECTED, silver.rejected(dropped)),
-        lambda: commit.replace(QUALITY_SUMMARY, silver.quality_summary(merged)),
+        lambda: write_quality_summary(commit, run_time or utc_now()),
     )
     deliver(commit, [MERGED, VALID, INVALID, REJECTED, QUALITY_SUMMARY], file_format)
     return merged
 
 
-def read_silver(store: TableStore) -> tuple[DataFrame, Roles]:
-    """The rows that :func:`write_silver` stored, and the roles with which it cleaned them."""
+def write_quality_summary(
+    commit: Commit, run_time: datetime, runs: DataFrame | None = None
+) -> None:
+    """Summarise the Silver rows as they will be after this commit, or those of each run."""
+    summary = silver.quality_summary(commit.read(MERGED), runs)
+    commit.replace(QUALITY_SUMMARY, with_run_time(summary, run_time))
+
+
+def read_silver(
+    store: TableStore, run: int | datetime | str | None = None
+) -> tuple[DataFrame, Roles]:
+    """The stored Silver rows, and the roles with which reports should read them.
+
+    Where uploads were refined separately, ``run`` picks one by its batch time or upload id, and
+    without it all are read together. A stale layer is refused.
+    """
     if ROLES_MARK not in store.marks:
-        raise KeyError(f"{store.root} holds no Silver table with one set of roles")
-    return store.read(MERGED), Roles(**store.marks[ROLES_MARK])
+        raise KeyError(f"{store.root} holds no Silver layer")
+    if layer_status(store)[SILVER] == STALE:
+        raise ValueError(f"Silver in {store.root} is stale; refine again first")
+    rows, run_column = store.read(MERGED), store.marks.get(_RUN_MARK)
+    if run is not None:
+        if not run_column:
+            raise ValueError(f"{store.root} holds one run only")
+        wanted = F.lit(str(run)).cast(rows.schema[run_column].dataType)
+        rows = rows.where(rows[run_column] == wanted)
+    return rows, Roles(**store.marks[ROLES_MARK])
 
 
 def append_silver(commit: Commit, bronze: DataFrame, roles: Roles) -> None:
@@ -72,26 +97,32 @@ def append_silver(commit: Commit, bronze: DataFrame, roles: Roles) -> None:
     """
     store = commit.store
     earlier = store.read_span(MERGED, bronze.select(INGESTED_AT)) if MERGED in store else None
-    triaged = silver.triage(bronze, roles, earlier=earlier)
-    dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED), append=True)
-    commit.append(REJECTED, silver.rejected(dropped))
+    _, rejected = append_triaged(commit, silver.triage(bronze, roles, earlier=earlier))
+    commit.append(REJECTED, rejected)
+
+
+def append_triaged(commit: Commit, triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the surviving rows to the stored Silver tables. Returns them, and the rejected rows."""
+    kept, dropped = _write_by_outcome(commit, triaged, F.isnull(silver.DROPPED), append=True)
+    return kept, silver.rejected(dropped)
 
 
 def write_any_layout(
-    commit: Commit, blocks: DataFrame, run: str, file_format: str = PARQUET
+    commit: Commit, blocks: DataFrame, run: str, run_time: datetime, file_format: str = PARQUET
 ) -> DataFrame:
     """Clean stored blocks with types and roles guessed per run, and store the guesses too."""
+    commit.marks |= {ROLES_MARK: asdict(any_layout.FACT_ROLES), _RUN_MARK: run}
     columns = materialize(layouts.run_columns(blocks, run), "columns")
     columns = commit.replace(COLUMN_ROLES, any_layout.with_fill_values(blocks, columns, run))
     triaged = any_layout.triage(blocks, columns, run)
-    dropped = _write_by_outcome(commit, triaged, F.col("outcome") == any_layout.KEPT)
-    merged = commit.read(MERGED)
+    merged, dropped = _write_by_outcome(commit, triaged, F.col("outcome") == any_layout.KEPT)
     run_together(
         blocks.sparkSession,
         lambda: commit.replace(REJECTED, dropped),
         lambda: commit.replace(RUN_OUTCOMES, any_layout.run_outcomes(merged.union(dropped), run)),
+        lambda: write_quality_summary(commit, run_time, columns.select(run)),
     )
-    deliver(commit, [MERGED, REJECTED, COLUMN_ROLES, RUN_OUTCOMES], file_format)
+    deliver(commit, [MERGED, REJECTED, COLUMN_ROLES, RUN_OUTCOMES, QUALITY_SUMMARY], file_format)
     return merged
 
 
@@ -102,6 +133,7 @@ def publish_silver(rows: DataFrame, store: TableStore, file_format: str = PARQUE
     not written. The manifest is written last, so its presence means that all else is complete.
     """
     valid, invalid = silver.split_by_validity(rows)
+    summary = with_run_time(silver.quality_summary(rows), utc_now())
     with store.commit() as commit:
 
         def write_split(name: str, split: DataFrame) -> None:
@@ -115,15 +147,15 @@ def publish_silver(rows: DataFrame, store: TableStore, file_format: str = PARQUE
             lambda: commit.replace(MERGED, rows, file_format),
             lambda: write_split(VALID, valid),
             lambda: write_split(INVALID, invalid),
-            lambda: commit.replace(QUALITY_SUMMARY, silver.quality_summary(rows), file_format),
+            lambda: commit.replace(QUALITY_SUMMARY, summary, file_format),
         )
     return write_manifest(store, [MERGED, VALID, INVALID, QUALITY_SUMMARY])
 
 
 def _write_by_outcome(
     commit: Commit, triaged: DataFrame, is_kept: Column, append: bool = False
-) -> DataFrame:
-    """Write each row once, into the subfolder of its outcome, and return the dropped ones.
+) -> tuple[DataFrame, DataFrame]:
+    """Write each row once, into the subfolder of its outcome. Returns the kept and the dropped.
 
     The subfolders of the kept rows become the merged table and its two halves.
     """
@@ -132,4 +164,5 @@ def _write_by_outcome(
     kept_schema = T.StructType([field for field in triaged.schema if field.name != silver.DROPPED])
     for name, subfolder in _KEPT_SUBFOLDERS.items():
         commit.attach(name, f"{path}/{subfolder}", kept_schema, append)
-    return commit.read_folder(f"{path}/silver_kept=false", triaged.schema)
+    kept = commit.read_folder(f"{path}/{_KEPT_SUBFOLDERS[MERGED]}", kept_schema)
+    return kept, commit.read_folder(f"{path}/silver_kept=false", triaged.schema)

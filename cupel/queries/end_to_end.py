@@ -1,40 +1,80 @@
 """Runs through all three layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.layers import gold, layouts
 from cupel.plans import silver_job
 from cupel.plans.reconcile import reconcile
 from cupel.plans.refine import refine_separately, refine_tables, refine_uploads
+from cupel.plans.run_history import RUN_HISTORY
+from cupel.plans.run_report import run_report
 from cupel.queries import sql
-from cupel.queries.common import new_store
+from cupel.queries.common import RUN_TIME, new_store
 from cupel.reports import bi
 from cupel.roles import Roles
+from cupel.sources.byte_blocks import assemble_files
 from cupel.sources.feeds import ORDER_FILE_TYPES, read_feed
+from cupel.storage.scratch import materialize
+from cupel.storage.store import TableStore
 
 
 def uploads_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take uploaded order files through all layers, and return revenue and quality per customer."""
-    store = new_store(spark, "order-uploads")
-    uploads = read_feed(spark, sf_dir, "uploads")
-    refine_uploads(uploads, store, column_types=ORDER_FILE_TYPES, required_column="order_id")
-    return store.read(gold.ENTITY_SUMMARY).drop("layer", "timestamp")
+    return _refine_orders(read_feed(spark, sf_dir, "uploads"), new_store(spark, "order-uploads"))
+
+
+def large_csv_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take very large order files, each read by many tasks, through all layers."""
+    uploads = assemble_files(read_feed(spark, sf_dir, "large_csv_blocks"), read_as=".csv")
+    return _refine_orders(uploads, new_store(spark, "large-orders"))
+
+
+def rerun_on_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refine into one store while files arrive and are overwritten, and return its run history.
+
+    The runs see the uploads from before 2024, then all, then only the last of each file name.
+    """
+    store, uploads = new_store(spark, "reruns"), read_feed(spark, sf_dir, "uploads")
+    last_ids = uploads.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
+    overwritten = uploads.join(materialize(last_ids, "last-ids"), "upload_id", "left_semi")
+    for seen in (uploads.where("batch_time < TIMESTAMP_NTZ '2024-01-01'"), uploads, overwritten):
+        _refine_orders(seen, store)
+    return store.read(RUN_HISTORY).selectExpr(
+        "run_no",
+        "files_added",
+        "files_removed",
+        "files_ingested",
+        "bronze_rows",
+        "total_records AS silver_rows",
+        "rejected_rows",
+        "valid_records",
+        "coalesce(total_entities, 0) AS total_entities",
+        "coalesce(total_revenue, 0D) AS total_revenue",
+    )
 
 
 def uploads_to_gold_guessed_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean and summarise every upload on its own, guessing its types and roles."""
-    store = new_store(spark, "each-upload")
-    refine_separately(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_UPLOAD)
+    store, uploads = new_store(spark, "each-upload"), read_feed(spark, sf_dir, "uploads")
+    refine_separately(uploads, store, layouts.PER_UPLOAD, summary_only=True)
     return store.read(gold.ENTITY_SUMMARY)
 
 
 def mixed_batch_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stack each batch of unlike files, then clean and summarise it with guessed roles."""
-    store = new_store(spark, "each-batch")
-    refine_separately(read_feed(spark, sf_dir, "uploads"), store, layouts.PER_BATCH)
+    store, uploads = new_store(spark, "each-batch"), read_feed(spark, sf_dir, "uploads")
+    refine_separately(uploads, store, layouts.PER_BATCH, summary_only=True)
     return store.read(gold.ENTITY_SUMMARY)
 
 
+def default_run_to_bi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish every batch for dashboards with no configuration, and return its headline figures."""
+    store = new_store(spark, "default-run")
+    refine_separately(read_feed(spark, sf_dir, "uploads"), store, run_time=RUN_TIME)
+    return run_report(store)
+
+
 def table_to_top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refine a table whose column names give no hints, and rank its ten best customers."""
     roles = Roles(
@@ -87,3 +127,8 @@ SELECT _ingestion_timestamp, count(*) AS bronze_rows,
 FROM lines LEFT JOIN (SELECT _row_order, is_valid_record AS valid FROM silver) USING (_row_order)
 GROUP BY 1
 """
+
+
+def _refine_orders(uploads: DataFrame, store: TableStore) -> DataFrame:
+    refine_uploads(uploads, store, column_types=ORDER_FILE_TYPES, required_column="order_id")
+    return store.read(gold.ENTITY_SUMMARY).drop("layer", "timestamp")

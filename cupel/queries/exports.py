@@ -11,6 +11,7 @@ from cupel.queries import sql
 from cupel.queries.common import new_store
 from cupel.sources.feeds import read_feed
 from cupel.storage.formats import CSV, JSON, PARQUET, read_files
+from cupel.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -61,6 +62,6 @@ def export_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, folder: str, feed: str, file_format: str) -> Export:
     rows = read_feed(spark, folder, feed)
-    export = export_table(rows, new_store(spark, "exports"), feed, file_format)
+    export = export_table(rows, scratch_path(spark, "exports"), feed, file_format)
     _log.info("Exported %s to %s", feed, export.path)
     return export

@@ -1,5 +1,6 @@
 """Tables that are kept current. Each query fills a new store from history, in increments."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from cupel.incremental import (
     daily,
     gold_refresh,
     history,
+    replay,
     withdrawal,
 )
 from cupel.layers import gold
 from cupel.operators.as_of import join_as_of
+from cupel.plans.silver_job import write_silver
 from cupel.queries import sql
 from cupel.queries.common import new_store, receipt_facts
 from cupel.reports.quality import poor_files
@@ -182,3 +185,52 @@ SELECT day AS metric_date, count(*) FILTER (NOT stays) AS withdrawn_transactions
     count(DISTINCT entity_id) FILTER (stays) AS daily_active_entities
 FROM triaged WHERE day IS NOT NULL GROUP BY 1
 """
+
+
+def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readmit order lines that lack a customer id, where their email address gives it away."""
+    store, orders = new_store(spark, "replay"), read_feed(spark, sf_dir, "bronze_orders")
+    with store.commit() as commit:
+        commit.replace(gold.FACTS, gold.facts(write_silver(commit, orders)))
+    customers = read_feed(spark, sf_dir, "bronze_customers")
+    repair = partial(replay.fill_from_email, people=customers, key="customer_id")
+    replay.replay_quarantine(store, orders, repair)
+    return replay.replay_report(store).select(
+        ROW_ORDER,
+        "customer_id",
+        "outcome",
+        "kept_row_order",
+        "name",
+        "amount",
+        "price",
+        "quantity",
+        "is_valid_record",
+        "error_reason",
+    )
+
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH published AS (SELECT * FROM bronze_orders WHERE {sql.HAS_ORDER_KEY}),
+owners AS (
+    SELECT {sql.normalized("email")} AS address, min(customer_id) AS owner FROM bronze_customers
+    WHERE {sql.is_email("email")} GROUP BY 1 HAVING count(DISTINCT customer_id) = 1),
+repaired AS (
+    SELECT line.* REPLACE (coalesce(customer_id, owner) AS customer_id) FROM bronze_orders line
+    LEFT JOIN owners ON address = if({sql.is_email("email")}, {sql.normalized("email")}, NULL)
+    WHERE NOT ({sql.HAS_ORDER_KEY})),
+keyed AS (SELECT * FROM repaired WHERE {sql.HAS_ORDER_KEY}),
+fills AS ({sql.ORDER_MEDIANS} FROM published), {sql.CHECKED_ORDERS},
+holders AS (
+    SELECT {sql.ORDER_KEY}, _ingestion_timestamp, min(_row_order) AS holder
+    FROM published GROUP BY ALL),
+placed AS (
+    SELECT _row_order, coalesce(holder, kept_row_order) AS holder
+    FROM checked LEFT JOIN holders USING ({sql.ORDER_KEY}, _ingestion_timestamp))
+SELECT repaired._row_order, repaired.customer_id,
+    CASE WHEN holder IS NULL THEN 'unresolved'
+        WHEN holder = repaired._row_order THEN 'readmitted' ELSE 'duplicate' END AS outcome,
+    nullif(holder, repaired._row_order) AS kept_row_order, checked.name, checked.amount,
+    checked.price, checked.quantity, is_valid_record, error_reason
+FROM repaired LEFT JOIN placed USING (_row_order)
+LEFT JOIN checked ON checked._row_order = repaired._row_order AND checked._row_order = holder
+"""

@@ -7,7 +7,6 @@ from cupel.plans import bronze_job
 from cupel.queries.common import RUN_TIME, new_store, order_columns
 from cupel.sources import uploads
 from cupel.sources.feeds import read_feed
-from cupel.storage.scratch import materialize
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def upload_column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where a recurring file gains, loses or reorders columns."""
-    return bronze_uploads.schema_drift(materialize(_headers(spark, sf_dir), "headers"))
+    return bronze_uploads.schema_drift(_headers(spark, sf_dir))
 
 
 def bronze_file_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def bronze_batch_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_mixed_batch_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each file would lose to the keys of the other files in its batch."""
-    return any_layout.batch_losses(materialize(_blocks(spark, sf_dir), "blocks"))
+    return any_layout.batch_losses(_blocks(spark, sf_dir))
 
 
 def bronze_ingest_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,6 +90,6 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
 def _scan(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     wanted = read_feed(spark, folder, "uploads").where(uploads.has_extension(extension))
     with new_store(spark, "scan").commit() as commit:
-        blocks = commit.replace(bronze_job.BLOCKS, uploads.decode(wanted))
+        blocks = bronze_job.append_blocks(commit, wanted)
         commit.replace(bronze_job.SKIPPED, uploads.skipped_files(blocks))
     return uploads.cells(blocks)

@@ -88,7 +88,7 @@ ORDER_KEY = "order_id, customer_id, store_id, product_id"
 HAS_ORDER_KEY = " AND ".join(f"{key} IS NOT NULL" for key in ORDER_KEY.split(", "))
 
 # Order lines with a whole key, cleaned. The table `fills` must give `price` and `quantity`.
-_CHECKED_ORDERS = f"""
+CHECKED_ORDERS = f"""
 typed AS (
     SELECT keyed.* REPLACE (
         {normalized("name")} AS name,
@@ -119,14 +119,13 @@ silver AS (SELECT * EXCLUDE (kept_row_order) FROM checked WHERE _row_order = kep
 
 _KEYED_ORDERS = f"keyed AS (SELECT * FROM bronze_orders WHERE {HAS_ORDER_KEY})"
 
-SILVER_ORDERS = f"""{_KEYED_ORDERS},
-fills AS (
-    SELECT coalesce(median({known("price")}), 0) AS price,
-        coalesce(median({known("quantity")}), 0) AS quantity
-    FROM keyed), {_CHECKED_ORDERS}"""
+ORDER_MEDIANS = f"""SELECT coalesce(median({known("price")}), 0) AS price,
+    coalesce(median({known("quantity")}), 0) AS quantity"""
+
+SILVER_ORDERS = f"{_KEYED_ORDERS}, fills AS ({ORDER_MEDIANS} FROM keyed), {CHECKED_ORDERS}"
 
 UNFILLED_SILVER_ORDERS = f"""{_KEYED_ORDERS},
-fills AS (SELECT NULL::DOUBLE AS price, NULL::DOUBLE AS quantity), {_CHECKED_ORDERS}"""
+fills AS (SELECT NULL::DOUBLE AS price, NULL::DOUBLE AS quantity), {CHECKED_ORDERS}"""
 
 FACTS = f"""facts AS (
     SELECT *, coalesce(customer_name, 'UNKNOWN') AS entity_id, sale_date::DATE AS day,

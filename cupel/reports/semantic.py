@@ -44,17 +44,20 @@ VIEWS = {
 class SemanticModel:
     """Serves the measures of ``VIEWS`` from the tables given under those names."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], entities: DataFrame | None = None) -> None:
         self._tables = tables
+        self._entities = entities
 
     @classmethod
     def from_facts(cls, facts: DataFrame) -> "SemanticModel":
         """A model whose views are computed from the facts when they are asked for."""
-        return cls({
+        entities = gold.entity_totals(facts)
+        tables = {
             gold.FACTS: facts,
-            gold.DIMENSION: gold.entity_dimension(gold.entity_totals(facts)),
+            gold.DIMENSION: gold.entity_dimension(entities),
             gold.DAILY_METRICS: gold.daily_metrics(facts),
-        })
+        }
+        return cls(tables, entities)
 
     @classmethod
     def from_store(cls, store: TableStore) -> "SemanticModel":
@@ -88,15 +91,18 @@ class SemanticModel:
     def facts_by_entity(self, by: Sequence[str]) -> DataFrame:
         """The entity count by dimensions of the entity view, with those entities' transactions.
 
-        Facts are summed per entity before the join, so each entity counts once and none is hot.
+        Facts are summed per entity before the join, so each entity counts once and none is hot. A
+        model made from facts has those sums at hand, and needs no join.
         """
-        summed = ("transaction_count", "transaction_amount_sum")
-        entity_count = _aggregates(gold.DIMENSION, (), by)
-        return (
-            self._tables[gold.DIMENSION]
-            .join(self.measure(gold.FACTS, summed, ["entity_id"]), "entity_id")
-            .groupBy(*by)
-            .agg(*entity_count, *[F.sum(name).alias(name) for name in summed])
+        if self._entities is None:
+            sums = self._tables[gold.FACTS].groupBy("entity_id").agg(*gold.totals())
+            entities = self._tables[gold.DIMENSION].join(sums, "entity_id")
+        else:
+            entities = gold.entity_dimension(self._entities, keep=["transactions", "revenue"])
+        return entities.groupBy(*by).agg(
+            *_aggregates(gold.DIMENSION, (), by),
+            F.sum("transactions").alias("transaction_count"),
+            F.sum("revenue").alias("transaction_amount_sum"),
         )
 
     def days_by_period(self) -> DataFrame:

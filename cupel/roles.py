@@ -1,11 +1,12 @@
 """What each column of a table is for: given by the caller, or else guessed from its name."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import types as T
 
-from cupel.columns import BOOKKEEPING
+from cupel.columns import BOOKKEEPING, RAW_SUFFIX, STATUS
 
 # Naming rules. Names match exactly; fragments match anywhere in a name and in any case, which is
 # why a column called "paid" is taken for a key.
@@ -21,6 +22,11 @@ DATE_FRAGMENTS = ("date", "time")
 ENTITY_FRAGMENTS = ("name", "store", "product")
 AMOUNT_FRAGMENTS = ("amount", "price", "revenue", "sales", "total")
 
+# Columns that the layers add take no role, not even when an export of them is uploaded again and
+# they are set aside. An uploaded status is the sender's own business.
+_ADDED_NAMES = "|".join(name for name in BOOKKEEPING if name != STATUS)
+ROLELESS_PATTERN = f"(?i:(?:{_ADDED_NAMES})(?:{RAW_SUFFIX})*)"
+
 NO_COLUMN = ""
 
 
@@ -78,7 +84,8 @@ class Roles:
 
         A given amount or date is cleaned like one that its name gives away.
         """
-        names = [name for name in schema.names if name not in BOOKKEEPING]
+        roleless = re.compile(f"{ROLELESS_PATTERN}|{STATUS}")
+        names = [name for name in schema.names if not roleless.fullmatch(name)]
         numbers = [name for name in names if isinstance(schema[name].dataType, T.NumericType)]
         keys = _guess_keys(names) if self.keys is None else self.keys
         labels = {*keys, *_guess_keys(names), self.entity, self.date, self.order} - {self.amount}

@@ -1 +1,11 @@
-"""Where data comes from: uploaded CSV files and workbooks, large CSV files and stored feeds."""
+"""Readers of uploaded files, folders and stored feeds."""
+
+import sys
+
+from pyspark import cloudpickle
+
+from cupel.storage import task_files
+
+# The code that runs inside tasks travels with them, so executors need no copy of this package.
+for _module in (sys.modules[__name__], task_files):
+    cloudpickle.register_pickle_by_value(_module)

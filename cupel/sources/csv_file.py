@@ -3,55 +3,36 @@
 import csv
 import io
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
+
+OPEN_QUOTE = "the file ends inside quotes"
 
-_ENCODING = "utf-8-sig"
 _LONGEST_FIELD = 2**31 - 1
 
 # Fed in after the last line: an open quote swallows it. Valid UTF-8 cannot hold a lone surrogate.
 _END_RECORD = [chr(0xDFFF)] * 2
 
 
-def csv_rows(content: bytes) -> Iterator[list[str | None]]:
-    """The header, then every record, padded with nulls to the header's width.
-
-    Raises ``ValueError`` on reaching bytes that are not UTF-8, a record longer than the header, or
-    the end of the file inside quotes.
-    """
-    return _rows(_lines(content))
-
-
-def csv_pieces(content: bytes, records_per_piece: int) -> Iterator[tuple[bytes, int]]:
-    """Cut a file between records into smaller ones with the same header, and count their records.
+def csv_rows(content: bytes, starts_file: bool = True) -> Iterator[list[str]]:
+    """The fields of every record, the header included. Empty lines are skipped.
 
-    Raises ``ValueError`` where :func:`csv_rows` would.
+    Raises ``ValueError`` on reaching bytes that are not UTF-8, or the end inside quotes.
     """
-    passed: list[str] = []
-
-    def remembered(line: str) -> str:
-        passed.append(line)
-        return line
-
-    rows = _rows(map(remembered, _lines(content)))
-    next(rows, None)
-    header_lines = len(passed)
-    while count := sum(1 for _ in islice(rows, records_per_piece)):
-        yield "".join(passed).encode(_ENCODING), count
-        del passed[header_lines:]
-
-
-def _lines(content: bytes) -> Iterator[str]:
-    return io.TextIOWrapper(io.BytesIO(content), encoding=_ENCODING, newline="")
-
-
-def _rows(lines: Iterator[str]) -> Iterator[list[str | None]]:
     csv.field_size_limit(_LONGEST_FIELD)
-    width = 0
-    for fields in filter(None, csv.reader(chain(lines, [",".join(_END_RECORD)]))):
-        if fields == _END_RECORD:
-            return
-        width = width or len(fields)
-        if len(fields) > width:
-            raise ValueError(f"a record has {len(fields)} fields, but the header has {width}")
-        yield fields + [None] * (width - len(fields))
-    raise ValueError("the file ends inside quotes")
+    encoding = "utf-8-sig" if starts_file else "utf-8"
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding=encoding, newline="")
+    try:
+        for fields in filter(None, csv.reader(chain(lines, [",".join(_END_RECORD)]))):
+            if fields == _END_RECORD:
+                return
+            yield fields
+    except UnicodeDecodeError as error:
+        raise ValueError("the file is not UTF-8") from error
+    raise ValueError(OPEN_QUOTE)
+
+
+def csv_header(first_row: list[str], widest: int) -> list[str]:
+    """The first row as it is. Raises ``ValueError`` if some record has more fields."""
+    if widest > len(first_row):
+        raise ValueError(f"a record has {widest} fields, but the header has {len(first_row)}")
+    return first_row

@@ -1,17 +1,15 @@
-"""Turning Arrow batches of uploaded files into batches of decoded blocks. Runs inside a task."""
+"""Turning one uploaded file into blocks of records. Runs inside a task."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import accumulate, batched, islice, repeat
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, islice
+from typing import NamedTuple
 
-import pyarrow as pa
+from cupel.sources.csv_file import csv_header, csv_rows
+from cupel.sources.workbook import sheet_header, sheet_rows
+from cupel.storage.task_files import SPAN, Span, read_spans, write_new
 
-from cupel.sources.csv_file import csv_pieces, csv_rows
-from cupel.sources.workbook import sheet_rows
-
-INGESTED, UNSUPPORTED, UNREADABLE = "ingested", "unsupported", "unreadable"
-
-READERS = {".csv": csv_rows, ".xlsx": sheet_rows}
+INGESTED, UNSUPPORTED, UNREADABLE, DEFERRED = "ingested", "unsupported", "unreadable", "deferred"
 
 # Cell texts that spreadsheet and data-frame tools write for "no value".
 NULL_TOKENS = frozenset([
@@ -21,96 +19,105 @@ NULL_TOKENS = frozenset([
 
 RECORDS_PER_BLOCK = 64
 
-_BLOCKS_PER_BATCH, _PIECES_PER_BATCH = 256, 8
+# What cannot be split, a workbook or a single CSV record, is reported as unreadable beyond this.
+MAX_UNSPLIT_BYTES = 2**31 - 1
+
 _RECORDS_IN_MEMORY = 50_000
 
-_BLOCK_FIELDS = [
-    pa.field("status", pa.string()),
-    pa.field("problem", pa.string()),
-    pa.field("header", pa.list_(pa.string())),
-    pa.field("row_count", pa.int64()),
-    pa.field("first_row_no", pa.int64()),
-    pa.field("records", pa.list_(pa.list_(pa.string()))),
-]
-_PIECE_FIELDS = [
-    pa.field("content", pa.binary()),
-    pa.field("rows_before", pa.int64()),
-    pa.field("file_rows", pa.int64()),
-]
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def decode_batches(batches: Batches, with_records: bool) -> Batches:
-    """Swap each file's ``content`` for its blocks."""
-    blocks = partial(_blocks, with_records=with_records)
-    return _expand(batches, blocks, _BLOCK_FIELDS, _BLOCKS_PER_BATCH)
-
-
-def cut_batches(batches: Batches, records_per_piece: int) -> Batches:
-    """Swap each CSV file's ``content`` for pieces that can be decoded apart."""
-    pieces = partial(_pieces, records_per_piece=records_per_piece)
-    return _expand(batches, pieces, _PIECE_FIELDS, _PIECES_PER_BATCH)
-
-
-def _expand(
-    batches: Batches,
-    rows_of: Callable[[str, bytes | None], Iterator[tuple]],
-    fields: Sequence[pa.Field],
-    rows_per_batch: int,
-) -> Batches:
-    """Turn each file into rows of ``fields``, with the file's other columns repeated on each."""
-    for batch in batches:
-        files = zip(batch["file_name"].to_pylist(), batch["content"])
-        rows = (
-            (position, *row)
-            for position, (name, content) in enumerate(files)
-            for row in rows_of(name, content.as_py())
-        )
-        for chunk in batched(rows, rows_per_batch):
-            positions, *columns = zip(*chunk)
-            expanded = batch.drop_columns("content").take(list(positions))
-            for field, values in zip(fields, columns):
-                expanded = expanded.append_column(field, pa.array(values, field.type))
-            yield expanded
-
-
-def _pieces(_file_name: str, content: bytes, records_per_piece: int) -> Iterator[tuple]:
-    """A file that is unreadable or has no records stays whole, for the decoder to report."""
-    try:
-        pieces = list(csv_pieces(content, records_per_piece))
-    except ValueError:
-        pieces = []
-    contents, counts = zip(*pieces or [(content, 0)])
-    return zip(contents, accumulate(counts, initial=0), repeat(sum(counts)))
-
-
-def _blocks(file_name: str, content: bytes | None, with_records: bool) -> Iterator[tuple]:
-    """At least one block per file. No record leaves before the whole file has proved readable."""
-    _, dot, extension = file_name.lower().rpartition(".")
-    reader = READERS.get(dot + extension)
-    if reader is None:
-        yield UNSUPPORTED, f"the name ends in none of {', '.join(READERS)}", [], 0, 1, []
-        return
-    try:
-        rows = reader(content or b"")
-        header = next(rows, None)
-        if header is None:
+Row = list[str | None]
+
+BLOCK = f"""status string, problem string, digest string, header array<string>, row_count bigint,
+    first_row_no bigint, records array<array<string>>, spans array<{SPAN}>"""
+
+
+class Block(NamedTuple):
+    """The values of the columns in ``BLOCK``."""
+
+    status: str
+    problem: str | None = None
+    digest: str | None = None
+    header: Sequence[str] = ()
+    row_count: int = 0
+    first_row_no: int = 1
+    records: Sequence[Row] = ()
+    spans: Sequence[Span] | None = None
+
+
+class Reader(NamedTuple):
+    """A format: how bytes become rows, and how the first row and the widest give the header."""
+
+    rows: Callable[[bytes], Iterator[Row]]
+    header: Callable[[Row, int], list[str]]
+
+    def checked_header(self, first_row: Row | None, widest: int) -> list[str]:
+        """The header. Raises ``ValueError`` if there is none, or if it does not fit the records."""
+        if not widest:
             raise ValueError("the file has no header")
-        held = list(islice(rows, _RECORDS_IN_MEMORY))
-        row_count = len(held) + sum(1 for _ in rows)
+        return self.header(first_row, widest)
+
+
+READERS = {".csv": Reader(csv_rows, csv_header), ".xlsx": Reader(sheet_rows, sheet_header)}
+
+
+def file_blocks(
+    read_as: str,
+    content: bytes | None,
+    spans: Sequence[Span] | None,
+    with_records: bool,
+    large_bytes: int,
+    spill_folder: str,
+) -> Iterable[Block]:
+    """At least one block for a file, given by its ``content`` or by the ``spans`` that hold it.
+
+    No record leaves before the whole file has proved readable. A CSV file of over ``large_bytes``
+    gives only a deferred block, numbered 0, which says where its bytes can be found.
+    """
+    if read_as not in READERS:
+        return [Block(UNSUPPORTED, f"the name ends in none of {', '.join(READERS)}")]
+    size = sum(each["size"] for each in spans) if spans else len(content or b"")
+    if read_as == ".csv" and size > large_bytes:
+        spans = spans or [write_new(spill_folder, [content])]
+        return [Block(DEFERRED, first_row_no=0, spans=spans)]
+    try:
+        content = read_whole(spans, "the workbook") if spans else content or b""
+        header, row_count, rows = read_table(READERS[read_as], content)
     except ValueError as error:
-        yield UNREADABLE, str(error), [], 0, 1, []
-        return
-
-    if not with_records or not row_count:
-        yield INGESTED, None, header, row_count, 1, []
-        return
-    # A file too long to hold is read a second time instead.
-    rows = iter(held) if row_count == len(held) else islice(reader(content), 1, None)
-    for first_row_no in range(1, row_count + 1, RECORDS_PER_BLOCK):
+        return [Block(UNREADABLE, str(error))]
+    first = Block(INGESTED, None, hashlib.sha256(content).hexdigest(), header, row_count)
+    return filled_blocks(first, rows) if with_records and row_count else [first]
+
+
+def read_whole(spans: Sequence[Span], what: str) -> bytes:
+    """Bytes that one task must hold at once. Raises ``ValueError`` if they are too many."""
+    if sum(each["size"] for each in spans) > MAX_UNSPLIT_BYTES:
+        raise ValueError(f"{what} has more than {MAX_UNSPLIT_BYTES} bytes")
+    return read_spans(spans)
+
+
+def read_table(reader: Reader, content: bytes) -> tuple[list[str], int, Iterator[Row]]:
+    """A file's header, the number of its records, and those. One too long to hold is read twice."""
+    rows = reader.rows(content)
+    held = list(islice(rows, _RECORDS_IN_MEMORY))
+    first_row, count, widest = survey(chain(held, rows))
+    header = reader.checked_header(first_row, widest)
+    return header, count - 1, islice(held if count == len(held) else reader.rows(content), 1, None)
+
+
+def survey(rows: Iterator[Row]) -> tuple[Row | None, int, int]:
+    """The first row, the number of rows, and the length of the longest."""
+    first_row, count, widest = None, 0, 0
+    for count, row in enumerate(rows, start=1):
+        first_row, widest = row if count == 1 else first_row, max(widest, len(row))
+    return first_row, count, widest
+
+
+def filled_blocks(first: Block, rows: Iterable[Row]) -> Iterator[Block]:
+    """Blocks like ``first`` and numbered on from it, holding the rows padded to its header."""
+    width = len(first.header)
+    for number, some in enumerate(batched(rows, RECORDS_PER_BLOCK)):
         records = [
-            [None if cell in NULL_TOKENS else cell for cell in record]
-            for record in islice(rows, RECORDS_PER_BLOCK)
+            [None if cell in NULL_TOKENS else cell for cell in row] + [None] * (width - len(row))
+            for row in some
         ]
-        yield INGESTED, None, header, row_count, first_row_no, records
+        first_row_no = first.first_row_no + number * RECORDS_PER_BLOCK
+        yield first._replace(first_row_no=first_row_no, records=records)

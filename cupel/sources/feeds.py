@@ -7,6 +7,8 @@ _LINEAGE = "_ingestion_timestamp string, _source_system string, source_file stri
 SCHEMAS = {
     "uploads": """upload_id bigint, batch_time timestamp_ntz, source_system string,
         file_name string, content binary""",
+    "large_csv_blocks": """block_id bigint, file_id bigint, batch_time timestamp_ntz,
+        source_system string, file_name string, content binary""",
     "bronze_orders": f"""_row_order bigint, order_id bigint, customer_id bigint, name string,
         store_id bigint, product_id bigint, category string, amount string, price double,
         quantity bigint, order_date string, phone string, email string, note string, {_LINEAGE}""",

@@ -1,43 +1,153 @@
-"""Reading CSV files of one layout that are too large to decode in one task."""
+"""Sharing the reading of one CSV file, of any size, among many tasks.
 
-from pyspark.sql import DataFrame, SparkSession
+The rules are exactly those for a small file, quoted line breaks included. Tasks read byte ranges
+straight from the file, and only one short row per range is ever shuffled:
+
+1. *Chunks* of equal size are scanned for where their records might start.
+2. Those findings are chained in file order, which cuts the file into *pieces* of whole records.
+3. Pieces are surveyed. That numbers their records, and tells whether the file is readable.
+4. The pieces of readable files are decoded.
+"""
+
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from cupel.columns import ROW_ORDER, column
-from cupel.operators.column_types import apply_types, infer_types
-from cupel.operators.ordered import running_totals
-from cupel.sources.decoding import NULL_TOKENS
-from cupel.storage.scratch import materialize
+from cupel.sources import csv_chunks, decoding
+from cupel.sources.csv_file import OPEN_QUOTE, csv_rows
+from cupel.sources.decoding import INGESTED, UNREADABLE, Block
+from cupel.sources.expanding import expand
+from cupel.storage.task_files import SPAN, Span, read_spans, span
 
-_SPLIT = ["_split_file", "_split_start"]
+_SCANNED = "crossings array<struct<cut: int, state: int>>, chunk_digest binary"
+_PIECE = f"piece_no bigint, spans array<{SPAN}>, digest string"
+_SURVEYED = "first_row array<string>, rows bigint, widest int, problem string"
+_PIECES_PER_BATCH = 1024
 
 
-def read_csv_table(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A file, folder or glob as one typed table, with ``_row_order`` from 1 by path and line.
+def decode_large(
+    files: DataFrame, chunk_bytes: int, tasks: int, with_records: bool = True
+) -> DataFrame:
+    """The blocks of files that have an ``upload_id`` and ``spans``; other columns are passed on.
 
-    Null tokens and types are those of uploads, and types are inferred from every value. Spark
-    splits each file among tasks, unless ``multi_line`` allows line breaks inside quotes. A file
-    with another header is an error. Short records are padded, and surplus fields are ignored.
+    The ``digest`` of such a file is that of its chunks' digests.
     """
-    lines = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    texts = {name: column(name) for name in lines.columns}
-    tokens = sorted(NULL_TOKENS)
-    parsed = materialize(
-        lines.select(
-            *[F.when(~text.isin(tokens), text).alias(name) for name, text in texts.items()],
-            F.expr("_metadata.file_path AS _split_file"),
-            F.expr("_metadata.file_block_start AS _split_start"),
-            F.monotonically_increasing_id().alias(ROW_ORDER),
-        ),
-        "csv",
+    chunk = f"""named_struct('path', whole.path, 'start', whole.start + offset,
+        'size', least(whole.size - offset, {chunk_bytes})) AS chunk"""
+    chunks = (
+        files.select(F.struct(files.drop("spans").columns).alias("upload"), "upload_id", "spans")
+        .selectExpr("*", "posexplode(spans) AS (span_no, whole)")
+        .selectExpr("*", f"explode(sequence(0L, whole.size, {chunk_bytes}L)) AS offset")
+        .selectExpr("upload", "upload_id", "span_no", "offset", chunk)
+    )
+    place = ["upload_id", "span_no", "offset"]
+    scanned = expand(chunks.repartition(tasks, *place), _scan, ["chunk"], chunks.columns, _SCANNED)
+
+    schema = T.StructType([*chunks.schema[:2], *T.StructType.fromDDL(_PIECE)])
+    pieces = (
+        scanned.repartition(tasks, "upload_id")
+        .sortWithinPartitions(place)
+        .mapInArrow(partial(_chain_chunks, schema=to_arrow_schema(schema)), schema)
+        .repartition(tasks, "upload_id", "piece_no")
+    )
+    surveyed = expand(pieces, _survey, ["piece_no", "spans"], schema.names, _SURVEYED)
+    blocks = expand(
+        _with_file_totals(surveyed).repartition(tasks, "upload_id", "piece_no"),
+        partial(_piece_blocks, with_records=with_records),
+        ["piece_no", "spans", "rows_before", "file"],
+        ["upload"],
+        decoding.BLOCK,
     )
-    typed = apply_types(parsed, infer_types(parsed, lines.columns))
-    in_sequence = (F.col(ROW_ORDER) + F.col("_split_offset")).alias(ROW_ORDER)
-    return typed.join(_split_offsets(parsed), _SPLIT).select(*texts.values(), in_sequence)
+    return blocks.select("upload.*", *Block._fields)
+
+
+def _with_file_totals(surveyed: DataFrame) -> DataFrame:
+    """A window holds one row per piece of one file."""
+    in_order = Window.partitionBy("upload_id").orderBy("piece_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: F.first(name, ignorenulls=True) for name in ("first_row", "problem", "digest")}
+    totals |= {"rows": F.sum("rows"), "widest": F.max("widest")}
+    return surveyed.withColumns({
+        "rows_before": F.coalesce(F.sum("rows").over(before), F.lit(0)),
+        "file": F.struct(*[total.over(whole).alias(name) for name, total in totals.items()]),
+    })
+
+
+def _scan(chunk: Span) -> Iterator[tuple]:
+    """A chunk that cannot be read counts as empty here; the survey will report it."""
+    try:
+        content = read_spans([chunk])
+    except ValueError:
+        content = b""
+    yield csv_chunks.crossings(content), hashlib.sha256(content).digest()
+
+
+def _chain_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    pieces = (
+        (upload, upload["upload_id"], piece_no, *piece)
+        for upload, chunks in groupby(rows, itemgetter("upload"))
+        for piece_no, piece in enumerate(_pieces(chunks))
+    )
+    for some in batched(pieces, _PIECES_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def _pieces(scanned: Iterable[dict]) -> Iterator[tuple[list[Span] | None, str | None]]:
+    """The spans of each piece. The last has the file's digest, and no spans if a quote is open."""
+    state, spans, digest = csv_chunks.FILE_START, [], hashlib.sha256()
+    for row in scanned:
+        digest.update(row["chunk_digest"])
+        path, start, size = row["chunk"].values()
+        cut, state = row["crossings"][state].values()
+        if cut is None:
+            spans.append(row["chunk"])
+        else:
+            yield [*spans, span(path, start, cut)], None
+            spans = [span(path, start + cut, size - cut)]
+    yield None if state == csv_chunks.IN_QUOTES else spans, digest.hexdigest()
+
+
+def _rows(piece_no: int, spans: Sequence[Span] | None) -> Iterator[list[str]]:
+    if spans is None:
+        raise ValueError(OPEN_QUOTE)
+    return csv_rows(decoding.read_whole(spans, "a record"), starts_file=piece_no == 0)
+
+
+def _survey(piece_no: int, spans: Sequence[Span] | None) -> Iterator[tuple]:
+    try:
+        yield *decoding.survey(_rows(piece_no, spans)), None
+    except ValueError as error:
+        yield None, 0, 0, str(error)
+
+
+def _piece_blocks(
+    piece_no: int, spans: Sequence[Span] | None, rows_before: int, file: dict, with_records: bool
+) -> Iterable[Block]:
+    """``rows_before`` counts the header too. The first piece speaks for a file without records."""
+    first = _first_block(**file)
+    if not with_records or not first.row_count:
+        return [first] if piece_no == 0 else []
+    records = islice(_rows(piece_no, spans), rows_before == 0, None)
+    return decoding.filled_blocks(first._replace(first_row_no=max(rows_before, 1)), records)
 
 
-def _split_offsets(parsed: DataFrame) -> DataFrame:
-    """Ids run on within a split, but splits are read in any order; this puts them in sequence."""
-    splits = parsed.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max(ROW_ORDER).alias("last"))
-    ends = running_totals(splits, _SPLIT, {"through": F.col("size")})
-    return materialize(ends.selectExpr(*_SPLIT, "through - last AS _split_offset"), "splits")
+def _first_block(
+    first_row: list[str] | None, problem: str | None, digest: str, rows: int, widest: int
+) -> Block:
+    if problem:
+        return Block(UNREADABLE, problem)
+    try:
+        header = decoding.READERS[".csv"].checked_header(first_row, widest)
+    except ValueError as error:
+        return Block(UNREADABLE, str(error))
+    return Block(INGESTED, None, digest, header, rows - 1)

@@ -1,32 +1,31 @@
 """Decoding many uploaded files at once, each with a header of its own.
 
 An *uploads* table has one row per file: ``upload_id`` (unique, in order of arrival),
-``batch_time``, ``source_system``, ``file_name`` and ``content``. Decoding gives *blocks*: a few
-dozen records of one file together with its header. So what depends only on the header is worked
-out once per block, while a huge file still spreads over many tasks.
+``batch_time``, ``source_system``, ``file_name``, and either its ``content`` or the ``spans`` of
+files that hold it. It may also say how to ``read_as`` each file, and give it a ``version`` number
+that changes when the file does.
+
+Decoding gives *blocks*: a few dozen records of one file together with its header. So what depends
+only on the header is worked out once per block, while a huge file still spreads over many tasks.
 """
 
-from datetime import datetime
+from collections.abc import Callable
 from functools import partial
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.dates import moment_literal, utc_now
-from cupel.operators.ordered import running_totals
-from cupel.operators.sizes import estimated_bytes, use_all_cores
-from cupel.sources import csv_file, decoding, workbook
-from cupel.sources.decoding import INGESTED
-from cupel.storage.scratch import materialize
-
-# The decoders travel with the tasks, so executors need no copy of this package.
-for _module in (csv_file, decoding, workbook):
-    cloudpickle.register_pickle_by_value(_module)
+from cupel.operators.sizes import use_all_cores
+from cupel.sources import decoding
+from cupel.sources.decoding import DEFERRED, INGESTED
+from cupel.sources.expanding import expand, tasks_for
+from cupel.sources.large_csv import decode_large
+from cupel.storage.folders import Folder
+from cupel.storage.scratch import materialize, scratch_path
+from cupel.storage.task_files import SPAN
 
-# A CSV file larger than this is cut into pieces, which are decoded by different tasks.
-LARGE_FILE_BYTES = 2 * 1024**2
-RECORDS_PER_PIECE = 8_192
+# A CSV file larger than this is read by several tasks, in chunks of this size.
+CHUNK_BYTES = 2 * 1024**2
 
 _UPLOAD_COLUMNS = {
     "upload_id": "bigint",
@@ -34,34 +33,10 @@ _UPLOAD_COLUMNS = {
     "source_system": "string",
     "file_name": "string",
 }
-_UPLOAD = ", ".join(f"{name} {kind}" for name, kind in _UPLOAD_COLUMNS.items())
-_PIECE = "rows_before bigint, file_rows bigint"
-_BLOCK = """status string, problem string, header array<string>, row_count bigint,
-    first_row_no bigint, records array<array<string>>"""
+_PASSED_ON = (*_UPLOAD_COLUMNS, "version")
 
-
-def read_upload_folder(
-    spark: SparkSession,
-    path: str,
-    batch_time: datetime | None = None,
-    source_system: str | None = None,
-) -> DataFrame:
-    """The files in and below a folder (or glob) as an uploads table that forms one batch.
-
-    Files are numbered by modification time, then path, so ids hold while newer files are added.
-    Spark does not list files of no bytes, nor those whose name starts with ``_`` or ``.``.
-    """
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    arrival = ["modificationTime", "path"]
-    numbered = running_totals(listing.select(arrival), arrival, {"upload_id": F.lit(1)})
-    ids = materialize(numbered.select("path", "upload_id"), "upload-ids")
-    return listing.join(ids, "path", "left").select(
-        "upload_id",
-        moment_literal(batch_time or utc_now()).alias("batch_time"),
-        F.lit(source_system).cast("string").alias("source_system"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
+# Opening a file takes about as long as decoding this much of it.
+_OPENING_BYTES = 256 * 1024
 
 
 def has_extension(extension: str) -> Column:
@@ -69,37 +44,52 @@ def has_extension(extension: str) -> Column:
     return F.lower("file_name").endswith(extension)
 
 
-def decode(uploads: DataFrame, with_records: bool = True) -> DataFrame:
-    """Decode every upload into blocks. A file that cannot be read never stops the others.
+def completed(uploads: DataFrame) -> DataFrame:
+    """An uploads table with the declared types, and with every column that is optional."""
+    declared = {name: f"cast({name} AS {kind})" for name, kind in _UPLOAD_COLUMNS.items()}
+    holder = "spans" if "spans" in uploads.columns else "content"
+    defaults = {
+        "content": "binary(NULL)" if holder == "spans" else "content",
+        "spans": f"cast(NULL AS array<{SPAN}>)",
+        "read_as": r"regexp_extract(lower(file_name), '[.][^.]*\\z', 0)",
+        "version": f"xxhash64({', '.join(declared.values())}, {holder})",
+    }
+    optional = {name: name if name in uploads.columns else each for name, each in defaults.items()}
+    columns = declared | optional
+    return uploads.selectExpr(*[f"{each} AS {name}" for name, each in columns.items()])
+
+
+def decode(
+    uploads: DataFrame,
+    with_records: bool = True,
+    store: Callable[[DataFrame], DataFrame] = partial(materialize, purpose="blocks"),
+) -> DataFrame:
+    """Decode every upload into stored blocks. A file that cannot be read never stops the others.
 
-    Each block has the upload's columns but ``content``, and ``status`` (``ingested``,
-    ``unsupported`` or ``unreadable``), ``problem``, ``header``, the file's ``row_count``,
-    ``first_row_no`` and ``records``. Every upload has a block whose ``first_row_no`` is 1, and
-    without ``with_records`` it has only that one, left empty.
+    Each block has the upload's id, time, sender, name and version, and ``status`` (``ingested``,
+    ``unsupported`` or ``unreadable``), ``problem``, the file's ``digest``, ``header`` and
+    ``row_count``, ``first_row_no`` and ``records``. Every upload has a block whose ``first_row_no``
+    is 1, and without ``with_records`` it has only that one, left empty.
 
-    Only the pieces of large CSV files are shuffled; other files are decoded where they are read.
+    The uploads are scanned once, and no bytes are shuffled. That scan leaves an empty, deferred
+    block for each large CSV file, and many tasks then read those files. ``store`` writes the blocks
+    of either step, by default to the shared folder, and returns them as written.
     """
-    declared = uploads.selectExpr(
-        *[f"cast({name} AS {kind}) AS {name}" for name, kind in _UPLOAD_COLUMNS.items()], "content"
+    spark, uploads = uploads.sparkSession, _dealt(uploads)
+    decoder = partial(
+        decoding.file_blocks,
+        with_records=with_records,
+        large_bytes=CHUNK_BYTES,
+        spill_folder=Folder(spark, scratch_path(spark, "large-files")).uri,
     )
-    decoder = partial(decoding.decode_batches, with_records=with_records)
-
-    def decode_whole(table: DataFrame) -> DataFrame:
-        return use_all_cores(table, "upload_id").mapInArrow(decoder, f"{_UPLOAD}, {_BLOCK}")
-
-    if not with_records or estimated_bytes(declared) <= LARGE_FILE_BYTES:
-        return decode_whole(declared)
-    is_large = has_extension(".csv") & F.expr(f"nvl(length(content), 0) > {LARGE_FILE_BYTES}")
-    cutter = partial(decoding.cut_batches, records_per_piece=RECORDS_PER_PIECE)
-    in_pieces = (
-        declared.where(is_large)
-        .mapInArrow(cutter, f"{_UPLOAD}, content binary, {_PIECE}")
-        .repartition("upload_id", "rows_before")
-        .mapInArrow(decoder, f"{_UPLOAD}, {_PIECE}, {_BLOCK}")
-        .withColumn("row_count", F.col("file_rows"))
-        .withColumn("first_row_no", F.expr("rows_before + first_row_no"))
-    )
-    return decode_whole(declared.where(~is_large)).union(in_pieces.drop("rows_before", "file_rows"))
+    arguments = ["read_as", "content", "spans"]
+    blocks = store(expand(uploads, decoder, arguments, _PASSED_ON, decoding.BLOCK))
+    is_deferred = F.col("status") == DEFERRED
+    large = blocks.where(is_deferred).select(*_PASSED_ON, "spans")
+    if size := _reading_cost(large):
+        rest = store(decode_large(large, CHUNK_BYTES, tasks_for(spark, size), with_records))
+        return blocks.where(~is_deferred).union(rest)
+    return blocks
 
 
 def files(blocks: DataFrame) -> DataFrame:
@@ -150,3 +140,16 @@ def cells(blocks: DataFrame) -> DataFrame:
         "header[cell_index] AS column_name",
         "cell",
     )
+
+
+def _dealt(uploads: DataFrame) -> DataFrame:
+    """Rows that only point at their bytes are too small for Spark to see how much work they are."""
+    if "spans" not in uploads.columns:
+        return use_all_cores(completed(uploads), "upload_id", like=uploads)
+    tasks = tasks_for(uploads.sparkSession, _reading_cost(uploads))
+    return completed(uploads).repartition(tasks, "upload_id")
+
+
+def _reading_cost(files: DataFrame) -> int:
+    sizes = files.select(F.explode("spans.size").alias("size"))
+    return sizes.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0

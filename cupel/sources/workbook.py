@@ -30,23 +30,24 @@ _SIGNS_OF_DAMAGE = (
 
 
 def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
-    """The header, then every later row that stores a value, as wide as the header.
+    """Every row that stores a value, up to its last cell that is not empty.
 
     The sheet is streamed, so its size does not matter. Raises ``ValueError`` if it is damaged.
     """
     try:
-        rows = filter(None, _Workbook(content).first_sheet())
-        header = next(rows, None)
-        if header is None:
-            return
-        positions = range(max(header) + 1)
-        yield [header.get(position) or "" for position in positions]
-        for row in rows:
-            yield [row.get(position) for position in positions]
+        for row in filter(None, _Workbook(content).first_sheet()):
+            last = max((position for position, value in row.items() if value != ""), default=-1)
+            yield list(map(row.get, range(last + 1)))
     except _SIGNS_OF_DAMAGE as error:
         raise ValueError(f"the workbook cannot be opened: {error}") from error
 
 
+def sheet_header(first_row: list[str | None], widest: int) -> list[str]:
+    """A name for every column in use. One without a heading is ``Unnamed: <its place from 0>``."""
+    headings = first_row + [None] * (widest - len(first_row))
+    return [heading or f"Unnamed: {place}" for place, heading in enumerate(headings)]
+
+
 class _Workbook:
     """An open archive, with the lookup tables that its cells point into."""
 

@@ -18,6 +18,11 @@ class Folder:
         """The folder's full URI, which means the same on every machine and to other libraries."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def matches(self) -> list[str]:
+        """The URIs of all that the path matches as a glob; just its own if it is a plain path."""
+        found = self._files.globStatus(self._path) or []
+        return [status.getPath().toUri().toASCIIString() for status in found]
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._child(name))

@@ -12,12 +12,14 @@ from cupel.storage.parallel import run_together
 from cupel.storage.store import TableStore
 
 
-def manifest(store: TableStore, names: Sequence[str] | None = None) -> DataFrame:
+def manifest(
+    store: TableStore, names: Sequence[str] | None = None, stale: Sequence[str] = ()
+) -> DataFrame:
     """One row per table: ``output_name``, ``path``, ``row_count``, ``size_bytes`` and ``status``.
 
-    A table that was left unwritten for being empty is ``skipped`` and has no path. For one that
-    grew over several commits, the path is the folder above its parts. Rows are counted in one
-    job, which reads no column of a Parquet file.
+    The status is ``success``, ``stale`` for the tables so named, or ``skipped`` for one that was
+    left unwritten for being empty and has no path. For a table of several parts, the path is the
+    folder above them. Rows are counted in one job, which reads no column of a Parquet file.
     """
     names = store.names if names is None else list(names)
     if not names:
@@ -28,12 +30,14 @@ def manifest(store: TableStore, names: Sequence[str] | None = None) -> DataFrame
     no_records = store.spark.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS rows")
     counts = reduce(DataFrame.union, records, no_records).groupBy("place").sum("rows")
     path = F.get(F.lit(list(paths)).cast("array<string>"), "place")
+    name = F.get(F.lit(names), "place")
+    status = F.when(name.isin(list(stale)), "stale").when(path.isNull(), "skipped")
     return counts.coalesce(1).sortWithinPartitions("place").select(
-        F.get(F.lit(names), "place").alias("output_name"),
+        name.alias("output_name"),
         path.alias("path"),
         F.col("sum(rows)").alias("row_count"),
         F.get(F.lit(list(sizes)).cast("array<bigint>"), "place").alias("size_bytes"),
-        F.when(path.isNull(), "skipped").otherwise("success").alias("status"),
+        status.otherwise("success").alias("status"),
     )
 
 

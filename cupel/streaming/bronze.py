@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.plans import bronze_job
-from cupel.sources.uploads import decode, skipped_files
+from cupel.sources.uploads import skipped_files
 from cupel.storage.parallel import run_together
 from cupel.storage.store import Commit, TableStore
 from cupel.streaming import sink
@@ -19,7 +19,7 @@ def ingest_uploads(
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        blocks = commit.append(bronze_job.BLOCKS, decode(batch))
+        blocks = bronze_job.append_blocks(commit, batch)
         run_together(
             store.spark,
             lambda: bronze_job.append_records(commit, blocks),
