@@ -68,6 +68,15 @@ def load(folder):
     return sorted((File(**row) for row in rows), key=lambda file: file.upload_id)
 
 
+@cache
+def load_large(folder):
+    blocks = pq.read_table(f"{folder}/large_csv_blocks.parquet").sort_by("block_id").to_pylist()
+    return [
+        File(file_id, own[0]["batch_time"], None, ".csv", b"".join(each["content"] for each in own))
+        for file_id, own in sorted(group(blocks, lambda block: block["file_id"]).items())
+    ]
+
+
 def read_csv(content):
     text, rows, row, start = content.decode("utf-8-sig") + "\n", [], [], 0
     field = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")([^,\n]*?))(,|\r?\n)')
@@ -116,9 +125,10 @@ def read_workbook(content):
                 moment = datetime(1899, 12, 30) + timedelta(days=float(value), seconds=0.5)
                 value = moment.strftime("%Y-%m-%d %H:%M:%S")
             values[ord(cell.getAttribute("r")[0]) - ord("A")] = value
-        if values:
-            rows.append([values.get(place) for place in range(max(values) + 1)])
-    return rows
+        rows += [values] * bool(values)
+    places = range(max(place for row in rows for place in row if row[place] != "") + 1)
+    header = [rows[0].get(place) or f"Unnamed: {place}" for place in places]
+    return [header, *([row.get(place) for place in places] for row in rows[1:])]
 
 
 def integer(text):
@@ -173,15 +183,16 @@ def column_type(name, cells):
 
 def column_roles(header, records):
     """The positions that have each role, in the order of the result's flags."""
+    eligible = [i for i, name in enumerate(header) if name.lower() not in LINEAGE]
 
     def containing(*parts):
-        return [i for i, name in enumerate(header) if any(part in name.lower() for part in parts)]
+        return [i for i in eligible if any(part in header[i].lower() for part in parts)]
 
     def named(*names):
         return [i for i, name in enumerate(header) if name in names]
 
     types = [column_type(name, [row[i] for row in records]) for i, name in enumerate(header)]
-    numbers = [i for i, kind in enumerate(types) if kind in ("bigint", "double")]
+    numbers = [i for i in eligible if types[i] in ("bigint", "double")]
     codes = [i for i, name in enumerate(header) if name.lower() == "code"]
     keys = containing("id") + codes or named("name")
     return {
@@ -192,16 +203,16 @@ def column_roles(header, records):
         "temporal": [i for i in containing("date", "time") if i not in numbers],
         "non_negative": named("amount", "price", "revenue", "sales"),
         "contact": named("phone", "email"),
-        "entity": (containing("name", "store", "product") or containing("id") or [0])[:1],
+        "entity": (containing("name", "store", "product") or containing("id") or eligible)[:1],
         "date": containing("date", "time")[:1],
         "amount": containing("amount", "price", "revenue", "sales", "total")[:1],
     }
 
 
 def summarize(facts):
-    """Facts are (entity, day, amount, is valid)."""
+    """Facts start with entity, day, amount and whether they are valid."""
     for entity, own in group(facts, lambda fact: fact[0]).items():
-        _, days, amounts, flags = zip(*own)
+        _, days, amounts, flags, *_ = zip(*own)
         days = [found for found in days if found]
         span = min(days, default=None), max(days, default=None)
         yield entity, sum(amounts), len(own), sum(amounts) / len(own), *span, sum(flags) / len(own)
@@ -214,25 +225,33 @@ def group(items, key):
     return groups
 
 
-def guessed_run(header, records, batch_time):
+def guessed_facts(header, records, batch_time):
     roles = column_roles(header, records)
     keyed = [row for row in records if all(row[i] is not None for i in roles["key"])]
-    fills = {i: median(number(row[i]) for row in keyed) for i in roles["imputed"]}
+    with_gaps = [i for i in roles["imputed"] if any(row[i] is None for row in keyed)]
+    fills = {i: median(number(row[i]) for row in keyed) for i in with_gaps}
     facts = {}
     for row_no, row in enumerate(keyed):
         texts = [tidy(cell) if i in roles["text"] else cell for i, cell in enumerate(row)]
         numbers = [fills.get(i) if cell is None else number(cell) for i, cell in enumerate(row)]
-        valid = all(map(contact_passes, header, row))
-        valid &= all((numbers[i] or 0) >= 0 for i in roles["non_negative"])
-        entity = texts[roles["entity"][0]]
+        negative = {header[i] for i in roles["non_negative"] if (numbers[i] or 0) < 0}
+        malformed = {name for name, cell in zip(header, row) if not contact_passes(name, cell)}
+        reasons = [
+            *(f"Imputed {header[i]}" for i in fills if row[i] is None),
+            *(f"Negative {name}" for name in sorted(negative)),
+            *(f"Invalid {name} format" for name in CONTACTS if name in malformed),
+        ]
+        (place,) = roles["entity"]
+        entity = repr(numbers[place]) if place in fills else texts[place]
         fact = (
             "UNKNOWN" if entity is None else entity,
             day(row[roles["date"][0]]) if roles["date"] else batch_time.date(),
             numbers[roles["amount"][0]] or 0.0 if roles["amount"] else 1.0,
-            valid,
+            not (negative or malformed),
+            "; ".join(reasons),
         )
         facts.setdefault(tuple(texts[i] for i in roles["key"]) or row_no, fact)
-    return summarize(facts.values())
+    return list(facts.values())
 
 
 def readable(files):
@@ -329,7 +348,7 @@ def silver_mixed_batch_losses(files):
             yield file.upload_id, keys, len(file.records), *counts
 
 
-def uploads_to_gold(files):
+def order_facts(files):
     lines = [
         (file.stamp, dict(zip(ORDER_COLUMNS, row)))
         for file in files
@@ -344,21 +363,57 @@ def uploads_to_gold(files):
         valid = amount >= 0 and (usual_price if price is None else price) >= 0
         valid &= all(contact_passes(name, row[name]) for name in CONTACTS)
         facts.setdefault(key, (tidy(row["name"]), day(row["order_date"]), amount, valid))
-    return summarize(facts.values())
+    return list(facts.values())
+
+
+def uploads_to_gold(files):
+    return summarize(order_facts(files))
+
+
+def rerun_on_changed_files(files):
+    latest = {file.file_name: file for file in files}
+    early = [file for file in files if file.batch_time.year < 2024]
+    overwritten = [file for file in files if latest[file.file_name] is file]
+    before = set()
+    for run_no, seen in enumerate([early, files, overwritten], start=1):
+        ids, facts = {file.upload_id for file in seen}, order_facts(seen)
+        lines = sum(len(file.records) for file in seen if "order_id" in file.names)
+        bronze = len(readable(seen)), sum(len(file.records) for file in seen)
+        silver = len(facts), lines - len(facts), sum(fact[3] for fact in facts)
+        gold = len({fact[0] for fact in facts}), sum((fact[2] for fact in facts), 0.0)
+        yield run_no, len(ids - before), len(before - ids), *bronze, *silver, *gold
+        before = ids
 
 
 def uploads_to_gold_guessed_roles(files):
     for file in readable(files):
-        for entity in guessed_run(file.header, file.records, file.batch_time):
+        for entity in summarize(guessed_facts(file.header, file.records, file.batch_time)):
             yield file.upload_id, *entity
 
 
-def mixed_batch_to_gold(files):
+def batch_facts(files):
     for batch_time, batch in batches(readable(files)):
         header = list(dict.fromkeys(name for file in batch for name in file.names))
         records = [row for file in batch for row in file.by_name(header)]
-        for entity in guessed_run(header, records, batch_time):
-            yield batch_time, *entity
+        yield batch_time, guessed_facts(header, records, batch_time)
+
+
+def mixed_batch_to_gold(files):
+    return [(time, *entity) for time, facts in batch_facts(files) for entity in summarize(facts)]
+
+
+def default_run_to_bi(files):
+    for batch_time, facts in batch_facts(files):
+        total, valid = len(facts), sum(fact[3] for fact in facts)
+        issues = list(dict.fromkeys(fact[4] for fact in facts if not fact[3]))
+        quality = total, valid, total - valid, round(100 * valid / (total or 1), 2), issues
+        gold = "failed", *[None] * 5
+        if facts:
+            names, revenues, _, means, _, _, scores = zip(*summarize(facts))
+            mean = statistics.mean
+            gold = "success", len(names), sum(revenues), mean(means), total, mean(scores)
+        days = {fact[1] for fact in facts} - {None}
+        yield batch_time, *quality, *gold, len(days), datetime(2026, 1, 1)
 
 
 EXPECTED = {
@@ -376,4 +431,11 @@ EXPECTED = {
     "uploads_to_gold": uploads_to_gold,
     "uploads_to_gold_guessed_roles": uploads_to_gold_guessed_roles,
     "mixed_batch_to_gold": mixed_batch_to_gold,
+    "large_csv_to_gold": uploads_to_gold,
+    "default_run_to_bi": default_run_to_bi,
+    "rerun_on_changed_files": rerun_on_changed_files,
 }
+
+
+def expected(name, folder):
+    return EXPECTED[name](load_large(folder) if name == "large_csv_to_gold" else load(folder))

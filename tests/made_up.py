@@ -6,6 +6,7 @@ import random
 import zipfile
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -172,8 +173,9 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         reason = pick(["", "Imputed quantity"] if valid else reasons)
         return row_order, some_id(300) or 0, *sale, *stamps, valid, reason, "validated"
 
+    files = _odd_uploads(chance)
     return {
-        "uploads": _odd_uploads(chance),
+        "uploads": files,
         "bronze_orders": [
             (order, some_id(4), some_id(3), pick(NAMES), some_id(2), some_id(3), pick(NAMES),
              pick(AMOUNTS), money(), pick([None, 1, 2, -1]), pick(DATES), pick(PHONES),
@@ -209,9 +211,21 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
             for number in range(120)
         ] + [(120, "date_range", None, None, None, None, None)],
         "orders": [(order, some_id(15), "O", money(), moment(), None) for order in row_orders(80)],
+        "large_csv_blocks": byte_blocks(files, chance),
     }
 
 
+def byte_blocks(files: Sequence[tuple], chance: random.Random) -> list[tuple]:
+    """Uploads cut anywhere into shuffled blocks, some empty, whose ids interleave."""
+    blocks = []
+    for number, (*described, content) in enumerate(files):
+        content = content or b""
+        cuts = sorted([0, 1, *chance.choices(range(len(content) + 1), k=9), len(content)])
+        for place, (start, end) in enumerate(pairwise(cuts)):
+            blocks.append((place * 1_000 + number, *described, content[start:end]))
+    return chance.sample(blocks, len(blocks))
+
+
 def _odd_uploads(chance: random.Random) -> list[tuple]:
     pick = chance.choice
 

@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
+from cupel import Roles, TableStore, refine_uploads
 from cupel.columns import LINEAGE
+from cupel.incremental.bronze_load import load_new_uploads
 from cupel.layers import bronze, bronze_uploads
 from cupel.plans import bronze_job
 from tests import made_up
@@ -53,7 +55,7 @@ def test_uploads_stack_by_name_and_stay_readable_on_their_own(spark, store):
     files = [("a.csv", b"Id,Status,x,X\n1,open,2,3\n"), ("a.csv", b"a.b,id\n4,5\n")]
     with store.commit() as commit:
         merged = bronze_job.write_uploads(commit, made_up.uploads(spark, *files))
-    business = merged.drop(*LINEAGE, "_row_order")
+    business = merged.drop(*LINEAGE, "_row_order", "_sent_columns")
     assert business.columns == ["upload_id", "row_no", "id", "status_raw", "x", "a.b"]
     assert_same_rows(business, [(1, 1, "1", "open", "2", None), (2, 1, "5", None, None, "4")])
     own = bronze_job.read_upload(store, 1)
@@ -61,10 +63,33 @@ def test_uploads_stack_by_name_and_stay_readable_on_their_own(spark, store):
     assert own.first()[:4] == ("1", "open", "2", "3")
 
 
-def test_columns_past_the_limit_are_kept_in_a_map(spark, store, monkeypatch):
-    monkeypatch.setattr(bronze_uploads, "MAX_NAMED_COLUMNS", 2)
-    uploads = made_up.uploads(spark, ("a.csv", b"a,b\n1,2\n"), ("b.csv", b"d,a,c,d\n3,4,,5\n"))
+def test_a_very_wide_file_takes_no_column_from_later_ones(spark, store):
+    wide = ("wide.csv", ",".join(f"c{number}" for number in range(600)).encode())
+    files = made_up.uploads(spark, wide, ("orders.csv", b"order_id,name,amount\n7,Ann,30\n"))
+    refine_uploads(files, store, Roles(imputed=[]))
+    loaded = TableStore(spark, f"{store.root}-loaded")
+    for so_far in (files.where("upload_id = 1"), files):
+        load_new_uploads(loaded, so_far)
+    for each in (store, loaded):
+        stacked = each.read(bronze_job.MERGED).select("c599", "order_id", "name", "amount")
+        assert_same_rows(stacked, [(None, "7", "Ann", "30")])
+    assert store.read("gold_entity_summary").first()[:2] == ("ann", 30.0)
+
+
+def test_a_column_that_is_set_aside_meets_no_other(spark, store):
+    content = b"Status,status_raw,row_no\nvalidated,open,9\n"
+    with store.commit() as commit:
+        merged = bronze_job.write_uploads(commit, made_up.uploads(spark, ("a.csv", content)))
+    for table in (merged, bronze_job.read_upload(store, 1)):
+        found = table.select("status_raw_raw", "status_raw", "row_no_raw")
+        assert_same_rows(found, [("validated", "open", "9")])
+
+
+def test_an_empty_cell_differs_from_a_column_that_was_not_sent(spark, store):
+    files = made_up.uploads(spark, ("a.csv", b"a,b\n1,\n"), ("b.csv", b"c,a\n2,3\n"))
     with store.commit() as commit:
-        merged = bronze_job.write_uploads(commit, uploads)
-    expected = [("1", "2", {}), ("4", None, {"d": "3", "c": None})]
-    assert_same_rows(merged.select("a", "b", bronze_uploads.OTHER_COLUMNS), expected)
+        merged = bronze_job.write_uploads(commit, files)
+    with_b = bronze_uploads.sent_with(merged, "b")
+    assert_same_rows(with_b.select("a", "b"), [("1", None)])
+    assert bronze_uploads.sent_names(with_b) == ["a", "b"]
+    assert bronze_uploads.sent_with(merged, "d").isEmpty()

@@ -35,7 +35,7 @@ def test_the_job_stores_all_tables_and_its_roles(sales, store):
     expected = [(*entity, *rest) for entity in totals]
     assert_same_rows(summary, expected)
     assert_same_rows(store.read(f"{gold.ENTITY_SUMMARY}.csv"), expected)
-    assert_same_rows(store.read(gold.KPIS), [(3, 1575.0, 125.0, 12, 1.0)])
+    assert_same_rows(store.read(gold.KPIS).drop("export_timestamp"), [(3, 1575.0, 125.0, 12, 1.0)])
     assert_same_rows(store.read(gold.DAILY_METRICS), [(TODAY, 3, 1575.0, 12, 12, 131.25, 1575.0)])
     costs = store.read(gold.LIFETIME_VALUE).select("entity_id", "entity_acquisition_cost")
     assert_same_rows(costs, [("A", 90.0), ("B", 45.0), ("C", 22.5)])

@@ -1,5 +1,7 @@
 """Incremental jobs give the result of a rebuild, whatever is repeated, reordered or cut short."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,16 +13,19 @@ from cupel.incremental import (
     daily,
     gold_refresh,
     history,
+    replay,
     withdrawal,
 )
 from cupel.layers import gold
-from cupel.plans import bronze_job
+from cupel.plans import bronze_job, silver_job
 from cupel.plans.gold_job import write_gold
 from cupel.queries import gold_tables, increments
 from cupel.sources.feeds import read_feed
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 
+RUN_TIMES = ("timestamp", "export_timestamp")
+
 
 def test_increments_hold_whole_batches_and_every_row(spark, odd_folder):
     rows = read_feed(spark, odd_folder, "bronze_orders")
@@ -106,6 +111,16 @@ def test_a_resent_receipt_is_taken_back_from_its_old_entity(spark, store):
     assert_same_rows(summary, [("B", 1.0, None), ("C", 8.0, None)])
 
 
+def test_a_corrected_amount_leaves_no_trace(spark, store):
+    schema = "_row_order int, id int, name string, amount double"
+    # The first is a made-up card number, typed into the wrong field.
+    mistakes = [4111111111111111.0, 1e300, float("inf"), float("-inf")]
+    sent = [(0, 0, "A", 19.35), *[(n, n, "A", wrong) for n, wrong in enumerate(mistakes, start=1)]]
+    for rows in (sent, [(10 + n, n, "A", 1.0) for n in range(1, 5)]):
+        gold_refresh.apply_increment(store, spark.createDataFrame(rows, schema), "id")
+    assert store.read(gold.ENTITY_SUMMARY).first().total_revenue == 23.35
+
+
 def test_restating_only_appends_and_ends_at_the_daily_metrics(
     spark, store, odd_folder, stopped_halfway
 ):
@@ -127,7 +142,7 @@ def test_withdrawing_files_leaves_what_a_rebuild_would(spark, store, odd_folder,
     rows = read_feed(spark, odd_folder, "silver_receipts")
     rebuilt = TableStore(spark, f"{store.root}-rebuilt")
     with store.commit() as commit, rebuilt.commit() as without:
-        write_gold(commit, rows)
+        write_gold(commit, rows, file_format="csv")
         write_gold(without, rows.where("source_file = 'a.csv'"))
     files = spark.sql("SELECT explode(array('A.csv', 'é b', 'never sent')) AS source_file")
     with stopped_halfway():
@@ -136,6 +151,47 @@ def test_withdrawing_files_leaves_what_a_rebuild_would(spark, store, odd_folder,
         withdrawal.withdraw_files(store, files)
     assert store.version == 2
     for name in rebuilt.names:
-        assert_same_rows(store.read(name).drop("timestamp"), rebuilt.read(name).drop("timestamp"))
+        as_files = spark.read.parquet(*store.locations(name))
+        assert_same_rows(as_files.drop(*RUN_TIMES), rebuilt.read(name).drop(*RUN_TIMES))
+    assert_same_rows(store.read(f"{gold.KPIS}.csv"), store.read(gold.KPIS))
     withdrawn = rows.where("source_file <> 'a.csv'").groupBy("source_file").count()
     assert_same_rows(store.read(withdrawal.WITHDRAWN_FILES), withdrawn)
+
+
+def test_a_replay_readmits_each_repaired_row_once(spark, store, stopped_halfway):
+    # These addresses are made up for the test.
+    ann, shared = "ann@example.com", "office@example.com"
+    contacts = [(7, ann), (7, shared), (8, shared)]
+    people = spark.createDataFrame(contacts, "buyer_id int, email string")
+    lines = [
+        (1, None, ann, 5.0),
+        (1, 7, None, 4.0),
+        (2, None, " ANN@example.com ", None),
+        (2, None, ann, 9.0),
+        (3, None, shared, 1.0),
+        (None, None, ann, 1.0),
+    ]
+    bronze = spark.createDataFrame(
+        [(order, *line) for order, line in enumerate(lines, start=1)],
+        "_row_order int, id int, buyer_id int, email string, price double",
+    ).withColumn("_ingestion_timestamp", F.lit("monday"))
+    with store.commit() as commit:
+        write_gold(commit, silver_job.write_silver(commit, bronze))
+    repair = partial(replay.fill_from_email, people=people, key="buyer_id")
+    with stopped_halfway():
+        replay.replay_quarantine(store, bronze, repair)
+    for _ in range(2):
+        replay.replay_quarantine(store, bronze, repair)
+
+    assert store.version == 2
+    kept = store.read(silver_job.VALID).select("_row_order", "buyer_id", "price", "error_reason")
+    assert_same_rows(kept, [(2, 7, 4.0, ""), (3, 7, 4.0, "Imputed price")])
+    quarantine = store.read(silver_job.REJECTED)
+    assert_same_rows(quarantine.select("_row_order", "kept_row_order", "error_reason"), [
+        (1, 2, "Duplicate record"),
+        (4, 3, "Duplicate record"),
+        (5, None, "NULL in primary key 'buyer_id'"),
+        (6, None, "NULL in primary key 'id'"),
+    ])
+    assert store.read(silver_job.QUALITY_SUMMARY).first().total_records == 2
+    assert (store.read(gold.FACTS).count(), store.read(gold.KPIS).first().total_revenue) == (2, 8.0)

@@ -1,9 +1,11 @@
 """Every ready-made query with an exact result, against DuckDB or against plain Python.
 
-Each runs on the sample feeds, on small feeds full of awkward values, and on empty feeds.
+Each runs on the sample feeds, on a copy of them with nulls and repeats, on small feeds full of
+awkward values, and on empty feeds.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,10 +17,14 @@ WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 INEXACT = [name for name in QUERIES if name not in (*WITH_SQL, *by_hand.EXPECTED)]
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "dirty", "odd", "empty"])
 def folder(request, spark, data_dir, tmp_path_factory) -> str:
     if request.param == "sample":
         return f"{data_dir}/sf0.01"
+    if request.param == "dirty":
+        if not Path(data_dir, "odd").exists():
+            pytest.skip("the samples come without their dirty copy")
+        return f"{data_dir}/odd"
     if request.param == "odd":
         return request.getfixturevalue("odd_folder")
     return made_up.write_feeds(spark, tmp_path_factory.mktemp("empty"), {})
@@ -50,7 +56,7 @@ def test_agrees_with_sql(name, folder, results):
 @pytest.mark.parametrize("name", by_hand.EXPECTED)
 def test_agrees_with_plain_python(name, folder, results):
     _, rows = results[name].result()
-    assert_same_rows(rows, by_hand.EXPECTED[name](by_hand.load(folder)))
+    assert_same_rows(rows, by_hand.expected(name, folder))
 
 
 @pytest.mark.parametrize("name", INEXACT)

@@ -1,14 +1,25 @@
 """Whole runs: stopping, resuming, rebuilding, reconciling, and the command line."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from cupel import Roles, TableStore, cli, refine_separately, refine_tables, refine_uploads
+from cupel import (
+    Roles,
+    TableStore,
+    cli,
+    read_upload_folder,
+    refine_separately,
+    refine_tables,
+    refine_uploads,
+)
 from cupel.layers import gold, silver
 from cupel.plans import bronze_job, gold_job, silver_job
+from cupel.plans.bundle import export_bundle
 from cupel.plans.reconcile import ReconciliationError, reconcile
+from cupel.plans.run_history import RUN_HISTORY
 from cupel.plans.runs import layer_status
+from cupel.reports import bi
 from cupel.sources.feeds import read_feed
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
@@ -59,6 +70,53 @@ def test_changed_settings_rebuild_their_layer_and_those_after(spark, store):
     assert_same_rows(store.read(gold.ENTITY_SUMMARY).select("entity_id"), [("a",), ("b",)])
 
 
+def test_a_changed_table_is_noticed_and_an_unchanged_one_is_not(spark, store):
+    def folders_after(value: str) -> list[str]:
+        table = spark.sql(f"SELECT {value} AS status")
+        refine_tables([("table", table)], store, stop_after="bronze")
+        return store.locations(bronze_job.MERGED)
+
+    assert folders_after("1") == folders_after("1") != folders_after("2")
+
+
+def test_changed_files_make_every_layer_stale_and_reach_gold(spark, store, tmp_path, monkeypatch):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+
+    def run(**controls):
+        return refine_uploads(read_upload_folder(spark, str(inbox)), store, **controls)
+
+    (inbox / "a.csv").write_text("name,amount\nann,1\n")
+    run()
+    facts = store.locations(gold.FACTS)
+    run()
+    assert store.locations(gold.FACTS) == facts
+
+    (inbox / "a.csv").write_text("name,amount\nann,2\n")
+    (inbox / "b.csv").write_text("name,amount\nbob,5\n")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(bronze_job, "decode", lambda *_, **__: 1 / 0)
+        run()
+    assert statuses(store) == ["stale"] * 3
+    reported = dict(run(stop_after="bronze").select("output_name", "status").collect())
+    assert (reported[bronze_job.MERGED], reported[gold.FACTS]) == ("success", "stale")
+    with pytest.raises(ValueError, match="stale"):
+        silver_job.read_silver(store)
+    run()
+    figures = ["run_no", "files_added", "files_removed", "total_revenue"]
+    history = store.read(RUN_HISTORY).select(figures)
+    assert_same_rows(history, [(1, 1, 0, 1.0), (2, 0, 0, 1.0), (3, 2, 1, 7.0)])
+
+
+@pytest.mark.parametrize("refine", [refine_uploads, refine_separately])
+def test_the_added_columns_of_an_uploaded_export_take_no_role(spark, store, refine):
+    header = b"_ingestion_timestamp,is_valid_record,Total,store,sale_date\n"
+    export = header + b"2020-01-01T00:00:00Z,true,5,A,2024-03-07\n" * 2
+    refine(made_up.uploads(spark, ("export.csv", export)), store)
+    summary = store.read(gold.ENTITY_SUMMARY).select("entity_id", "total_revenue", "last_seen")
+    assert_same_rows(summary, [("A", 10.0, date(2024, 3, 7))])
+
+
 def test_files_with_any_headers_are_accounted_for_in_one_table(spark, store, odd_folder):
     uploads = read_feed(spark, odd_folder, "uploads")
     refine_uploads(uploads, store, Roles(keys=["order_id"]), file_format="csv", stop_after="silver")
@@ -79,7 +137,17 @@ def test_bad_settings_are_refused_before_anything_is_published(spark, store, set
 def test_separate_runs_report_their_guesses_and_losses(spark, store):
     unlike = made_up.uploads(spark, PRODUCTS, ("stores.csv", b"code\n7\n"), first_id=10)
     next_day = unlike.withColumn("batch_time", unlike.batch_time + (date(1, 1, 2) - date(1, 1, 1)))
-    refine_separately(made_up.uploads(spark, SALES).union(next_day), store)
+    first_day, now = datetime(2026, 1, 1), datetime(2026, 2, 3)
+    refine_separately(made_up.uploads(spark, SALES).union(next_day), store, run_time=now)
+
+    quality = store.read(silver_job.QUALITY_SUMMARY).select("total_records", "export_timestamp")
+    assert_same_rows(quality, [(3, now), (0, now)])
+    assert_same_rows(store.read(gold.KPIS), [(first_day, 2, 18.0, 5.75, 3, 1.0, now)])
+    rows, roles = silver_job.read_silver(store, first_day)
+    assert bi.run_report("top_sales", rows, roles=roles).first()[:3] == (1, "11", 13.0)
+    bundle = export_bundle(rows, TableStore(spark, f"{store.root}-bundle"), roles)
+    assert bundle.first().total_revenue == 18.0
+    assert silver_job.read_silver(store, "2026-01-02")[0].isEmpty()
 
     outcomes = store.read(silver_job.RUN_OUTCOMES).drop("batch_time")
     assert_same_rows(outcomes, [(4, 0, 1, 3, 3, False), (3, 3, 0, 0, 0, True)])
@@ -117,11 +185,11 @@ def test_reconciliation_names_the_batch_that_does_not_add_up(spark, store, damag
     assert "monday" not in str(failure.value)
 
 
-@pytest.mark.parametrize("reading", [[], ["--large-csv"]])
+@pytest.mark.parametrize("reading", [["--keys", "sale_id"], ["--each-file"]])
 def test_the_command_line_refines_a_folder_and_reports_on_it(store, tmp_path, capsys, reading):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / SALES[0]).write_bytes(SALES[1])
-    cli.main(["refine", str(tmp_path / "in"), store.root, "--keys", "sale_id", *reading])
+    cli.main(["refine", str(tmp_path / "in"), store.root, *reading])
     cli.main(["status", store.root])
     cli.main(["show", store.root, silver_job.REJECTED])
     cli.main(["report", store.root, "top_sales", "--top-n", "1"])

@@ -4,18 +4,33 @@ import os
 from datetime import datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cupel import assemble_files, read_upload_folder
 from cupel.layers.bronze_uploads import file_summary
-from cupel.sources import uploads
-from cupel.sources.csv_file import csv_rows
+from cupel.sources import csv_chunks, csv_file, uploads
+from cupel.sources.decoding import READERS, read_table
 from cupel.sources.feeds import read_feed
-from cupel.sources.large_csv import read_csv_table
-from cupel.sources.workbook import sheet_rows
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
 
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+CSV_FRAGMENTS = [b'"', b'"', b",", b"\n", b"\r", b"a", BYTE_ORDER_MARK]
+
+
+def table_rows(extension: str, content: bytes) -> list[list[str | None]]:
+    header, _, rows = read_table(READERS[extension], content)
+    return [header, *(row + [None] * (len(header) - len(row)) for row in rows)]
+
+
+def csv_rows(content: bytes) -> list[list[str | None]]:
+    return table_rows(".csv", content) if content else []
+
+
+def sheet_rows(content: bytes) -> list[list[str | None]]:
+    return table_rows(".xlsx", content)
+
 
 @given(st.integers(1, 4).flatmap(lambda n: st.lists(st.lists(st.text(), min_size=n, max_size=n))))
 def test_any_text_survives_csv(records):
@@ -64,9 +79,13 @@ def test_workbook_cells_are_read_as_shown():
     assert list(sheet_rows(content)) == [["h"], *[[shown] for shown in cells.values()]]
 
 
-def test_workbook_rows_take_the_width_of_the_header():
-    content = made_up.workbook(made_up.sheet([["a", None, "c"], [None, "2"], ["1", "2", "3", "4"]]))
-    assert list(sheet_rows(content)) == [["a", "", "c"], [None, "2", None], ["1", "2", "3"]]
+def test_workbook_columns_without_a_heading_are_named_and_kept():
+    rows = [["a", None, ""], [None, "2"], ["1", "2", "3", "4", ""]]
+    assert sheet_rows(made_up.workbook(made_up.sheet(rows))) == [
+        ["a", "Unnamed: 1", "Unnamed: 2", "Unnamed: 3"],
+        [None, "2", None, None],
+        ["1", "2", "3", "4"],
+    ]
 
 
 def test_workbook_may_count_days_from_1904():
@@ -106,9 +125,9 @@ def test_skipped_files_are_reported_and_stop_nothing(spark):
     assert_same_rows(uploads.cells(blocks), [(5, 1, 1, "a", None), (5, 1, 2, "NA", " NA")])
 
 
-@pytest.mark.parametrize("large", [0, 2**30])
-def test_a_long_file_is_cut_into_blocks_and_read_whole(spark, monkeypatch, large):
-    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", large)
+@pytest.mark.parametrize("chunk_bytes", [20_000, 2**30])
+def test_a_long_file_is_cut_into_blocks_and_read_whole(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(uploads, "CHUNK_BYTES", chunk_bytes)
     content = "\n".join(["n", *map(str, range(1, 60_001))]).encode()
     blocks = uploads.decode(made_up.uploads(spark, ("a.csv", content), ("b.csv", content + b",x")))
     assert blocks.selectExpr("max(size(records))").first()[0] <= 64
@@ -117,38 +136,79 @@ def test_a_long_file_is_cut_into_blocks_and_read_whole(spark, monkeypatch, large
     assert tuple(found.first()) == (60_000, 60_000, 1)
 
 
-def test_files_decoded_in_pieces_read_like_whole_ones(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(uploads, "RECORDS_PER_PIECE", 7)
-    blocks = uploads.decode(read_feed(spark, odd_folder, "uploads"))
-    files = by_hand.load(odd_folder)
-    assert blocks.where("first_row_no = 8").count() > 0
-    assert_same_rows(uploads.cells(blocks), by_hand.scan(files, (".csv", ".xlsx")))
-    assert_same_rows(file_summary(blocks), by_hand.bronze_file_summary(files))
-
-
-def test_a_folder_becomes_uploads_in_order_of_arrival(spark, tmp_path):
-    files = {"z é.csv": b"a\n1\n", "in/a.XLSX": b"x", "a.XLSX": b"y"}
-    (tmp_path / "in").mkdir()
-    for arrival, (name, content) in enumerate(files.items(), start=1):
-        (tmp_path / name).write_bytes(content)
-        os.utime(tmp_path / name, (arrival, arrival))
-    now = datetime(2026, 1, 1)
-    assert_same_rows(uploads.read_upload_folder(spark, str(tmp_path), now, "mail"), [
-        (1, now, "mail", "z é.csv", b"a\n1\n"),
-        (2, now, "mail", "a.XLSX", b"x"),
-        (3, now, "mail", "a.XLSX", b"y"),
-    ])
+@settings(max_examples=2_000, deadline=None)
+@given(st.lists(st.sampled_from(CSV_FRAGMENTS)).map(b"".join), st.integers(1, 6))
+def test_chunks_cut_anywhere_find_the_true_ends_of_records(content, size):
+    state, cuts = csv_chunks.FILE_START, [0]
+    for start in range(0, len(content), size):
+        cut, state = csv_chunks.crossings(content[start : start + size])[state]
+        cuts += [] if cut is None else [start + cut]
+    if state == csv_chunks.IN_QUOTES:
+        with pytest.raises(ValueError, match="inside quotes"):
+            list(csv_file.csv_rows(content))
+        return
+    pieces = [csv_file.csv_rows(content[a:b], a == 0) for a, b in zip(cuts, [*cuts[1:], None])]
+    assert [row for piece in pieces for row in piece] == list(csv_file.csv_rows(content))
 
 
-def test_large_csv_files_are_split_typed_and_keep_their_order(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 4_096})
-    for name, numbers in {"a.csv": range(1, 301), "b.csv": range(301, 2_001)}.items():
-        lines = [f"{n},{'NA' if n % 2 else n / 4},0555010001,true,x{n}" for n in numbers]
-        (tmp_path / name).write_text("\n".join(["n,share,phone,paid,a.b", *lines]))
-    table = read_csv_table(spark, str(tmp_path))
-    assert list(dict(table.dtypes).values()) == [
-        "bigint", "double", "string", "boolean", "string", "bigint"
+def test_files_decoded_in_pieces_read_like_whole_ones(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(uploads, "CHUNK_BYTES", 101)
+    files = by_hand.load(odd_folder)
+    in_blocks = assemble_files(read_feed(spark, odd_folder, "large_csv_blocks"))
+    for table in (read_feed(spark, odd_folder, "uploads"), in_blocks):
+        blocks = uploads.decode(table)
+        assert blocks.where("first_row_no BETWEEN 2 AND 8").count() > 0
+        assert_same_rows(uploads.cells(blocks), by_hand.scan(files, (".csv", ".xlsx")))
+        assert_same_rows(file_summary(blocks), by_hand.bronze_file_summary(files))
+
+
+def test_a_split_file_has_the_dialect_and_the_faults_of_a_whole_one(spark, monkeypatch):
+    contents = [
+        BYTE_ORDER_MARK + b'"a\nb",c\r\n"1,2\n3,4""",5\r\nrack 12" wide\n' + BYTE_ORDER_MARK + b"x",
+        b"\n\n\n\na,b\n\n",
+        b"\r\n\r\n\r\n",
+        b"a,b\n1,2\n3,4,5\n",
+        b"a,b\n1,2\n3,\xff\n",
+        b'a,b\n1,2\n3,"4\n5,6\n',
     ]
-    found = table.selectExpr("count_if(n = _row_order)", "count(share)", "min(phone)")
-    assert tuple(found.first()) == (2_000, 1_000, "0555010001")
+    table = made_up.uploads(spark, *[("a.csv", content) for content in contents])
+    whole = uploads.decode(table)
+    monkeypatch.setattr(uploads, "CHUNK_BYTES", 2)
+    assert_same_rows(uploads.cells(uploads.decode(table)), uploads.cells(whole))
+    headers = uploads.files(uploads.decode(table, with_records=False))
+    assert_same_rows(headers.drop("digest"), uploads.files(whole).drop("digest"))
+
+
+def test_uploads_are_scanned_once_even_if_some_are_large(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = 2 * uploads.CHUNK_BYTES // 100
+    table = made_up.uploads(spark, ("a.csv", b"a\n1"), ("b.csv", (b"x" * 99 + b"\n") * lines))
+    blocks = uploads.decode(table.mapInArrow(counted, table.schema))
+    assert (uploads.records(blocks).count(), reads.value) == (lines, 2)
+
+
+def test_every_file_of_a_folder_is_read_or_reported_in_order_of_arrival(spark, tmp_path):
+    names = ["z é%20.csv", "in/_b.csv", "_in/.c.csv"]
+    names += ["empty.csv", "huge.zip", "huge.xlsx", "cut.csv"]
+    for arrival, name in enumerate(names, start=1):
+        file = tmp_path / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(b"a\n1\n")
+        os.truncate(file, {"empty": 0, "huge": 2**31}.get(file.stem, 4))
+        os.utime(file, (arrival, arrival))
+    table = read_upload_folder(spark, str(tmp_path), datetime(2026, 1, 1), "mail")
+    os.truncate(tmp_path / "cut.csv", 2)
+    statuses = [*["ingested"] * 3, "unreadable", "unsupported", "unreadable", "unreadable"]
+    assert_same_rows(file_summary(uploads.decode(table)).drop("columns_ingested", "schema"), [
+        (number, name.split("/")[-1], status, int(number < 4), "2026-01-01T00:00:00Z", "mail")
+        for number, (name, status) in enumerate(zip(names, statuses), start=1)
+    ])
+    assert read_upload_folder(spark, f"{tmp_path}/*.csv").count() == 3
+    with pytest.raises(FileNotFoundError):
+        read_upload_folder(spark, f"{tmp_path}/absent")

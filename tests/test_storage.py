@@ -6,6 +6,7 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.plans.exports import export_table
@@ -22,17 +23,23 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "key int, value string")
 
 
+def publish(store: TableStore, name: str, rows, file_format: str = PARQUET) -> list[str]:
+    with store.commit() as commit:
+        commit.replace(name, rows, file_format)
+    return store.locations(name)
+
+
 def test_csv_returns_every_text_unchanged(spark, store):
     pieces = ['"', "\\", ",", "\n", "\r", " ", "#", "\0", chr(0xFEFF), "é", "NA"]
     texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
     rows = [(text, number, text) for number, text in enumerate([*texts, "x" * 200_000])]
     table = spark.createDataFrame(rows, "first string, number int, last string")
-    assert_same_rows(export_table(table, store, "texts", CSV).rows, rows)
+    assert_same_rows(export_table(table, store.root, "texts", CSV).rows, rows)
 
 
 def test_csv_writes_null_empty_and_nan_as_empty_fields(spark, store):
     table = spark.createDataFrame([(None, "", NAN, 1)], "a string, b string, c double, d int")
-    path, rows = export_table(table.coalesce(1), store, "gaps", CSV)
+    path, rows = export_table(table.coalesce(1), store.root, "gaps", CSV)
     assert [file.read_text() for file in Path(path).glob("*.csv")] == ["a,b,c,d\n,,,1\n"]
     assert_same_rows(rows, [(None, None, None, 1)])
 
@@ -40,7 +47,7 @@ def test_csv_writes_null_empty_and_nan_as_empty_fields(spark, store):
 def test_csv_keeps_the_empty_rows_of_a_single_column(spark, store):
     rows = [(None,), (" ",), ("x",)]
     table = spark.createDataFrame(rows, "a string")
-    assert_same_rows(export_table(table, store, "a", CSV).rows, rows)
+    assert_same_rows(export_table(table, store.root, "a", CSV).rows, rows)
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV, JSON])
@@ -49,32 +56,40 @@ def test_typed_values_come_back(spark, store, file_format):
     table = spark.createDataFrame(
         rows, "`a.b` bigint, b double, c boolean, d date, e timestamp_ntz, f array<string>"
     )
-    assert_same_rows(export_table(table, store, "typed", file_format).rows, rows)
+    assert_same_rows(export_table(table, store.root, "typed", file_format).rows, rows)
 
 
 def test_json_has_explicit_nulls_and_whole_seconds(spark, store):
     rows = [(None, "", NAN, datetime(2024, 3, 7, 14, 5, 0, 999_999))]
     table = spark.createDataFrame(rows, "a string, b string, c double, d timestamp_ntz")
-    (file,) = Path(export_table(table.coalesce(1), store, "j", JSON).path).glob("*.json")
+    (file,) = Path(export_table(table.coalesce(1), store.root, "j", JSON).path).glob("*.json")
     record = json.loads(file.read_text())
     assert record == {"a": None, "b": "", "c": None, "d": "2024-03-07 14:05:00"}
 
 
-def test_exporting_again_replaces_the_export(store, pairs):
-    export_table(pairs((1, "old")), store, "table", PARQUET)
-    path, _ = export_table(pairs((2, "new")), store, "table", PARQUET)
-    assert store.locations("table") == [path]
-    assert_same_rows(store.read("table"), [(2, "new")])
+def test_exporting_again_replaces_the_export_for_every_reader(spark, tmp_path, pairs):
+    exports = [export_table(pairs((n, "x")), str(tmp_path), "table", PARQUET) for n in (1, 2)]
+    failing = spark.range(1).selectExpr("int(raise_error('disk full')) AS key")
+    with pytest.raises(Exception, match="disk full"):
+        export_table(failing, str(tmp_path), "table", PARQUET)
+    assert {export.path for export in exports} == {f"{tmp_path}/table"}
+    assert pq.read_table(tmp_path / "table")["key"].to_pylist() == [2]
+
+
+def test_an_export_never_displaces_a_folder_that_is_not_one(tmp_path, pairs):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileExistsError):
+        export_table(pairs(), str(tmp_path), "table", PARQUET)
 
 
 @pytest.mark.parametrize(("name", "file_format"), [("../up", CSV), ("_commits", CSV), ("a", "xml")])
 def test_bad_names_and_formats_are_refused(store, pairs, name, file_format):
     with pytest.raises(ValueError):
-        export_table(pairs(), store, name, file_format)
+        export_table(pairs(), store.root, name, file_format)
 
 
 def test_a_failed_write_fails_the_commit_and_changes_nothing(spark, store, pairs):
-    export_table(pairs((1, "old")), store, "a", PARQUET)
+    publish(store, "a", pairs((1, "old")))
     with pytest.raises(Exception, match="disk full"), store.commit() as commit:
         commit.replace("a", pairs((2, "new")))
         commit.marks["done"] = True
@@ -125,7 +140,7 @@ def test_upserts_and_deletes_act_like_a_dictionary(store, pairs, monkeypatch, ma
 
 
 def test_an_upsert_writes_only_its_rows_and_compaction_leaves_plain_files(spark, store, pairs):
-    export_table(pairs((1, "a"), (2, "b")), store, "t", PARQUET)
+    publish(store, "t", pairs((1, "a"), (2, "b")))
     with store.commit() as commit:
         commit.upsert("t", pairs((2, "c")), ["key"])
     assert spark.read.parquet(store.locations("t")[-1]).count() == 1
@@ -134,8 +149,21 @@ def test_an_upsert_writes_only_its_rows_and_compaction_leaves_plain_files(spark,
     assert_same_rows(spark.read.parquet(*store.locations("t")), [(1, "a"), (2, "c")])
 
 
+def test_a_lookup_skips_far_keys_and_shuffles_stored_rows_once(spark, store, as_if_large, capsys):
+    publish(store, "t", spark.range(100_000))
+    with store.commit() as commit:
+        commit.delete("t", spark.range(99_999, 100_000))
+    wanted = materialize(spark.sql("SELECT explode(array(5L, 99990L, 99999L)) AS id"), "wanted")
+    assert store.read_span("t", wanted).count() < 20
+    found = store.lookup("t", wanted)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 3
+    assert_same_rows(found, [(5,), (99_990,)])
+
+
 def test_manifest_measures_the_files(store, pairs):
-    path, _ = export_table(pairs((1, "two\nlines"), (2, None)), store, "full", CSV)
+    (path,) = publish(store, "full", pairs((1, "two\nlines"), (2, None)), CSV)
     with store.commit() as commit:
         commit.leave_empty("none", pairs().schema)
     size = sum(file.stat().st_size for file in Path(path).glob("part-*"))
