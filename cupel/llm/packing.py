@@ -14,6 +14,7 @@ from cupel.llm import arrays, bins, word_table
 from cupel.llm.arrays import Batches
 from cupel.llm.documents import keyed_texts
 from cupel.llm.tokenizer import Encoder, Splitter, Vocabulary
+from cupel.operators.ordered import running_totals
 from cupel.storage.scratch import materialize
 
 CAPACITY = 4096
@@ -28,7 +29,7 @@ _ID_BITS = 28
 
 
 class Packing(NamedTuple):
-    """The placed pieces, and per ``pass_no`` and ``partition`` its ``sequences`` and their bound."""
+    """The placed pieces, and per ``pass_no`` and ``partition`` its ``sequences`` and bound."""
 
     pieces: DataFrame
     certificates: DataFrame
@@ -69,8 +70,8 @@ def pack(
 ) -> Packing:
     """Give each piece a ``sequence_id`` and a gapless ``offset``, replacing columns so named.
 
-    Pieces are dealt into partitions by a hash of ``doc_id`` and ``piece``. Each partition runs
-    best-fit decreasing on ``length`` and compares its count with a lower bound. One that meets the
+    Pieces are dealt into partitions in order of ``length``, so that all get a like mix. Each runs
+    best-fit decreasing and compares its count of sequences with a lower bound. One that meets the
     bound is certified as optimal, and offers only its emptiest sequence to the others. One with a
     gap offers every sequence that has room. The offers are dealt into new partitions and packed
     again, and a new packing is taken only if it is no worse, so the total never rises.
@@ -78,23 +79,23 @@ def pack(
     Other columns travel with their piece. The result does not depend on how the input is
     partitioned. A length that is null, negative or over ``capacity`` is an error.
     """
-    order = F.xxhash64("doc_id", "piece", "length")
-    offered = materialize(
+    stored = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             F.col("length").cast("bigint").alias("length"),
-            order.alias("order"),
-            order.alias("sequence_id"),
+            F.xxhash64("doc_id", "piece").alias("order"),
         ),
         "pieces",
     )
+    offered = running_totals(stored, ["length", "order"], {"sequence_id": F.lit(1)})
     carried, placed, certificates = offered.columns, [], []
     for pass_no in range(max_passes):
         partitions = max(-(-offered.count() // pieces_per_partition), 1)
-        dealt = offered.withColumn("partition", F.pmod(F.xxhash64("sequence_id"), partitions))
+        turn = F.xxhash64("sequence_id") if pass_no else F.col("sequence_id")
+        dealt = offered.withColumn("partition", F.pmod(turn, partitions))
         packed = materialize(_pack_partitions(dealt, capacity, pass_no), "packed")
-        verdicts = packed.selectExpr(f"{pass_no} AS pass_no", "partition", "sequences", "lower_bound")
-        certificates.append(verdicts.distinct())
+        verdicts = packed.select("partition", "sequences", "lower_bound").distinct()
+        certificates.append(verdicts.select(F.lit(pass_no).alias("pass_no"), "*"))
         if partitions == 1 or pass_no == max_passes - 1:
             placed.append(packed)
             break
