@@ -6,7 +6,7 @@ lines, and the lines that it shares with the nearer one are deleted. The order i
 so a huge host spreads over many tasks, and only hashes of lines take part.
 
 Differencing cannot see furniture that changes from page to page, such as adverts, and would delete
-a paragraph that two articles share. Markup that says what a block is settles both cases.
+a paragraph that two articles share. Markup that says what a block is corrects it in both cases.
 """
 
 import os
@@ -15,19 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm import arrays
 from cupel.llm.alignment import common_subsequence
 from cupel.llm.arrays import Batches
-from cupel.llm.html_lines import Zone, text_lines
+from cupel.llm.html_lines import Line, Zone, text_lines
 from cupel.operators.joins import lookup_join
 from cupel.operators.ordered import with_previous
 from cupel.storage.scratch import materialize
 
 _HOST_AND_PATH = r"^\s*(?:[^:/?#]+://|//)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
-_LINE = pa.struct({"text": pa.string(), "is_protected": pa.bool_()})
+
+# What the markup says of a line: nothing, that it is no content, or that it is the article's prose.
+_OPEN, _FURNITURE, _PROTECTED = range(3)
 
 # Pages of a host that have the same lines are one *version*, and are paired only once.
 _VERSION = "version"
@@ -39,11 +42,12 @@ _VERDICT = pa.schema({
 
 
 def main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
-    """Per row: ``page_id``, ``url`` and ``text``, its remaining lines joined by line breaks.
+    """Per row: ``page_id``, ``url``, ``text`` and ``template_lines``, the shared lines that went.
 
-    With ``use_markup``, blocks that are marked as menus, footers, sidebars, adverts, forms or
-    comments go even if no neighbour shares them. Where a page marks its article, only that is
-    kept, and differencing spares its paragraphs and headings.
+    The text is the remaining lines, joined by line breaks. With ``use_markup``, blocks that are
+    marked as menus, footers, sidebars, adverts, forms or comments go even if no neighbour shares
+    them. Where a page marks its article, only that is kept, and differencing spares its paragraphs
+    and headings.
 
     A page is not differenced if it has no host, is alone on its host, or has only neighbours that
     would leave nothing of it, as a copy would. Null or empty HTML gives the empty text. Repeated
@@ -53,28 +57,25 @@ def main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     host, path = (F.regexp_extract(F.nvl("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     parsed = pages.mapInArrow(
         partial(_parse, use_markup=use_markup),
-        "page_id bigint, url string, lines array<struct<text: string, is_protected: boolean>>",
-    ).withColumns({
-        "host": F.lower(host),
-        "path": path,
-        "hashes": F.expr("transform(lines, line -> xxhash64(line.text))"),
-        "protected": F.col("lines.is_protected"),
-    })
-    parsed = parsed.withColumn(_VERSION, F.expr("unhex(md5(to_json((host, hashes, protected))))"))
-
-    outlines = materialize(parsed.drop("page_id", "url", "lines"), "outlines")
-    deletions = materialize(_template_lines(outlines.where("host <> ''")), "deletions")
-    texts = parsed.select("page_id", "url", _VERSION, F.col("lines.text").alias("lines"))
+        "page_id bigint, url string, lines array<string>, hashes binary, marks binary",
+    ).withColumns({"host": F.lower(host), "path": path})
+    version = F.expr("unhex(md5(to_json((host, hashes, marks))))")
+    parsed = materialize(parsed.withColumn(_VERSION, version), "lines")
+
+    deletions = materialize(_template_lines(parsed.where("host <> ''")), "deletions")
     kept = "array_except(transform(lines, (line, place) -> place), nvl(deleted, array()))"
-    return lookup_join(texts, deletions, [_VERSION], "page_id", skew_like=outlines).selectExpr(
-        "page_id", "url", rf"array_join(transform({kept}, place -> lines[place]), '\n') AS text"
+    return lookup_join(parsed, deletions, [_VERSION], spread_by="page_id").selectExpr(
+        "page_id",
+        "url",
+        rf"array_join(transform({kept}, place -> lines[place]), '\n') AS text",
+        "nvl(array_size(deleted), 0) AS template_lines",
     )
 
 
-def _template_lines(outlines: DataFrame) -> DataFrame:
+def _template_lines(parsed: DataFrame) -> DataFrame:
     """Per version, the places of the lines to delete, if there are any."""
-    page = [_VERSION, "path", "hashes", "protected"]
-    versions = outlines.groupBy("host", _VERSION).agg(*[F.min(name).alias(name) for name in page[1:]])
+    page = [_VERSION, "path", "hashes", "marks"]
+    versions = parsed.groupBy("host", _VERSION).agg(*[F.min(name).alias(name) for name in page[1:]])
     return (
         with_previous(versions, ["host"], order=["path", _VERSION], values=page)
         .where("previous IS NOT NULL")
@@ -88,30 +89,39 @@ def _template_lines(outlines: DataFrame) -> DataFrame:
 
 def _parse(batches: Batches, use_markup: bool) -> Batches:
     for batch in arrays.sliced(batches, "html"):
-        lines = [_candidate_lines(html, use_markup) for html in batch["html"].to_pylist()]
-        yield arrays.extended(batch.drop_columns("html"), lines=pa.array(lines, pa.list_(_LINE)))
-
-
-def _candidate_lines(html: str, use_markup: bool) -> list[tuple[str, bool]]:
-    lines = text_lines(html)
-    if not use_markup:
-        return [(line.text, False) for line in lines]
-    zone = max([Zone.UNMARKED, *(line.zone for line in lines)])
-    return [(line.text, line.is_prose and zone > Zone.UNMARKED) for line in lines if line.zone == zone]
+        texts, hashes, marks = [], [], []
+        for lines in map(text_lines, batch["html"].to_pylist()):
+            marks.append(_marks(lines) if use_markup else bytes([_OPEN] * len(lines)))
+            hashes.append(b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in lines))
+            # Furniture is aligned like any line, but its text will not be needed again.
+            marked = zip(lines, marks[-1])
+            texts.append([None if mark == _FURNITURE else line.text for line, mark in marked])
+        lines = pa.array(texts, pa.list_(pa.string()))
+        yield arrays.extended(batch.drop_columns("html"), lines=lines, hashes=hashes, marks=marks)
+
+
+def _marks(lines: list[Line]) -> bytes:
+    """The content is in the surest zone that the page has."""
+    content = max([Zone.UNMARKED, *(line.zone for line in lines)])
+    prose = _PROTECTED if content > Zone.UNMARKED else _OPEN
+    return bytes(
+        _FURNITURE if line.zone < content else prose if line.is_prose else _OPEN for line in lines
+    )
 
 
 def _align_pairs(batches: Batches) -> Batches:
     for batch in batches:
         pairs = zip(batch["page"], batch["previous"])
-        verdicts = [each for ours, theirs in pairs for each in _compare(ours.as_py(), theirs.as_py())]
+        verdicts = [each for a, b in pairs for each in _compare(a.as_py(), b.as_py())]
         yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
 
 
 def _compare(*pair: dict) -> Iterator[dict]:
-    """What each of two neighbours would lose to the other, unless that is everything."""
+    """What each of two neighbours would lose to the other, unless that is all of its content."""
     nearness = len(os.path.commonprefix([page["path"] for page in pair]))
-    aligned = common_subsequence(*[np.array(page["hashes"], np.int64) for page in pair])
+    aligned = common_subsequence(*[np.frombuffer(page["hashes"], np.int64) for page in pair])
     for page, shared in zip(pair, aligned):
-        if len(shared) < len(page["hashes"]):
-            deleted = [place for place in shared if not page["protected"][place]]
+        marks = np.frombuffer(page["marks"], np.uint8)
+        deleted = [place for place in shared if marks[place] != _PROTECTED]
+        if (np.delete(marks, deleted) != _FURNITURE).any():
             yield {_VERSION: page[_VERSION], "nearness": nearness, "deleted": deleted}

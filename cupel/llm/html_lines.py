@@ -28,10 +28,14 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright crumbs discussion disqus foot "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo rail recommended related replies reply respond responses share sharing "
+    "side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
+# With one of these words, a header is that of the article and not of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes an element without saying what it is.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -148,8 +152,10 @@ def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
         return outer
     if "main" in (tag, role):
         return max(outer, Zone.MAIN)
-    is_page_header = tag == "header" and outer < Zone.MAIN
-    if tag in _FURNITURE or is_page_header or role in _FURNITURE_ROLES or _is_labelled(attributes):
+    labels = _labels(attributes)
+    is_in_content = outer >= Zone.MAIN or labels & _ARTICLE_WORDS
+    is_page_header = "header" in (tag, *labels) and not is_in_content
+    if tag in _FURNITURE or is_page_header or role in _FURNITURE_ROLES or labels & _FURNITURE_WORDS:
         return Zone.FURNITURE
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return Zone.ARTICLE
@@ -161,9 +167,11 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
-def _is_labelled(attributes: dict[str, str]) -> bool:
+def _labels(attributes: dict[str, str]) -> set[str]:
+    """The words by which an element's classes and id say what it is."""
+    labels = set()
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
-            return True
-    return False
+        if not words & _DESCRIBING_WORDS:
+            labels |= words
+    return labels

@@ -35,9 +35,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page, and its length."""
+    """The main text of every page, its length, and how many lines differencing took from it."""
     texts = html_extraction.main_text(read_feed(spark, folder, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_lines")
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:

@@ -88,6 +88,17 @@ def test_markup_removes_furniture_and_protects_a_shared_paragraph(spark):
     assert "menu 1" in plain and "quoted" not in plain
 
 
+def test_unmarked_articles_are_found_among_labelled_and_shared_boxes(spark):
+    def page(n: int) -> tuple[str, str]:
+        return f"http://a.example/{n}", f"""
+            <div id="siteHeader">today is {n}</div><div class="x1"><a href="/{n}">link {n}</a></div>
+            <div class="has-sidebar"><div class="post-header"><h1>title {n}</h1></div>
+            <p>text {n}</div>
+            <div class="x2"><p>We use cookies.</p></div><ol class="replies"><li>first {n}</ol>"""
+
+    assert texts_of(spark, page(1), page(2)) == ["title 1\ntext 1", "title 2\ntext 2"]
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = [f"line {n}" for n in range(20_000)]
     cases = [
@@ -98,5 +109,6 @@ def test_odd_rows_each_get_a_result(spark):
         (3, "http://a.example/y", "", ""),
     ]
     pages = corpus.with_clashing_columns(corpus.pages(spark, [case[:3] for case in cases]))
-    assert_same_rows(main_text(pages), [(*case[:2], case[3]) for case in cases])
+    expected = [(page_id, url, text, int(page_id == 2)) for page_id, url, _, text in cases]
+    assert_same_rows(main_text(pages), expected)
     assert main_text(corpus.pages(spark, [])).collect() == []
