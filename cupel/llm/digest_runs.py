@@ -36,7 +36,7 @@ def merged_runs(runs: pa.Table, bits: int) -> pa.Table:
 
 
 def repeated_texts(runs: pa.Table) -> pa.Table:
-    """Merge the last runs of one digest range into a row for each text that occurs twice or more."""
+    """Merge the last runs of one digest range into a row for each text that recurs."""
     records = _merge(runs)
     records = records[records["size"] > 1]
     ranks = (records["rank"] ^ _SIGN_BIT).view(np.int64)

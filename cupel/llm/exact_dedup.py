@@ -29,21 +29,29 @@ def duplicate_groups(
     docs: DataFrame,
     ignore_ascii_case: bool = False,
     keep_largest_id: bool = False,
+    compare_texts: bool = True,
     rows_per_leaf: int = ROWS_PER_LEAF,
 ) -> DataFrame:
     """Per row: its ``KEY``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if their SHA-256 digests are, and at every level of the merge this is verified
-    against their lengths and a second hash. Null equals the empty text. Exactly one row of each
-    group is kept, even if rows repeat: the one with the smallest id, or the largest if so asked.
-    A row with a null id is kept only if its group has no other kind.
+    against their lengths and a second hash. ``compare_texts`` then checks each group byte for byte,
+    at the price of one shuffle of the texts, and raises ``ValueError`` if digests ever collide.
+
+    Null equals the empty text. Exactly one row of each group is kept, even if rows repeat: the one
+    with the smallest id, or the largest if so asked. A row with a null id is kept only if its group
+    has no other kind.
     """
-    digests = materialize(_digests(docs, ignore_ascii_case, keep_largest_id), "digests")
+    texts = keyed_texts(docs)
+    if ignore_ascii_case:
+        lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+        texts = texts.withColumn("text", lowered)
+    digests = materialize(_digests(texts, keep_largest_id), "digests")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leaves = max(partitions, math.ceil(digests.count() / rows_per_leaf))
     repeated = materialize(_tree_merge(digests, leaves), "repeated")
     keep_id = _ranked(F.col("keep_rank"), keep_largest_id)
-    return lookup_join(digests, repeated, ["identity"], spread_by="row").select(
+    groups = lookup_join(digests, repeated, ["identity"], spread_by="row").select(
         *KEY,
         "doc_id",
         F.coalesce(keep_id, "doc_id").alias("keep_id"),
@@ -51,13 +59,19 @@ def duplicate_groups(
         F.expr("coalesce(row = keep_row, true) AS kept"),
         F.expr("lower(hex(substr(identity, 1, 32))) AS text_sha256"),
     )
+    if compare_texts:
+        _compare_copies(texts, groups.where("group_size > 1"))
+    return groups
 
 
 def drop_duplicates(
-    docs: DataFrame, ignore_ascii_case: bool = False, keep_largest_id: bool = False
+    docs: DataFrame,
+    ignore_ascii_case: bool = False,
+    keep_largest_id: bool = False,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """The rows that :func:`duplicate_groups` keeps, with all their columns."""
-    groups = duplicate_groups(docs, ignore_ascii_case, keep_largest_id)
+    groups = duplicate_groups(docs, ignore_ascii_case, keep_largest_id, compare_texts)
     return keep_documents(docs, groups.where("kept"))
 
 
@@ -66,22 +80,31 @@ def _ranked(number: Column, reverse: bool) -> Column:
     return F.bitwise_not(number) if reverse else number
 
 
-def _digests(docs: DataFrame, ignore_ascii_case: bool, keep_largest_id: bool) -> DataFrame:
-    """``row`` tells copies of a row apart. It is stable only once this table is stored."""
-    texts = keyed_texts(docs)
-    if ignore_ascii_case:
-        lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-        texts = texts.withColumn("text", lowered)
+def _identity() -> Column:
     witnesses = [F.lpad(F.hex(of("text")), 16, "0") for of in (F.octet_length, F.xxhash64)]
+    return F.unhex(F.concat(F.sha2("text", 256), *witnesses))
+
+
+def _digests(texts: DataFrame, keep_largest_id: bool) -> DataFrame:
+    """``row`` tells copies of a row apart. It is stable only once this table is stored."""
     return texts.select(
         *KEY,
         "doc_id",
-        F.unhex(F.concat(F.sha2("text", 256), *witnesses)).alias("identity"),
+        _identity().alias("identity"),
         _ranked(F.col("doc_id"), keep_largest_id).alias("rank"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _compare_copies(texts: DataFrame, copies: DataFrame) -> None:
+    """Each task passes a text on only once, so a group may be of any size."""
+    digests = materialize(copies.select(*KEY, "text_sha256").distinct(), "copies")
+    spellings = texts.join(digests, KEY).select("text_sha256", "text").distinct()
+    collisions = spellings.groupBy("text_sha256").count().where("count > 1")
+    if collision := collisions.agg(F.min("text_sha256")).first()[0]:
+        raise ValueError(f"different texts have the digest {collision}")
+
+
 def _tree_merge(digests: DataFrame, leaves: int) -> DataFrame:
     def sort_leaf(rows: pa.Table) -> pa.Table:
         return digest_runs.first_runs(rows, _DIGIT_BITS)
@@ -90,7 +113,8 @@ def _tree_merge(digests: DataFrame, leaves: int) -> DataFrame:
         def merge(group: pa.Table) -> pa.Table:
             return digest_runs.merged_runs(group, (level + 1) * _DIGIT_BITS)
 
-        siblings = runs.withColumn("node", F.shiftright("node", _DIGIT_BITS)).groupBy("node", "prefix")
+        parent = F.shiftright("node", _DIGIT_BITS)
+        siblings = runs.withColumn("node", parent).groupBy("node", "prefix")
         if leaves > 1 << level * _DIGIT_BITS:
             return exchange(siblings.applyInArrow(merge, _RUN), level + 1)
         return siblings.applyInArrow(

@@ -5,8 +5,9 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cupel.llm import digest_runs
+from cupel.llm import digest_runs, exact_dedup
 from cupel.llm.exact_dedup import drop_duplicates, duplicate_groups
 from tests.by_hand import group
 from tests.comparing import assert_same_rows
@@ -56,6 +57,12 @@ def test_equal_digests_with_other_witnesses_are_not_merged():
     assert (repeated["keep_rank"], repeated["group_size"]) == (7, 2)
 
 
+def test_comparing_texts_exposes_a_collision_that_fools_the_witnesses(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_identity", lambda: F.lit(b"x" * digest_runs.IDENTITY_BYTES))
+    with pytest.raises(ValueError, match="different texts"):
+        duplicate_groups(corpus.documents(spark, [(1, "a"), (2, "b")]))
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(odd_docs):
     kept = drop_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
