@@ -41,7 +41,8 @@ def links(fingerprints: DataFrame, radius: int, max_tree_nodes: int = MAX_TREE_N
     shards = members.withColumn("shard", F.pmod("bucket", shard_count)).repartition("shard")
     trees = shards.groupBy("shard").applyInArrow(_grow, "shard bigint, forest binary")
     trees = materialize(trees, "trees")
-    probes = shards.groupBy("shard").agg(F.expr("collect_list(struct(bucket, fingerprint)) AS probes"))
+    probe = F.struct("bucket", "fingerprint")
+    probes = shards.groupBy("shard").agg(F.collect_list(probe).alias("probes"))
     paired = probes.join(F.broadcast(trees) if will_broadcast(trees) else trees, "shard")
     return paired.mapInArrow(partial(_search, radius=radius), "high bigint, low bigint")
 

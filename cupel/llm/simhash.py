@@ -34,8 +34,8 @@ def near_duplicate_groups(
     like any other. A row with a null id links too, but names no component.
     """
     rooted = _rooted_fingerprints(docs, shingle_words, max_distance)
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("size"))
-    names = materialize(names.where("size > 1").drop("size"), "components")
+    names = rooted.groupBy("root").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n"))
+    names = materialize(names.where("n > 1").drop("n"), "components")
     return lookup_join(rooted, names, ["root"], spread_by="_id").selectExpr(
         "doc_id", "fingerprint", "coalesce(least_id, doc_id) AS component_id"
     )

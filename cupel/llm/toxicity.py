@@ -116,10 +116,11 @@ def _featurize(batches: Batches) -> Batches:
         pairs = np.concatenate([text_of << 32 | hashes for text_of, hashes in found.hashed()])
         pairs, repeats = np.unique_counts(pairs)
         offsets = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32)
+        strengths = found.strengths(pairs >> 32, repeats)
         yield arrays.extended(
             batch.drop_columns("text"),
             features=arrays.as_binary(offsets, pairs.astype("<u4")),
-            strengths=arrays.as_binary(offsets, found.strengths(pairs >> 32, repeats).astype("<f2")),
+            strengths=arrays.as_binary(offsets, strengths.astype("<f2")),
         )
 
 
@@ -134,7 +135,8 @@ def _fit(learner: Ftrl, max_features: int, batches: Batches) -> Batches:
     def narrowed(example: Example) -> Example:
         places, is_telling = _places(features, example.coordinates)
         places = np.append(places, len(features))
-        return Example(places, scales[places] * np.append(example.values[is_telling], 1), example.label)
+        values = scales[places] * np.append(example.values[is_telling], 1)
+        return Example(places, values, example.label)
 
     weights = learner.fit(list(map(narrowed, examples)), len(scales)) * scales
     features = np.append(features, _BIAS)
@@ -145,8 +147,8 @@ def _fit(learner: Ftrl, max_features: int, batches: Batches) -> Batches:
 def _read_examples(batches: Batches, max_features: int) -> list[Example]:
     examples = []
     for batch in batches:
-        for label, features, strengths in zip(batch["toxic"], batch["features"], batch["strengths"]):
-            hashes = np.frombuffer(features.as_py(), "<u4")
+        for label, packed, strengths in zip(batch["toxic"], batch["features"], batch["strengths"]):
+            hashes = np.frombuffer(packed.as_py(), "<u4")
             if len(hashes) <= max_features:
                 max_features -= len(hashes)
                 values = np.frombuffer(strengths.as_py(), "<f2")

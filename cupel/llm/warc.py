@@ -82,7 +82,7 @@ def write_archive(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Per file: ``file_name``, ``shard``, ``serial``, ``records``, ``size_bytes`` and ``sha256``."""
+    """Per file: ``file_name``, ``shard``, ``serial``, ``records``, ``size_bytes``, ``sha256``."""
     return read_files(spark, [f"{path}/{MANIFEST}"], from_arrow_schema(warc_files.FILES), JSON)
 
 

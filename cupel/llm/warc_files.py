@@ -8,10 +8,10 @@ from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 
 from cupel.llm import arrays, warc_format
 from cupel.llm.arrays import Batches
+from cupel.storage.task_files import locate
 
 FILES = pa.schema({
     "file_name": pa.string(),
@@ -61,7 +61,7 @@ def write_shards(batches: Batches, target: Target) -> Batches:
 
 def read_files(batches: Batches, folder: str) -> Batches:
     """The captures in the files that these manifest rows describe."""
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = locate(folder)
     for entry in (row for batch in batches for row in batch.to_pylist()):
         name = entry["file_name"]
         if files.get_file_info(f"{path}/{name}").size != entry["size_bytes"]:
@@ -91,7 +91,7 @@ def _rolled(members: Iterable[bytes], shard: int, target: Target) -> Iterator[tu
 
 def _write_file(members: Iterable[bytes], shard: int, serial: int, folder: str) -> tuple:
     """The final name holds the content's digest, so rival attempts can only agree on it."""
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = locate(folder)
     files.create_dir(path)
     draft = f"{path}/{_label(shard, serial)}-{uuid4().hex}.open"
     digest, size, count = hashlib.sha256(), 0, 0

@@ -26,7 +26,7 @@ class Address(NamedTuple):
 
 
 class Capture(NamedTuple):
-    """A record as read. A revisit has no ``payload``, but the size and hex SHA-1 of the full one."""
+    """A record as read. A revisit has no ``payload``, but the full one's size and hex SHA-1."""
 
     page_id: int | None
     url: str | None

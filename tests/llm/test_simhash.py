@@ -92,7 +92,8 @@ def test_odd_rows_and_near_copies_join_the_right_components(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     least_of = {value: least for _, value, least in expected}
-    assert_same_rows(kept.select("doc_id"), [(least_of[min(each)],) for each in components(least_of)])
+    firsts = [(least_of[min(component)],) for component in components(least_of)]
+    assert_same_rows(kept.select("doc_id"), firsts)
 
 
 def test_an_empty_table_has_no_components(no_docs):
