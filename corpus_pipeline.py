@@ -13,7 +13,7 @@ from cupel.storage.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Without labels, nothing."""
+    """Drop what a classifier of the labelled documents rejects. Without labels, nothing."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
