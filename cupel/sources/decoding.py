@@ -98,12 +98,12 @@ def read_table(reader: Reader, content: bytes) -> tuple[list[str], int, Iterator
     """A file's header, the number of its records, and those. One too long to hold is read twice."""
     rows = reader.rows(content)
     held = list(islice(rows, _RECORDS_IN_MEMORY))
-    first_row, count, widest = survey(chain(held, rows))
+    first_row, count, widest = measure(chain(held, rows))
     header = reader.checked_header(first_row, widest)
     return header, count - 1, islice(held if count == len(held) else reader.rows(content), 1, None)
 
 
-def survey(rows: Iterator[Row]) -> tuple[Row | None, int, int]:
+def measure(rows: Iterator[Row]) -> tuple[Row | None, int, int]:
     """The first row, the number of rows, and the length of the longest."""
     first_row, count, widest = None, 0, 0
     for count, row in enumerate(rows, start=1):

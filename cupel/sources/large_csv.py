@@ -5,7 +5,7 @@ straight from the file, and only one short row per range is ever shuffled:
 
 1. *Chunks* of equal size are scanned for where their records might start.
 2. Those findings are chained in file order, which cuts the file into *pieces* of whole records.
-3. Pieces are surveyed. That numbers their records, and tells whether the file is readable.
+3. Pieces are measured. That numbers their records, and tells whether the file is readable.
 4. The pieces of readable files are decoded.
 """
 
@@ -29,7 +29,7 @@ from cupel.storage.task_files import SPAN, Span, read_spans, span
 
 _SCANNED = "crossings array<struct<cut: int, state: int>>, chunk_digest binary"
 _PIECE = f"piece_no bigint, spans array<{SPAN}>, digest string"
-_SURVEYED = "first_row array<string>, rows bigint, widest int, problem string"
+_MEASURED = "first_row array<string>, rows bigint, widest int, problem string"
 _PIECES_PER_BATCH = 1024
 
 
@@ -58,9 +58,9 @@ def decode_large(
         .mapInArrow(partial(_chain_chunks, schema=to_arrow_schema(schema)), schema)
         .repartition(tasks, "upload_id", "piece_no")
     )
-    surveyed = expand(pieces, _survey, ["piece_no", "spans"], schema.names, _SURVEYED)
+    measured = expand(pieces, _measure, ["piece_no", "spans"], schema.names, _MEASURED)
     blocks = expand(
-        _with_file_totals(surveyed).repartition(tasks, "upload_id", "piece_no"),
+        _with_file_totals(measured).repartition(tasks, "upload_id", "piece_no"),
         partial(_piece_blocks, with_records=with_records),
         ["piece_no", "spans", "rows_before", "file"],
         ["upload"],
@@ -69,21 +69,21 @@ def decode_large(
     return blocks.select("upload.*", *Block._fields)
 
 
-def _with_file_totals(surveyed: DataFrame) -> DataFrame:
+def _with_file_totals(measured: DataFrame) -> DataFrame:
     """A window holds one row per piece of one file."""
     in_order = Window.partitionBy("upload_id").orderBy("piece_no")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {name: F.first(name, ignorenulls=True) for name in ("first_row", "problem", "digest")}
     totals |= {"rows": F.sum("rows"), "widest": F.max("widest")}
-    return surveyed.withColumns({
+    return measured.withColumns({
         "rows_before": F.coalesce(F.sum("rows").over(before), F.lit(0)),
         "file": F.struct(*[total.over(whole).alias(name) for name, total in totals.items()]),
     })
 
 
 def _scan(chunk: Span) -> Iterator[tuple]:
-    """A chunk that cannot be read counts as empty here; the survey will report it."""
+    """A chunk that cannot be read counts as empty here; measuring its piece reports it."""
     try:
         content = read_spans([chunk])
     except ValueError:
@@ -123,9 +123,9 @@ def _rows(piece_no: int, spans: Sequence[Span] | None) -> Iterator[list[str]]:
     return csv_rows(decoding.read_whole(spans, "a record"), starts_file=piece_no == 0)
 
 
-def _survey(piece_no: int, spans: Sequence[Span] | None) -> Iterator[tuple]:
+def _measure(piece_no: int, spans: Sequence[Span] | None) -> Iterator[tuple]:
     try:
-        yield *decoding.survey(_rows(piece_no, spans)), None
+        yield *decoding.measure(_rows(piece_no, spans)), None
     except ValueError as error:
         yield None, 0, 0, str(error)
 
