@@ -1,7 +1,7 @@
 """Working on Arrow batches of texts and ragged lists inside a task."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,15 @@ class Words(NamedTuple):
 
 
 def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut strings into stretches that hold at most ``limit`` bytes besides their last value."""
+    """Cut strings into stretches that hold at most ``limit`` bytes besides their last value.
+
+    Workers outlive their tasks, so freed work space goes back to the system after the last stretch.
+    """
     stretch = offsets_of(byte_lengths(values))[:-1] // limit
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
+    yield from starmap(slice, pairwise([*starts, len(values)]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:

@@ -84,8 +84,8 @@ def test_odd_rows_are_scored_and_kept_with_all_their_columns(odd_docs, no_docs,
 def held_out_counts(spark, folder: str) -> tuple[int, int, int]:
     """Of the held-out documents: those rightly called toxic, all so called, and all that are."""
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    judged = scores.join(read_feed(spark, folder, "labels"), "doc_id")
-    return judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    labelled = scores.join(read_feed(spark, folder, "labels"), "doc_id")
+    return labelled.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
 
 
 def test_held_out_precision_and_recall_on_the_large_sample(spark, data_dir):
