@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML element names, by how they bear on the text.
@@ -17,6 +18,8 @@ _BOXES = frozenset(
     "address article body center details div dl fieldset figure form header hgroup html legend "
     "main ol section summary table tbody tfoot thead tr ul".split()
 )
+# Boxes that can hold a whole article. A section, by contrast, is one part among others.
+_WHOLE_BOXES = frozenset("center div td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = _FURNITURE | _PROSE | _BOXES | {"hr"}
 _SIBLINGS = {"li": {"li"}, **dict.fromkeys(("dd", "dt"), {"dd", "dt"})}
@@ -64,6 +67,7 @@ class _Element(NamedTuple):
     tag: str
     zone: Zone
     is_prose: bool
+    first_line: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
@@ -74,18 +78,38 @@ def text_lines(html: str) -> list[Line]:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    return reader.lines
+    return _beside_title_as_furniture(reader.lines, reader.title_boxes)
+
+
+def _beside_title_as_furniture(lines: list[Line], title_boxes: list[range]) -> list[Line]:
+    """An unmarked article is within the smallest box that has the title and most other text."""
+    if not title_boxes:
+        return lines
+    sizes = [
+        len(line.text) if line.zone == Zone.UNMARKED and n not in title_boxes[0] else 0
+        for n, line in enumerate(lines)
+    ]
+    before = list(accumulate(sizes, initial=0))
+    full = (box for box in title_boxes if 2 * (before[box.stop] - before[box.start]) > before[-1])
+    article = next(full, range(len(lines)))
+    return [
+        line._replace(zone=Zone.FURNITURE) if sizes[n] and n not in article else line
+        for n, line in enumerate(lines)
+    ]
 
 
 class _LineReader(HTMLParser):
+    """``title_boxes`` are the lines of the first unmarked ``h1``, then of each box around it."""
+
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
+        self.title_boxes: list[range] = []
         self._open = [_Element("", Zone.UNMARKED, False)]
         self._open_counts: Counter[str] = Counter()
         self._parts: list[str] = []
         self._holder = self._open[0]
-        self._is_all_links = True
+        self._words_in_links: set[bool] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -99,7 +123,7 @@ class _LineReader(HTMLParser):
             zone = _zone(tag, {name: value or "" for name, value in attrs}, parent.zone)
             starts_content = zone > max(parent.zone, Zone.UNMARKED)
             is_prose = tag in _PROSE or starts_content or (parent.is_prose and tag not in _BOXES)
-            self._open.append(_Element(tag, zone, is_prose))
+            self._open.append(_Element(tag, zone, is_prose, len(self.lines)))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,7 +145,8 @@ class _LineReader(HTMLParser):
             self._end_line()
         self._parts.append(data)
         self._holder = element
-        self._is_all_links &= self._open_counts["a"] > 0
+        if any(map(str.isalnum, data)):
+            self._words_in_links.add(self._open_counts["a"] > 0)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...]>`` as a comment, while the base class may raise."""
@@ -134,14 +159,22 @@ class _LineReader(HTMLParser):
     def _close(self, tag: str) -> None:
         still_open = self._open_counts[tag]
         while still_open and self._open_counts[tag] == still_open:
-            self._open_counts[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_counts[closed.tag] -= 1
+            own_lines = range(closed.first_line, len(self.lines))
+            if self.title_boxes:
+                holds_title = closed.tag in _WHOLE_BOXES and self.title_boxes[0].start in own_lines
+            else:
+                holds_title = own_lines and closed[:2] == ("h1", Zone.UNMARKED)
+            if holds_title:
+                self.title_boxes.append(own_lines)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_menu_item = self._is_all_links and self._holder.zone == Zone.UNMARKED
+            is_menu_item = self._words_in_links == {True} and self._holder.zone == Zone.UNMARKED
             zone = Zone.FURNITURE if is_menu_item else self._holder.zone
             self.lines.append(Line(text, zone, self._holder.is_prose))
-        self._parts, self._is_all_links = [], True
+        self._parts, self._words_in_links = [], set()
 
 
 def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:

@@ -54,7 +54,7 @@ def test_blocks_become_lines(html, lines):
     assert [line.text for line in text_lines(html)] == lines
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" \nax", "<p>", "<li>", "<script>", "</", "&#x"])))
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" \nax", "<p>", "<h1>", "<script>", "</", "&#x"])))
 def test_any_markup_can_be_read(parts):
     assert all(line.text == line.text.strip() != "" for line in text_lines("".join(parts)))
 
@@ -99,6 +99,17 @@ def test_unmarked_articles_are_found_among_labelled_and_shared_boxes(spark):
     assert texts_of(spark, page(1), page(2)) == ["title 1\ntext 1", "title 2\ntext 2"]
 
 
+def test_without_labels_the_box_around_the_title_sets_changing_furniture_apart(spark):
+    def page(n: int, story: str) -> tuple[str, str]:
+        return f"http://a.example/{n}", f"""
+            <table><tr><td>buy {n}<td><div><h1>title {n}</h1><p>by {n}</div><p>{story}<p>Share
+            <p><a href="/">back {n}</a> | <a href="/">on</a></table><div>first {n}</div>"""
+
+    stories = [corpus.prose(30, n) for n in range(2)]
+    expected = [f"title {n}\nby {n}\n{story}" for n, story in enumerate(stories)]
+    assert texts_of(spark, *map(page, range(2), stories)) == expected
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = [f"line {n}" for n in range(20_000)]
     cases = [
