@@ -5,8 +5,9 @@ earliest occurrence of each. Only that one occurrence leaves the aggregation; a
 every unit that it was not told to keep. So a unit that a third of all documents share costs one
 row per task, and nothing is ever joined on a digest.
 
-A passage starts at every word, which is too many to shuffle. A first grouping, of anchors, clears
-those that cannot repeat. It is exact: it never clears one that does.
+A passage starts at every word, which is too many to shuffle. Two groupings come first, and both are
+exact. One sets aside later copies of a whole text, which hold no earliest occurrence. The other, of
+anchors, clears the passages that occur only once in the remaining texts.
 """
 
 from collections.abc import Iterator
@@ -47,6 +48,7 @@ def remove_repeats(
         F.struct("*").dropFields("text").alias("others"),
         F.col("text").cast("string").alias("text"),
     )
+    rows = rows.join(_originals(rows), KEY, "left")
     rows = rows.join(_lone_stretches(rows, rules), KEY, "left")
     schema = T.StructType([rows.schema["others"], *T.StructType.fromDDL(_CLEANED)])
     cleaned = rows.join(_earliest_units(rows, rules), KEY, "left").mapInArrow(
@@ -56,11 +58,18 @@ def remove_repeats(
     return flat.select(*map(column, docs.columns), "removed_spans")
 
 
+def _originals(rows: DataFrame) -> DataFrame:
+    """The earliest document with each text."""
+    digest = F.unhex(F.sha2("text", 256))
+    firsts = rows.groupBy(digest).agg(F.min(F.struct("rank", *KEY)).alias("first"))
+    return firsts.select("first.*").groupBy(KEY).agg(F.lit(True).alias("is_original"))
+
+
 def _lone_stretches(rows: DataFrame, rules: UnitRules) -> DataFrame:
     """Per document, the stretches whose anchor occurs nowhere else."""
     place = [*KEY, "number"]
     return (
-        rows.select(*KEY, "text")
+        rows.where("is_original")
         .mapInArrow(partial(_anchors, rules=rules), f"{KEY_SCHEMA}, number bigint, anchor bigint")
         .groupBy("anchor")
         .agg(F.count("*").alias("uses"), *[F.min(name).alias(name) for name in place])
@@ -75,7 +84,8 @@ def _earliest_units(rows: DataFrame, rules: UnitRules) -> DataFrame:
     """Per document, the units that are the earliest with their digest."""
     schema = f"rank bigint, {KEY_SCHEMA}, number bigint, high bigint, low bigint"
     return (
-        rows.mapInArrow(partial(_digests, rules=rules), schema)
+        rows.where("is_original")
+        .mapInArrow(partial(_digests, rules=rules), schema)
         .groupBy("high", "low")
         .agg(F.min(F.struct("rank", *KEY, "number")).alias("first"))
         .select("first.*")
