@@ -18,6 +18,9 @@ from cupel.llm.tokenizer import Splitter, Vocabulary
 
 _OUTLINE_SLICE_BYTES = 256 * 1024
 
+# A row costs far more than a join's probe, so decoding takes this many ids to a row.
+_IDS_PER_ROW = 8
+
 
 def encode(
     docs: DataFrame,
@@ -65,12 +68,18 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     tokenizer = Vocabulary(spark, tokenizer_path).tokenizer
     pieces = spark.createDataFrame(_piece_table(tokenizer))
     kept = encoded.drop("ids", "text").columns
-    stream = (
-        encoded.select(F.struct(*map(column, kept)).alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("if(position > 0, NULL, row) AS row", "coalesce(piece, X'') AS piece")
-    )
+    places = range(_IDS_PER_ROW)
+    some_ids = ", ".join(f"get(ids, start + {place}) AS id_{place}" for place in places)
+    starts = f"sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})"
+    stream = encoded.select(
+        F.struct(*map(column, kept)).alias("row"),
+        F.expr(f"transform({starts}, start -> struct({some_ids})) AS groups"),
+    ).selectExpr("row", "posexplode_outer(groups) AS (position, ids)").select("*", "ids.*")
+    for place in places:
+        named = pieces.toDF(f"id_{place}", f"piece_{place}")
+        stream = stream.join(F.broadcast(named), f"id_{place}", "left")
+    joined = ", ".join(f"coalesce(piece_{place}, X'')" for place in places)
+    stream = stream.selectExpr("if(position > 0, NULL, row) AS row", f"concat({joined}) AS piece")
     skipped = len(_separator(tokenizer))
     text = F.make_valid_utf8(F.substr("piece", F.lit(skipped + 1)).cast("string"))
     return stream.mapInArrow(_stitch, stream.schema).select("row.*", text.alias("text"))
@@ -101,16 +110,20 @@ def _rare_words(batches: Batches, splitter: Splitter, common: Broadcast[pa.Table
 
 
 def _fill_outlines(batches: Batches, common: Broadcast[pa.Table]) -> Batches:
-    id_lists = pa.list_(pa.int32())
+    id_lists = pa.list_(common.value["ids"].type.value_type)
     common_ids = common.value["ids"].combine_chunks().cast(id_lists)
     for batch in arrays.sliced(batches, "outline", _OUTLINE_SLICE_BYTES):
         numbers, offsets = _from_varints(batch["outline"])
         rows = numbers + word_table.RARE
         fillings = batch["fillings"].flatten().cast(id_lists)
         rows[rows == word_table.RARE] = len(common_ids) + np.arange(len(fillings))
-        ids = arrays.chain_lists(pa.concat_arrays([common_ids, fillings]).take(rows), offsets)
-        packed = arrays.as_binary(ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4"))
-        yield arrays.extended(batch.select(["doc_id"]), ids=ids, packed_ids=packed)
+        lists = arrays.chain_lists(pa.concat_arrays([common_ids, fillings]).take(rows), offsets)
+        ends, ids = lists.offsets.to_numpy(), word_table.widened(lists.values)
+        yield arrays.extended(
+            batch.select(["doc_id"]),
+            ids=arrays.as_lists(ends, ids),
+            packed_ids=arrays.as_binary(ends, ids),
+        )
 
 
 def _to_varints(numbers: np.ndarray) -> pa.ListArray:

@@ -32,7 +32,10 @@ _LONGEST_COMMON_BYTES = 1024
 
 
 class WordTable(NamedTuple):
-    """Both halves have ``word``, ``pieces`` and perhaps ``ids``; ``common`` is by falling count."""
+    """Both halves have ``word``, ``pieces`` and perhaps ``ids``; ``common`` is by falling count.
+
+    Ids that fit in 16 bits are stored so, wrapping around. Read them with :func:`widened`.
+    """
 
     common: Broadcast[pa.Table]
     rare: DataFrame
@@ -43,13 +46,15 @@ def build(
 ) -> WordTable:
     """Count every pre-token of the column ``text``, encode the distinct ones and store them."""
     schema = "word string, occurrences bigint"
-    encode = partial(_encode_words, definition=vocabulary.definition, with_ids=with_ids)
+    is_narrow = max(vocabulary.tokenizer.get_vocab().values()) < 2**16
+    id_name, id_type = ("smallint", pa.int16()) if is_narrow else ("int", pa.int32())
+    encode = partial(_encode_words, vocabulary.definition, id_type if with_ids else None)
     table = materialize(
         texts.select("text")
         .mapInArrow(partial(_count_words, splitter=vocabulary.splitter), schema)
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .mapInArrow(encode, f"{schema}, pieces int" + ", ids array<int>" * with_ids),
+        .mapInArrow(encode, f"{schema}, pieces int" + f", ids array<{id_name}>" * with_ids),
         "words",
     )
     is_common = _most_frequent(table, broadcast_bytes)
@@ -68,6 +73,12 @@ def common_rows(words: pa.Array, common: pa.Table) -> np.ndarray:
     return rows
 
 
+def widened(stored_ids: pa.Array) -> np.ndarray:
+    """Ids of the table as little-endian 32-bit numbers."""
+    ids = stored_ids.to_numpy()
+    return ids.view(f"u{ids.itemsize}").astype("<i4")
+
+
 def _most_frequent(table: DataFrame, broadcast_bytes: int) -> Column:
     """A condition that picks words of at most this size, from a histogram of 256 rows at most."""
     size = F.octet_length("word")
@@ -85,9 +96,13 @@ def _count_words(batches: Batches, splitter: Splitter) -> Batches:
         yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
 
-def _encode_words(batches: Batches, definition: Broadcast[str], with_ids: bool) -> Batches:
+def _encode_words(
+    definition: Broadcast[str], id_type: pa.DataType | None, batches: Batches
+) -> Batches:
     encoder = Encoder(definition.value)
     for batch in batches:
         ids = encoder.encode(batch["word"])
         counted = arrays.extended(batch, pieces=ids.value_lengths())
-        yield arrays.extended(counted, ids=ids) if with_ids else counted
+        if id_type is not None:
+            counted = arrays.extended(counted, ids=ids.cast(pa.list_(id_type), safe=False))
+        yield counted
