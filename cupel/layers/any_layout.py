@@ -5,6 +5,7 @@ what each cell is for comes from the run's row in :mod:`cupel.layers.layouts`.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ from cupel.functions.validation import is_valid_email, is_valid_phone
 from cupel.layers import layouts, silver
 from cupel.layers.bronze_uploads import record_order, upload_lineage
 from cupel.layers.gold import UNKNOWN_ENTITY
-from cupel.operators.dedup import mark_repeats
+from cupel.operators.dedup import repeated_keys, with_repeats
 from cupel.operators.joins import lookup_join
 from cupel.operators.medians import counted_medians, value_counts
 from cupel.sources import uploads
+from cupel.storage.parallel import run_together
+from cupel.storage.scratch import materialize
 
 KEPT, NULL_KEY, REPEAT = "kept", "null_key", "repeat"
 
@@ -41,63 +44,32 @@ FACT_ROLES = roles.Roles(entity="entity_id", date="transaction_date", amount="tr
 _LAYOUT_PACKING = 50
 
 
-def with_fill_values(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
-    """Add ``fill_value`` to the imputed columns that have gaps: their median, or 0 without values.
+class Triage(NamedTuple):
+    """The labelled ``records``, and each run's ``columns`` with types, roles and fill values."""
 
-    Only the run's records with whole keys count.
-    """
-    cells = (
-        _records(blocks, columns, run)
-        .where("null_key IS NULL")
-        .selectExpr("*", "explode(imputed.place) AS place")
-        .selectExpr(run, "place + 1 AS column_no", "cells[place] AS cell")
-    )
-    # A number too large to read is no value, but no gap either.
-    value = F.when(F.isnotnull("cell"), F.coalesce(parse_number(F.col("cell")), F.lit(math.nan)))
-    of_column = [run, "column_no"]
-    counts = value_counts(cells, of_column, value)
-    fills = (
-        counts.where("value IS NULL")
-        .join(counted_medians(counts, of_column), of_column, "left")
-        .selectExpr(*of_column, "coalesce(median, 0D) AS fill_value")
-    )
-    return columns.join(fills, of_column, "left")
+    records: DataFrame
+    columns: DataFrame
 
 
-def triage(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
-    """Every record with its ``outcome``: ``kept``, ``null_key`` or ``repeat``.
+def triage(blocks: DataFrame, run: str) -> Triage:
+    """Give every record its ``outcome``: ``kept``, ``null_key`` or ``repeat``.
 
-    ``columns`` comes from :func:`with_fill_values`, and ``cells`` follow its ``column_no``. They
-    are cleaned in kept records, and as they came in the others. Each record also has the entity,
-    date and amount that make it a fact.
+    A record's ``cells`` follow the ``column_no`` of its run. They are cleaned in kept records, and
+    as they came in the others. Each record also has the entity, date and amount of its fact.
 
-    Repeats are found from the keys alone, so a record is cleaned only once, on its way out.
+    Medians and repeats are found side by side, from the cells that they need. So a record is
+    cleaned only once, on its way out.
     """
-    checked = _check(_records(blocks, columns, run))
-    has_key = F.expr("size(key) > 0 AND null_key IS NULL")
-    marked = mark_repeats(checked, [F.col(run), F.col("key")], has_key)
-    outcome = F.when(F.isnotnull("null_key"), NULL_KEY).when(F.isnotnull(KEPT_ROW_ORDER), REPEAT)
-    as_repeat = F.when(F.isnotnull(KEPT_ROW_ORDER), silver.DUPLICATE)
-    reason = F.coalesce(
-        F.concat(F.lit(silver.NULL_KEY + "'"), "null_key", F.lit("'")),
-        silver.join_reasons(F.col("notes"), F.col("faults"), as_repeat),
-    )
-    return marked.withColumns({"outcome": outcome.otherwise(KEPT), LAYER: F.lit("silver")}).select(
-        "upload_id",
-        "batch_time",
-        "row_no",
-        ROW_ORDER,
-        F.expr(f"if(outcome = '{KEPT}', cleaned, cells) AS cells"),
-        "entity_id",
-        "transaction_date",
-        "transaction_amount",
-        *LINEAGE,
-        F.expr(f"faults = '' AND null_key IS NULL AS {IS_VALID}"),
-        reason.alias(ERROR_REASON),
-        F.lit("validated").alias(STATUS),
-        "outcome",
-        KEPT_ROW_ORDER,
+    guessed = _run_layouts(layouts.run_columns(blocks, run), run)
+    records = _records(blocks, guessed, run)
+    key, has_key = [F.col(run), F.col("key")], F.expr("size(key) > 0 AND null_key IS NULL")
+    filled, repeated = run_together(
+        blocks.sparkSession,
+        lambda: _run_layouts(_with_fill_values(_columns(guessed, run), records, run), run),
+        lambda: materialize(repeated_keys(records, key, has_key), "repeated-keys"),
     )
+    marked = with_repeats(_check(_records(blocks, filled, run)), repeated, key, has_key)
+    return Triage(_labelled(marked), _columns(filled, run))
 
 
 def run_outcomes(triaged: DataFrame, run: str) -> DataFrame:
@@ -176,12 +148,12 @@ def _join_runs(blocks: DataFrame, per_run: DataFrame, run: str) -> DataFrame:
 
 
 def _run_layouts(columns: DataFrame, run: str) -> DataFrame:
-    """One row per run: the ``layout`` of all its columns, and those of each role picked out."""
+    """Store one row per run: the ``layout`` of its columns, and those of each role picked out."""
     described = F.struct(F.expr("column_no - 1 AS place"), *columns.drop(run, "column_no").columns)
     ruled = F.lit([*roles.NON_NEGATIVE_NAMES, roles.PHONE_NAME, roles.EMAIL_NAME])
     by_rule = F.transform(ruled, lambda name: F.filter("layout", lambda c: c.column_name == name))
     per_run = columns.groupBy(run).agg(F.sort_array(F.collect_list(described)).alias("layout"))
-    return per_run.withColumn("checked", F.flatten(by_rule)).selectExpr(
+    picked = per_run.withColumn("checked", F.flatten(by_rule)).selectExpr(
         "*",
         "filter(layout, c -> c.is_key) AS keys",
         "filter(layout, c -> c.is_imputed) AS imputed",
@@ -189,11 +161,17 @@ def _run_layouts(columns: DataFrame, run: str) -> DataFrame:
         "get(filter(layout, c -> c.is_date), 0).place AS date_place",
         "get(filter(layout, c -> c.is_amount), 0).place AS amount_place",
     )
+    return materialize(picked, "layouts")
 
 
-def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
-    """Records with their run's layout, ``cells`` in its order, and the first ``null_key``."""
-    placed = _join_runs(blocks, _run_layouts(columns, run), run).withColumns(upload_lineage())
+def _columns(run_layouts: DataFrame, run: str) -> DataFrame:
+    entries = run_layouts.select(run, F.inline("layout"))
+    return entries.select(run, F.expr("place + 1 AS column_no"), *entries.columns[2:])
+
+
+def _records(blocks: DataFrame, run_layouts: DataFrame, run: str) -> DataFrame:
+    """Records with their run's layout, ``cells`` in its order, ``key`` and first ``null_key``."""
+    placed = _join_runs(blocks, run_layouts, run).withColumns(upload_lineage())
     if run == layouts.PER_UPLOAD:
         places, cells = F.col("layout.place"), F.col("cells")
     else:
@@ -201,11 +179,59 @@ def _records(blocks: DataFrame, columns: DataFrame, run: str) -> DataFrame:
         cells = F.expr("transform(places, place -> get(cells, place))")
     null_keys = F.expr("filter(keys, c -> get(cells, places[c.place]) IS NULL)")
     records = uploads.records(placed.withColumn("places", places))
-    return records.withColumns({"null_key": F.get(null_keys, 0).column_name, "cells": cells})
+    records = records.withColumns({"null_key": F.get(null_keys, 0).column_name, "cells": cells})
+    return records.withColumns({"key": F.transform("keys", _text), ROW_ORDER: record_order()})
+
+
+def _with_fill_values(columns: DataFrame, records: DataFrame, run: str) -> DataFrame:
+    """Add ``fill_value`` to the imputed columns that have gaps: their median, or 0 without values.
+
+    Only the run's records with whole keys count.
+    """
+    cells = (
+        records.where("null_key IS NULL")
+        .selectExpr("*", "explode(imputed.place) AS place")
+        .selectExpr(run, "place + 1 AS column_no", "cells[place] AS cell")
+    )
+    # A number too large to read is no value, but no gap either.
+    value = F.when(F.isnotnull("cell"), F.coalesce(parse_number(F.col("cell")), F.lit(math.nan)))
+    of_column = [run, "column_no"]
+    counts = value_counts(cells, of_column, value)
+    fills = (
+        counts.where("value IS NULL")
+        .join(counted_medians(counts, of_column), of_column, "left")
+        .selectExpr(*of_column, "coalesce(median, 0D) AS fill_value")
+    )
+    return columns.join(fills, of_column, "left")
+
+
+def _labelled(marked: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnotnull("null_key"), NULL_KEY).when(F.isnotnull(KEPT_ROW_ORDER), REPEAT)
+    as_repeat = F.when(F.isnotnull(KEPT_ROW_ORDER), silver.DUPLICATE)
+    reason = F.coalesce(
+        F.concat(F.lit(silver.NULL_KEY + "'"), "null_key", F.lit("'")),
+        silver.join_reasons(F.col("notes"), F.col("faults"), as_repeat),
+    )
+    return marked.withColumns({"outcome": outcome.otherwise(KEPT), LAYER: F.lit("silver")}).select(
+        "upload_id",
+        "batch_time",
+        "row_no",
+        ROW_ORDER,
+        F.expr(f"if(outcome = '{KEPT}', cleaned, cells) AS cells"),
+        "entity_id",
+        "transaction_date",
+        "transaction_amount",
+        *LINEAGE,
+        F.expr(f"faults = '' AND null_key IS NULL AS {IS_VALID}"),
+        reason.alias(ERROR_REASON),
+        F.lit("validated").alias(STATUS),
+        "outcome",
+        KEPT_ROW_ORDER,
+    )
 
 
 def _check(records: DataFrame) -> DataFrame:
-    """Clean and validate each record, and pick out its key, entity, date and amount."""
+    """Clean and validate each record, and pick out its entity, date and amount."""
     day = F.when(F.isnull("date_place"), F.col("batch_time")).otherwise(
         parse_moment(F.get("cells", "date_place"))
     )
@@ -214,12 +240,12 @@ def _check(records: DataFrame) -> DataFrame:
         "upload_id",
         "batch_time",
         "row_no",
-        record_order(),
+        ROW_ORDER,
         *LINEAGE,
         "cells",
         "null_key",
         F.transform("layout", _cleaned).alias("cleaned"),
-        F.transform("keys", _text).alias("key"),
+        "key",
         _entity(F.col("entity")).alias("entity_id"),
         day.cast("date").alias("transaction_date"),
         amount.alias("transaction_amount"),

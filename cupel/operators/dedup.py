@@ -36,13 +36,25 @@ def mark_repeats(
     A window would sort all copies of a key in one task. Here a narrow aggregate finds the keys
     that repeat, and only those are joined back, with hot keys salted.
     """
-    key = F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(keys)])
-    keyed = rows.withColumn(_KEY, key if eligible is None else F.when(eligible, key))
+    repeated = repeated_keys(rows, keys, eligible, earlier)
+    if not will_broadcast(repeated):
+        # Few keys repeat, as a rule. Once stored, their size is known, and may spare the shuffle.
+        repeated = materialize(repeated, "repeated-keys")
+    return with_repeats(rows, repeated, keys, eligible)
+
+
+def repeated_keys(
+    rows: DataFrame,
+    keys: Sequence[Column],
+    eligible: Column | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """The first half of :func:`mark_repeats`, which needs only the keys and the row order."""
     copies = rows if eligible is None else rows.where(eligible)
-    copies = copies.select(key.alias(_KEY), ROW_ORDER)
+    copies = copies.select(_key(keys).alias(_KEY), ROW_ORDER)
     earlier = rows.limit(0) if earlier is None else earlier
-    kept = earlier.select(key.alias(_KEY), F.col(ROW_ORDER).alias(_STORED))
-    repeated = (
+    kept = earlier.select(_key(keys).alias(_KEY), F.col(ROW_ORDER).alias(_STORED))
+    return (
         copies.unionByName(kept, allowMissingColumns=True)
         .groupBy(_KEY)
         .agg(F.min(ROW_ORDER), F.min(_STORED), F.count("*"))
@@ -50,9 +62,17 @@ def mark_repeats(
         .where("copies > 1")
         .drop("copies")
     )
-    if not will_broadcast(repeated):
-        # Few keys repeat, as a rule. Once stored, their size is known, and may spare the shuffle.
-        repeated = materialize(repeated, "repeated-keys")
+
+
+def with_repeats(
+    rows: DataFrame, repeated: DataFrame, keys: Sequence[Column], eligible: Column | None = None
+) -> DataFrame:
+    """The second half of :func:`mark_repeats`, given the :func:`repeated_keys`."""
+    keyed = rows.withColumn(_KEY, _key(keys) if eligible is None else F.when(eligible, _key(keys)))
     marked = lookup_join(keyed, repeated, [_KEY], spread_by=ROW_ORDER)
     kept_row_order = F.coalesce(_STORED, F.nullif(_FIRST, ROW_ORDER))
     return marked.withColumn(KEPT_ROW_ORDER, kept_row_order).drop(_KEY, _FIRST, _STORED)
+
+
+def _key(keys: Sequence[Column]) -> Column:
+    return F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(keys)])

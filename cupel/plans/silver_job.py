@@ -9,13 +9,12 @@ from pyspark.sql import types as T
 
 from cupel.columns import INGESTED_AT, IS_VALID
 from cupel.functions.dates import utc_now
-from cupel.layers import any_layout, layouts, silver
+from cupel.layers import any_layout, silver
 from cupel.plans.exports import deliver, with_run_time, write_manifest
 from cupel.plans.runs import SILVER, STALE, layer_status
 from cupel.roles import GUESSED, Roles
 from cupel.storage.formats import PARQUET
 from cupel.storage.parallel import run_together
-from cupel.storage.scratch import materialize
 from cupel.storage.store import Commit, TableStore
 
 MERGED = "silver_merged"
@@ -112,12 +111,11 @@ def write_any_layout(
 ) -> DataFrame:
     """Clean stored blocks with types and roles guessed per run, and store the guesses too."""
     commit.marks |= {ROLES_MARK: asdict(any_layout.FACT_ROLES), _RUN_MARK: run}
-    columns = materialize(layouts.run_columns(blocks, run), "columns")
-    columns = commit.replace(COLUMN_ROLES, any_layout.with_fill_values(blocks, columns, run))
-    triaged = any_layout.triage(blocks, columns, run)
+    triaged, columns = any_layout.triage(blocks, run)
     merged, dropped = _write_by_outcome(commit, triaged, F.col("outcome") == any_layout.KEPT)
     run_together(
         blocks.sparkSession,
+        lambda: commit.replace(COLUMN_ROLES, columns),
         lambda: commit.replace(REJECTED, dropped),
         lambda: commit.replace(RUN_OUTCOMES, any_layout.run_outcomes(merged.union(dropped), run)),
         lambda: write_quality_summary(commit, run_time, columns.select(run)),

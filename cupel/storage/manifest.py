@@ -1,14 +1,15 @@
 """A report of what was written, measured on the files themselves."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cupel.storage.folders import Folder
-from cupel.storage.parallel import run_together
+from cupel.storage.formats import read_files
 from cupel.storage.store import TableStore
 
 
@@ -24,11 +25,10 @@ def manifest(
     names = store.names if names is None else list(names)
     if not names:
         raise ValueError(f"nothing was written to {store.root}")
-    described = run_together(store.spark, *[partial(_describe, store, name) for name in names])
-    paths, sizes, tables = zip(*described)
-    records = [table.selectExpr(f"{place} AS place", "1L") for place, table in enumerate(tables)]
+    paths, sizes = zip(*[_describe(store, name) for name in names])
     no_records = store.spark.range(0, len(names), 1, 1).selectExpr("int(id) AS place", "0L AS rows")
-    counts = reduce(DataFrame.union, records, no_records).groupBy("place").sum("rows")
+    records = reduce(DataFrame.union, _row_counts(store, names), no_records)
+    counts = records.groupBy("place").sum("rows")
     path = F.get(F.lit(list(paths)).cast("array<string>"), "place")
     name = F.get(F.lit(names), "place")
     status = F.when(name.isin(list(stale)), "stale").when(path.isNull(), "skipped")
@@ -41,9 +41,26 @@ def manifest(
     )
 
 
-def _describe(store: TableStore, name: str) -> tuple[str | None, int, DataFrame]:
+def _row_counts(store: TableStore, names: Sequence[str]) -> Iterator[DataFrame]:
+    """Pairs of a table's place and some of its rows. One scan serves all plain Parquet tables."""
+    plain = []
+    for place, name in enumerate(names):
+        if store.is_plain_parquet(name):
+            plain += [(place, folder) for folder in store.locations(name)]
+        else:
+            yield store.read(name).selectExpr(str(place), "1L")
+    if plain:
+        owners = ", ".join(
+            f"if(contains(file_path, '{folder.removeprefix(store.root)}/'), {place}, NULL)"
+            for place, folder in plain
+        )
+        files = read_files(store.spark, sorted({folder for _, folder in plain}), T.StructType())
+        per_file = files.select("_metadata.file_path").groupBy("file_path").count()
+        yield per_file.selectExpr(f"explode(array_compact(array({owners})))", "count")
+
+
+def _describe(store: TableStore, name: str) -> tuple[str | None, int]:
     folders = store.locations(name)
     levels = zip(*[folder.split("/") for folder in folders])
     shared = [level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels)]
-    size = sum(Folder(store.spark, folder).data_bytes() for folder in folders)
-    return "/".join(shared) or None, size, store.read(name)
+    return "/".join(shared) or None, sum(Folder(store.spark, each).data_bytes() for each in folders)

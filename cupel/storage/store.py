@@ -61,6 +61,10 @@ class TableStore:
         """The folders that hold a table's rows; none if it was left unwritten for being empty."""
         return self._absolute(self._table(name).parts)
 
+    def is_plain_parquet(self, name: str) -> bool:
+        """Whether a table is just the rows of Parquet files, with none of them hidden."""
+        return self._table(name).file_format == PARQUET and not self._table(name).changes
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later commits do not change the DataFrame."""
         return self._rows(self._table(name))
