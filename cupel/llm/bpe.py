@@ -15,6 +15,7 @@ from cupel.llm import arrays, word_table
 from cupel.llm.arrays import Batches
 from cupel.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from cupel.llm.tokenizer import Splitter, Vocabulary
+from cupel.llm.word_table import RARE, SLICE_BYTES, common_rows, widened
 
 _OUTLINE_SLICE_BYTES = 256 * 1024
 
@@ -86,9 +87,9 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
 
 def _outlines(batches: Batches, splitter: Splitter, common: Broadcast[pa.Table]) -> Batches:
-    for batch in arrays.sliced(batches, limit=word_table.SLICE_BYTES):
+    for batch in arrays.sliced(batches, limit=SLICE_BYTES):
         words = splitter.split(batch["text"])
-        numbers = word_table.common_rows(words.distinct, common.value) - word_table.RARE
+        numbers = common_rows(words.distinct, common.value) - RARE
         spelled = arrays.chain_lists(_to_varints(numbers).take(words.codes), words.offsets)
         outline = arrays.as_binary(spelled.offsets.to_numpy(), spelled.values.to_numpy())
         yield arrays.extended(batch.drop_columns("text"), outline=outline)
@@ -96,9 +97,9 @@ def _outlines(batches: Batches, splitter: Splitter, common: Broadcast[pa.Table])
 
 def _rare_words(batches: Batches, splitter: Splitter, common: Broadcast[pa.Table]) -> Batches:
     """One row per gap in an outline, with its position among the document's gaps."""
-    for batch in arrays.sliced(batches, limit=word_table.SLICE_BYTES):
+    for batch in arrays.sliced(batches, limit=SLICE_BYTES):
         words = splitter.split(batch["text"])
-        is_rare = word_table.common_rows(words.distinct, common.value) == word_table.RARE
+        is_rare = common_rows(words.distinct, common.value) == RARE
         gaps = np.flatnonzero(is_rare[words.codes])
         offsets = np.searchsorted(gaps, words.offsets)
         document = arrays.owners(offsets)
@@ -114,11 +115,11 @@ def _fill_outlines(batches: Batches, common: Broadcast[pa.Table]) -> Batches:
     common_ids = common.value["ids"].combine_chunks().cast(id_lists)
     for batch in arrays.sliced(batches, "outline", _OUTLINE_SLICE_BYTES):
         numbers, offsets = _from_varints(batch["outline"])
-        rows = numbers + word_table.RARE
+        rows = numbers + RARE
         fillings = batch["fillings"].flatten().cast(id_lists)
-        rows[rows == word_table.RARE] = len(common_ids) + np.arange(len(fillings))
+        rows[rows == RARE] = len(common_ids) + np.arange(len(fillings))
         lists = arrays.chain_lists(pa.concat_arrays([common_ids, fillings]).take(rows), offsets)
-        ends, ids = lists.offsets.to_numpy(), word_table.widened(lists.values)
+        ends, ids = lists.offsets.to_numpy(), widened(lists.values)
         yield arrays.extended(
             batch.select(["doc_id"]),
             ids=arrays.as_lists(ends, ids),

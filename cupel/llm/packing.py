@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.llm import arrays, bins, word_table
+from cupel.llm import arrays, bins
 from cupel.llm.arrays import Batches
 from cupel.llm.documents import keyed_texts
 from cupel.llm.tokenizer import Encoder, Splitter, Vocabulary
+from cupel.llm.word_table import RARE, SLICE_BYTES, common_rows
 from cupel.operators.ordered import running_totals
 from cupel.storage.scratch import materialize
 
@@ -159,7 +160,7 @@ def _cut(
     batches: Batches, splitter: Splitter, definition: Broadcast[str], capacity: int, end_id: int
 ) -> Batches:
     encoder = _RememberingEncoder(definition.value)
-    for batch in arrays.sliced(batches, limit=word_table.SLICE_BYTES):
+    for batch in arrays.sliced(batches, limit=SLICE_BYTES):
         words = splitter.split(batch["text"])
         lists = arrays.chain_lists(encoder.encode(words.distinct).take(words.codes), words.offsets)
         ends = lists.offsets.to_numpy()
@@ -186,8 +187,8 @@ class _RememberingEncoder(Encoder):
         self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
-        rows = word_table.common_rows(pre_tokens, self._known)
-        unknown = np.flatnonzero(rows == word_table.RARE)
+        rows = common_rows(pre_tokens, self._known)
+        unknown = np.flatnonzero(rows == RARE)
         rows[unknown] = len(self._known) + np.arange(len(unknown))
         words = pre_tokens.take(unknown)
         learned = pa.table([words, super().encode(words)], schema=self._known.schema)

@@ -12,6 +12,7 @@ from cupel.llm import arrays, word_table
 from cupel.llm.arrays import Batches
 from cupel.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from cupel.llm.tokenizer import Splitter, Vocabulary
+from cupel.llm.word_table import RARE, SLICE_BYTES, common_rows
 from cupel.storage.scratch import materialize
 
 _FREQUENCIES = f"""{KEY_SCHEMA}, doc_id bigint, n_bytes bigint, common_tokens bigint,
@@ -52,14 +53,14 @@ def _join_common(batches: Batches, splitter: Splitter, common: Broadcast[pa.Tabl
     """Sum each document's common pre-tokens, and list the frequencies of its rare ones."""
     # The row number RARE picks the zero at the end.
     pieces = np.append(common.value["pieces"].to_numpy(), 0)
-    for batch in arrays.sliced(batches, limit=word_table.SLICE_BYTES):
+    for batch in arrays.sliced(batches, limit=SLICE_BYTES):
         words = splitter.split(batch["text"])
         width = max(len(words.distinct), 1)
         pairs, frequency = np.unique_counts(arrays.owners(words.offsets) * width + words.codes)
         document, code = np.divmod(pairs, width)
         offsets = np.searchsorted(document, np.arange(len(batch) + 1))
-        row = word_table.common_rows(words.distinct, common.value)[code]
-        is_rare = row == word_table.RARE
+        row = common_rows(words.distinct, common.value)[code]
+        is_rare = row == RARE
         rare = {"word": words.distinct.take(code[is_rare]), "frequency": frequency[is_rare]}
         yield arrays.extended(
             batch.drop_columns("text"),
