@@ -6,7 +6,6 @@ length. Before each pass, every task also flattens the edges that it happens to
 shuffle and saves passes. Each edge points from its higher node to its lower one.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,6 @@ from cupel.operators import flattening
 from cupel.operators.joins import lookup_join
 from cupel.storage.scratch import materialize
 
-# The flattening travels with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(flattening)
-
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """From edges in two integer columns: each ``node`` with ``root``, the lowest one it reaches.

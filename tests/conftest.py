@@ -1,7 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 
 import pytest
 
@@ -12,20 +12,22 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.default.parallelism": "2",
-            "spark.driver.memory": "4g",
-            "spark.log.level": "ERROR",
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    """A session in a zone with daylight saving, since no result may depend on the zone.
+
+    It starts in an empty folder, so that its workers cannot import the package, as on a cluster.
+    """
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "2",
+        "spark.driver.memory": "4g",
+        "spark.log.level": "ERROR",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 
