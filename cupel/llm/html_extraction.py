@@ -59,12 +59,13 @@ def main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         partial(_parse, use_markup=use_markup),
         "page_id bigint, url string, lines array<string>, hashes binary, marks binary",
     ).withColumns({"host": F.lower(host), "path": path})
-    version = F.expr("unhex(md5(to_json((host, hashes, marks))))")
-    parsed = materialize(parsed.withColumn(_VERSION, version), "lines")
+    parsed = parsed.withColumn(_VERSION, F.expr("unhex(md5(to_json((host, hashes, marks))))"))
 
-    deletions = materialize(_template_lines(parsed.where("host <> ''")), "deletions")
+    # Only hashes are stored. Parsing again on the way out spares a copy of all the text.
+    outlines = materialize(parsed.drop("page_id", "url", "lines"), "outlines")
+    deletions = materialize(_template_lines(outlines.where("host <> ''")), "deletions")
     kept = "array_except(transform(lines, (line, place) -> place), nvl(deleted, array()))"
-    return lookup_join(parsed, deletions, [_VERSION], spread_by="page_id").selectExpr(
+    return lookup_join(parsed, deletions, [_VERSION], "page_id", skew_like=outlines).selectExpr(
         "page_id",
         "url",
         rf"array_join(transform({kept}, place -> lines[place]), '\n') AS text",
