@@ -27,6 +27,7 @@ RARE = -1
 # Each slice of text repeats some work per distinct word, so these are larger than the usual ones.
 SLICE_BYTES = 2 * arrays.SLICE_BYTES
 
+_FREE_SHUFFLE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_COMMON_OCCURRENCES = 4
 _LONGEST_COMMON_BYTES = 1024
 
@@ -49,13 +50,12 @@ def build(
     is_narrow = max(vocabulary.tokenizer.get_vocab().values()) < 2**16
     id_name, id_type = ("smallint", pa.int16()) if is_narrow else ("int", pa.int32())
     encode = partial(_encode_words, vocabulary.definition, id_type if with_ids else None)
-    table = materialize(
+    table = _store_and_free_shuffle(
         texts.select("text")
         .mapInArrow(partial(_count_words, splitter=vocabulary.splitter), schema)
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .mapInArrow(encode, f"{schema}, pieces int" + f", ids array<{id_name}>" * with_ids),
-        "words",
+        .mapInArrow(encode, f"{schema}, pieces int" + f", ids array<{id_name}>" * with_ids)
     )
     is_common = _most_frequent(table, broadcast_bytes)
     common = table.where(is_common).toArrow().sort_by([("occurrences", "descending")])
@@ -79,6 +79,17 @@ def widened(stored_ids: pa.Array) -> np.ndarray:
     return ids.view(f"u{ids.itemsize}").astype("<i4")
 
 
+def _store_and_free_shuffle(words: DataFrame) -> DataFrame:
+    """Spark would otherwise keep the counts on disk until some later garbage collection."""
+    settings = words.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE)
+    settings.set(_FREE_SHUFFLE, True)
+    try:
+        return materialize(words, "words")
+    finally:
+        settings.set(_FREE_SHUFFLE, before)
+
+
 def _most_frequent(table: DataFrame, broadcast_bytes: int) -> Column:
     """A condition that picks words of at most this size, from a histogram of 256 rows at most."""
     size = F.octet_length("word")
