@@ -97,9 +97,12 @@ def _digests(texts: DataFrame, keep_largest_id: bool) -> DataFrame:
 
 
 def _compare_copies(texts: DataFrame, copies: DataFrame) -> None:
-    """Each task passes a text on only once, so a group may be of any size."""
+    """Each task passes a text on only once, so a group may be of any size.
+
+    The copies grow with the corpus, so they are never broadcast: the plan is one at every size.
+    """
     digests = materialize(copies.select(*KEY, "text_sha256").distinct(), "copies")
-    spellings = texts.join(digests, KEY).select("text_sha256", "text").distinct()
+    spellings = texts.join(digests.hint("merge"), KEY).select("text_sha256", "text").distinct()
     collisions = spellings.groupBy("text_sha256").count().where("count > 1")
     if collision := collisions.agg(F.min("text_sha256")).first()[0]:
         raise ValueError(f"different texts have the digest {collision}")
