@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cupel import roles
 from cupel.columns import (
     ERROR_REASON,
-    INGESTED_AT,
     IS_VALID,
     KEPT_ROW_ORDER,
     LAYER,
