@@ -1,9 +1,9 @@
 """Removing lines, paragraphs and passages that occurred earlier in the corpus.
 
 Units are normalised and hashed, and their digests are grouped over the whole corpus to find the
-earliest occurrence of each. Only that one occurrence leaves the aggregation; a document then drops
-every unit that it was not told to keep. So a unit that a third of all documents share costs one
-row per task, and nothing is ever joined on a digest.
+earliest occurrence of each. Only that one leaves the grouping, or all of them for a short line that
+is rare; a document then drops every unit that it was not told to keep. So a unit that a third of
+all documents share costs a few rows per task, and nothing is ever joined on a digest.
 
 A passage starts at every word, which is too many to shuffle. Two groupings come first, and both are
 exact. One sets aside later copies of a whole text, which hold no earliest occurrence. The other, of
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ def remove_repeats(
 
     Spans count the code points of the original text from 0, and exclude their end. The earliest
     occurrence is that with the lowest integer ``rank`` (null counts as 0), then ``doc_id`` (null
-    last), then position. Repeats within a document go too.
+    last), then position. Repeats within a document go too. Only those of a line that is both short
+    and rare, as ``rules`` define it, are taken for chance and stay.
 
     A text without repeats is unchanged, a null one included; one that is all repeats becomes empty.
     Copies of a row are one document and get the same result. Other columns are kept, but for an
@@ -51,7 +52,7 @@ def remove_repeats(
     rows = rows.join(_originals(rows), KEY, "left")
     rows = rows.join(_lone_stretches(rows, rules), KEY, "left")
     schema = T.StructType([rows.schema["others"], *T.StructType.fromDDL(_CLEANED)])
-    cleaned = rows.join(_earliest_units(rows, rules), KEY, "left").mapInArrow(
+    cleaned = rows.join(_kept_units(rows, rules), KEY, "left").mapInArrow(
         partial(_clean, rules=rules), schema
     )
     flat = cleaned.select("others.*", "text", "removed_spans")
@@ -80,18 +81,24 @@ def _lone_stretches(rows: DataFrame, rules: UnitRules) -> DataFrame:
     )
 
 
-def _earliest_units(rows: DataFrame, rules: UnitRules) -> DataFrame:
-    """Per document, the units that are the earliest with their digest."""
-    schema = f"rank bigint, {KEY_SCHEMA}, number bigint, high bigint, low bigint"
+def _kept_units(rows: DataFrame, rules: UnitRules) -> DataFrame:
+    """Per document, the units that are the earliest with their digest, and its rare short lines.
+
+    A digest's first ``min_short_line_uses`` occurrences decide both exactly, and Spark discards the
+    later ones before the shuffle. Copies of a row share a turn, so they count once.
+    """
+    schema = f"rank bigint, {KEY_SCHEMA}, number bigint, high bigint, low bigint, is_short boolean"
+    same, enough = Window.partitionBy("high", "low"), max(rules.min_short_line_uses, 1)
     return (
-        rows.where("is_original")
-        .mapInArrow(partial(_digests, rules=rules), schema)
-        .groupBy("high", "low")
-        .agg(F.min(F.struct("rank", *KEY, "number")).alias("first"))
-        .select("first.*")
+        rows.mapInArrow(partial(_digests, rules=rules), schema)
+        .withColumn("turn", F.dense_rank().over(same.orderBy("rank", *KEY, "number")))
+        .where(F.col("turn") <= enough)
+        .withColumn("is_rare", F.max("turn").over(same) < enough)
+        .where("turn = 1 OR (is_short AND is_rare)")
+        .select(*KEY, "number")
         .repartition(*KEY)
         .groupBy(KEY)
-        .agg(F.collect_list("number").alias("earliest"))
+        .agg(F.collect_set("number").alias("kept"))
     )
 
 
@@ -112,15 +119,19 @@ def _anchors(batches: Batches, rules: UnitRules) -> Batches:
 def _digests(batches: Batches, rules: UnitRules) -> Batches:
     for batch, texts in _slices(batches, rules):
         units = texts.candidates(batch["lone"])
+        # A later copy of a text holds no earliest occurrence, but its short lines are counted.
+        is_original = batch["is_original"].is_valid().to_numpy(zero_copy_only=False)
+        units = units.take(is_original[units.text] | texts.is_short_line(units))
         high, low = texts.digests(units).view("<i8").reshape(-1, 2).T
         keys = batch.select(["rank", *KEY]).take(units.text)
-        yield arrays.extended(keys, number=units.number, high=high, low=low)
+        is_short = texts.is_short_line(units)
+        yield arrays.extended(keys, number=units.number, high=high, low=low, is_short=is_short)
 
 
 def _clean(batches: Batches, rules: UnitRules) -> Batches:
     for batch, texts in _slices(batches, rules):
         units = texts.candidates(batch["lone"])
-        repeats = texts.repeated_ranges(units, units.listed_in(batch["earliest"]))
+        repeats = texts.repeated_ranges(units, units.listed_in(batch["kept"]))
         cleaned, spans = zip(*[
             cut_out(text, ranges) if ranges else (text, [])
             for text, ranges in zip(batch["text"].to_pylist(), repeats)

@@ -20,14 +20,18 @@ _WORD = re.compile(r"\S+", re.ASCII)
 class UnitRules:
     """What counts as a unit of text.
 
-    A *line* ends where ``separator`` matches, and counts from ``min_line_words`` on; shorter ones,
-    such as headings and greetings, repeat innocently. A *passage* is any ``passage_words`` words in
-    a row, and finds text that was pasted into the middle of a line. ``None`` turns passages off.
+    A *line* ends where ``separator`` matches, and every line with a word is a unit. One of under
+    ``min_line_words`` words is *short* and can repeat by chance, so its repeats count only if the
+    corpus holds it at least ``min_short_line_uses`` times.
+
+    A *passage* is any ``passage_words`` words in a row, and finds text that was pasted into the
+    middle of a line. ``None`` turns passages off.
     """
 
     separator: str = LINE
-    min_line_words: int = 20
+    min_line_words: int = 3
     passage_words: int | None = 50
+    min_short_line_uses: int = 10
 
 
 class Units(NamedTuple):
@@ -80,10 +84,10 @@ class NormalisedTexts:
         return self._units(starts, starts + lengths), least[starts].view(np.int64)
 
     def candidates(self, lone_stretches: pa.ListArray) -> Units:
-        """In order: every line that counts, and the passages outside the given stretches."""
+        """In order: every line with a word, and the passages outside the given stretches."""
         starts, ends = self._line_offsets[:-1], self._line_offsets[1:]
-        counts = ends - starts >= max(self._rules.min_line_words, 1)
-        lines = self._units(starts[counts], ends[counts])
+        has_words = ends > starts
+        lines = self._units(starts[has_words], ends[has_words])
 
         size = self._rules.passage_words or 0
         stretches, _ = self.stretches()
@@ -96,6 +100,10 @@ class NormalisedTexts:
         units = Units(*map(np.concatenate, zip(lines, passages)))
         return units.take(np.argsort(units.start, kind="stable"))
 
+    def is_short_line(self, units: Units) -> np.ndarray:
+        """Whether each unit is a line that is short enough to repeat by chance."""
+        return (units.number % 2 == 0) & (units.end - units.start < self._rules.min_line_words)
+
     def digests(self, units: Units) -> np.ndarray:
         """A 128-bit digest of each unit's words."""
         words = memoryview(self._words.astype("<u8").tobytes())
@@ -103,17 +111,17 @@ class NormalisedTexts:
         joined = b"".join([xxhash.xxh3_128_digest(words[start:end]) for start, end in bounds])
         return np.frombuffer(joined, "S16")
 
-    def repeated_ranges(self, units: Units, is_earliest: np.ndarray) -> list[list[tuple[int, int]]]:
-        """Per text, the merged ranges of words that later occurrences cover.
+    def repeated_ranges(self, units: Units, is_kept: np.ndarray) -> list[list[tuple[int, int]]]:
+        """Per text, the merged ranges of words in the units that are not kept.
 
         One that overlaps the earliest occurrence is left alone, as cutting it would damage that.
         """
-        in_play = np.isin(units.text, units.text[~is_earliest])
-        units, is_earliest = units.take(in_play), is_earliest[in_play]
+        in_play = np.isin(units.text, units.text[~is_kept])
+        units, is_kept = units.take(in_play), is_kept[in_play]
         digest = np.unique_inverse(self.digests(units)).inverse_indices
         same = np.unique_all(units.text << 32 | digest)
         first = same.indices[same.inverse_indices]
-        cut = units.take(~is_earliest[first] | (units.start >= units.end[first]))
+        cut = units.take(~is_kept & (~is_kept[first] | (units.start >= units.end[first])))
 
         reach = np.maximum.accumulate(cut.end)
         after_gap = cut.start > np.append(-1, reach)[:-1]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ def cleaned(spark, texts, rules=UnitRules(), **options) -> list[str]:
 def by_listing_all_units(texts, rules):
     """The words of each text that no repeat covers."""
     earliest = {}
+    uses = Counter(tuple(line.split()) for t in texts for line in re.split(rules.separator, t))
     for number, text in enumerate(texts):
         words, units = [], []
         for line in map(str.split, re.split(rules.separator, text)):
-            units += [(len(words), len(words) + len(line))] * (len(line) >= rules.min_line_words)
+            is_common = uses[tuple(line)] >= rules.min_short_line_uses
+            if line and (len(line) >= rules.min_line_words or is_common):
+                units.append((len(words), len(words) + len(line)))
             words += line
         size = rules.passage_words
         units += [(start, start + size) for start in range(len(words) - size + 1)]
@@ -58,6 +62,27 @@ def test_lines_match_whatever_their_case_spacing_and_unicode_form(spark):
     assert cleaned(spark, texts, LINES_ONLY) == [texts[0], "hi\n😀\r\n the end", ""]
 
 
+@pytest.mark.parametrize("length", [3, 9, 19])
+def test_a_line_of_a_few_words_goes_at_its_first_repeat(spark, length):
+    line = corpus.prose(length, "shared")
+    assert cleaned(spark, [f"one\n{line}", f"{line}\ntwo"]) == [f"one\n{line}", "two"]
+
+
+def test_a_short_line_goes_only_if_it_is_common(spark, as_if_large):
+    texts = ["Menu\nfirst", *(f"own {n}\nmenu\nthank you" for n in range(9))]
+    assert cleaned(spark, texts) == [texts[0], *(f"own {n}\nthank you" for n in range(9))]
+
+
+def test_short_lines_are_counted_within_a_text_and_over_its_copies(spark):
+    texts = ["\n".join(["again"] * 30), *["not found"] * 12]
+    assert cleaned(spark, texts) == ["again", "not found", *[""] * 11]
+
+
+def test_copies_of_a_row_do_not_make_a_short_line_common(spark):
+    rows = [*[(1, "hello")] * 12, (2, "hello")]
+    assert_same_rows(remove_repeats(corpus.documents(spark, rows)).drop("removed_spans"), rows)
+
+
 def test_a_passage_is_cut_from_the_middle_of_a_line(spark):
     passage, short = corpus.prose(51, "shared"), corpus.prose(49, "too short")
     texts = [f"one {passage} two {short}", f"three {passage} four {short} five"]
