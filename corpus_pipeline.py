@@ -39,8 +39,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null text is the end id alone."""
-    return packing.pack(packing.with_checksums(packing.cut_pieces(docs))).pieces
+    """Place every piece of every document in a sequence. A null text is the end id alone.
+
+    Each piece comes with its ``packed_ids``, which ``packing.sequences`` joins end to end.
+    """
+    placed = packing.pack_with_ids(packing.cut_pieces(docs))
+    return placed.withColumn("ids_crc32", F.crc32("packed_ids"))
 
 
 STAGES = [

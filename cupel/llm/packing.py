@@ -108,6 +108,17 @@ def pack(
     )
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The pieces as ``pack`` places them, with their ``packed_ids`` stored and shuffled only once.
+
+    The ids wait in a table while the packing is planned. They are joined back by a number that is
+    stored with them, since a ``doc_id`` may be null or repeated.
+    """
+    stored = materialize(pieces.withColumn("_piece_no", F.monotonically_increasing_id()), "ids")
+    placed = pack(stored.drop("packed_ids"), capacity).pieces.hint("shuffle_hash")
+    return placed.join(stored.select("_piece_no", "packed_ids"), "_piece_no").drop("_piece_no")
+
+
 def sequences(placed: DataFrame) -> DataFrame:
     """Per sequence: its ``packed_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "packed_ids")))

@@ -1,9 +1,13 @@
 """Each stage catches what was planted for it, and leaves clean documents alone."""
 
+import struct
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cupel.llm import packing
 from cupel.storage.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm import corpus
@@ -59,6 +63,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder, tokenizer):
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 
+def test_the_packed_result_holds_the_ids_of_its_sequences(spark, folder, tokenizer):
+    rows = [(1, LONG), (2, PASSAGE), (2, PASSAGE), (2, "same id"), (None, "no id"), (3, None)]
+    packed = corpus_pipeline.pack_sequences(spark, corpus.documents(spark, rows), folder)
+    sequences = {row.sequence_id: row.packed_ids for row in packing.sequences(packed).collect()}
+    found, expected = [], []
+    for row in packed.collect():
+        ids = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
+        assert row.ids_crc32 == zlib.crc32(ids)
+        found.append((row.doc_id, row.start, struct.unpack(f"<{row.length}I", ids)))
+    for doc_id, text in rows:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID)
+        for start in range(0, len(ids), packing.CAPACITY):
+            expected.append((doc_id, start, ids[start : start + packing.CAPACITY]))
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark, folder, odd_docs):
     *filtered, packed = stage_results(spark, odd_docs, folder)
     assert all(result.dtypes == odd_docs.dtypes for result in filtered)
