@@ -1,6 +1,8 @@
 """Writing tables as Parquet, CSV or JSON Lines without damaging values, and reading them back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,12 @@ _WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 # split among tasks, so such rows get small ones, and what one task wrote many can read.
 _SMALL_ROW_GROUP_BYTES = 4 * 1024**2
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group. A task that comes to this many sorts the rest of its rows.
+_MAX_OPEN_FILES = 8
+_limits_to_restore: dict[object, list[str]] = {}
+_changing_limit = Lock()
+
 # Out of the box Spark escapes quotes with a backslash, trims CSV fields, rewrites line breaks
 # inside them and leaves null fields out of JSON.
 _OPTIONS = {
@@ -61,7 +69,8 @@ def write_files(
     if file_format == CSV and len(rows.columns) == 1:
         # A lone empty field would make an empty line, which readers skip.
         options["quoteAll"] = True
-    rows.write.options(**options).partitionBy(*partition_by).format(file_format).save(path)
+    with _without_sorting(rows.sparkSession) if partition_by else nullcontext():
+        rows.write.options(**options).partitionBy(*partition_by).format(file_format).save(path)
 
 
 def read_files(
@@ -85,6 +94,27 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per subfolder, and write its rows as they come.
+
+    Otherwise it gathers all its rows, uncompressed, to sort them by subfolder. Spark takes this
+    only as a setting of the session, so of writes that overlap, the last to end restores it.
+    """
+    session = spark._jsparkSession
+    with _changing_limit:
+        configured = spark.conf.get(_OPEN_FILES)
+        spark.conf.set(_OPEN_FILES, max(int(configured), _MAX_OPEN_FILES))
+        _limits_to_restore.setdefault(session, []).append(configured)
+    try:
+        yield
+    finally:
+        with _changing_limit:
+            spark.conf.set(_OPEN_FILES, _limits_to_restore[session].pop())
+            if not _limits_to_restore[session]:
+                del _limits_to_restore[session]
+
+
 def _for_text_file(field: T.StructField, file_format: str) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):

@@ -10,6 +10,10 @@ from cupel.storage.store import TableStore
 
 StreamJob = Callable[[DataFrame, TableStore], StreamingQuery]
 
+# A row group is never split among tasks. With small ones, all cores share a portion, however few
+# tasks landed it.
+_ROW_GROUP_BYTES = 4 * 1024**2
+
 
 def read_landing(
     spark: SparkSession, path: str, schema: T.StructType | str, max_bytes: int | None = None
@@ -26,5 +30,5 @@ def replay(portions: Iterable[DataFrame], store: TableStore, job: StreamJob) ->
     """
     path = f"{store.root}/landing"
     for portion in portions:
-        portion.write.mode("append").parquet(path)
+        portion.write.option("parquet.block.size", _ROW_GROUP_BYTES).mode("append").parquet(path)
         job(read_landing(store.spark, path, portion.schema), store).awaitTermination()

@@ -2,21 +2,27 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cupel.plans.exports import export_table
-from cupel.storage.formats import CSV, JSON, PARQUET
+from cupel.storage.formats import CSV, JSON, PARQUET, write_files
 from cupel.storage.manifest import manifest
+from cupel.storage.parallel import run_together
 from cupel.storage.scratch import materialize, scratch_path
 from cupel.storage.store import Commit, TableStore
 from tests.comparing import assert_same_rows
 from tests.made_up import NAN
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.fixture
 def pairs(spark):
@@ -162,6 +168,40 @@ def test_a_lookup_skips_far_keys_and_shuffles_stored_rows_once(spark, store, as_
     assert_same_rows(found, [(5,), (99_990,)])
 
 
+def test_a_split_write_does_not_hold_rows_back_until_its_input_ends(spark, store):
+    root = Path(store.root)
+
+    def count_files_begun(batches):
+        for batch in batches:
+            yield batch.assign(files=len(list(root.rglob("part-*"))))
+
+    rows = spark.range(1_200_000, numPartitions=1)
+    rows = rows.mapInPandas(count_files_begun, "id bigint, files bigint")
+    with store.commit() as commit:
+        path = commit.write_split("t", rows, {"third": F.col("id") % 3})
+    written = spark.read.parquet(path).groupBy("third", F.col("id") % 3)
+    expected = [(third, third, 400_000, 3) for third in range(3)]
+    assert_same_rows(written.agg(F.count("*"), F.max("files")), expected)
+
+
+def test_a_split_write_takes_more_subfolders_than_it_keeps_files_open(spark, store):
+    with store.commit() as commit:
+        path = commit.write_split("t", spark.range(100), {"rest": F.col("id") % 20})
+    assert_same_rows(spark.read.parquet(path), [(number, number % 20) for number in range(100)])
+
+
+def test_split_writes_that_overlap_or_fail_leave_the_session_as_it_was(spark, configure, tmp_path):
+    configure({OPEN_FILES: 2})
+    rows = spark.range(10).withColumn("half", F.col("id") % 2)
+    writes = [partial(write_files, rows, str(tmp_path / name), PARQUET, ["half"]) for name in "abc"]
+    run_together(spark, *writes)
+    with pytest.raises(AnalysisException, match="already exists"):
+        writes[0]()
+    assert spark.conf.get(OPEN_FILES) == "2"
+    for name in "abc":
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), rows)
+
+
 def test_manifest_measures_the_files(store, pairs):
     (path,) = publish(store, "full", pairs((1, "two\nlines"), (2, None)), CSV)
     with store.commit() as commit:

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cupel.incremental import backfill
 from cupel.layers.gold import DAILY_METRICS, LIFETIME_VALUE
@@ -9,7 +10,7 @@ from cupel.plans import bronze_job, silver_job
 from cupel.queries import streams
 from cupel.sources.feeds import read_feed
 from cupel.storage.folders import Folder
-from cupel.streaming import bronze, gold, silver
+from cupel.streaming import bronze, gold, silver, sink
 from cupel.streaming.landing import read_landing, replay
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -89,6 +90,18 @@ def test_metrics_equal_those_of_one_batch(
     assert_matches_sql(store.read(table), statement, odd_folder)
 
 
+def test_a_portion_that_one_task_landed_is_shared_among_tasks(spark, store):
+    portion = spark.range(400_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS note")
+    shares = []
+
+    def count_by_task(_, batch):
+        shares.extend(rows for _, rows in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    replay([portion], store, lambda stream, store: sink.start(stream, store, "n", count_by_task))
+    assert sum(shares) == 400_000
+    assert max(shares) < 300_000
+
+
 def test_a_job_with_an_interval_keeps_running(spark, store, odd_folder, portions, tmp_path):
     first, *later = portions("silver_receipts")
     landing = str(tmp_path / "landing")
